@@ -1,0 +1,38 @@
+"""Picking the newest runs or polls out of a reply log."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugeworks.functions.columns import ColumnOrName
+from gaugeworks.functions.times import moment
+from gaugeworks.sources.replies import Layout, narrowed, read_records
+
+_LISTED_AT_ONCE = 32
+
+
+def batches_with_records(
+    replies: DataFrame, layout: Layout, batch: ColumnOrName = "run_utc"
+) -> Iterator[DataFrame]:
+    """The replies of each batch that has a record, newest first.
+
+    ``batch`` must grow with ``run_utc``. Batches are listed from that column alone and probed
+    only up to their first record, so the bodies of older runs are never read.
+    """
+    run = F.col("run_utc")
+    while True:
+        spans = replies.groupBy(batch).agg(F.min(run).alias("start"), F.max(run).alias("end"))
+        newest = spans.orderBy(F.desc("end")).take(_LISTED_AT_ONCE)
+        for span in newest:
+            members = replies.where(run.between(moment(span.start), moment(span.end)))
+            if not read_records(members, narrowed(layout)).isEmpty():
+                yield members
+        if len(newest) < _LISTED_AT_ONCE:
+            return
+        replies = replies.where(run < moment(newest[-1].start))
+
+
+def latest_batch(replies: DataFrame, layout: Layout, batch: ColumnOrName = "run_utc") -> DataFrame:
+    """The replies of the newest batch that has a record; none if there is no such batch."""
+    return next(batches_with_records(replies, layout, batch), replies.limit(0))

@@ -1,0 +1,5 @@
+SELECT district_code, name AS district_name, nullif(abolished, '') AS abolished,
+    string_split(name, ' ')[1] AS metro,
+    CASE WHEN contains(name, ' ') THEN name[strpos(name, ' ') + 1:] END AS city,
+    district_code::VARCHAR LIKE '%000' AS province_level
+FROM (SELECT *, nullif(district_name, '') AS name FROM districts)
