@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numbers import is_valid, valid
 from gaugeworks.functions.times import date_of, hour_start
 from gaugeworks.operators.series import follows_directly, hourly, number_runs, timeline
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.schemas import DUST
-from gaugeworks.sources.inputs import Inputs
 
 
 def rolling_dust(readings: DataFrame, hours: int = 24, min_hours: int = 18) -> DataFrame:
@@ -90,21 +90,25 @@ def filled_dust(readings: DataFrame, max_gap: int = 6) -> DataFrame:
     )
 
 
-def air_rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_rolling_24h(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running 24-hour means of coarse and fine dust for every station and hour."""
-    return rolling_dust(Inputs(spark, data_dir).table("air_history"))
+    return rolling_dust(Loaded(spark, data_dir, output_dir).air())
 
 
-def ozone_daily_max_8h(spark: SparkSession, data_dir: str) -> DataFrame:
+def ozone_daily_max_8h(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each station's daily maximum eight-hour mean of ozone."""
-    return daily_ozone_peaks(Inputs(spark, data_dir).table("air_history"))
+    return daily_ozone_peaks(Loaded(spark, data_dir, output_dir).air())
 
 
-def air_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_pollution_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the spells in which a province's fine dust stays high for hours on end."""
-    return dust_episodes(Inputs(spark, data_dir).table("air_history"))
+    return dust_episodes(Loaded(spark, data_dir, output_dir).air())
 
 
-def air_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_gap_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hourly fine-dust series for charts, with short gaps interpolated."""
-    return filled_dust(Inputs(spark, data_dir).table("air_history"))
+    return filled_dust(Loaded(spark, data_dir, output_dir).air())

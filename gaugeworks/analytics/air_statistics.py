@@ -11,10 +11,9 @@ from gaugeworks.functions.times import date_of, period_start
 from gaugeworks.operators.histograms import Histograms
 from gaugeworks.operators.periods import in_each_period
 from gaugeworks.operators.shapes import figures_by_measure, move_first, valid_values
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.schemas import DUST, POLLUTANTS
 from gaugeworks.sinks.spec import TableSpec
-from gaugeworks.sinks.warehouse import Warehouse
-from gaugeworks.sources.inputs import Inputs
 
 STATION_SKETCHES = TableSpec(
     "analytics/daily_station_sketches", "date date, metro string, readings bigint, sketch binary"
@@ -152,39 +151,52 @@ def _valid_in_provinces(readings: DataFrame) -> DataFrame:
     return placed.withColumns({name: valid(name) for name in POLLUTANTS})
 
 
-def air_worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_worst_stations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank the five stations with the most fine dust in each province and week."""
-    return worst_stations(Inputs(spark, data_dir).table("air_history"))
+    return worst_stations(Loaded(spark, data_dir, output_dir).air())
 
 
-def air_hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_hour_of_week_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Typical level and spread of each pollutant by weekday and hour, for heat maps."""
-    return weekly_profile(Inputs(spark, data_dir).table("air_history"))
+    return weekly_profile(Loaded(spark, data_dir, output_dir).air())
 
 
-def air_pollutant_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_pollutant_correlations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How strongly any two pollutants move together in each province."""
-    return pollutant_correlations(Inputs(spark, data_dir).table("air_history"))
+    return pollutant_correlations(Loaded(spark, data_dir, output_dir).air())
 
 
-def air_station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_station_percentiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Exact monthly median and high percentiles of every pollutant at every station."""
-    return station_percentiles(Inputs(spark, data_dir).table("air_history"))
+    return station_percentiles(Loaded(spark, data_dir, output_dir).air())
 
 
-def air_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_clipped_baselines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each station's normal dust level and spread, found by repeatedly removing spikes."""
-    return clipped_baselines(Inputs(spark, data_dir).table("air_history"))
+    return clipped_baselines(Loaded(spark, data_dir, output_dir).air())
 
 
-def air_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_approx_quantiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Approximate monthly quantiles of each pollutant per province."""
-    return province_quantiles(Inputs(spark, data_dir).table("air_history"))
+    return province_quantiles(Loaded(spark, data_dir, output_dir).air())
 
 
 def air_approx_active_stations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store daily station sketches and estimate from them how many stations reported."""
-    sketches = station_sketches(Inputs(spark, data_dir).table("air_history"))
-    return active_stations(Warehouse(spark, output_dir).publish(STATION_SKETCHES, sketches))
+    loaded = Loaded(spark, data_dir, output_dir)
+    stored = loaded.warehouse.publish(STATION_SKETCHES, station_sketches(loaded.air()))
+    return active_stations(stored)

@@ -8,10 +8,8 @@ from gaugeworks.functions.places import after_first_word, first_word
 from gaugeworks.functions.times import month_number, parse_year_month
 from gaugeworks.operators.series import follows_directly, timeline
 from gaugeworks.operators.shapes import move_first
-from gaugeworks.plans.household import latest_district_bills, latest_regional_usage, latest_usage
-from gaugeworks.plans.solar import solar_history
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.schemas import CHARGES
-from gaugeworks.sources.inputs import Inputs
 
 
 def monthly_city_use(usage: DataFrame) -> DataFrame:
@@ -95,22 +93,30 @@ def _by_month(rows: DataFrame, *keys: str) -> GroupedData:
     return months.where(present(*keys, "month_start")).groupBy(*keys, "month_start")
 
 
-def electricity_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def electricity_year_over_year(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare each city's monthly electricity use with a year earlier and its trailing year."""
-    return year_over_year(latest_usage(Inputs(spark, data_dir)))
+    return year_over_year(Loaded(spark, data_dir, output_dir).usage())
 
 
-def city_usage_and_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_usage_and_bills(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Put each city's monthly electricity use beside its charges, with the charge per kWh."""
-    inputs = Inputs(spark, data_dir)
-    return usage_beside_bills(latest_regional_usage(inputs), latest_district_bills(inputs))
+    loaded = Loaded(spark, data_dir, output_dir)
+    return usage_beside_bills(loaded.regional_usage(), loaded.district_bills())
 
 
-def bills_leaf_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def bills_leaf_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Roll charges up from city to nation without counting cities on top of their wards."""
-    return leaf_rollup(latest_district_bills(Inputs(spark, data_dir)))
+    return leaf_rollup(Loaded(spark, data_dir, output_dir).district_bills())
 
 
-def solar_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def solar_daily_peaks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each grid operator's daily solar peak, producing hours and steepest rise per province."""
-    return daily_peaks(solar_history(Inputs(spark, data_dir)))
+    return daily_peaks(Loaded(spark, data_dir, output_dir).solar())

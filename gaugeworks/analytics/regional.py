@@ -11,13 +11,10 @@ from gaugeworks.analytics.summaries import (
 )
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import correlation
-from gaugeworks.plans.household import latest_regional_usage
-from gaugeworks.plans.solar import solar_history
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.provinces import Provinces
 from gaugeworks.schemas import typed
 from gaugeworks.sinks.spec import TableSpec
-from gaugeworks.sinks.warehouse import Warehouse
-from gaugeworks.sources.inputs import Inputs
 
 DAILY_DASHBOARD = TableSpec(
     "analytics/regional_daily_dashboard",
@@ -81,19 +78,22 @@ def regional_daily_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish air quality, water quality and solar generation per province and day."""
-    inputs = Inputs(spark, data_dir)
-    air, water = inputs.table("air_history"), inputs.table("water_history")
-    days = daily_conditions(air, water, solar_history(inputs), inputs.provinces)
-    return Warehouse(spark, output_dir).publish(DAILY_DASHBOARD, days)
+    loaded = Loaded(spark, data_dir, output_dir)
+    days = daily_conditions(loaded.air(), loaded.water(), loaded.solar(), loaded.provinces)
+    return loaded.warehouse.publish(DAILY_DASHBOARD, days)
 
 
-def regional_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_energy_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare each province's monthly solar generation with its household electricity use."""
-    inputs = Inputs(spark, data_dir)
-    return energy_balance(solar_history(inputs), latest_regional_usage(inputs), inputs.provinces)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return energy_balance(loaded.solar(), loaded.regional_usage(), loaded.provinces)
 
 
-def air_solar_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_solar_correlation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Measure per province how daily solar generation falls with fine dust."""
-    inputs = Inputs(spark, data_dir)
-    return dust_against_solar(inputs.table("air_history"), solar_history(inputs), inputs.provinces)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return dust_against_solar(loaded.air(), loaded.solar(), loaded.provinces)

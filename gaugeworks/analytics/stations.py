@@ -7,10 +7,9 @@ from gaugeworks.functions.columns import present
 from gaugeworks.operators.components import component_roots
 from gaugeworks.operators.joins import join_summary
 from gaugeworks.operators.series import number_runs, same_as_before
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import materialize
 from gaugeworks.sinks.spec import TableSpec
-from gaugeworks.sinks.warehouse import Warehouse
-from gaugeworks.sources.inputs import Inputs
 
 STATION_REGISTER = TableSpec(
     "analytics/air_station_versions",
@@ -68,10 +67,12 @@ def air_station_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a station register with validity periods that tracks renames and moves."""
-    versions = station_versions(Inputs(spark, data_dir).table("air_history"))
-    return Warehouse(spark, output_dir).publish(STATION_REGISTER, versions)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return loaded.warehouse.publish(STATION_REGISTER, station_versions(loaded.air()))
 
 
-def air_station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_station_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Link the station codes that belong to one site through renames and recodings."""
-    return station_lineage(Inputs(spark, data_dir).table("air_history"))
+    return station_lineage(Loaded(spark, data_dir, output_dir).air())

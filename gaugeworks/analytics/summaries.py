@@ -12,12 +12,9 @@ from gaugeworks.functions.places import first_word
 from gaugeworks.functions.times import date_of, parse_year_month
 from gaugeworks.operators.periods import GRAINS, period_summary
 from gaugeworks.operators.shapes import move_first
-from gaugeworks.plans.household import latest_district_bills, latest_regional_usage
-from gaugeworks.plans.industrial import sample_history
-from gaugeworks.plans.solar import solar_history
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.provinces import Provinces
 from gaugeworks.schemas import CHARGES, DAILY_MEASURES, POLLUTANTS, WATER_MEASURES
-from gaugeworks.sources.inputs import Inputs
 
 
 def summarize_air(
@@ -54,7 +51,8 @@ def summarize_samples(samples: DataFrame, provinces: Provinces) -> DataFrame:
         "metro", provinces.official_name(first_word("address"))
     )
     summary = period_summary(rows, ["metro"], means=DAILY_MEASURES, site="fltplt")
-    return _tagged(summary, provinces).withColumnsRenamed({"readings": "samples", "sites": "plants"})
+    renamed = summary.withColumnsRenamed({"readings": "samples", "sites": "plants"})
+    return _tagged(renamed, provinces)
 
 
 def summarize_solar(
@@ -93,36 +91,48 @@ def _tagged(summary: DataFrame, provinces: Provinces) -> DataFrame:
     return move_first(tagged, "grain", "period_start", "metro", "iso_code")
 
 
-def air_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_period_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mean air quality per province by day, week and month."""
-    inputs = Inputs(spark, data_dir)
-    return summarize_air(inputs.table("air_history"), inputs.provinces)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return summarize_air(loaded.air(), loaded.provinces)
 
 
-def water_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def water_period_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mean chlorine, acidity and turbidity per province by day, week and month."""
-    inputs = Inputs(spark, data_dir)
-    return summarize_water(inputs.table("water_history"), inputs.provinces)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return summarize_water(loaded.water(), loaded.provinces)
 
 
-def industrial_water_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def industrial_water_period_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mean industrial-water quality per province by day, week and month."""
-    inputs = Inputs(spark, data_dir)
-    return summarize_samples(sample_history(inputs, DAILY), inputs.provinces)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return summarize_samples(loaded.samples(DAILY), loaded.provinces)
 
 
-def solar_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def solar_period_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Solar generation per province by day, week and month."""
-    inputs = Inputs(spark, data_dir)
-    return summarize_solar(solar_history(inputs), inputs.provinces)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return summarize_solar(loaded.solar(), loaded.provinces)
 
 
-def electricity_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def electricity_monthly_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Household electricity use and mean bill per province and month."""
-    return summarize_electricity(latest_regional_usage(Inputs(spark, data_dir)))
+    return summarize_electricity(Loaded(spark, data_dir, output_dir).regional_usage())
 
 
-def bills_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def bills_monthly_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mean electricity, heating and water charges per province and month."""
-    inputs = Inputs(spark, data_dir)
-    return summarize_bills(latest_district_bills(inputs), inputs.provinces)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return summarize_bills(loaded.district_bills(), loaded.provinces)

@@ -12,10 +12,9 @@ from gaugeworks.functions.numbers import valid
 from gaugeworks.functions.times import date_of
 from gaugeworks.operators.joins import join_as_of
 from gaugeworks.operators.shapes import move_first, stack
-from gaugeworks.plans.industrial import sample_history
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import together
 from gaugeworks.schemas import DAILY_MEASURES, WATER_MEASURES, WEEKLY_MEASURES
-from gaugeworks.sources.inputs import Inputs
 
 # Drinking-water limits, both ends allowed: residual chlorine in mg/L, pH, turbidity in NTU.
 TURBIDITY_LIMIT = 0.5
@@ -31,7 +30,7 @@ def limit_breaches(readings: DataFrame, limits: Limits = DRINKING_WATER_LIMITS)
         # One bit per hour of the day counts distinct hours within a single aggregation.
         return F.expr(f"bigint(bit_count(bit_or(if({condition}, hour_bit, 0))))")
 
-    outside = {name: f"{name} NOT BETWEEN {low}D AND {high}D" for name, (low, high) in limits.items()}
+    outside = {m: f"{m} NOT BETWEEN {low}D AND {high}D" for m, (low, high) in limits.items()}
     return (
         readings.where(present("faculty_code", "datetime"))
         .withColumns({name: valid(name) for name in WATER_MEASURES})
@@ -64,23 +63,30 @@ def with_latest_laboratory(daily: DataFrame, weekly: DataFrame) -> DataFrame:
     return join_as_of(samples, results, ["fltplt"], "mesurede", "weekly_date")
 
 
-def _sample_histories(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    inputs = Inputs(spark, data_dir)
-    return together(spark, *(partial(sample_history, inputs, feed) for feed in (DAILY, WEEKLY)))
+def _both_histories(loaded: Loaded) -> list[DataFrame]:
+    steps = (partial(loaded.samples, feed) for feed in (DAILY, WEEKLY))
+    return together(loaded.warehouse.spark, *steps)
 
 
 def water_limit_breaches(
-    spark: SparkSession, data_dir: str, limits: Limits = DRINKING_WATER_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: Limits = DRINKING_WATER_LIMITS,
 ) -> DataFrame:
     """Count per facility and day the hours in which drinking water broke its limits."""
-    return limit_breaches(Inputs(spark, data_dir).table("water_history"), limits)
+    return limit_breaches(Loaded(spark, data_dir, output_dir).water(), limits)
 
 
-def industrial_water_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def industrial_water_union(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Combine the daily and weekly industrial-water histories into one table of samples."""
-    return all_samples(*_sample_histories(spark, data_dir))
+    return all_samples(*_both_histories(Loaded(spark, data_dir, output_dir)))
 
 
-def industrial_daily_with_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def industrial_daily_with_weekly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Attach to each daily sample its plant's most recent weekly laboratory result."""
-    return with_latest_laboratory(*_sample_histories(spark, data_dir))
+    return with_latest_laboratory(*_both_histories(Loaded(spark, data_dir, output_dir)))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gaugeworks.analytics import (
+    air_grades,
     air_series,
     air_statistics,
     energy,
@@ -22,7 +23,7 @@ from gaugeworks.models import (
     turbidity,
 )
 from gaugeworks.plans import fetching, hourly, household, industrial, refresh, requests, solar
-from gaugeworks.quality import replies, revisions, sensors, upkeep, validation
+from gaugeworks.quality import plants, replies, revisions, sensors, upkeep, validation
 from gaugeworks.streaming import alerts, ingest, views
 
 Job = Callable[..., DataFrame]
@@ -82,6 +83,7 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         air_statistics.air_clipped_baselines,
         air_statistics.air_approx_quantiles,
         air_statistics.air_approx_active_stations,
+        air_grades.air_grade_days,
         stations.air_station_versions,
         stations.air_station_lineage,
         water.water_limit_breaches,
@@ -96,7 +98,9 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         replies.rejected_replies,
         replies.unmatched_province_names,
         replies.incomplete_fetches,
+        replies.service_reliability,
         replies.feed_field_drift,
+        plants.plant_register_mismatches,
         solar.solar_refused_fetches,
         validation.history_validation,
         validation.arrival_delay_profile,
@@ -105,6 +109,7 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         sensors.air_stuck_sensors,
         sensors.air_peer_outliers,
         revisions.air_ignored_corrections,
+        revisions.solar_ignored_revisions,
         revisions.electricity_refresh_changes,
         revisions.bill_refresh_changes,
         upkeep.air_history_compaction,

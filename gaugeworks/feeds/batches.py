@@ -1,38 +1,54 @@
-"""Picking the newest runs or polls out of a reply log."""
+"""Picking the newest run or poll that has records out of a reply log."""
 
-from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.columns import ColumnOrName
-from gaugeworks.functions.times import moment
+from gaugeworks.functions.times import batch_hour, moment
 from gaugeworks.sources.replies import Layout, narrowed, read_records
 
-_LISTED_AT_ONCE = 32
+_FIRST_LOOK = 50
 
 
-def batches_with_records(
-    replies: DataFrame, layout: Layout, batch: ColumnOrName = "run_utc"
-) -> Iterator[DataFrame]:
-    """The replies of each batch that has a record, newest first.
+def newest_run_with_records(replies: DataFrame, layout: Layout) -> datetime | None:
+    """The greatest ``run_utc`` that has a record, found without decoding the whole log.
 
-    ``batch`` must grow with ``run_utc``. Batches are listed from that column alone and probed
-    only up to their first record, so the bodies of older runs are never read.
+    Usually a first look at a few replies of the last run settles it. If not, the search goes
+    backwards through that run and then through ever larger groups of runs.
     """
-    run = F.col("run_utc")
+
+    def newest_among(candidates: DataFrame) -> datetime | None:
+        return read_records(candidates, narrowed(layout)).agg(F.max("run_utc")).first()[0]
+
+    runs = 1
     while True:
-        spans = replies.groupBy(batch).agg(F.min(run).alias("start"), F.max(run).alias("end"))
-        newest = spans.orderBy(F.desc("end")).take(_LISTED_AT_ONCE)
-        for span in newest:
-            members = replies.where(run.between(moment(span.start), moment(span.end)))
-            if not read_records(members, narrowed(layout)).isEmpty():
-                yield members
-        if len(newest) < _LISTED_AT_ONCE:
-            return
-        replies = replies.where(run < moment(newest[-1].start))
-
-
-def latest_batch(replies: DataFrame, layout: Layout, batch: ColumnOrName = "run_utc") -> DataFrame:
-    """The replies of the newest batch that has a record; none if there is no such batch."""
-    return next(batches_with_records(replies, layout, batch), replies.limit(0))
+        last_runs = replies.select("run_utc").distinct().orderBy(F.desc("run_utc")).limit(runs)
+        start = last_runs.agg(F.min("run_utc")).first()[0]
+        if start is None:
+            return None
+        in_group = F.col("run_utc") >= moment(start)
+        group = replies.where(in_group)
+        if found := (runs == 1 and newest_among(group.limit(_FIRST_LOOK))) or newest_among(group):
+            return found
+        replies, runs = replies.where(~in_group), runs * 4
+
+
+def of_run(replies: DataFrame, run: datetime | None) -> DataFrame:
+    """The replies of one run; none without a run."""
+    return replies.where(F.col("run_utc") == moment(run)) if run else replies.limit(0)
+
+
+def latest_run(replies: DataFrame, layout: Layout) -> DataFrame:
+    """The replies of the newest run that has a record."""
+    return of_run(replies, newest_run_with_records(replies, layout))
+
+
+def latest_poll(replies: DataFrame, layout: Layout) -> DataFrame:
+    """The replies of the newest batch hour that has a record. It may span several runs."""
+    run = newest_run_with_records(replies, layout)
+    if run is None:
+        return replies.limit(0)
+    # The plain bound is implied, but a scan can skip files by it.
+    recent = replies.where(F.col("run_utc") > moment(run - timedelta(hours=1)))
+    return recent.where(batch_hour() == batch_hour(moment(run)))

@@ -30,7 +30,7 @@ class Location:
         return self.file_system.exists(self.hadoop_path)
 
     def is_smaller_than(self, size: int, files: int) -> bool:
-        """Whether there are fewer than ``size`` bytes and ``files`` files. Lists no more than that."""
+        """Whether there are under ``size`` bytes and ``files`` files. Lists no more than that."""
         listing = self.file_system.listFiles(self.hadoop_path, True)
         while size > 0 and files > 0 and listing.hasNext():
             size -= listing.next().getLen()

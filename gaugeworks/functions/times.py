@@ -14,7 +14,8 @@ from gaugeworks.functions.columns import ColumnOrName, as_column
 LOCAL_ZONE = "Asia/Seoul"
 
 _YEAR = r"\A(?!0000)\d{4}"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Hours are counted from the start of the calendar, so that no count is negative.
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def moment(value: datetime) -> Column:
@@ -87,13 +88,13 @@ def period_start(time: ColumnOrName, grain: str) -> Column:
 
 
 def hour_number(time: ColumnOrName) -> Column:
-    """The clock hour as a count from 1970, for grouping, distances and window frames."""
-    return F.floor((as_column(time) - F.expr(_EPOCH)).cast("bigint") / 3600)
+    """The clock hour as a running count, for grouping, distances and window frames."""
+    return F.floor((as_column(time) - F.expr(_ORIGIN)).cast("bigint") / 3600)
 
 
 def hour_start(number: ColumnOrName) -> Column:
     """The timestamp at which the hour with that :func:`hour_number` begins."""
-    return F.timestamp_add("HOUR", number, F.expr(_EPOCH))
+    return F.timestamp_add("HOUR", number, F.expr(_ORIGIN))
 
 
 def clock_hour(time: ColumnOrName) -> Column:

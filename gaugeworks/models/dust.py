@@ -3,31 +3,33 @@
 Both models work on logarithms. Dust varies by factors, and a spike would dominate a plain fit.
 """
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import is_valid, valid
-from gaugeworks.functions.times import hour_number, hour_start, moment
+from gaugeworks.functions.times import hour_number, hour_start, start_of
 from gaugeworks.models.linear import fit_least_squares, from_log
 from gaugeworks.operators.series import hourly, timeline
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import materialize
-from gaugeworks.sources.inputs import Inputs
 
-HELD_OUT_FROM = datetime(2024, 2, 13)
+HELD_OUT_FROM = date(2024, 2, 13)
 
 # The resolution at which each gas is reported, in ppm.
 _GAS_STEPS = {"so2": 0.001, "co": 0.1, "o3": 0.001, "no2": 0.001}
 
 # The time of day as one and two waves per day.
 _DAILY_WAVES = {
-    f"{wave}_{k}": f"{wave}({k} * hour_of_day * pi() / 12)" for k in (1, 2) for wave in ("sin", "cos")
+    f"{wave}_{k}": f"{wave}({k} * hour_of_day * pi() / 12)"
+    for k in (1, 2)
+    for wave in ("sin", "cos")
 }
 
 
-def forecast_dust(readings: DataFrame, held_out_from: datetime, hours_ahead: int = 6) -> DataFrame:
+def forecast_dust(readings: DataFrame, held_out_from: date, hours_ahead: int = 6) -> DataFrame:
     """Forecast each station's hourly fine dust, for every hour from ``held_out_from`` on.
 
     One regression for all stations predicts the change from the present value. It sees how far
@@ -57,7 +59,7 @@ def forecast_dust(readings: DataFrame, held_out_from: datetime, hours_ahead: int
         .withColumn("actual", F.max("pm25_now").over(order.rangeBetween(hours_ahead, hours_ahead)))
         .withColumns(features)
     ).selectExpr("*", *(f"{sql} AS {name}" for name, sql in _DAILY_WAVES.items()))
-    cut = hour_number(moment(held_out_from))
+    cut = hour_number(start_of(F.lit(held_out_from)))
     training = series.where(F.col("hour") + hours_ahead < cut).selectExpr(
         "*", "log1p(actual) - level AS change"
     )
@@ -71,7 +73,7 @@ def forecast_dust(readings: DataFrame, held_out_from: datetime, hours_ahead: int
     )
 
 
-def impute_dust(readings: DataFrame, held_out_from: datetime) -> DataFrame:
+def impute_dust(readings: DataFrame, held_out_from: date) -> DataFrame:
     """Estimate fine dust for each reading from its coarse dust, its gases and the time of day."""
     features = {"coarse": F.log1p("pm10")} | {n: F.expr(sql) for n, sql in _DAILY_WAVES.items()}
     for gas, step in _GAS_STEPS.items():
@@ -82,7 +84,7 @@ def impute_dust(readings: DataFrame, held_out_from: datetime) -> DataFrame:
         .withColumn("hour_of_day", F.hour("datetime"))
         .withColumns(features)
         .withColumn("measured", valid("pm25"))
-        .withColumn("held_out", F.col("datetime") >= moment(held_out_from))
+        .withColumn("held_out", F.col("datetime") >= start_of(F.lit(held_out_from)))
     )
     training = rows.where("NOT held_out").withColumn("fine", F.log1p("measured"))
     estimated = from_log(fit_least_squares(training, list(features), "fine"))
@@ -92,14 +94,20 @@ def impute_dust(readings: DataFrame, held_out_from: datetime) -> DataFrame:
 
 
 def air_pm25_forecast(
-    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    held_out_from: date = HELD_OUT_FROM,
 ) -> DataFrame:
     """Learn to forecast each station's fine dust six hours ahead, and test it on later weeks."""
-    return forecast_dust(Inputs(spark, data_dir).table("air_history"), held_out_from)
+    return forecast_dust(Loaded(spark, data_dir, output_dir).air(), held_out_from)
 
 
 def air_pm25_imputation(
-    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    held_out_from: date = HELD_OUT_FROM,
 ) -> DataFrame:
     """Learn to estimate fine dust from a reading's other pollutants."""
-    return impute_dust(Inputs(spark, data_dir).table("air_history"), held_out_from)
+    return impute_dust(Loaded(spark, data_dir, output_dir).air(), held_out_from)

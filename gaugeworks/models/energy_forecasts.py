@@ -10,10 +10,8 @@ from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import is_finite, valid
 from gaugeworks.functions.times import month_number
 from gaugeworks.models.linear import fit_least_squares, from_log
-from gaugeworks.plans.household import latest_usage
-from gaugeworks.plans.solar import solar_history
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import checkpoint
-from gaugeworks.sources.inputs import Inputs
 
 
 def forecast_solar(history: DataFrame, held_out_from: date) -> DataFrame:
@@ -85,14 +83,20 @@ def forecast_usage(usage: DataFrame, held_out_from: date) -> DataFrame:
 
 
 def solar_day_ahead_forecast(
-    spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 1, 18)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    held_out_from: date = date(2024, 1, 18),
 ) -> DataFrame:
     """Learn to forecast each province's hourly solar generation one day ahead."""
-    return forecast_solar(solar_history(Inputs(spark, data_dir)), held_out_from)
+    return forecast_solar(Loaded(spark, data_dir, output_dir).solar(), held_out_from)
 
 
 def electricity_usage_forecast(
-    spark: SparkSession, data_dir: str, held_out_from: date = date(2023, 8, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    held_out_from: date = date(2023, 8, 1),
 ) -> DataFrame:
     """Learn level, season and trend of household electricity use, and forecast every city."""
-    return forecast_usage(latest_usage(Inputs(spark, data_dir)), held_out_from)
+    return forecast_usage(Loaded(spark, data_dir, output_dir).usage(), held_out_from)

@@ -1,13 +1,22 @@
 """How much each station reads above or below its province."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_valid
-from gaugeworks.operators.joins import join_summary
 from gaugeworks.operators.series import hourly
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import checkpoint, materialize
-from gaugeworks.sources.inputs import Inputs
+
+Batches = Iterator[pa.RecordBatch]
+
+_PROVINCE = ["metro", "calendar", "hour_totals"]
 
 
 def station_factors(readings: DataFrame, passes: int = 10) -> DataFrame:
@@ -19,44 +28,81 @@ def station_factors(readings: DataFrame, passes: int = 10) -> DataFrame:
     A station's hours are packed into one row, and so are a province's levels; the calendar
     bounds both. A pass then reads the stations once and shuffles only sums per province and hour.
     """
-    usable = readings.where(is_valid("pm25") & (F.col("pm25") > 0))
-    cells = hourly(usable, ["metro", "station_code"], n=F.count("*"), total=F.sum("pm25"))
-    hours = checkpoint(
-        cells.groupBy("metro", "hour")
-        .agg(F.sum("total").alias("hour_total"))
-        .withColumn("slot", F.row_number().over(Window.partitionBy("metro").orderBy("hour")) - 1)
+    stations = materialize(_packed_stations(readings))
+    provinces = checkpoint(
+        stations.selectExpr("metro", "inline(arrays_zip(hours, totals)) AS (hour, total)")
+        .groupBy("metro", "hour")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("metro")
+        .agg(F.expr("sort_array(collect_list(struct(hour, total))) AS cells"))
+        .selectExpr("metro", "cells.hour AS calendar", "cells.total AS hour_totals")
+        .withColumn("levels", F.lit(None).cast("array<double>"))
     )
-    stations = materialize(
-        join_summary(cells, hours.drop("hour_total"), ["metro", "hour"])
+
+    stations = stations.drop("totals")
+    weights = vector_to_array(Summarizer.sum(array_to_vector("weights")))
+    levels = F.zip_with("hour_totals", weights, lambda total, weight: total / weight)
+    for _ in range(passes):
+        provinces = materialize(
+            stations.join(provinces, "metro")
+            .mapInArrow(_hour_weights, provinces.withColumnRenamed("levels", "weights").schema)
+            .groupBy(_PROVINCE)
+            .agg(levels.alias("levels"))
+        )
+    columns = "metro string, station_code string, readings bigint, factor double"
+    return stations.join(provinces, "metro").mapInArrow(_final_factors, columns)
+
+
+def _packed_stations(readings: DataFrame) -> DataFrame:
+    usable = readings.where(is_valid("pm25") & (F.col("pm25") > 0))
+    return (
+        hourly(usable, ["metro", "station_code"], n=F.count("*"), total=F.sum("pm25"))
         .groupBy("metro", "station_code")
         .agg(
             F.sum("n").alias("readings"),
-            F.sum("total").alias("station_total"),
-            F.collect_list(F.struct("slot", "n", "total")).alias("cells"),
+            F.sum("total").alias("total"),
+            F.expr("sort_array(collect_list(struct(hour, n, total))) AS cells"),
+        )
+        .selectExpr(
+            "* EXCEPT (cells)", "cells.hour AS hours", "cells.n AS counts", "cells.total AS totals"
         )
     )
-    fitted = stations.withColumn("factor", F.lit(1.0))
-    for _ in range(passes):
-        fitted = _with_factors(stations, checkpoint(_levels(fitted)))
-    return fitted.select("metro", "station_code", "readings", "factor")
 
 
-def _levels(stations: DataFrame) -> DataFrame:
-    return (
-        stations.selectExpr("metro", "factor", "inline(cells)")
-        .groupBy("metro", "slot")
-        .agg(F.expr("sum(total) / sum(n * factor) AS level"))
-        .groupBy("metro")
-        .agg(F.expr("sort_array(collect_list(struct(slot, level))).level AS levels"))
-    )
+def _fitted(stations: pa.RecordBatch) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+    """Each station's factor under the present levels, its places in the calendar and its counts."""
+    for total, hours, counts, calendar, levels in zip(
+        *stations.select(["total", "hours", "counts", "calendar", "levels"]).columns
+    ):
+        slots = np.searchsorted(calendar.values.to_numpy(), hours.values.to_numpy())
+        n = counts.values.to_numpy()
+        if levels.is_valid:
+            yield total.as_py() / (n * levels.values.to_numpy()[slots]).sum(), slots, n
+        else:
+            yield 1.0, slots, n
+
+
+def _hour_weights(batches: Batches) -> Batches:
+    """For each batch and province, the sum of the stations' factors over every hour's readings."""
+    for stations in batches:
+        metros = stations["metro"].to_pylist()
+        a_row_of = {metro: row for row, metro in enumerate(metros)}
+        provinces = stations.select(_PROVINCE).take(list(a_row_of.values()))
+        weights = {m: np.zeros(len(hours)) for m, hours in zip(a_row_of, provinces["calendar"])}
+        for metro, (factor, slots, n) in zip(metros, _fitted(stations)):
+            weights[metro][slots] += n * factor
+        yield provinces.append_column("weights", pa.array(weights.values()))
 
 
-def _with_factors(stations: DataFrame, levels: DataFrame) -> DataFrame:
-    expected = "aggregate(cells, 0D, (sum, cell) -> sum + cell.n * levels[cell.slot])"
-    joined = join_summary(stations, levels, ["metro"])
-    return joined.withColumn("factor", F.expr(f"station_total / {expected}"))
+def _final_factors(batches: Batches) -> Batches:
+    for stations in batches:
+        factors = pa.array([factor for factor, _, _ in _fitted(stations)], pa.float64())
+        named = stations.select(["metro", "station_code", "readings"])
+        yield named.append_column("factor", factors)
 
 
-def air_station_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_station_bias(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate how much each station reads above or below its province."""
-    return station_factors(Inputs(spark, data_dir).table("air_history"))
+    return station_factors(Loaded(spark, data_dir, output_dir).air())

@@ -1,5 +1,7 @@
 """Types of stations, by the shape of their daily fine-dust cycle."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import is_valid
-from gaugeworks.runtime import checkpoint
-from gaugeworks.sources.inputs import Inputs
+from gaugeworks.plans.loaded import Loaded
+from gaugeworks.runtime import checkpoint, together
 
 _HOURS = 24
 _NEGLIGIBLE = 1e-9
@@ -31,14 +33,21 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
-    """Group profiles by k-means, adding ``cluster`` and the ``distance`` to its mean profile."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+    """Group profiles by k-means, adding ``cluster`` and the ``distance`` to its mean profile.
+
+    One start can settle on a poor grouping, so the best of several seeded ``starts`` is kept.
+    """
     profiles = checkpoint(profiles)
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.selectExpr("*", "0 AS cluster", "0D AS distance")
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=100).fit(points)
-    return _fill_empty_clusters(model.transform(points).drop("features"), clusters)
+    fits = (
+        partial(KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=100).fit, points)
+        for seed in range(starts)
+    )
+    best = min(together(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return _fill_empty_clusters(best.transform(points).drop("features"), clusters)
 
 
 def _fill_empty_clusters(members: DataFrame, clusters: int) -> DataFrame:
@@ -65,7 +74,9 @@ def _with_distances(members: DataFrame) -> DataFrame:
     return joined.withColumn("distance", distance).drop("centre")
 
 
-def air_station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_station_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group stations into four types by the shape of their daily fine-dust cycle."""
-    members = cluster_profiles(daily_profiles(Inputs(spark, data_dir).table("air_history")))
+    members = cluster_profiles(daily_profiles(Loaded(spark, data_dir, output_dir).air()))
     return members.select("station_code", "readings", "cluster", "distance")

@@ -1,45 +1,49 @@
 """Warning of a turbidity breach before it starts."""
 
-from datetime import datetime
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.analytics.water import TURBIDITY_LIMIT
-from gaugeworks.functions.numbers import is_valid
-from gaugeworks.functions.times import hour_number, hour_start, moment
+from gaugeworks.functions.numbers import valid
+from gaugeworks.functions.times import hour_number, hour_start, start_of
 from gaugeworks.models.linear import fit_probability
 from gaugeworks.operators.series import hourly, timeline
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import materialize
-from gaugeworks.sources.inputs import Inputs
 
-HELD_OUT_FROM = datetime(2024, 2, 13)
+HELD_OUT_FROM = date(2024, 2, 13)
 
 # Keeps the logarithm of perfectly clear water finite, in NTU.
 _CLEAR = 0.01
 
 
-def breach_warnings(readings: DataFrame, held_out_from: datetime, hours_ahead: int = 3) -> DataFrame:
+def breach_warnings(
+    readings: DataFrame, held_out_from: date, hours_ahead: int = 3
+) -> DataFrame:
     """For each facility and hour within the limit, the chance of a breach in the next hours.
 
-    A logistic regression weighs the present turbidity and its rise over the last hour, the last
-    few hours and the last day. Rows are returned from ``held_out_from`` on.
+    A logistic regression weighs the present turbidity, its rise since the hour before, and the
+    change in residual chlorine, which suspended matter uses up. Breaches are rare, so a small
+    network could not support more features. Rows are returned from ``held_out_from`` on.
     """
-    order, level = timeline("faculty_code"), F.col("level")
-    rises = {
-        f"rise_{hours}h": F.zeroifnull(level - F.avg(level).over(order.rangeBetween(-hours, -1)))
-        for hours in (1, 4, 24)
-    }
+    order = timeline("faculty_code")
+
+    def change(column: str, hours: int) -> Column:
+        return F.zeroifnull(F.col(column) - F.avg(column).over(order.rangeBetween(-hours, -1)))
+
+    changes = {"rise": change("level", 1), "chlorine_change": change("chlorine", 24)}
     breached = F.max("tb_now").over(order.rangeBetween(1, hours_ahead)) > TURBIDITY_LIMIT
     series = materialize(
-        hourly(readings.where(is_valid("tb")), ["faculty_code"], tb_now=F.max("tb"))
+        hourly(readings, ["faculty_code"], tb_now=F.max(valid("tb")), chlorine=F.avg(valid("cl")))
         .withColumn("level", F.log(F.col("tb_now") + _CLEAR))
-        .withColumns(rises | {"breached": breached})
+        .withColumns(changes | {"breached": breached})
         .where(F.col("tb_now") <= TURBIDITY_LIMIT)
     )
-    cut = hour_number(moment(held_out_from))
+    cut = hour_number(start_of(F.lit(held_out_from)))
     training = series.where(F.col("hour") + hours_ahead < cut)
-    probability = fit_probability(training, ["level", "tb_now", *rises], "breached")
+    probability = fit_probability(training, ["level", *changes], "breached")
     return series.where(F.col("hour") >= cut).select(
         "faculty_code",
         hour_start("hour").alias("hour_start"),
@@ -50,7 +54,10 @@ def breach_warnings(readings: DataFrame, held_out_from: datetime, hours_ahead: i
 
 
 def water_turbidity_warning(
-    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    held_out_from: date = HELD_OUT_FROM,
 ) -> DataFrame:
     """Learn to warn of a turbidity breach up to three hours before it starts."""
-    return breach_warnings(Inputs(spark, data_dir).table("water_history"), held_out_from)
+    return breach_warnings(Loaded(spark, data_dir, output_dir).water(), held_out_from)

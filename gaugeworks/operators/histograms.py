@@ -161,7 +161,8 @@ def _clip_in_passes(counts: DataFrame, keys: Sequence[str], deviations: float) -
             .agg(F.sqrt(variance).alias("spread"))
         )
         inside = f"spread IS NULL OR abs(value - baseline) <= {deviations}D * spread"
-        counts = checkpoint(join_summary(counts, moments, keys).where(inside).select(counts.columns))
+        remaining = join_summary(counts, moments, keys).where(inside)
+        counts = checkpoint(remaining.select(counts.columns))
         before, cells = cells, counts.count()
         if cells == before:
             return join_summary(readings, moments, keys)

@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    only_if: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` that has one row per key. Null keys match each other.
 
@@ -17,9 +21,10 @@ def join_summary(
     hashes differently from the grouping, which gives the summary a shuffle of its own.
     """
     twins = {key: f"_summary_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
-    joined = rows.join(summary.withColumnsRenamed(twins), F.expr(condition), how)
-    return joined.drop(*twins.values())
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
+    if only_if is not None:
+        condition &= only_if
+    return rows.join(summary.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def join_as_of(

@@ -23,24 +23,30 @@ def first_writes(
     rows for it. A key with a null part matches nothing and always goes in, unless
     ``null_safe``. Of ``stored``, only the key columns are read. ``rows`` is read more than once.
     """
-    keyed = rows if null_safe else rows.where(present(*key))
-    claims = keyed.selectExpr(*key, batch, "false AS taken")
+    claims = rows.selectExpr(*key, batch, "false AS _taken")
     if stored is not None:
-        taken = stored.selectExpr(*key, "true AS taken")
+        taken = stored.selectExpr(*key, "true AS _taken")
         claims = claims.unionByName(taken, allowMissingColumns=True)
-    winners = (
+    if not null_safe:
+        claims = claims.where(present(*key))
+    # Most keys have a single claim. Leaving them out keeps one side of the join small.
+    contested = (
         claims.groupBy(*key)
-        .agg(F.min(batch).alias(batch), F.max("taken").alias("taken"))
-        .where("NOT taken")
+        .agg(
+            F.min(batch).alias("_first"),
+            F.max(batch).alias("_last"),
+            F.max("_taken").alias("_taken"),
+        )
+        .where("_first < _last OR (_taken AND _first IS NOT NULL)")
     )
-    inserted = join_summary(keyed, winners, [*key, batch], "left_semi")
-    return inserted if null_safe else inserted.unionByName(rows.where(~present(*key)))
+    return join_summary(rows, contested, key, "left_anti", F.expr(f"_taken OR `{batch}` > _first"))
 
 
 def last_writes(rows: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
     """For each key, all ``rows`` of the latest ``batch`` that has it."""
-    winners = rows.groupBy(*key).agg(F.max(batch).alias(batch))
-    return join_summary(rows, winners, [*key, batch], "left_semi")
+    claims = rows.groupBy(*key).agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"))
+    contested = claims.where("_first < _last")
+    return join_summary(rows, contested, key, "left_anti", F.expr(f"`{batch}` < _last"))
 
 
 def replace_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

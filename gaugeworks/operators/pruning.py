@@ -1,11 +1,16 @@
 """Turning the dates, runs or buckets of a batch into a filter that a scan can apply."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.columns import ColumnOrName, as_column
+from gaugeworks.functions.times import start_of
 
 MAX_LISTED_VALUES = 1000
+MAX_LISTED_DAYS = 100
 
 
 def may_occur_in(column: ColumnOrName, values: DataFrame, limit: int = MAX_LISTED_VALUES) -> Column:
@@ -27,3 +32,18 @@ def may_occur_in(column: ColumnOrName, values: DataFrame, limit: int = MAX_LISTE
         return column.between(literal(low), literal(high)) | column.isNull()
     keep = column.isin([literal(text) for text in listed if text is not None])
     return keep | column.isNull() if None in listed else keep
+
+
+def may_fall_on(time: ColumnOrName, dates: DataFrame, limit: int = MAX_LISTED_DAYS) -> Column:
+    """A filter that keeps at least the rows whose ``time`` falls on one of ``dates``.
+
+    It names one range of timestamps per date, which a scan can compare with the statistics of
+    its files; a test on the derived date could not skip any. Beyond ``limit`` it keeps all.
+    """
+    time = as_column(time)
+    listed = dates.toDF("day").dropna().distinct().selectExpr("string(day)").take(limit + 1)
+    if len(listed) > limit:
+        return F.lit(True)
+    days = (F.lit(text).cast("date") for (text,) in listed)
+    ranges = ((time >= start_of(day)) & (time < start_of(F.date_add(day, 1))) for day in days)
+    return reduce(or_, ranges, F.lit(False))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks import marts, tables
 from gaugeworks.feeds import LAYOUTS
 from gaugeworks.feeds.air import air_readings
-from gaugeworks.feeds.batches import latest_batch
+from gaugeworks.feeds.batches import latest_poll
 from gaugeworks.feeds.water import water_readings
 from gaugeworks.functions.times import batch_hour, hour_stamp
 from gaugeworks.operators.merge import first_writes
+from gaugeworks.plans.quarantine import set_failed_aside
 from gaugeworks.plans.staging import stage_latest
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import materialized, together
@@ -81,8 +82,13 @@ class HourlyJob:
         self.archive_path = self.warehouse.export_path(f"landing/{feed.name}")
 
     def land(self) -> DataFrame:
-        """Archive every poll in the log, and return the rows as the archive holds them."""
-        self._archive(self._clean(self.inputs.replies(self.feed.name)))
+        """Archive every poll in the log, set failed replies aside, and read the archive back."""
+        replies = self.inputs.replies(self.feed.name)
+        together(
+            self.spark,
+            lambda: self._archive(self._clean(replies)),
+            lambda: set_failed_aside(self.warehouse, self.feed.name, replies),
+        )
         return read_declared(self.spark, self.archive_path, self.feed.history.columns, "\n")
 
     def load(self) -> None:
@@ -109,7 +115,7 @@ class HourlyJob:
     def stage(self) -> None:
         """Stage the newest poll in the log that has records, without decoding older ones."""
         replies = self.inputs.replies(self.feed.name)
-        poll = latest_batch(replies, LAYOUTS[self.feed.name], batch_hour())
+        poll = latest_poll(replies, LAYOUTS[self.feed.name])
         stage_latest(self.staging, self._clean(poll), "batch_hour")
 
     def publish_current(self) -> DataFrame:

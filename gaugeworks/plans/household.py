@@ -1,12 +1,19 @@
 """The monthly household jobs. Every run of these feeds is a full refresh of its table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks import marts, tables
-from gaugeworks.feeds import bills, electricity
-from gaugeworks.feeds.batches import latest_batch
+from gaugeworks.feeds import LAYOUTS
+from gaugeworks.feeds.batches import newest_run_with_records, of_run
+from gaugeworks.feeds.bills import energy_bills
+from gaugeworks.feeds.electricity import electricity_usage
+from gaugeworks.plans.quarantine import set_failed_aside
+from gaugeworks.runtime import together
 from gaugeworks.schemas import INPUT_TABLES
 from gaugeworks.sinks.csv import export_csv
 from gaugeworks.sinks.spec import TableSpec
@@ -15,23 +22,6 @@ from gaugeworks.sources.csv import read_inferred
 from gaugeworks.sources.inputs import Inputs
 
 
-def latest_usage(inputs: Inputs) -> DataFrame:
-    """The usage rows of the newest electricity refresh that has any."""
-    run = latest_batch(inputs.replies("electricity"), electricity.LAYOUT)
-    return electricity.electricity_usage(run, inputs.provinces)
-
-
-def latest_regional_usage(inputs: Inputs) -> DataFrame:
-    """The rows of the electricity dashboard table, without storing them."""
-    return marts.regional_electricity(latest_usage(inputs), inputs.provinces)
-
-
-def latest_district_bills(inputs: Inputs) -> DataFrame:
-    """The rows of the bill dashboard table, without storing them."""
-    loaded = bills.energy_bills(latest_batch(inputs.replies("bill"), bills.LAYOUT))
-    return marts.district_bills(loaded, inputs.table("districts"), inputs.provinces)
-
-
 def import_districts(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read a district register from CSV: code, name and status, whatever the header calls them."""
     declared = StructType.fromDDL(INPUT_TABLES["districts"])
@@ -39,12 +29,29 @@ def import_districts(spark: SparkSession, path: str, line_end: str | None = None
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
-def _refresh(warehouse: Warehouse, spec: TableSpec, run: DataFrame, rows: DataFrame) -> DataFrame:
-    """Replace a table and its export by the ``rows`` of a ``run``, if there is such a run."""
-    if not run.isEmpty():
-        return warehouse.publish(spec, rows, export=True)
-    table = warehouse.table(spec)
-    table.create_if_missing()
+def _load_newest_run(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    feed: str,
+    clean: Callable[[DataFrame], DataFrame],
+    spec: TableSpec,
+) -> DataFrame:
+    """Replace a table and its export by the newest run with records, unless it holds that run."""
+    table, log = warehouse.table(spec), inputs.replies(feed)
+    run = newest_run_with_records(log, LAYOUTS[feed])
+    if run is None:
+        table.create_if_missing()
+        return table.read()
+    replies = of_run(log, run)
+    loaded, version = table.state / "loaded", f"{replies.count()} replies of {run}"
+    if not table.exists() or loaded.read_note() != version:
+        loaded.write_note("nothing")
+        together(
+            warehouse.spark,
+            lambda: warehouse.publish(spec, clean(replies), export=True),
+            lambda: set_failed_aside(warehouse, feed, replies),
+        )
+        loaded.write_note(version)
     return table.read()
 
 
@@ -52,10 +59,9 @@ def electricity_usage_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the household electricity table with the newest refresh that has records."""
-    inputs = Inputs(spark, data_dir)
-    run = latest_batch(inputs.replies("electricity"), electricity.LAYOUT)
-    usage = electricity.electricity_usage(run, inputs.provinces)
-    return _refresh(Warehouse(spark, output_dir), tables.ELECTRICITY_USAGE, run, usage)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    clean = partial(electricity_usage, provinces=inputs.provinces)
+    return _load_newest_run(inputs, warehouse, "electricity", clean, tables.ELECTRICITY_USAGE)
 
 
 def electricity_by_region(
@@ -72,8 +78,8 @@ def energy_bills_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the energy bill table with the newest refresh that has records."""
-    run = latest_batch(Inputs(spark, data_dir).replies("bill"), bills.LAYOUT)
-    return _refresh(Warehouse(spark, output_dir), tables.ENERGY_BILLS, run, bills.energy_bills(run))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    return _load_newest_run(inputs, warehouse, "bill", energy_bills, tables.ENERGY_BILLS)
 
 
 def bills_by_district(

@@ -10,14 +10,13 @@ from gaugeworks.feeds.industrial import (
     industrial_samples,
     plants_with_addresses,
 )
-from gaugeworks.operators.merge import first_writes
 from gaugeworks.plans.staging import stage_latest
-from gaugeworks.runtime import materialize, materialized
+from gaugeworks.runtime import materialized
 from gaugeworks.sinks.csv import export_csv
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
 
-_HISTORY = {DAILY: tables.DAILY_SAMPLES, WEEKLY: tables.WEEKLY_SAMPLES}
+SAMPLE_HISTORIES = {DAILY: tables.DAILY_SAMPLES, WEEKLY: tables.WEEKLY_SAMPLES}
 _STAGING = {DAILY: tables.DAILY_SAMPLES_STAGING, WEEKLY: tables.WEEKLY_SAMPLES_STAGING}
 
 
@@ -26,19 +25,12 @@ def listed_plants(inputs: Inputs) -> DataFrame:
     return plants_with_addresses(inputs.table("plant_responses"), inputs.table("plant_addresses"))
 
 
-def sample_history(inputs: Inputs, feed: SampleFeed) -> DataFrame:
-    """The rows that merging the whole log into an empty history gives, without storing them."""
-    spec = _HISTORY[feed]
-    samples = industrial_samples(inputs.replies("industrial"), listed_plants(inputs), feed)
-    return first_writes(materialize(samples), spec.key, "run_utc").select(spec.column_names)
-
-
 def load_samples(inputs: Inputs, warehouse: Warehouse, feed: SampleFeed) -> DataFrame:
     """Stage and export the newest run, merge all new runs, and return the history.
 
     The merge commits last. Every step before it can be repeated, so a restart needs no repair.
     """
-    history, staging = warehouse.history(_HISTORY[feed]), warehouse.table(_STAGING[feed])
+    history, staging = warehouse.history(SAMPLE_HISTORIES[feed]), warehouse.table(_STAGING[feed])
     replies = history.outstanding(feed.own(inputs.replies("industrial")))
     decoded = industrial_samples(replies, listed_plants(inputs), feed)
     with materialized(warehouse.spark, decoded) as samples:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks import marts, tables
 from gaugeworks.feeds.solar import accepted, refusals, solar_generation
 from gaugeworks.functions.times import run_stamp
-from gaugeworks.operators.merge import first_writes
 from gaugeworks.runtime import materialize, materialized, together
 from gaugeworks.sinks.csv import archive_csv
 from gaugeworks.sinks.spec import TableSpec
@@ -22,13 +21,6 @@ REFUSED_FETCHES = TableSpec(
 _EXTRACTS = "landing/solar"
 
 
-def solar_history(inputs: Inputs) -> DataFrame:
-    """The rows that merging the whole log into an empty history gives, without storing them."""
-    rows = accepted(materialize(_generation(inputs)))
-    inserted = first_writes(rows, tables.SOLAR_HISTORY.key, "run_utc")
-    return inserted.select(tables.SOLAR_HISTORY.column_names)
-
-
 def append_extracts(warehouse: Warehouse, path: str) -> DataFrame:
     """Append the extract files below ``path`` with no key check, and return the table.
 

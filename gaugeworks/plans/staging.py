@@ -13,7 +13,7 @@ def stage_latest(staging: Table, rows: DataFrame, batch: str) -> bool:
     It is left alone if there are no rows, or if it holds a newer batch, as after a backfill.
     """
     newest = rows.agg(F.max(batch)).first()[0]
-    staged = staging.read().agg(F.max(batch)).first()[0] if staging.location.exists() else None
+    staged = staging.read().agg(F.max(batch)).first()[0] if staging.exists() else None
     if newest is None or (staged is not None and newest < staged):
         staging.create_if_missing()
         return False

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.columns import ColumnOrName, as_column
@@ -79,6 +79,11 @@ class Provinces:
             rows = rows.where(self.knows("metro"))
         return rows.withColumn(code_column, self.iso_code("metro"))
 
+    def iso_table(self, spark: SparkSession) -> DataFrame:
+        """Every known name with its map code, for joins in ad hoc SQL."""
+        codes = [(name, row.iso_code) for name, row in self._by_name().items()]
+        return spark.createDataFrame(codes, "metro string, iso_3166_2_code string")
+
     def _by_name(self) -> dict[str, Province]:
         names = {name: row for row in self.rows for name in (row.metro, row.legacy_name)}
         return {alias: names[metro] for alias, metro in self.aliases.items()} | names

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from gaugeworks.feeds import LAYOUTS
 from gaugeworks.functions.numbers import whole_number
 from gaugeworks.functions.places import first_word
+from gaugeworks.functions.times import date_of
 from gaugeworks.operators.joins import join_summary
 from gaugeworks.operators.shapes import move_first, stack
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import checkpoint
-from gaugeworks.schemas import INPUT_TABLES
+from gaugeworks.schemas import ANSWER_COLUMNS, INPUT_TABLES
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
 from gaugeworks.sources.replies import (
     JsonLayout,
+    Layout,
     is_good,
     narrowed,
     paging_figure,
@@ -35,10 +37,12 @@ def triage(logs: Logs, warehouse: Warehouse) -> DataFrame:
 
     Those keep their body and error text, and gain the name of their ``log`` and a ``reason``.
     """
-    judged = stack(
-        {name: log.withColumn("reason", rejection_reason(LAYOUTS[name])) for name, log in logs.items()},
-        "log",
-    ).withColumn("verdict", F.expr("if(reason IS NULL, 'usable', 'rejected')"))
+    with_reasons = {
+        feed: log.withColumn("reason", rejection_reason(LAYOUTS[feed]))
+        for feed, log in logs.items()
+    }
+    verdict = F.expr("if(reason IS NULL, 'usable', 'rejected')")
+    judged = stack(with_reasons, "log").withColumn("verdict", verdict)
     path = (warehouse.root / _TRIAGE).path
     writer = judged.write.partitionBy("verdict", "log").option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite")
@@ -100,6 +104,24 @@ def short_fetches(replies: DataFrame, layout: JsonLayout, request: list[str]) ->
     )
 
 
+def daily_reliability(replies: DataFrame, layout: Layout) -> DataFrame:
+    """Per UTC date, the pages asked for, the attempts made and how each page fared."""
+    page = [c for c in replies.columns if c not in ("response_id", "attempt_no", *ANSWER_COLUMNS)]
+    return (
+        replies.withColumn("good_attempt", F.when(is_good(layout), F.col("attempt_no")))
+        .groupBy(page)
+        .agg(F.count_distinct("attempt_no").alias("made"), F.min("good_attempt").alias("needed"))
+        .groupBy(date_of("run_utc").alias("run_date"))
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum("made").alias("attempts"),
+            F.expr("count_if(needed = 1) AS good_at_once"),
+            F.expr("count_if(needed > 1) AS good_after_retry"),
+            F.expr("count_if(needed IS NULL) AS lost"),
+        )
+    )
+
+
 def field_inventory(logs: Logs) -> DataFrame:
     """Per JSON feed and field name, how many records send it as text, null, other or not at all."""
 
@@ -169,6 +191,16 @@ def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return move_first(stack(fetches, "feed"), "feed", *requests["solar"])
 
 
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per feed and day how many pages came at once, needed a retry or were lost."""
+    inputs = Inputs(spark, data_dir)
+    days = {
+        feed: daily_reliability(inputs.table(f"{feed}_responses"), layout)
+        for feed, layout in LAYOUTS.items()
+    }
+    return stack(days, "feed")
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory the fields that the JSON feeds really send, to catch changes before a load does."""
     inputs = Inputs(spark, data_dir)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from gaugeworks import tables
 from gaugeworks.feeds import bills, electricity
 from gaugeworks.feeds.air import air_readings
-from gaugeworks.feeds.batches import batches_with_records
+from gaugeworks.feeds.batches import newest_run_with_records, of_run
+from gaugeworks.feeds.solar import accepted, solar_generation
 from gaugeworks.functions.columns import present
+from gaugeworks.functions.times import date_of, moment
 from gaugeworks.operators.changes import changed_rows
 from gaugeworks.operators.joins import join_summary
 from gaugeworks.operators.merge import first_writes
-from gaugeworks.operators.pruning import may_occur_in
+from gaugeworks.operators.pruning import may_fall_on
 from gaugeworks.runtime import materialize
 from gaugeworks.schemas import POLLUTANTS
 from gaugeworks.sources.inputs import Inputs
@@ -32,6 +34,29 @@ def ignored_corrections(polled: DataFrame, history: DataFrame) -> DataFrame:
     return join_summary(differing, stored, key)
 
 
+def revised_solar_days(extract: DataFrame) -> DataFrame:
+    """Per operator, province and date, the hours whose last fetch differs from their first.
+
+    Gives their number and their amounts as stored and as revised. Within one run an hour counts
+    with its greatest amount, so a repeated record is no revision.
+    """
+    day = ["network_id", "metro", "date"]
+    return (
+        extract.where(present("date", "hour"))
+        .groupBy(*day, "hour", "run_utc")
+        .agg(F.max("amgo").alias("amgo"))
+        .groupBy(*day, "hour")
+        .agg(F.min_by("amgo", "run_utc").alias("old"), F.max_by("amgo", "run_utc").alias("new"))
+        .where("old IS DISTINCT FROM new")
+        .groupBy(day)
+        .agg(
+            F.count("*").alias("revised_hours"),
+            F.sum("old").alias("stored_amgo"),
+            F.sum("new").alias("revised_amgo"),
+        )
+    )
+
+
 def refresh_changes(
     replies: DataFrame,
     layout: Layout,
@@ -39,9 +64,9 @@ def refresh_changes(
     identity: list[str],
 ) -> DataFrame:
     """What the newest full refresh with records changes against the one before, if any."""
-    runs = batches_with_records(replies, layout)
-    newer, older = (clean(next(runs, replies.limit(0))) for _ in range(2))
-    return changed_rows(older, newer, identity)
+    run = newest_run_with_records(replies, layout)
+    before = run and newest_run_with_records(replies.where(F.col("run_utc") < moment(run)), layout)
+    return changed_rows(clean(of_run(replies, before)), clean(of_run(replies, run)), identity)
 
 
 def air_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +75,18 @@ def air_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = inputs.table("air_history")
     readings = air_readings(inputs.replies("air"), inputs.provinces)
     polled = materialize(readings.select(earlier.columns))
-    earlier = earlier.where(may_occur_in("datetime", polled.select("datetime")))
+    earlier = earlier.where(may_fall_on("datetime", polled.select(date_of("datetime"))))
     inserted = first_writes(polled, tables.AIR_HISTORY.key, "batch_hour", earlier)
     return ignored_corrections(polled, earlier.unionByName(inserted))
 
 
+def solar_ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much the solar history would change if refetched days replaced stored ones."""
+    inputs = Inputs(spark, data_dir)
+    generation = materialize(solar_generation(inputs.replies("solar"), inputs.provinces))
+    return revised_solar_days(accepted(generation))
+
+
 def electricity_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the latest electricity refresh adds, removes and revises."""
     inputs = Inputs(spark, data_dir)

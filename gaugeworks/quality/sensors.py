@@ -18,8 +18,8 @@ from gaugeworks.operators.series import (
     timeline,
 )
 from gaugeworks.operators.shapes import valid_values
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.schemas import DUST, POLLUTANTS, WATER_MEASURES
-from gaugeworks.sources.inputs import Inputs
 
 
 def reporting_gaps(readings: DataFrame, site: str, measures: Sequence[str]) -> DataFrame:
@@ -77,22 +77,30 @@ def peer_outliers(readings: DataFrame, deviations: float = 6.0) -> DataFrame:
     )
 
 
-def air_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_reporting_gaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find every stretch of hours in which an air station delivered no usable reading."""
-    return reporting_gaps(Inputs(spark, data_dir).table("air_history"), "station_code", POLLUTANTS)
+    return reporting_gaps(Loaded(spark, data_dir, output_dir).air(), "station_code", POLLUTANTS)
 
 
-def water_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def water_reporting_gaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find every stretch of hours in which drinking water at a facility went unmonitored."""
-    readings = Inputs(spark, data_dir).table("water_history")
+    readings = Loaded(spark, data_dir, output_dir).water()
     return reporting_gaps(readings, "faculty_code", WATER_MEASURES)
 
 
-def air_stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_stuck_sensors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Detect dust sensors that repeat the very same value for hours."""
-    return stuck_runs(Inputs(spark, data_dir).table("air_history"), "station_code", DUST)
+    return stuck_runs(Loaded(spark, data_dir, output_dir).air(), "station_code", DUST)
 
 
-def air_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_peer_outliers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Flag fine-dust readings far from what the province measured in the same hour."""
-    return peer_outliers(Inputs(spark, data_dir).table("air_history"))
+    return peer_outliers(Loaded(spark, data_dir, output_dir).air())

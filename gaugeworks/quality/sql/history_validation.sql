@@ -23,6 +23,10 @@ WITH readings AS (
 )
 SELECT table_name, check_name, failed_rows, total_rows
 FROM (
-    UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, total_rows))
-    INTO NAME check_name VALUE failed_rows
+    UNPIVOT (
+        SELECT table_name, coalesce(COLUMNS(* EXCLUDE (table_name)), 0)
+        FROM (VALUES ('air_history'), ('water_history')) checked(table_name)
+        LEFT JOIN counts USING (table_name)
+    )
+    ON COLUMNS(* EXCLUDE (table_name, total_rows)) INTO NAME check_name VALUE failed_rows
 )

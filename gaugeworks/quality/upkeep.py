@@ -11,8 +11,8 @@ from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import valid
 from gaugeworks.functions.times import date_of
 from gaugeworks.operators.merge import first_writes, last_writes
-from gaugeworks.operators.pruning import may_occur_in
-from gaugeworks.runtime import materialized, together
+from gaugeworks.operators.pruning import may_fall_on
+from gaugeworks.runtime import materialize, materialized, together
 from gaugeworks.schemas import AIR_POLLED
 from gaugeworks.sinks.snapshots import Snapshots
 from gaugeworks.sinks.spec import TableSpec, by_day
@@ -75,7 +75,7 @@ def refresh_station_days(summary: Table, earlier: DataFrame, added: DataFrame) -
     """
     dated = added.where(present("station_code", "datetime"))
     touched = dated.select(date_of("datetime").alias("date")).distinct()
-    days = station_days(earlier.where(may_occur_in(date_of("datetime"), touched)), added)
+    days = station_days(earlier.where(may_fall_on("datetime", touched)), added)
     summary.replace_partitions(days.join(touched, "date", "left_semi"))
 
 
@@ -110,10 +110,14 @@ def air_daily_summary_refresh(
     inputs = Inputs(spark, data_dir)
     summary = Warehouse(spark, output_dir).table(STATION_DAYS)
     earlier = inputs.table_or_empty("air_history")
-    summary.start_from(station_days(earlier, earlier.limit(0)))
-    readings = air_readings(inputs.replies("air"), inputs.provinces)
-    with materialized(spark, readings.select(earlier.columns)) as polled:
-        stored = earlier.where(may_occur_in("datetime", polled.select("datetime")))
-        added = first_writes(polled, tables.AIR_HISTORY.key, "batch_hour", stored)
-        refresh_station_days(summary, earlier, added)
+    readings = air_readings(inputs.replies("air"), inputs.provinces).select(earlier.columns)
+
+    def inserted() -> DataFrame:
+        with materialized(spark, readings) as polled:
+            stored = earlier.where(may_fall_on("datetime", polled.select(date_of("datetime"))))
+            return materialize(first_writes(polled, tables.AIR_HISTORY.key, "batch_hour", stored))
+
+    first_summary = station_days(earlier, earlier.limit(0))
+    added, _ = together(spark, inserted, lambda: summary.start_from(first_summary))
+    refresh_station_days(summary, earlier, added)
     return summary.read()

@@ -12,6 +12,7 @@ from gaugeworks.functions.places import first_word
 from gaugeworks.functions.times import hour_number
 from gaugeworks.operators.joins import join_summary
 from gaugeworks.operators.shapes import stack
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import together
 from gaugeworks.schemas import INPUT_TABLES, POLLUTANTS, WATER_MEASURES
@@ -68,8 +69,9 @@ def validate(
     )
     columns = f"{INPUT_TABLES[rules.table]}, failed_checks array<string>"
     quarantined = warehouse.publish(TableSpec(f"quarantine/{rules.table}", columns), failing)
+    failures = (F.count_if(F.array_contains("failed_checks", name)).alias(name) for name in checks)
     return (
-        quarantined.agg(*(F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in checks))
+        quarantined.agg(*failures)
         .unpivot([], list(checks), "check_name", "failed_rows")
         .withColumn("total_rows", rows.agg(F.count("*")).scalar())
     )
@@ -106,9 +108,11 @@ def history_validation(
     return stack(dict(zip(steps, together(spark, *steps.values()))), "table_name")
 
 
-def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delay_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Measure how late readings arrive, to decide how far back reloads must reach."""
-    inputs = Inputs(spark, data_dir)
-    air = inputs.table("air_history").withColumnRenamed("station_code", "site")
-    water = inputs.table("water_history").withColumnRenamed("faculty_code", "site")
+    loaded = Loaded(spark, data_dir, output_dir)
+    air = loaded.air().withColumnRenamed("station_code", "site")
+    water = loaded.water().withColumnRenamed("faculty_code", "site")
     return delay_profile(stack({"air": air, "water": water}, "feed"), "site")

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The tables compress so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Iterative jobs leave one checkpoint per pass unless Spark may clear those no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugeworks.files import Location
 from gaugeworks.operators.merge import replace_keys
+from gaugeworks.runtime import materialized
 from gaugeworks.sinks.spec import TableSpec
 
 
@@ -18,9 +19,12 @@ class Table:
         self.state = state
         self.spark = location.spark
 
+    def exists(self) -> bool:
+        return self.location.exists()
+
     def create_if_missing(self) -> None:
         """Create the table without rows, unless it is there."""
-        if not self.location.exists():
+        if not self.exists():
             no_rows = self.spark.createDataFrame([], self.spec.columns).limit(0)
             self.spec.writer(no_rows).mode("ignore").parquet(self.location.path)
 
@@ -58,9 +62,10 @@ class Table:
         later. A ``token`` names the change for :meth:`last_upsert`.
         """
         self.last_upsert()
-        if self.location.exists():
-            rows = replace_keys(self.read(near=rows), rows, self.spec.key)
-        rows.write.parquet((self.state / "journal").path, mode="overwrite")
+        with materialized(self.spark, rows.select(self.spec.column_names)) as content:
+            if self.exists():
+                content = replace_keys(self.read(near=content), content, self.spec.key)
+            content.write.parquet((self.state / "journal").path, mode="overwrite")
         (self.state / "journaled").write_note(token or uuid4().hex)
         self.last_upsert()
 

@@ -6,6 +6,7 @@ is decoded as text and cast later, so one odd value never changes a column's typ
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from xml.etree import ElementTree
 
@@ -32,19 +33,22 @@ class JsonLayout:
 
     def fault(self) -> Column:
         """Why a reply is not good, or null if it is."""
-        # Spark's parser stops after the first value. Only when the body is exactly one
-        # well-formed value does it arrive undamaged at a field placed behind it.
-        framed = F.concat(F.lit('{"reply":'), "body", F.lit(',"complete":true}'))
-        outcome = F.from_json(framed, "complete boolean, damage string", _STRICT_JSON)
-        sound = F.expr("named_struct('complete', true, 'damage', string(NULL))")
-        return _http_fault().when(~outcome.eqNullSafe(sound), "malformed")
+        # Only a single well-formed value can stand both in an object and in a list.
+        in_both = F.concat(F.lit('[{"a":'), "body", F.lit("},"), "body", F.lit("]"))
+        return _http_fault().when(_parse_whole(in_both).isNull(), "malformed")
 
     def records(self) -> Column:
         """A good reply's records as an array, with null for entries that are no objects."""
         record = _text_struct(self.fields)
-        # Nearly every reply is a plain list of objects, which the typed parser reads fastest.
-        usual = _at_path(self.path, ArrayType(record))
-        return F.when(self.fault().isNull(), F.coalesce(usual, self._any_shape(record)))
+        # Nearly every reply holds a plain list of objects. One typed pass checks and reads those.
+        listed = F.concat(F.lit("["), "body", F.lit("]"))
+        usual = _parse_whole(
+            listed,
+            ArrayType(_nested(self.path, ArrayType(record))),
+            lambda bodies: F.when(F.size(bodies) == 1, _follow(F.get(bodies, 0), self.path)),
+        )
+        other = F.when(self.fault().isNull(), self._any_shape(record))
+        return F.when(F.col("http_status") == 200, F.coalesce(usual, other))
 
     def untyped_records(self) -> Column:
         """Like :meth:`records`, but each is a map of all its fields to their JSON values."""
@@ -135,7 +139,8 @@ def rejection_reason(layout: Layout) -> Column:
 
 def paging_figure(name: str) -> Column:
     """The text of ``totalCount`` or ``numOfRows`` in a paged JSON reply."""
-    return _at_path(f"response.body.{name}", StringType())
+    path = f"response.body.{name}"
+    return _follow(F.from_json("body", _nested(path, StringType())), path)
 
 
 def _http_fault() -> Column:
@@ -147,11 +152,36 @@ def _text_struct(fields: tuple[str, ...]) -> StructType:
     return StructType([StructField(name, StringType()) for name in fields])
 
 
-def _at_path(path: str, data_type: DataType) -> Column:
-    steps = path.split(".")
-    for step in reversed(steps):
+def _nested(path: str, data_type: DataType) -> StructType:
+    for step in reversed(path.split(".")):
         data_type = StructType([StructField(step, data_type)])
-    value = F.from_json("body", data_type)
-    for step in steps:
+    return data_type
+
+
+def _follow(value: Column, path: str) -> Column:
+    for step in path.split("."):
         value = value[step]
     return value
+
+
+def _parse_whole(
+    text: Column,
+    data_type: DataType | None = None,
+    pick: Callable[[Column], Column] | None = None,
+) -> Column:
+    """``pick`` of strict JSON read as ``data_type``, or just true; null on any flaw in ``text``.
+
+    Spark's parser stops after the first value and overlooks whatever follows. So the text is
+    set before a field that the parser can only reach by passing all of it.
+    """
+    frame = StructType().add("complete", "boolean").add("damage", "string")
+    if data_type is not None:
+        frame.add("value", data_type)
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+
+    def if_sound(parsed: Column) -> Column:
+        sound = parsed["complete"] & F.isnull(parsed["damage"])
+        return F.when(sound, pick(parsed["value"]) if pick else True)
+
+    # Going through a one-element array lets several tests share a single parse.
+    return F.get(F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), if_sound), 0)

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gaugeworks.runtime import materialized
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
 
@@ -44,11 +43,6 @@ def maintain(
     that is handled again emits the same rows, so upserting them counts nothing twice.
     """
     table = warehouse.table(spec)
-
-    def store(changed: DataFrame, _: int) -> None:
-        with materialized(warehouse.spark, changed) as rows:
-            table.upsert(rows)
-
-    consume(aggregate, store, warehouse, spec.name, every)
+    consume(aggregate, lambda changed, _: table.upsert(changed), warehouse, spec.name, every)
     table.create_if_missing()
     return table.read()

@@ -95,3 +95,22 @@ DISTRICT_BILLS = TableSpec(
     f"iso_code string, metro string, city string, year_month string, {typed(CHARGES, 'bigint')}",
 )
 REGIONAL_SOLAR = TableSpec("analytics/solar_energy_with_isocode", f"{_GENERATION}, isocode string")
+
+HISTORIES = (AIR_HISTORY, WATER_HISTORY, DAILY_SAMPLES, WEEKLY_SAMPLES, SOLAR_HISTORY)
+PLAIN_TABLES = (
+    AIR_STAGING,
+    WATER_STAGING,
+    DAILY_SAMPLES_STAGING,
+    WEEKLY_SAMPLES_STAGING,
+    PLANTS,
+    ELECTRICITY_USAGE,
+    ENERGY_BILLS,
+    SOLAR_FETCHES,
+    AIR_CURRENT,
+    AIR_RECENT,
+    WATER_CURRENT,
+    WATER_RECENT,
+    REGIONAL_ELECTRICITY,
+    DISTRICT_BILLS,
+    REGIONAL_SOLAR,
+)
