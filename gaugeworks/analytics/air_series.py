@@ -17,16 +17,17 @@ def rolling_dust(readings: DataFrame, hours: int = 24, min_hours: int = 18) -> D
     """
     series = hourly(readings, ["station_code"], **{name: F.avg(valid(name)) for name in DUST})
     window = timeline("station_code").rangeBetween(1 - hours, 0)
-    counts = {name: F.count(name).over(window) for name in DUST}
-    return series.select(
+    sums = series.select(
         "station_code",
         hour_start("hour").alias("hour_start"),
-        *(counts[name].alias(f"{name}_hours") for name in DUST),
-        *(
-            F.when(counts[name] >= min_hours, F.avg(name).over(window)).alias(f"{name}_{hours}h")
-            for name in DUST
-        ),
+        *(F.count(name).over(window).alias(f"{name}_hours") for name in DUST),
+        *(F.sum(name).over(window).alias(name) for name in DUST),
     )
+    means = {
+        f"{name}_{hours}h": F.expr(f"if({name}_hours >= {min_hours}, {name} / {name}_hours, NULL)")
+        for name in DUST
+    }
+    return sums.withColumns(means).drop(*DUST)
 
 
 def daily_ozone_peaks(readings: DataFrame, hours: int = 8, min_hours: int = 6) -> DataFrame:

@@ -135,14 +135,14 @@ def station_sketches(readings: DataFrame) -> DataFrame:
 
 def active_stations(sketches: DataFrame) -> DataFrame:
     """Distinct stations per period, for each province and for ``all``, from the sketches alone."""
+    # A sketch that was never merged estimates from the order of its updates. Merging it with
+    # itself makes the estimate depend on the set of stations alone.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
         in_each_period(sketches)
         .withColumn("metro", F.explode(F.array("metro", F.lit("all"))))
         .groupBy("grain", "period_start", "metro")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("stations"),
-        )
+        .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(merged).alias("stations"))
     )
 
 

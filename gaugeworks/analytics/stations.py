@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.columns import present
 from gaugeworks.operators.components import component_roots
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.series import number_runs, same_as_before
 from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import materialize
@@ -50,7 +50,7 @@ def station_lineage(readings: DataFrame) -> DataFrame:
     # Linking every code to the least code of its site connects them without forming all pairs.
     named = uses.where(present(*_SITE))
     anchors = named.groupBy(_SITE).agg(F.min("station_code").alias("anchor"))
-    roots = component_roots(join_summary(named, anchors, _SITE).select("station_code", "anchor"))
+    roots = component_roots(balanced_join(named, anchors, _SITE).select("station_code", "anchor"))
     codes = (
         uses.groupBy("station_code")
         .agg(F.sum("count").alias("readings"))
@@ -60,7 +60,7 @@ def station_lineage(readings: DataFrame) -> DataFrame:
     lineages = codes.groupBy("lineage_code").agg(
         F.count("*").alias("lineage_size"), F.sum("readings").alias("lineage_readings")
     )
-    return join_summary(codes, lineages, ["lineage_code"]).drop("readings")
+    return balanced_join(codes, lineages, ["lineage_code"]).drop("readings")
 
 
 def air_station_versions(

@@ -65,7 +65,7 @@ def with_latest_laboratory(daily: DataFrame, weekly: DataFrame) -> DataFrame:
 
 def _both_histories(loaded: Loaded) -> list[DataFrame]:
     steps = (partial(loaded.samples, feed) for feed in (DAILY, WEEKLY))
-    return together(loaded.warehouse.spark, *steps)
+    return together(loaded.spark, *steps)
 
 
 def water_limit_breaches(

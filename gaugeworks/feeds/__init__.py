@@ -1,4 +1,4 @@
-"""From saved replies to typed rows, one module per feed. Nothing here reads or writes a table."""
+"""From saved replies to typed rows, one module per feed."""
 
 from gaugeworks.feeds import air, bills, electricity, industrial, solar, water
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import number
 from gaugeworks.functions.times import parse_ymd
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.schemas import DAILY_MEASURES, WEEKLY_MEASURES
 from gaugeworks.sources.replies import JsonLayout, read_records
 
@@ -55,4 +56,4 @@ def industrial_samples(replies: DataFrame, plants: DataFrame, feed: SampleFeed)
         "run_utc",
         "response_id",
     )
-    return samples.join(plants, "fltplt")
+    return balanced_join(samples, plants, ["fltplt"], keys_like=feed.own(replies))

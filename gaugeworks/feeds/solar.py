@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import number, whole_number
 from gaugeworks.functions.times import hour_label, parse_ymd
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.provinces import Provinces
 from gaugeworks.sources.replies import JsonLayout, read_records
 
@@ -41,4 +41,4 @@ def accepted(generation: DataFrame) -> DataFrame:
     A fetch is refused whole, because loading the rest would pass for a complete day.
     """
     refused = generation.where("metro IS NULL").select(*FETCH).distinct()
-    return join_summary(generation, refused, FETCH, "left_anti").drop("region_name", "trade_ymd")
+    return balanced_join(generation, refused, FETCH, "left_anti").drop("region_name", "trade_ymd")

@@ -10,6 +10,7 @@ from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import to_hundredths
 from gaugeworks.functions.places import after_first_word, first_word, is_province_level
 from gaugeworks.functions.times import LOCAL_ZONE, dash_year_month, start_of
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.provinces import Provinces
 from gaugeworks.schemas import CHARGES, POLLUTANTS
 
@@ -79,11 +80,10 @@ def district_bills(bills: DataFrame, districts: DataFrame, provinces: Provinces)
     A city stays beside its own wards, so plain aggregates count its area twice.
     """
     places = split_districts(districts).select("district_code", "metro", "city")
-    return (
-        bills.where(present(*CHARGES) & ~is_province_level("district_code"))
-        .withColumn("year_month", dash_year_month("year_month"))
-        .join(provinces.tag(places, "iso_code", keep_unknown=True), "district_code", "left")
-    )
+    places = provinces.tag(places, "iso_code", keep_unknown=True)
+    complete = bills.where(present(*CHARGES) & ~is_province_level("district_code"))
+    placed = balanced_join(complete, places, ["district_code"], "left")
+    return placed.withColumn("year_month", dash_year_month("year_month"))
 
 
 def regional_solar(history: DataFrame, provinces: Provinces) -> DataFrame:

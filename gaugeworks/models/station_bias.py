@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_valid
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.series import hourly
 from gaugeworks.plans.loaded import Loaded
-from gaugeworks.runtime import checkpoint, materialize
+from gaugeworks.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,7 +30,7 @@ def station_factors(readings: DataFrame, passes: int = 10) -> DataFrame:
     bounds both. A pass then reads the stations once and shuffles only sums per province and hour.
     """
     stations = materialize(_packed_stations(readings))
-    provinces = checkpoint(
+    provinces = (
         stations.selectExpr("metro", "inline(arrays_zip(hours, totals)) AS (hour, total)")
         .groupBy("metro", "hour")
         .agg(F.sum("total").alias("total"))
@@ -42,15 +43,12 @@ def station_factors(readings: DataFrame, passes: int = 10) -> DataFrame:
     stations = stations.drop("totals")
     weights = vector_to_array(Summarizer.sum(array_to_vector("weights")))
     levels = F.zip_with("hour_totals", weights, lambda total, weight: total / weight)
+    sums = provinces.withColumnRenamed("levels", "weights").schema
     for _ in range(passes):
-        provinces = materialize(
-            stations.join(provinces, "metro")
-            .mapInArrow(_hour_weights, provinces.withColumnRenamed("levels", "weights").schema)
-            .groupBy(_PROVINCE)
-            .agg(levels.alias("levels"))
-        )
+        parts = balanced_join(stations, provinces, ["metro"]).mapInArrow(_hour_weights, sums)
+        provinces = parts.groupBy(_PROVINCE).agg(levels.alias("levels"))
     columns = "metro string, station_code string, readings bigint, factor double"
-    return stations.join(provinces, "metro").mapInArrow(_final_factors, columns)
+    return balanced_join(stations, provinces, ["metro"]).mapInArrow(_final_factors, columns)
 
 
 def _packed_stations(readings: DataFrame) -> DataFrame:

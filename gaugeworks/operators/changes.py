@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.runtime import checkpoint
 
 
@@ -25,5 +25,5 @@ def changed_rows(older: DataFrame, newer: DataFrame, identity: Sequence[str]) ->
     change = """
         CASE WHEN _lasting THEN if(_new, 'revised_to', 'revised_from')
              ELSE if(_new, 'added', 'removed') END AS change"""
-    changed = join_summary(rows.where("_old != _new"), identities, identity)
+    changed = balanced_join(rows.where("_old != _new"), identities, identity)
     return changed.selectExpr(change, *newer.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.runtime import checkpoint
 
 
@@ -28,13 +28,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least one."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    joined = join_summary(edges, onward, ["root"], "left")
+    joined = balanced_join(edges, onward, ["root"], "left")
     return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours on to the least of them."""
-    joined = join_summary(edges, _least_neighbours(edges), ["node"])
+    joined = balanced_join(edges, _least_neighbours(edges), ["node"])
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import join_summary
-from gaugeworks.runtime import checkpoint, materialize
+from gaugeworks.operators.joins import balanced_join, join_on
+from gaugeworks.runtime import checkpoint
 
 MAX_VALUES_PER_TASK = 200_000
 
@@ -40,9 +40,8 @@ class Histograms:
         wide_keys = counts.groupBy(*keys).count().where(F.col("count") > max_values)
         if wide_keys.isEmpty():
             return cls(keys, counts, None)
-        wide_keys = materialize(wide_keys)
-        compact = join_summary(counts, wide_keys, keys, "left_anti")
-        return cls(keys, compact, join_summary(counts, wide_keys, keys, "left_semi"))
+        compact = balanced_join(counts, wide_keys, keys, "left_anti")
+        return cls(keys, compact, balanced_join(counts, wide_keys, keys, "left_semi"))
 
     def percentiles(self, percents: Mapping[str, int]) -> DataFrame:
         """Per group, ``readings`` and each named nearest-rank percentile."""
@@ -60,9 +59,9 @@ class Histograms:
 
         def figures(counts: DataFrame, rank: Ranker) -> DataFrame:
             medians = rank(counts, keys).groupBy(*keys).agg(middle.alias("median"))
-            distances = join_summary(counts, medians, keys).withColumn(
-                "value", F.expr("abs(value - median)")
-            )
+            join = join_on if counts is self.compact else balanced_join
+            centred = join(counts, medians, keys)
+            distances = centred.withColumn("value", F.expr("abs(value - median)"))
             return (
                 rank(distances, keys)
                 .groupBy(*keys, "median")
@@ -113,7 +112,7 @@ def _rank_in_slices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     slice_keys = [*keys, "slice"]
     sizes = sliced.groupBy(slice_keys).agg(F.sum("n").alias("n"))
     offsets = _rank_whole(sizes, keys, "slice").selectExpr(*slice_keys, "upto - n AS skip", "total")
-    ranked = join_summary(_rank_whole(sliced, slice_keys).drop("total"), offsets, slice_keys)
+    ranked = balanced_join(_rank_whole(sliced, slice_keys).drop("total"), offsets, slice_keys)
     return ranked.withColumn("upto", F.expr("skip + upto")).drop("slice", "skip")
 
 
@@ -156,13 +155,13 @@ def _clip_in_passes(counts: DataFrame, keys: Sequence[str], deviations: float) -
         )
         variance = F.expr("try_divide(sum(n * pow(value - baseline, 2)), kept - 1)")
         moments = checkpoint(
-            join_summary(counts, means, keys)
+            balanced_join(counts, means, keys)
             .groupBy(*keys, "kept", "baseline")
             .agg(F.sqrt(variance).alias("spread"))
         )
         inside = f"spread IS NULL OR abs(value - baseline) <= {deviations}D * spread"
-        remaining = join_summary(counts, moments, keys).where(inside)
+        remaining = balanced_join(counts, moments, keys).where(inside)
         counts = checkpoint(remaining.select(counts.columns))
         before, cells = cells, counts.count()
         if cells == before:
-            return join_summary(readings, moments, keys)
+            return join_on(readings, moments, keys)

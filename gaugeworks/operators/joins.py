@@ -5,26 +5,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.runtime import checkpoint
 
-def join_summary(
+# The uncompressed size up to which a table is sent to every executor.
+MAX_BROADCAST_BYTES = 16 << 20
+# A key is hot if it has more than one in this many rows, so there are fewer hot keys than that.
+HOT_KEY_SHARE = 100
+
+_ROW_OVERHEAD_BYTES = 32
+
+
+def balanced_join(
     rows: DataFrame,
-    summary: DataFrame,
+    other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
     only_if: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``summary`` that has one row per key. Null keys match each other.
+    """Join ``rows`` with any distribution of keys to a table with one or a few rows per key.
+
+    Use this in place of a window over ``keys``, which sends a whole key to one task. ``how`` is
+    an inner or left kind of join, and null keys match each other.
 
-    Use this in place of a window over ``keys``, which sends a whole key to one task. Adaptive
-    execution can split a hot key of a join, but only if both sides come straight from a
-    shuffle, and an aggregate joined on its own grouping columns does not. Null-safe equality
-    hashes differently from the grouping, which gives the summary a shuffle of its own.
+    ``other`` is computed at once and measured. If it is small, it is broadcast and ``rows`` stay
+    where they are. If not, the hot keys of ``rows`` are salted. Adaptive execution would not be
+    enough: it judges by compressed size, and copies of one row compress to almost nothing.
+    Where ``rows`` are costly to read twice, hot keys are looked for in ``keys_like`` instead.
     """
-    twins = {key: f"_summary_{key}" for key in keys}
+    other = checkpoint(other)
+    if _size_in_bytes(other) <= MAX_BROADCAST_BYTES:
+        return join_on(rows, F.broadcast(other), keys, how, only_if=only_if)
+    other = other.hint("merge")
+    hot_hashes = _hot_hashes(keys_like or rows, keys)
+    if not hot_hashes:
+        return join_on(rows, other, keys, how, only_if=only_if)
+
+    spark, key_types = rows.sparkSession, dict(rows.dtypes)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.xxhash64(*(F.col(key).cast(key_types[key]) for key in keys)).isin(hot_hashes)
+    salts = F.when(is_hot, 4 * tasks).otherwise(1)
+    # A row's salt follows from its input partition. That parts identical rows, as no hash of
+    # their values could, and unlike a random salt it is the same when a lost task runs again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, repeated, [*keys, "_salt"], how, only_if=only_if).drop("_salt")
+
+
+def join_on(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    only_if: Column | None = None,
+) -> DataFrame:
+    """A plain inner or left kind of join in which null keys match each other."""
+    twins = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     if only_if is not None:
         condition &= only_if
-    return rows.join(summary.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def join_as_of(
@@ -49,4 +91,19 @@ def join_as_of(
         .where("_state IS NULL")
         .select(*keys, time, "_latest.*")
     )
-    return join_summary(rows, in_force, [*keys, time], "left")
+    return balanced_join(rows, in_force, [*keys, time], "left")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))]
+    for name, data_type in table.dtypes:
+        if data_type.startswith(("string", "binary", "array", "map", "struct")):
+            sizes.append(f"zeroifnull(octet_length(string(`{name}`)))")
+    return table.agg(F.expr(f"sum({' + '.join(sizes)})")).first()[0] or 0
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, from a frequent-items sketch, which needs no shuffle of rows."""
+    frequent = F.expr(f"approx_top_k(hash, {HOT_KEY_SHARE}, {20 * HOT_KEY_SHARE})")
+    total, top = rows.select(F.xxhash64(*keys).alias("hash")).agg(F.count("*"), frequent).first()
+    return [key_hash for key_hash, count in top if count * HOT_KEY_SHARE > total]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.columns import present
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 
 
 def first_writes(
@@ -39,17 +39,18 @@ def first_writes(
         )
         .where("_first < _last OR (_taken AND _first IS NOT NULL)")
     )
-    return join_summary(rows, contested, key, "left_anti", F.expr(f"_taken OR `{batch}` > _first"))
+    loses = F.expr(f"_taken OR `{batch}` > _first")
+    return balanced_join(rows, contested.drop("_last"), key, "left_anti", only_if=loses)
 
 
 def last_writes(rows: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
     """For each key, all ``rows`` of the latest ``batch`` that has it."""
     claims = rows.groupBy(*key).agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"))
-    contested = claims.where("_first < _last")
-    return join_summary(rows, contested, key, "left_anti", F.expr(f"`{batch}` < _last"))
+    contested = claims.where("_first < _last").drop("_first")
+    return balanced_join(rows, contested, key, "left_anti", only_if=F.expr(f"`{batch}` < _last"))
 
 
 def replace_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows``, and the ``stored`` rows whose key is not among them."""
-    untouched = join_summary(stored, rows.select(*key).distinct(), key, "left_anti")
+    untouched = balanced_join(stored, rows.select(*key).distinct(), key, "left_anti")
     return untouched.unionByName(rows.select(stored.columns))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_valid
@@ -42,3 +42,14 @@ def figures_by_measure(
 def move_first(rows: DataFrame, *names: str) -> DataFrame:
     """Put the named columns in front and keep the others in their order."""
     return rows.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*names, *rows.columns])))
+
+
+def fan_out(keys: DataFrame, name: str, values: Column) -> DataFrame:
+    """Repeat each of the distinct ``keys`` for every element of the array ``values``.
+
+    Few keys can grow into many rows. Spark would size the tasks by the keys alone, so they are
+    spread over all cores first.
+    """
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    spread = keys.repartition(cores, *keys.columns).withColumn(name, values)
+    return spread.withColumn(name, F.explode(name))

@@ -145,8 +145,8 @@ class HourlyJob:
     def _publish_recent(self, readings: DataFrame, as_of: date) -> DataFrame:
         rows = self.feed.build_recent(readings, self.inputs.provinces, as_of)
         stored = self.warehouse.publish(self.feed.recent, rows)
-        # ``datetime`` leads. The other columns let the sort split a crowded hour among tasks.
-        return stored.orderBy(stored.columns)
+        # A row's place in its file lets the sort split a crowded hour among tasks.
+        return stored.orderBy("datetime", "_metadata.row_index")
 
     def _clean(self, replies: DataFrame) -> DataFrame:
         return self.feed.clean(replies, self.inputs)

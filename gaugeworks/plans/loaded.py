@@ -1,5 +1,7 @@
 """The loaded tables as reports and models see them."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import marts, tables
@@ -11,6 +13,7 @@ from gaugeworks.operators.merge import first_writes
 from gaugeworks.plans.industrial import SAMPLE_HISTORIES, listed_plants
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import materialize
+from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
 
@@ -24,48 +27,47 @@ class Loaded:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+        self.spark = spark
         self.inputs = Inputs(spark, data_dir)
-        self.warehouse = Warehouse(spark, output_dir)
+        self._output_dir = output_dir
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self._output_dir)
 
     @property
     def provinces(self) -> Provinces:
         return self.inputs.provinces
 
     def air(self) -> DataFrame:
-        history = self.warehouse.history(tables.AIR_HISTORY)
-        return history.read() if history.exists() else self.inputs.table("air_history")
+        return self._stored(tables.AIR_HISTORY) or self.inputs.table("air_history")
 
     def water(self) -> DataFrame:
-        history = self.warehouse.history(tables.WATER_HISTORY)
-        return history.read() if history.exists() else self.inputs.table("water_history")
+        return self._stored(tables.WATER_HISTORY) or self.inputs.table("water_history")
 
     def solar(self) -> DataFrame:
-        history = self.warehouse.history(tables.SOLAR_HISTORY)
-        if history.exists():
-            return history.read()
+        if stored := self._stored(tables.SOLAR_HISTORY):
+            return stored
         generation = solar_generation(self.inputs.replies("solar"), self.provinces)
         rows = accepted(materialize(generation.drop("response_id", "region_name")))
-        return first_writes(rows, history.spec.key, "run_utc").select(history.spec.column_names)
+        return _merged(rows, tables.SOLAR_HISTORY)
 
     def samples(self, feed: SampleFeed) -> DataFrame:
-        history = self.warehouse.history(SAMPLE_HISTORIES[feed])
-        if history.exists():
-            return history.read()
+        if stored := self._stored(SAMPLE_HISTORIES[feed]):
+            return stored
         replies, plants = self.inputs.replies("industrial"), listed_plants(self.inputs)
         rows = materialize(industrial_samples(replies, plants, feed))
-        return first_writes(rows, history.spec.key, "run_utc").select(history.spec.column_names)
+        return _merged(rows, SAMPLE_HISTORIES[feed])
 
     def usage(self) -> DataFrame:
-        table = self.warehouse.table(tables.ELECTRICITY_USAGE)
-        if table.exists():
-            return table.read()
+        if stored := self._stored(tables.ELECTRICITY_USAGE):
+            return stored
         run = latest_run(self.inputs.replies("electricity"), electricity.LAYOUT)
         return electricity.electricity_usage(run, self.provinces)
 
     def bills(self) -> DataFrame:
-        table = self.warehouse.table(tables.ENERGY_BILLS)
-        if table.exists():
-            return table.read()
+        if stored := self._stored(tables.ENERGY_BILLS):
+            return stored
         return bills.energy_bills(latest_run(self.inputs.replies("bill"), bills.LAYOUT))
 
     def regional_usage(self) -> DataFrame:
@@ -73,3 +75,16 @@ class Loaded:
 
     def district_bills(self) -> DataFrame:
         return marts.district_bills(self.bills(), self.inputs.table("districts"), self.provinces)
+
+    def _stored(self, spec: TableSpec) -> DataFrame | None:
+        return read_stored(self.warehouse, spec) if self._output_dir else None
+
+
+def read_stored(warehouse: Warehouse, spec: TableSpec) -> DataFrame | None:
+    """The rows of a loaded or published table, if the warehouse has it."""
+    table = warehouse.history(spec) if spec in tables.HISTORIES else warehouse.table(spec)
+    return table.read() if table.exists() else None
+
+
+def _merged(runs: DataFrame, spec: TableSpec) -> DataFrame:
+    return first_writes(runs, spec.key, "run_utc").select(spec.column_names)

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from gaugeworks import tables
+from gaugeworks.plans.loaded import read_stored
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
 
@@ -13,8 +14,11 @@ def create_views(spark: SparkSession, data_dir: str, output_dir: str) -> list[st
     ``iso_3166_2_kr`` holds the map code of every official and former province name.
     """
     warehouse = Warehouse(spark, output_dir)
-    stored = [*map(warehouse.history, tables.HISTORIES), *map(warehouse.table, tables.PLAIN_TABLES)]
-    views = {table.spec.name.split("/")[-1]: table.read() for table in stored if table.exists()}
+    views = {
+        spec.name.split("/")[-1]: rows
+        for spec in (*tables.HISTORIES, *tables.PLAIN_TABLES)
+        if (rows := read_stored(warehouse, spec))
+    }
     views["iso_3166_2_kr"] = Inputs(spark, data_dir).provinces.iso_table(spark)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

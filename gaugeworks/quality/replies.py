@@ -9,7 +9,7 @@ from gaugeworks.feeds import LAYOUTS
 from gaugeworks.functions.numbers import whole_number
 from gaugeworks.functions.places import first_word
 from gaugeworks.functions.times import date_of
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.shapes import move_first, stack
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import checkpoint
@@ -145,7 +145,7 @@ def field_inventory(logs: Logs) -> DataFrame:
         )
     )
     totals = fields.groupBy("feed").agg(F.sum("openings").alias("records"))
-    return join_summary(fields.where("field IS NOT NULL"), totals, ["feed"]).selectExpr(
+    return balanced_join(fields.where("field IS NOT NULL"), totals, ["feed"]).selectExpr(
         "feed",
         "field",
         "as_text",

@@ -13,7 +13,7 @@ from gaugeworks.feeds.solar import accepted, solar_generation
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.times import date_of, moment
 from gaugeworks.operators.changes import changed_rows
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.merge import first_writes
 from gaugeworks.operators.pruning import may_fall_on
 from gaugeworks.runtime import materialize
@@ -30,8 +30,8 @@ def ignored_corrections(polled: DataFrame, history: DataFrame) -> DataFrame:
         F.count("*").alias("stored_rows"), F.min("batch_hour").alias("stored_batch_hour")
     )
     keyed = polled.where(present(*key))
-    differing = join_summary(keyed, history.select(reading).distinct(), reading, "left_anti")
-    return join_summary(differing, stored, key)
+    differing = balanced_join(keyed, history.select(reading).distinct(), reading, "left_anti")
+    return balanced_join(differing, stored, key)
 
 
 def revised_solar_days(extract: DataFrame) -> DataFrame:

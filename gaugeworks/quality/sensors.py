@@ -9,7 +9,7 @@ from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import is_valid, valid, varies
 from gaugeworks.functions.times import hour_number, hour_start
 from gaugeworks.operators.histograms import Histograms
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.series import (
     follows_directly,
     hourly,
@@ -70,7 +70,7 @@ def peer_outliers(readings: DataFrame, deviations: float = 6.0) -> DataFrame:
     )
     peers = Histograms.of(rows.withColumnRenamed("pm25", "value"), group).median_and_mad()
     return (
-        join_summary(rows, peers.where("mad > 0"), group)
+        balanced_join(rows, peers.where("mad > 0"), group)
         .where(F.expr("abs(pm25 - median)") > F.col("mad") * deviations)
         .select("metro", "datetime", "station_code", "pm25", "readings", "median", "mad")
         .withColumnsRenamed({"readings": "peers", "median": "peer_median", "mad": "peer_mad"})

@@ -10,8 +10,10 @@ from gaugeworks.feeds.air import air_readings
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import valid
 from gaugeworks.functions.times import date_of
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.merge import first_writes, last_writes
 from gaugeworks.operators.pruning import may_fall_on
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import materialize, materialized, together
 from gaugeworks.schemas import AIR_POLLED
 from gaugeworks.sinks.snapshots import Snapshots
@@ -76,15 +78,15 @@ def refresh_station_days(summary: Table, earlier: DataFrame, added: DataFrame) -
     dated = added.where(present("station_code", "datetime"))
     touched = dated.select(date_of("datetime").alias("date")).distinct()
     days = station_days(earlier.where(may_fall_on("datetime", touched)), added)
-    summary.replace_partitions(days.join(touched, "date", "left_semi"))
+    summary.replace_partitions(balanced_join(days, touched, ["date"], "left_semi"))
 
 
 def air_history_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the air history into few files per day, without identical rows."""
-    target = Warehouse(spark, output_dir).snapshots(COMPACTED_AIR)
-    return compact(Inputs(spark, data_dir).table("air_history"), target)
+    loaded = Loaded(spark, data_dir, output_dir)
+    return compact(loaded.air(), loaded.warehouse.snapshots(COMPACTED_AIR))
 
 
 def air_upsert_corrections(

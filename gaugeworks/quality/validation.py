@@ -10,15 +10,16 @@ from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import is_valid
 from gaugeworks.functions.places import first_word
 from gaugeworks.functions.times import hour_number
-from gaugeworks.operators.joins import join_summary
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.shapes import stack
-from gaugeworks.plans.loaded import Loaded
+from gaugeworks.plans.loaded import Loaded, read_stored
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import together
-from gaugeworks.schemas import INPUT_TABLES, POLLUTANTS, WATER_MEASURES
+from gaugeworks.schemas import POLLUTANTS, WATER_MEASURES
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
+from gaugeworks.tables import AIR_HISTORY, WATER_HISTORY
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class HistoryRules:
     """Where a history keeps its site code, its measures and, if not in ``metro``, an address."""
 
     table: str
+    stored: TableSpec
     code: str
     measures: tuple[str, ...]
     address: str | None = None
@@ -45,8 +47,8 @@ class HistoryRules:
 
 
 RULES = (
-    HistoryRules("air_history", "station_code", POLLUTANTS),
-    HistoryRules("water_history", "faculty_code", WATER_MEASURES, address="faculty_addr"),
+    HistoryRules("air_history", AIR_HISTORY, "station_code", POLLUTANTS),
+    HistoryRules("water_history", WATER_HISTORY, "faculty_code", WATER_MEASURES, "faculty_addr"),
 )
 
 
@@ -63,11 +65,11 @@ def validate(
     )
     names = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     failing = (
-        join_summary(rows, repeated, key, "left")
+        balanced_join(rows, repeated, key, "left")
         .where(F.greatest(*checks.values()))
         .withColumn("failed_checks", names)
     )
-    columns = f"{INPUT_TABLES[rules.table]}, failed_checks array<string>"
+    columns = f"{rules.stored.columns}, failed_checks array<string>"
     quarantined = warehouse.publish(TableSpec(f"quarantine/{rules.table}", columns), failing)
     failures = (F.count_if(F.array_contains("failed_checks", name)).alias(name) for name in checks)
     return (
@@ -99,13 +101,15 @@ def history_validation(
 ) -> DataFrame:
     """Check the columns and rows of both histories, quarantining and counting what fails."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    steps = {
-        rules.table: partial(
-            validate, inputs.checked_table(rules.table), rules, inputs.provinces, warehouse
-        )
-        for rules in RULES
-    }
-    return stack(dict(zip(steps, together(spark, *steps.values()))), "table_name")
+    provinces = inputs.provinces
+
+    def failures(rules: HistoryRules) -> DataFrame:
+        # The columns of a history in the warehouse were checked when it was written.
+        rows = read_stored(warehouse, rules.stored) or inputs.checked_table(rules.table)
+        return validate(rows, rules, provinces, warehouse)
+
+    counts = together(spark, *(partial(failures, rules) for rules in RULES))
+    return stack({rules.table: rows for rules, rows in zip(RULES, counts)}, "table_name")
 
 
 def arrival_delay_profile(

@@ -9,7 +9,7 @@ from gaugeworks.files import Location
 from gaugeworks.functions.columns import ColumnOrName, as_column
 from gaugeworks.operators.merge import first_writes
 from gaugeworks.operators.pruning import may_occur_in
-from gaugeworks.runtime import together
+from gaugeworks.runtime import checkpoint, together
 from gaugeworks.sinks.commits import Commits
 from gaugeworks.sinks.spec import TableSpec
 
@@ -56,16 +56,16 @@ class History:
     def outstanding(self, replies: DataFrame, batch: ColumnOrName = "run_utc") -> DataFrame:
         """Cut a reply log down to the batches that hold a reply not yet applied.
 
-        Batches stay whole, so that their archives can be rewritten. Finding them reads ids
-        only, and the bodies of finished batches are never decoded again.
+        Batches stay whole, so that their archives can be rewritten. They are found by comparing
+        one checksum per run, so the replies of finished batches are neither shuffled nor decoded.
         """
         applied = self._applied_replies()
         if applied is None:
             return replies
-        ids = replies.select(*_REPLY_KEY, as_column(batch).alias("batch"))
-        open_batches = ids.join(applied, _REPLY_KEY, "left_anti").select("batch").distinct()
-        runs = ids.select("run_utc", "batch").distinct().join(open_batches, "batch", "left_semi")
-        return replies.where(may_occur_in("run_utc", runs.select("run_utc")))
+        runs = checkpoint(_checksums(replies).withColumn("batch", as_column(batch)))
+        changed = runs.join(_checksums(applied), ["run_utc", "replies", "checksum"], "left_anti")
+        open_runs = runs.join(changed.select("batch"), "batch", "left_semi")
+        return replies.where(may_occur_in("run_utc", open_runs.select("run_utc")))
 
     def merge(
         self, rows: DataFrame, replies: DataFrame, batch: str, *, null_safe: bool = False
@@ -107,3 +107,8 @@ class History:
             return None
         ledger = self.spark.read.schema("run_utc timestamp_ntz, response_id bigint, load int")
         return ledger.parquet(self._ledger.path).where(f"load < {loads}").drop("load")
+
+
+def _checksums(replies: DataFrame) -> DataFrame:
+    checksum = F.bit_xor(F.xxhash64("response_id")).alias("checksum")
+    return replies.groupBy("run_utc").agg(F.count("*").alias("replies"), checksum)

@@ -47,18 +47,19 @@ class JsonLayout:
             ArrayType(_nested(self.path, ArrayType(record))),
             lambda bodies: F.when(F.size(bodies) == 1, _follow(F.get(bodies, 0), self.path)),
         )
-        other = F.when(self.fault().isNull(), self._any_shape(record))
+        mixed_list = self._node().try_cast(ArrayType(record))
+        lone = _follow(F.from_json("body", _nested(self.path, record)), self.path)
+        other = F.when(self.fault().isNull(), F.coalesce(mixed_list, F.array(lone)))
         return F.when(F.col("http_status") == 200, F.coalesce(usual, other))
 
     def untyped_records(self) -> Column:
         """Like :meth:`records`, but each is a map of all its fields to their JSON values."""
-        return F.when(
-            self.fault().isNull(), self._any_shape(DataType.fromDDL("map<string,variant>"))
-        )
+        node, record = self._node(), "map<string,variant>"
+        records = F.coalesce(node.try_cast(f"array<{record}>"), F.array(node.try_cast(record)))
+        return F.when(self.fault().isNull(), records)
 
-    def _any_shape(self, record: DataType) -> Column:
-        node = F.try_variant_get(F.try_parse_json("body"), f"$.{self.path}", "variant")
-        return F.coalesce(node.try_cast(ArrayType(record)), F.array(node.try_cast(record)))
+    def _node(self) -> Column:
+        return F.try_variant_get(F.try_parse_json("body"), f"$.{self.path}", "variant")
 
 
 @dataclass(frozen=True)

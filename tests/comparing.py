@@ -1,14 +1,25 @@
-"""Comparing Spark results with DuckDB's, as bags of rows."""
+"""Looking at results: their plans, and their rows beside DuckDB's."""
+
+import io
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from gaugeworks.expected import expected_sql
 from gaugeworks.schemas import INPUT_TABLES
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir) -> pa.Table:
     """Run a statement over the input tables that ``data_dir`` has."""
     with duckdb.connect() as database:

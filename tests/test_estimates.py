@@ -6,8 +6,14 @@ from datetime import timedelta
 
 import pytest
 
-from gaugeworks.analytics.air_statistics import air_approx_active_stations, air_approx_quantiles
-from tests.building import HOUR, INF, NAN, InputFolder, at
+from gaugeworks.analytics.air_statistics import (
+    active_stations,
+    air_approx_active_stations,
+    air_approx_quantiles,
+    station_sketches,
+)
+from gaugeworks.sources.inputs import Inputs
+from tests.building import HOUR, INF, NAN, InputFolder, at, bag
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +72,11 @@ def test_station_counts_are_within_five_percent(spark, source, readings):
     for key, codes in groups.items():
         assert result[key].readings == len(codes)
         assert result[key].stations == pytest.approx(len(set(codes)), rel=0.05, abs=1)
+
+
+def test_repeated_and_reordered_rows_give_the_same_station_counts(spark, source):
+    def counts(rows):
+        return bag(active_stations(station_sketches(rows)).drop("readings"))
+
+    rows = Inputs(spark, source).table("air_history")
+    assert counts(rows) == counts(rows.union(rows).repartition(3, "pm25"))

@@ -1,26 +1,19 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from gaugeworks import marts, tables
 from gaugeworks.catalog import JOBS
 from gaugeworks.feeds.air import air_readings
-from gaugeworks.operators.joins import join_summary
-from gaugeworks.operators.merge import first_writes, last_writes
+from gaugeworks.operators import merge
 from gaugeworks.provinces import KOREA
 from gaugeworks.sources.inputs import Inputs
 from tests.building import at, frame
-
-
-def plan(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from tests.comparing import plan
 
 
 @pytest.fixture(scope="module")
@@ -28,40 +21,12 @@ def source(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture
-def hot_rows(spark):
-    """A third of the rows on one key, in a session for which a few kilobytes are too many."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 64)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    return session.range(0, 60000, 1, 8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS k", "id % 5 AS batch", "md5(string(id)) AS payload"
-    )
-
-
-@pytest.mark.parametrize(
-    "operator",
-    [
-        lambda rows: join_summary(rows, rows.groupBy("k").count(), ["k"]),
-        lambda rows: first_writes(rows, ["k"], "batch"),
-        lambda rows: last_writes(rows, ["k"], "batch"),
-    ],
-    ids=["join_summary", "first_writes", "last_writes"],
-)
-def test_a_hot_key_is_split_among_tasks(hot_rows, operator):
-    result = operator(hot_rows)
-    result.collect()
-    assert "skew=true" in plan(result)
-
-
 def test_cleaning_replies_needs_no_shuffle_no_join_and_no_python(spark, source):
     text = plan(air_readings(Inputs(spark, source).table("air_responses"), KOREA))
     assert not re.search("Exchange|Join|Python", text)
     assert "EqualTo(http_status,200)" in text
-    assert text.count("StructField(dataTime") == 1
+    steps_that_parse = [line for line in text.splitlines() if "StructField(dataTime" in line]
+    assert len(steps_that_parse) == 1
 
 
 def test_the_seven_day_table_skips_old_partitions(spark, warehouse):
@@ -76,7 +41,10 @@ def test_a_merge_reads_only_the_keys_of_the_dates_it_touches(spark, warehouse):
     history = warehouse.history(tables.AIR_HISTORY)
     history.create_if_missing(frame(spark, history.spec.columns, [(at("2024-01-01"),)]))
     poll = frame(spark, history.spec.columns, [{"datetime": at("2024-01-02"), "station_code": "1"}])
-    text = plan(first_writes(poll, history.spec.key, "batch_hour", history.read_near(poll)))
+    with patch.object(merge, "balanced_join") as join:
+        merge.first_writes(poll, history.spec.key, "batch_hour", history.read_near(poll))
+    contested_keys = join.call_args.args[1]
+    text = plan(contested_keys)
     assert re.search(r"PartitionFilters: .*event_date#\d+ = 2024-01-02", text)
     assert "ReadSchema: struct<datetime:timestamp_ntz,station_code:string>" in text
 
