@@ -25,7 +25,7 @@ BAND_LIMITS = {
 def graded_days(readings: DataFrame) -> DataFrame:
     """The ``grade`` (0 to 3) of each station and date, which its worst pollutant decides.
 
-    Dust is judged by its daily mean and a gas by its daily peak.
+    Dust is assessed by its daily mean and a gas by its daily peak.
     """
 
     def band(name: str) -> Column:

@@ -39,11 +39,6 @@ def of_run(replies: DataFrame, run: datetime | None) -> DataFrame:
     return replies.where(F.col("run_utc") == moment(run)) if run else replies.limit(0)
 
 
-def latest_run(replies: DataFrame, layout: Layout) -> DataFrame:
-    """The replies of the newest run that has a record."""
-    return of_run(replies, newest_run_with_records(replies, layout))
-
-
 def latest_poll(replies: DataFrame, layout: Layout) -> DataFrame:
     """The replies of the newest batch hour that has a record. It may span several runs."""
     run = newest_run_with_records(replies, layout)

@@ -1,4 +1,4 @@
-"""Reading numbers from feed text, and judging measured values."""
+"""Reading numbers from feed text, and assessing measured values."""
 
 import sys
 

@@ -31,7 +31,7 @@ def balanced_join(
 
     ``other`` is computed at once and measured. If it is small, it is broadcast and ``rows`` stay
     where they are. If not, the hot keys of ``rows`` are salted. Adaptive execution would not be
-    enough: it judges by compressed size, and copies of one row compress to almost nothing.
+    enough: it goes by compressed size, and copies of one row compress to almost nothing.
     Where ``rows`` are costly to read twice, hot keys are looked for in ``keys_like`` instead.
     """
     other = checkpoint(other)

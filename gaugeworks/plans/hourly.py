@@ -5,18 +5,20 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks import marts, tables
 from gaugeworks.feeds import LAYOUTS
 from gaugeworks.feeds.air import air_readings
 from gaugeworks.feeds.batches import latest_poll
 from gaugeworks.feeds.water import water_readings
-from gaugeworks.functions.times import batch_hour, hour_stamp
+from gaugeworks.functions.times import batch_hour, date_of, hour_stamp, start_of
 from gaugeworks.operators.merge import first_writes
+from gaugeworks.operators.pruning import may_fall_on
 from gaugeworks.plans.quarantine import set_failed_aside
 from gaugeworks.plans.staging import stage_latest
 from gaugeworks.provinces import Provinces
-from gaugeworks.runtime import materialized, together
+from gaugeworks.runtime import materialize, materialized, together
 from gaugeworks.sinks.csv import archive_csv
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
@@ -114,8 +116,7 @@ class HourlyJob:
 
     def stage(self) -> None:
         """Stage the newest poll in the log that has records, without decoding older ones."""
-        replies = self.inputs.replies(self.feed.name)
-        poll = latest_poll(replies, LAYOUTS[self.feed.name])
+        poll = latest_poll(self.inputs.log(self.feed.name), LAYOUTS[self.feed.name])
         stage_latest(self.staging, self._clean(poll), "batch_hour")
 
     def publish_current(self) -> DataFrame:
@@ -128,19 +129,26 @@ class HourlyJob:
         return self._publish_recent(self.history.read(since=marts.first_recent_day(as_of)), as_of)
 
     def catch_up_recent(self, as_of: date) -> DataFrame:
-        """Rebuild the seven-day table so that it covers every poll in the log.
+        """Rebuild the seven-day table so that it covers every poll in the log."""
+        earlier, added = self.earlier_and_added(since=marts.first_recent_day(as_of))
+        return self._publish_recent(earlier.unionByName(added), as_of)
+
+    def earlier_and_added(self, since: date | None = None) -> tuple[DataFrame, DataFrame]:
+        """The readings from before the log, and those that all its polls add to them.
 
-        A stored history is brought up to date and used. Without one, only the days shown are
-        merged. That gives the same rows, because the reading time is part of the key.
+        A stored history is brought up to date and read. Without one, the merge is worked out
+        without copying the earlier readings. Those dated before ``since`` may be left out,
+        which changes nothing for the rest, because the reading time is part of the key.
         """
         if self.history.exists():
             self.load()
-            return self.publish_recent(as_of)
-        stored = marts.trailing_days(self.feed.earlier_readings(self.inputs), as_of)
-        polled = self._clean(self.inputs.replies(self.feed.name)).select(stored.columns)
-        with materialized(self.spark, marts.trailing_days(polled, as_of)) as recent:
-            inserted = first_writes(recent, self.feed.history.key, "batch_hour", stored)
-            return self._publish_recent(stored.unionByName(inserted), as_of)
+            return self.history.read_apart(since)
+        wanted = F.col("datetime") >= start_of(F.lit(since)) if since else F.lit(True)
+        earlier = self.feed.earlier_readings(self.inputs).where(wanted)
+        readings = self._clean(self.inputs.replies(self.feed.name))
+        polled = materialize(readings.where(wanted).select(earlier.columns))
+        stored = earlier.where(may_fall_on("datetime", polled.select(date_of("datetime"))))
+        return earlier, first_writes(polled, self.feed.history.key, "batch_hour", stored)
 
     def _publish_recent(self, readings: DataFrame, as_of: date) -> DataFrame:
         rows = self.feed.build_recent(readings, self.inputs.provinces, as_of)

@@ -37,12 +37,12 @@ def _load_newest_run(
     spec: TableSpec,
 ) -> DataFrame:
     """Replace a table and its export by the newest run with records, unless it holds that run."""
-    table, log = warehouse.table(spec), inputs.replies(feed)
-    run = newest_run_with_records(log, LAYOUTS[feed])
+    table = warehouse.table(spec)
+    run = newest_run_with_records(inputs.log(feed), LAYOUTS[feed])
     if run is None:
         table.create_if_missing()
         return table.read()
-    replies = of_run(log, run)
+    replies = of_run(inputs.replies(feed), run)
     loaded, version = table.state / "loaded", f"{replies.count()} replies of {run}"
     if not table.exists() or loaded.read_note() != version:
         loaded.write_note("nothing")

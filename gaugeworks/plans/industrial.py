@@ -22,7 +22,7 @@ _STAGING = {DAILY: tables.DAILY_SAMPLES_STAGING, WEEKLY: tables.WEEKLY_SAMPLES_S
 
 def listed_plants(inputs: Inputs) -> DataFrame:
     """The rows of the plant directory, without storing them."""
-    return plants_with_addresses(inputs.table("plant_responses"), inputs.table("plant_addresses"))
+    return plants_with_addresses(inputs.log("plant"), inputs.table("plant_addresses"))
 
 
 def load_samples(inputs: Inputs, warehouse: Warehouse, feed: SampleFeed) -> DataFrame:

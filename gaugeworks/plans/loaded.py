@@ -5,8 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import marts, tables
-from gaugeworks.feeds import bills, electricity
-from gaugeworks.feeds.batches import latest_run
+from gaugeworks.feeds import LAYOUTS
+from gaugeworks.feeds.batches import newest_run_with_records, of_run
+from gaugeworks.feeds.bills import energy_bills
+from gaugeworks.feeds.electricity import electricity_usage
 from gaugeworks.feeds.industrial import SampleFeed, industrial_samples
 from gaugeworks.feeds.solar import accepted, solar_generation
 from gaugeworks.operators.merge import first_writes
@@ -62,13 +64,10 @@ class Loaded:
     def usage(self) -> DataFrame:
         if stored := self._stored(tables.ELECTRICITY_USAGE):
             return stored
-        run = latest_run(self.inputs.replies("electricity"), electricity.LAYOUT)
-        return electricity.electricity_usage(run, self.provinces)
+        return electricity_usage(self._newest_run("electricity"), self.provinces)
 
     def bills(self) -> DataFrame:
-        if stored := self._stored(tables.ENERGY_BILLS):
-            return stored
-        return bills.energy_bills(latest_run(self.inputs.replies("bill"), bills.LAYOUT))
+        return self._stored(tables.ENERGY_BILLS) or energy_bills(self._newest_run("bill"))
 
     def regional_usage(self) -> DataFrame:
         return marts.regional_electricity(self.usage(), self.provinces)
@@ -76,6 +75,10 @@ class Loaded:
     def district_bills(self) -> DataFrame:
         return marts.district_bills(self.bills(), self.inputs.table("districts"), self.provinces)
 
+    def _newest_run(self, feed: str) -> DataFrame:
+        run = newest_run_with_records(self.inputs.log(feed), LAYOUTS[feed])
+        return of_run(self.inputs.replies(feed), run)
+
     def _stored(self, spec: TableSpec) -> DataFrame | None:
         return read_stored(self.warehouse, spec) if self._output_dir else None
 

@@ -17,5 +17,5 @@ def failed_replies(feed: str) -> TableSpec:
 
 def set_failed_aside(warehouse: Warehouse, feed: str, replies: DataFrame) -> None:
     """Store the failed ones among ``replies`` whole, each with the ``reason``."""
-    judged = replies.withColumn("reason", narrowed(LAYOUTS[feed]).fault())
-    warehouse.table(failed_replies(feed)).replace(judged.where("reason IS NOT NULL"))
+    assessed = replies.withColumn("reason", narrowed(LAYOUTS[feed]).fault())
+    warehouse.table(failed_replies(feed)).replace(assessed.where("reason IS NOT NULL"))

@@ -35,5 +35,5 @@ def name_mismatches(plants: DataFrame, addresses: DataFrame) -> DataFrame:
 def plant_register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the plant names for which the directory drops samples or counts them several times."""
     inputs = Inputs(spark, data_dir)
-    plants = read_records(inputs.table("plant_responses"), PLANT_LAYOUT)
+    plants = read_records(inputs.log("plant"), PLANT_LAYOUT)
     return name_mismatches(plants, inputs.table("plant_addresses"))

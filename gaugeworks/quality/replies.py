@@ -41,19 +41,19 @@ def triage(logs: Logs, warehouse: Warehouse) -> DataFrame:
         feed: log.withColumn("reason", rejection_reason(LAYOUTS[feed]))
         for feed, log in logs.items()
     }
-    verdict = F.expr("if(reason IS NULL, 'usable', 'rejected')")
-    judged = stack(with_reasons, "log").withColumn("verdict", verdict)
+    outcome = F.expr("if(reason IS NULL, 'usable', 'rejected')")
+    assessed = stack(with_reasons, "log").withColumn("outcome", outcome)
     path = (warehouse.root / _TRIAGE).path
-    writer = judged.write.partitionBy("verdict", "log").option("partitionOverwriteMode", "static")
+    writer = assessed.write.partitionBy("outcome", "log").option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite")
-    return warehouse.spark.read.schema(judged.schema).parquet(path).where("verdict = 'rejected'")
+    return warehouse.spark.read.schema(assessed.schema).parquet(path).where("outcome = 'rejected'")
 
 
 def usable_replies(warehouse: Warehouse, feed: str) -> DataFrame:
     """The replies of a feed that :func:`triage` handed on, with the columns of its log."""
-    columns = f"{INPUT_TABLES[f'{feed}_responses']}, verdict string, log string"
+    columns = f"{INPUT_TABLES[f'{feed}_responses']}, outcome string, log string"
     replies = warehouse.spark.read.schema(columns).parquet((warehouse.root / _TRIAGE).path)
-    return replies.where("verdict = 'usable'").where(F.col("log") == feed).drop("verdict", "log")
+    return replies.where("outcome = 'usable'").where(F.col("log") == feed).drop("outcome", "log")
 
 
 def unmatched_spellings(logs: Logs, provinces: Provinces) -> DataFrame:
@@ -83,14 +83,14 @@ def short_fetches(replies: DataFrame, layout: JsonLayout, request: list[str]) ->
 
     Of a page that arrived more than once, the good reply with the lowest id counts.
     """
-    judged = replies.withColumns(
+    assessed = replies.withColumns(
         {
             "good_id": F.when(is_good(layout), F.col("response_id")),
             "records": record_count(layout),
             "announced": whole_number(paging_figure("totalCount")),
         }
     )
-    pages = judged.groupBy(*request, "page_no").agg(
+    pages = assessed.groupBy(*request, "page_no").agg(
         *(F.min_by(name, "good_id").alias(name) for name in ("records", "announced"))
     )
     return (
@@ -166,7 +166,7 @@ def rejected_replies(
 ) -> DataFrame:
     """Quarantine every failed or empty reply with its reason, and hand on the usable ones."""
     inputs = Inputs(spark, data_dir)
-    logs = {feed: inputs.table(f"{feed}_responses") for feed in LAYOUTS}
+    logs = {feed: inputs.log(feed) for feed in LAYOUTS}
     rejected = triage(logs, Warehouse(spark, output_dir))
     return rejected.selectExpr("log AS feed", "response_id", "run_utc", "http_status", "reason")
 
@@ -174,8 +174,7 @@ def rejected_replies(
 def unmatched_province_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the province spellings that the lookups miss, and how many records they cost."""
     inputs = Inputs(spark, data_dir)
-    feeds = ("air", "water", "electricity", "solar")
-    logs = {feed: inputs.table(f"{feed}_responses") for feed in feeds}
+    logs = {feed: inputs.log(feed) for feed in ("air", "water", "electricity", "solar")}
     return unmatched_spellings(logs, inputs.provinces)
 
 
@@ -185,7 +184,7 @@ def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     poll = ["run_utc", "network_id"]
     requests = {"air": poll, "water": poll, "solar": [*poll, "trade_ymd"]}
     fetches = {
-        feed: short_fetches(inputs.table(f"{feed}_responses"), LAYOUTS[feed], request)
+        feed: short_fetches(inputs.log(feed), LAYOUTS[feed], request)
         for feed, request in requests.items()
     }
     return move_first(stack(fetches, "feed"), "feed", *requests["solar"])
@@ -194,10 +193,7 @@ def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feed and day how many pages came at once, needed a retry or were lost."""
     inputs = Inputs(spark, data_dir)
-    days = {
-        feed: daily_reliability(inputs.table(f"{feed}_responses"), layout)
-        for feed, layout in LAYOUTS.items()
-    }
+    days = {feed: daily_reliability(inputs.log(feed), layout) for feed, layout in LAYOUTS.items()}
     return stack(days, "feed")
 
 
@@ -205,4 +201,4 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory the fields that the JSON feeds really send, to catch changes before a load does."""
     inputs = Inputs(spark, data_dir)
     feeds = [feed for feed, layout in LAYOUTS.items() if isinstance(layout, JsonLayout)]
-    return field_inventory({feed: inputs.table(f"{feed}_responses") for feed in feeds})
+    return field_inventory({feed: inputs.log(feed) for feed in feeds})

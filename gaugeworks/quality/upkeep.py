@@ -9,12 +9,14 @@ from gaugeworks import tables
 from gaugeworks.feeds.air import air_readings
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import valid
-from gaugeworks.functions.times import date_of
+from gaugeworks.functions.times import batch_hour, date_of, moment
 from gaugeworks.operators.joins import balanced_join
-from gaugeworks.operators.merge import first_writes, last_writes
-from gaugeworks.operators.pruning import may_fall_on
+from gaugeworks.operators.merge import last_writes
+from gaugeworks.operators.pruning import may_fall_on, may_occur_in
+from gaugeworks.operators.runs import RUN_CHECKSUM, changed_runs, run_checksums
+from gaugeworks.plans.hourly import AIR, HourlyJob
 from gaugeworks.plans.loaded import Loaded
-from gaugeworks.runtime import materialize, materialized, together
+from gaugeworks.runtime import checkpoint, materialized, together
 from gaugeworks.schemas import AIR_POLLED
 from gaugeworks.sinks.snapshots import Snapshots
 from gaugeworks.sinks.spec import TableSpec, by_day
@@ -26,7 +28,10 @@ COMPACTED_AIR = TableSpec(
     "raw_data/air_quality_compacted", f"{AIR_POLLED}, copies bigint", (), by_day("datetime")
 )
 CORRECTED_AIR = replace(tables.AIR_HISTORY, name="raw_data/air_quality_corrected")
-KEYLESS_AIR = TableSpec("quarantine/air_readings_without_key", AIR_POLLED)
+_CORRECTED_RUNS = TableSpec(f"state/{CORRECTED_AIR.name}/runs", RUN_CHECKSUM)
+KEYLESS_AIR = TableSpec(
+    "quarantine/air_readings_without_key", AIR_POLLED, ("batch_hour",), by_day("batch_hour")
+)
 STATION_DAYS = TableSpec(
     "analytics/daily_air_quality_by_station",
     "station_code string, date date, readings bigint, added_readings bigint, "
@@ -54,6 +59,16 @@ def compact(history: DataFrame, target: Snapshots) -> DataFrame:
     return target.replace(distinct, check)
 
 
+def apply_corrections(table: Table, keyless: Table, polled: DataFrame) -> None:
+    """Upsert whole polls in order. Rows with a null key can replace nothing and are set aside."""
+    key = table.spec.key
+    together(
+        table.spark,
+        lambda: table.upsert(last_writes(polled.where(present(*key)), key, "batch_hour")),
+        lambda: keyless.upsert(polled.where(~present(*key))),
+    )
+
+
 def station_days(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """Dust figures per station and date over both sets of readings, counting the added ones."""
     rows = earlier.unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
@@ -71,14 +86,17 @@ def station_days(earlier: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def refresh_station_days(summary: Table, earlier: DataFrame, added: DataFrame) -> None:
-    """Rewrite only those dates of the ``summary`` on which readings were ``added``.
+    """Rewrite only the dates on which the ``summary`` does not account for all ``added`` rows.
 
-    They are computed from the readings, not from the summary, so repeating this changes nothing.
+    A repeated refresh thus finds nothing to do, and an interrupted one is completed.
     """
     dated = added.where(present("station_code", "datetime"))
-    touched = dated.select(date_of("datetime").alias("date")).distinct()
-    days = station_days(earlier.where(may_fall_on("datetime", touched)), added)
-    summary.replace_partitions(balanced_join(days, touched, ["date"], "left_semi"))
+    due = dated.groupBy(date_of("datetime").alias("date")).count()
+    done = summary.read().groupBy("date").agg(F.sum("added_readings").alias("count"))
+    stale = checkpoint(due.join(done, ["date", "count"], "left_anti").select("date"))
+    nearby = may_fall_on("datetime", stale)
+    days = station_days(earlier.where(nearby), added.where(nearby))
+    summary.replace_partitions(balanced_join(days, stale, ["date"], "left_semi"))
 
 
 def air_history_compaction(
@@ -92,16 +110,22 @@ def air_history_compaction(
 def air_upsert_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a second air history in which later polls replace stored readings."""
+    """Keep a second air history in which later polls replace stored readings.
+
+    Polls are applied from the earliest one that has changed, so that a backfilled poll cannot
+    undo a later correction.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    table, key = warehouse.table(CORRECTED_AIR), CORRECTED_AIR.key
-    with materialized(spark, air_readings(inputs.replies("air"), inputs.provinces)) as polled:
-        together(
-            spark,
-            lambda: table.start_from(inputs.table_or_empty("air_history")),
-            lambda: warehouse.table(KEYLESS_AIR).replace(polled.where(~present(*key))),
-        )
-        table.upsert(last_writes(polled.where(present(*key)), key, "batch_hour"))
+    table, progress = warehouse.table(CORRECTED_AIR), warehouse.table(_CORRECTED_RUNS)
+    table.start_from(inputs.table_or_empty("air_history"))
+    runs = checkpoint(run_checksums(inputs.log("air")))
+    changed = changed_runs(runs, progress.read()) if progress.exists() else runs
+    if since := changed.agg(F.min(batch_hour())).first()[0]:
+        due = may_occur_in("run_utc", runs.where(batch_hour() >= moment(since)).select("run_utc"))
+        readings = air_readings(inputs.replies("air").where(due), inputs.provinces)
+        with materialized(spark, readings) as polled:
+            apply_corrections(table, warehouse.table(KEYLESS_AIR), polled)
+        progress.replace(runs)
     return table.read()
 
 
@@ -109,17 +133,9 @@ def air_daily_summary_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the daily station summary current, refreshing only the days that new rows touch."""
-    inputs = Inputs(spark, data_dir)
-    summary = Warehouse(spark, output_dir).table(STATION_DAYS)
-    earlier = inputs.table_or_empty("air_history")
-    readings = air_readings(inputs.replies("air"), inputs.provinces).select(earlier.columns)
-
-    def inserted() -> DataFrame:
-        with materialized(spark, readings) as polled:
-            stored = earlier.where(may_fall_on("datetime", polled.select(date_of("datetime"))))
-            return materialize(first_writes(polled, tables.AIR_HISTORY.key, "batch_hour", stored))
-
-    first_summary = station_days(earlier, earlier.limit(0))
-    added, _ = together(spark, inserted, lambda: summary.start_from(first_summary))
+    job = HourlyJob(AIR, spark, data_dir, output_dir)
+    summary = job.warehouse.table(STATION_DAYS)
+    earlier, added = job.earlier_and_added()
+    summary.start_from(station_days(earlier, earlier.limit(0)))
     refresh_station_days(summary, earlier, added)
     return summary.read()

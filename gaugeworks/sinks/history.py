@@ -9,6 +9,7 @@ from gaugeworks.files import Location
 from gaugeworks.functions.columns import ColumnOrName, as_column
 from gaugeworks.operators.merge import first_writes
 from gaugeworks.operators.pruning import may_occur_in
+from gaugeworks.operators.runs import changed_runs, run_checksums
 from gaugeworks.runtime import checkpoint, together
 from gaugeworks.sinks.commits import Commits
 from gaugeworks.sinks.spec import TableSpec
@@ -43,11 +44,12 @@ class History:
 
     def read(self, since: date | None = None) -> DataFrame:
         """All committed rows, or those in the partitions from the date ``since`` on."""
-        rows = self._committed()
-        if since is not None:
-            layout = self.spec.partitioning
-            rows = rows.where(F.col(layout.name) >= layout.derive(F.lit(since)))
-        return rows.select(self.spec.column_names)
+        return self._committed(since).select(self.spec.column_names)
+
+    def read_apart(self, since: date | None = None) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`read`: the rows that the history started with, and those added later."""
+        rows, columns = self._committed(since), self.spec.column_names
+        return rows.where("load = 0").select(columns), rows.where("load > 0").select(columns)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The committed rows of at least those partitions in which ``rows`` belong."""
@@ -62,8 +64,8 @@ class History:
         applied = self._applied_replies()
         if applied is None:
             return replies
-        runs = checkpoint(_checksums(replies).withColumn("batch", as_column(batch)))
-        changed = runs.join(_checksums(applied), ["run_utc", "replies", "checksum"], "left_anti")
+        runs = checkpoint(run_checksums(replies).withColumn("batch", as_column(batch)))
+        changed = changed_runs(runs, run_checksums(applied))
         open_runs = runs.join(changed.select("batch"), "batch", "left_semi")
         return replies.where(may_occur_in("run_utc", open_runs.select("run_utc")))
 
@@ -97,9 +99,10 @@ class History:
     def _write(self, rows: DataFrame, number: int) -> None:
         self.spec.writer(rows).mode("overwrite").parquet(self._loads.folder(number).path)
 
-    def _committed(self) -> DataFrame:
-        loads = self._loads.count()
-        return self.spec.scan(self.location, "load int").where(f"load < {loads}")
+    def _committed(self, since: date | None = None) -> DataFrame:
+        loads, layout = self._loads.count(), self.spec.partitioning
+        rows = self.spec.scan(self.location, "load int").where(f"load < {loads}")
+        return rows.where(F.col(layout.name) >= layout.derive(F.lit(since))) if since else rows
 
     def _applied_replies(self) -> DataFrame | None:
         loads = self._loads.count()
@@ -107,8 +110,3 @@ class History:
             return None
         ledger = self.spark.read.schema("run_utc timestamp_ntz, response_id bigint, load int")
         return ledger.parquet(self._ledger.path).where(f"load < {loads}").drop("load")
-
-
-def _checksums(replies: DataFrame) -> DataFrame:
-    checksum = F.bit_xor(F.xxhash64("response_id")).alias("checksum")
-    return replies.groupBy("run_utc").agg(F.count("*").alias("replies"), checksum)

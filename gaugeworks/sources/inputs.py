@@ -36,16 +36,18 @@ class Inputs:
         stored = self.spark.read.parquet(self.location(name).path)
         return require_columns(stored, INPUT_TABLES[name], name)
 
+    def log(self, feed: str) -> DataFrame:
+        """A feed's reply log."""
+        return self.table(f"{feed}_responses")
+
     def replies(self, feed: str) -> DataFrame:
-        """A feed's reply log.
+        """A feed's reply log, made ready for decoding in bulk.
 
         Bodies compress about twentyfold, so a log too small to be scanned in parallel can
         still be slow to decode. Only such a log is spread; a large one is never shuffled.
         """
-        name = f"{feed}_responses"
-        log = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.location(name).is_smaller_than(size=cores * _SMALLEST_SPLIT, files=cores):
+        log, cores = self.log(feed), self.spark.sparkContext.defaultParallelism
+        if self.location(f"{feed}_responses").is_smaller_than(cores * _SMALLEST_SPLIT, files=cores):
             return log.repartition(cores, "response_id")
         return log
 

@@ -63,7 +63,10 @@ class InputFolder:
             rows = arrow_table(INPUT_TABLES[table], rows)
         folder = self.root / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"{next(_serial)}.parquet")
+        # A running stream must not see a file before it is whole.
+        unfinished = folder / "_arriving"
+        pq.write_table(rows, unfinished)
+        unfinished.rename(folder / f"{next(_serial)}.parquet")
 
 
 def reply(run_utc: datetime, body, **columns) -> dict:

@@ -12,7 +12,13 @@ from tests.building import InputFolder
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # The tables are tiny, so the time goes into tasks, file listings and compiling plans.
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone far from Korea and with daylight saving exposes any dependence on it.
         "spark.sql.session.timeZone": "America/New_York",

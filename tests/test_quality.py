@@ -1,10 +1,9 @@
 """What the quality and upkeep jobs store, beyond the rows that they return."""
 
-from datetime import date
-
 import pyarrow as pa
 import pytest
 
+from gaugeworks.plans.hourly import air_hourly_load
 from gaugeworks.quality import replies, upkeep, validation
 from gaugeworks.schemas import SchemaMismatch
 from gaugeworks.sinks.commits import Commits
@@ -85,17 +84,34 @@ def test_corrections_replace_stored_rows_and_keyless_ones_are_set_aside(
     assert bag(corrected, "datetime", "pm10") == expected
     assert bag(warehouse.table(upkeep.KEYLESS_AIR).read(), "pm10") == {(10,): 1}
 
+    stored = files_below(output)
+    upkeep.air_upsert_corrections(spark, folder.path, output)
+    assert files_below(output) == stored
+
+    backfill = air_poll("2024-01-02 00:00", air_record("2024-01-02 00:00", "1", "5"), keyless)
+    folder.add("air_responses", [backfill])
+    corrected = upkeep.air_upsert_corrections(spark, folder.path, output)
+    assert bag(corrected, "datetime", "pm10") == expected
+    assert bag(warehouse.table(upkeep.KEYLESS_AIR).read(), "pm10") == {(10,): 2}
+
+
+@pytest.mark.parametrize("loaded_before", [False, True])
+def test_the_summary_refresh_rewrites_only_dates_that_received_rows(
+    spark, folder, output, loaded_before
+):
+    def refresh(*records):
+        folder.add("air_responses", [air_poll("2024-01-09 00:00", *records)])
+        if loaded_before:
+            air_hourly_load(spark, folder.path, output)
+        before = files_below(f"{output}/{upkeep.STATION_DAYS.name}")
+        summary = upkeep.air_daily_summary_refresh(spark, folder.path, output)
+        rewritten = {file.parent.name for file in before if not file.exists()}
+        days = summary.orderBy("date").select("readings", "added_readings", "avg_pm10")
+        return days.collect(), rewritten
 
-def test_the_summary_refresh_rewrites_only_dates_that_received_rows(spark, folder, output):
     folder.add("air_history", [reading("2024-01-01"), reading("2024-01-02")])
     known, late = air_record("2024-01-01 00:00", "1", "9"), air_record("2024-01-02 05:00", "1", "3")
-    folder.add("air_responses", [air_poll("2024-01-09 00:00", known, late)])
-    untouched = []
-    for _ in range(2):
-        summary = upkeep.air_daily_summary_refresh(spark, folder.path, output)
-        assert bag(summary, "date", "readings", "added_readings", "avg_pm10") == {
-            (date(2024, 1, 1), 1, 0, 1.0): 1,
-            (date(2024, 1, 2), 2, 1, 2.0): 1,
-        }
-        untouched.append(files_below(f"{output}/{upkeep.STATION_DAYS.name}/event_date=2024-01-01"))
-    assert untouched[0] and untouched[0] == untouched[1]
+    assert refresh(known, late)[0] == [(1, 0, 1.0), (2, 1, 2.0)]
+    assert refresh() == ([(1, 0, 1.0), (2, 1, 2.0)], set())
+    later = air_record("2024-01-01 07:00", "1", "5")
+    assert refresh(later) == ([(2, 1, 3.0), (2, 1, 2.0)], {"event_date=2024-01-01"})

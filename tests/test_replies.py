@@ -20,8 +20,8 @@ def check(spark, layout, cases):
     rows = [(n, *case[:-1], *defaults[len(case) - 2 :]) for n, case in enumerate(cases)]
     replies = frame(spark, COLUMNS, rows)
     records = read_records(replies, layout).collect()
-    verdicts = replies.select("id", rejection_reason(layout), record_count(layout)).collect()
-    for n, reason, count in verdicts:
+    outcomes = replies.select("id", rejection_reason(layout), record_count(layout)).collect()
+    for n, reason, count in outcomes:
         found = [(record.x, record.y) for record in records if record.id == n]
         assert (reason or found) == cases[n][-1], cases[n]
         assert count == len(found)

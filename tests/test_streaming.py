@@ -1,6 +1,9 @@
 """Streams fed in several arrivals, with restarts and stops, must end like one batch."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from threading import Semaphore
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from gaugeworks.sinks.table import Table
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.streaming.alerts import water_stream_turbidity_alerts
 from gaugeworks.streaming.ingest import air_stream_ingest
+from gaugeworks.streaming.views import STATION_BOARD, air_stream_latest_reading
 from tests.building import HOUR, INF, NAN, air_poll, air_record, at, bag
 from tests.comparing import assert_matches_sql
 from tests.failing import stopping_at
@@ -78,3 +82,29 @@ def test_a_late_breach_merges_two_alerts(spark, folder, output):
     first = arrive((0, 0.6), (0, 0.6), (2, 0.5), (3, INF), (3, NAN), (6, 0.9), (9.5, 0.7))
     assert first == [(0, 0, 2, 0.6), (6, 6, 1, 0.9), (9.5, 9.5, 1, 0.7)]
     assert arrive((3, 0.8)) == [(0, 6, 4, 0.9), (9.5, 9.5, 1, 0.7)]
+
+
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, folder, output, warehouse):
+    board = warehouse.table(STATION_BOARD)
+    updated, upsert = Semaphore(0), Table.upsert
+
+    def upsert_and_tell(table, rows):
+        upsert(table, rows)
+        updated.release()
+
+    def arrive(hour: str, pm25: float):
+        row = {"station_code": "1", "datetime": at(hour), "pm25": pm25}
+        folder.add("air_history", [row | {"batch_hour": at("2024-01-02")}])
+
+    arrive("2024-01-01 05:00", 5.0)
+    with patch.object(Table, "upsert", upsert_and_tell), ThreadPoolExecutor(1) as pool:
+        job = pool.submit(air_stream_latest_reading, spark, folder.path, output, every="1 second")
+        try:
+            assert updated.acquire(timeout=120)
+            arrive("2024-01-01 04:00", 4.0)
+            assert updated.acquire(timeout=120)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(job.result()) == bag(board.read())
+    assert bag(board.read(), "pm25", "readings") == {(5.0, 2): 1}
