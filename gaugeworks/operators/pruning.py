@@ -1,16 +1,12 @@
-"""Turning the dates, runs or buckets of a batch into a filter that a scan can apply."""
-
-from functools import reduce
-from operator import or_
+"""Cutting a large table down to the dates, runs or files that a batch concerns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.columns import ColumnOrName, as_column
-from gaugeworks.functions.times import start_of
+from gaugeworks.functions.times import date_of
 
 MAX_LISTED_VALUES = 1000
-MAX_LISTED_DAYS = 100
 
 
 def may_occur_in(column: ColumnOrName, values: DataFrame, limit: int = MAX_LISTED_VALUES) -> Column:
@@ -34,16 +30,19 @@ def may_occur_in(column: ColumnOrName, values: DataFrame, limit: int = MAX_LISTE
     return keep | column.isNull() if None in listed else keep
 
 
-def may_fall_on(time: ColumnOrName, dates: DataFrame, limit: int = MAX_LISTED_DAYS) -> Column:
-    """A filter that keeps at least the rows whose ``time`` falls on one of ``dates``.
+def on_dates_of(rows: DataFrame, time: str) -> Column:
+    """A filter that keeps at least the rows whose ``time`` shares its date with one of ``rows``."""
+    return may_occur_in(date_of(time), rows.select(date_of(time)))
+
 
-    It names one range of timestamps per date, which a scan can compare with the statistics of
-    its files; a test on the derived date could not skip any. Beyond ``limit`` it keeps all.
+def skipping_other_files(scan: DataFrame, condition: Column) -> DataFrame:
+    """The rows of a file ``scan`` that meet ``condition``, from as few files as their age allows.
+
+    Spark does not compare zone-less timestamps with Parquet statistics, so a filter on one
+    still reads every column of every file. This looks at the filter's columns alone to learn
+    when the matching files were written, and skips all that are older or newer.
     """
-    time = as_column(time)
-    listed = dates.toDF("day").dropna().distinct().selectExpr("string(day)").take(limit + 1)
-    if len(listed) > limit:
-        return F.lit(True)
-    days = (F.lit(text).cast("date") for (text,) in listed)
-    ranges = ((time >= start_of(day)) & (time < start_of(F.date_add(day, 1))) for day in days)
-    return reduce(or_, ranges, F.lit(False))
+    written = F.unix_micros("_metadata.file_modification_time")
+    matching = scan.where(condition)
+    oldest, newest = matching.agg(F.min(written), F.max(written)).first()
+    return matching.where(written.between(oldest, newest))

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks import marts, tables
-from gaugeworks.feeds import LAYOUTS
 from gaugeworks.feeds.air import air_readings
-from gaugeworks.feeds.batches import latest_poll
 from gaugeworks.feeds.water import water_readings
-from gaugeworks.functions.times import batch_hour, date_of, hour_stamp, start_of
+from gaugeworks.functions.times import batch_hour, hour_stamp, start_of
 from gaugeworks.operators.merge import first_writes
-from gaugeworks.operators.pruning import may_fall_on
+from gaugeworks.operators.pruning import on_dates_of
+from gaugeworks.plans.newest import newest_poll_replies
 from gaugeworks.plans.quarantine import set_failed_aside
 from gaugeworks.plans.staging import stage_latest
 from gaugeworks.provinces import Provinces
@@ -95,8 +94,8 @@ class HourlyJob:
 
     def load(self) -> None:
         """Archive, stage and merge the polls in the log that have not been applied yet."""
-        replies = self.history.outstanding(self.inputs.replies(self.feed.name), batch_hour())
-        self.apply(replies, archive=True, null_safe=False)
+        due = self.history.outstanding(self.inputs.log(self.feed.name), batch_hour())
+        self.apply(self.inputs.replies(self.feed.name, only=due), archive=True, null_safe=False)
 
     def apply(self, replies: DataFrame, *, archive: bool, null_safe: bool) -> None:
         """Stage and merge whole polls, decoding them once.
@@ -116,7 +115,7 @@ class HourlyJob:
 
     def stage(self) -> None:
         """Stage the newest poll in the log that has records, without decoding older ones."""
-        poll = latest_poll(self.inputs.log(self.feed.name), LAYOUTS[self.feed.name])
+        poll = newest_poll_replies(self.inputs, self.feed.name)
         stage_latest(self.staging, self._clean(poll), "batch_hour")
 
     def publish_current(self) -> DataFrame:
@@ -147,7 +146,7 @@ class HourlyJob:
         earlier = self.feed.earlier_readings(self.inputs).where(wanted)
         readings = self._clean(self.inputs.replies(self.feed.name))
         polled = materialize(readings.where(wanted).select(earlier.columns))
-        stored = earlier.where(may_fall_on("datetime", polled.select(date_of("datetime"))))
+        stored = earlier.where(on_dates_of(polled, "datetime"))
         return earlier, first_writes(polled, self.feed.history.key, "batch_hour", stored)
 
     def _publish_recent(self, readings: DataFrame, as_of: date) -> DataFrame:

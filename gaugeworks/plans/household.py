@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks import marts, tables
-from gaugeworks.feeds import LAYOUTS
-from gaugeworks.feeds.batches import newest_run_with_records, of_run
 from gaugeworks.feeds.bills import energy_bills
 from gaugeworks.feeds.electricity import electricity_usage
+from gaugeworks.plans.newest import newest_run, run_replies
 from gaugeworks.plans.quarantine import set_failed_aside
 from gaugeworks.runtime import together
 from gaugeworks.schemas import INPUT_TABLES
@@ -38,11 +37,11 @@ def _load_newest_run(
 ) -> DataFrame:
     """Replace a table and its export by the newest run with records, unless it holds that run."""
     table = warehouse.table(spec)
-    run = newest_run_with_records(inputs.log(feed), LAYOUTS[feed])
+    run = newest_run(inputs, feed)
     if run is None:
         table.create_if_missing()
         return table.read()
-    replies = of_run(inputs.replies(feed), run)
+    replies = run_replies(inputs, feed, run)
     loaded, version = table.state / "loaded", f"{replies.count()} replies of {run}"
     if not table.exists() or loaded.read_note() != version:
         loaded.write_note("nothing")

@@ -31,7 +31,8 @@ def load_samples(inputs: Inputs, warehouse: Warehouse, feed: SampleFeed) -> Data
     The merge commits last. Every step before it can be repeated, so a restart needs no repair.
     """
     history, staging = warehouse.history(SAMPLE_HISTORIES[feed]), warehouse.table(_STAGING[feed])
-    replies = history.outstanding(feed.own(inputs.replies("industrial")))
+    due = history.outstanding(feed.own(inputs.log("industrial")))
+    replies = feed.own(inputs.replies("industrial", only=due))
     decoded = industrial_samples(replies, listed_plants(inputs), feed)
     with materialized(warehouse.spark, decoded) as samples:
         if stage_latest(staging, samples, "run_utc"):

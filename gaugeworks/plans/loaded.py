@@ -5,14 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import marts, tables
-from gaugeworks.feeds import LAYOUTS
-from gaugeworks.feeds.batches import newest_run_with_records, of_run
 from gaugeworks.feeds.bills import energy_bills
 from gaugeworks.feeds.electricity import electricity_usage
 from gaugeworks.feeds.industrial import SampleFeed, industrial_samples
 from gaugeworks.feeds.solar import accepted, solar_generation
 from gaugeworks.operators.merge import first_writes
 from gaugeworks.plans.industrial import SAMPLE_HISTORIES, listed_plants
+from gaugeworks.plans.newest import newest_run, run_replies
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import materialize
 from gaugeworks.sinks.spec import TableSpec
@@ -76,8 +75,7 @@ class Loaded:
         return marts.district_bills(self.bills(), self.inputs.table("districts"), self.provinces)
 
     def _newest_run(self, feed: str) -> DataFrame:
-        run = newest_run_with_records(self.inputs.log(feed), LAYOUTS[feed])
-        return of_run(self.inputs.replies(feed), run)
+        return run_replies(self.inputs, feed, newest_run(self.inputs, feed))
 
     def _stored(self, spec: TableSpec) -> DataFrame | None:
         return read_stored(self.warehouse, spec) if self._output_dir else None

@@ -75,7 +75,7 @@ def solar_merge_load(
     """Merge new solar runs into the history: a day fetched again only fills its missing hours."""
     inputs = Inputs(spark, data_dir)
     history = Warehouse(spark, output_dir).history(tables.SOLAR_HISTORY)
-    replies = history.outstanding(inputs.replies("solar"))
+    replies = inputs.replies("solar", only=history.outstanding(inputs.log("solar")))
     with materialized(spark, solar_generation(replies, inputs.provinces)) as generation:
         history.merge(accepted(generation), replies, "run_utc")
     return history.read()

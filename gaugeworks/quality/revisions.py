@@ -1,37 +1,46 @@
 """Figures that the services sent again with other values."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks import tables
-from gaugeworks.feeds import bills, electricity
 from gaugeworks.feeds.air import air_readings
-from gaugeworks.feeds.batches import newest_run_with_records, of_run
+from gaugeworks.feeds.bills import energy_bills
+from gaugeworks.feeds.electricity import electricity_usage
 from gaugeworks.feeds.solar import accepted, solar_generation
 from gaugeworks.functions.columns import present
-from gaugeworks.functions.times import date_of, moment
 from gaugeworks.operators.changes import changed_rows
 from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.merge import first_writes
-from gaugeworks.operators.pruning import may_fall_on
-from gaugeworks.runtime import materialize
+from gaugeworks.operators.pruning import on_dates_of
+from gaugeworks.operators.shapes import stack
+from gaugeworks.plans.newest import newest_run, run_replies
+from gaugeworks.runtime import checkpoint, materialize
 from gaugeworks.schemas import POLLUTANTS
 from gaugeworks.sources.inputs import Inputs
-from gaugeworks.sources.replies import Layout
 
 
 def ignored_corrections(polled: DataFrame, history: DataFrame) -> DataFrame:
     """The ``polled`` air readings whose values the ``history`` lacks, although it has their key."""
     key = list(tables.AIR_HISTORY.key)
     reading = [*key, *POLLUTANTS]
-    stored = history.groupBy(key).agg(
-        F.count("*").alias("stored_rows"), F.min("batch_hour").alias("stored_batch_hour")
+    sides = {"polled": polled.select(reading), "stored": history.select(reading)}
+    corrections = checkpoint(
+        stack(sides, "side")
+        .where(present(*key))
+        .groupBy(reading)
+        .agg(F.expr("bool_and(side = 'polled') AS unstored"))
+        .where("unstored")
     )
-    keyed = polled.where(present(*key))
-    differing = balanced_join(keyed, history.select(reading).distinct(), reading, "left_anti")
-    return balanced_join(differing, stored, key)
+    stored = (
+        balanced_join(history, corrections.select(key).distinct(), key, "left_semi")
+        .groupBy(key)
+        .agg(F.count("*").alias("stored_rows"), F.min("batch_hour").alias("stored_batch_hour"))
+    )
+    return balanced_join(balanced_join(polled, corrections, reading, "left_semi"), stored, key)
 
 
 def revised_solar_days(extract: DataFrame) -> DataFrame:
@@ -58,15 +67,13 @@ def revised_solar_days(extract: DataFrame) -> DataFrame:
 
 
 def refresh_changes(
-    replies: DataFrame,
-    layout: Layout,
-    clean: Callable[[DataFrame], DataFrame],
-    identity: list[str],
+    inputs: Inputs, feed: str, clean: Callable[[DataFrame], DataFrame], identity: list[str]
 ) -> DataFrame:
     """What the newest full refresh with records changes against the one before, if any."""
-    run = newest_run_with_records(replies, layout)
-    before = run and newest_run_with_records(replies.where(F.col("run_utc") < moment(run)), layout)
-    return changed_rows(clean(of_run(replies, before)), clean(of_run(replies, run)), identity)
+    run = newest_run(inputs, feed)
+    runs = run and newest_run(inputs, feed, before=run), run
+    older, newer = (clean(run_replies(inputs, feed, run)) for run in runs)
+    return changed_rows(older, newer, identity)
 
 
 def air_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +82,7 @@ def air_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = inputs.table("air_history")
     readings = air_readings(inputs.replies("air"), inputs.provinces)
     polled = materialize(readings.select(earlier.columns))
-    earlier = earlier.where(may_fall_on("datetime", polled.select(date_of("datetime"))))
+    earlier = earlier.where(on_dates_of(polled, "datetime"))
     inserted = first_writes(polled, tables.AIR_HISTORY.key, "batch_hour", earlier)
     return ignored_corrections(polled, earlier.unionByName(inserted))
 
@@ -90,16 +97,11 @@ def solar_ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def electricity_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the latest electricity refresh adds, removes and revises."""
     inputs = Inputs(spark, data_dir)
-    return refresh_changes(
-        inputs.replies("electricity"),
-        electricity.LAYOUT,
-        lambda run: electricity.electricity_usage(run, inputs.provinces),
-        ["metro", "city", "year_month"],
-    )
+    clean = partial(electricity_usage, provinces=inputs.provinces)
+    return refresh_changes(inputs, "electricity", clean, ["metro", "city", "year_month"])
 
 
 def bill_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the latest bill refresh adds, removes and revises."""
-    replies = Inputs(spark, data_dir).replies("bill")
     identity = ["year_month", "district_code"]
-    return refresh_changes(replies, bills.LAYOUT, bills.energy_bills, identity)
+    return refresh_changes(Inputs(spark, data_dir), "bill", energy_bills, identity)

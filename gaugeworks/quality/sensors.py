@@ -41,12 +41,17 @@ def reporting_gaps(readings: DataFrame, site: str, measures: Sequence[str]) -> D
 def stuck_runs(
     readings: DataFrame, site: str, measures: Sequence[str], min_hours: int = 6
 ) -> DataFrame:
-    """Each run of at least ``min_hours`` hours in which all valid values of a measure are equal."""
+    """Each run of ``min_hours`` (two or more) in which all valid values of a measure are equal."""
     steady = {name: F.when(~varies(valid(name)), F.min(valid(name))) for name in measures}
     hours = valid_values(hourly(readings, [site], **steady), [site, "hour"], measures, "pollutant")
     order = timeline(site, "pollutant")
+    repeats = follows_directly(order) & same_as_before(order, "value")
+    # Most values differ from both neighbours, and dropping them early spares numbering their runs.
+    alike = hours.withColumns({"repeats": repeats, "next": F.lead("value").over(order)}).where(
+        "repeats OR value = next"
+    )
     return (
-        number_runs(hours, order, follows_directly(order) & same_as_before(order, "value"))
+        number_runs(alike, order, F.col("repeats"))
         .groupBy(site, "pollutant", "run")
         .agg(
             hour_start(F.min("hour")).alias("first_hour"),

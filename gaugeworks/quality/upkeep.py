@@ -12,7 +12,7 @@ from gaugeworks.functions.numbers import valid
 from gaugeworks.functions.times import batch_hour, date_of, moment
 from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.merge import last_writes
-from gaugeworks.operators.pruning import may_fall_on, may_occur_in
+from gaugeworks.operators.pruning import may_occur_in
 from gaugeworks.operators.runs import RUN_CHECKSUM, changed_runs, run_checksums
 from gaugeworks.plans.hourly import AIR, HourlyJob
 from gaugeworks.plans.loaded import Loaded
@@ -94,7 +94,7 @@ def refresh_station_days(summary: Table, earlier: DataFrame, added: DataFrame) -
     due = dated.groupBy(date_of("datetime").alias("date")).count()
     done = summary.read().groupBy("date").agg(F.sum("added_readings").alias("count"))
     stale = checkpoint(due.join(done, ["date", "count"], "left_anti").select("date"))
-    nearby = may_fall_on("datetime", stale)
+    nearby = may_occur_in(date_of("datetime"), stale)
     days = station_days(earlier.where(nearby), added.where(nearby))
     summary.replace_partitions(balanced_join(days, stale, ["date"], "left_semi"))
 
@@ -122,7 +122,7 @@ def air_upsert_corrections(
     changed = changed_runs(runs, progress.read()) if progress.exists() else runs
     if since := changed.agg(F.min(batch_hour())).first()[0]:
         due = may_occur_in("run_utc", runs.where(batch_hour() >= moment(since)).select("run_utc"))
-        readings = air_readings(inputs.replies("air").where(due), inputs.provinces)
+        readings = air_readings(inputs.replies("air", only=due), inputs.provinces)
         with materialized(spark, readings) as polled:
             apply_corrections(table, warehouse.table(KEYLESS_AIR), polled)
         progress.replace(runs)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.files import Location
@@ -55,19 +55,19 @@ class History:
         """The committed rows of at least those partitions in which ``rows`` belong."""
         return self._committed().where(self.spec.partitions_of(rows)).select(self.spec.column_names)
 
-    def outstanding(self, replies: DataFrame, batch: ColumnOrName = "run_utc") -> DataFrame:
-        """Cut a reply log down to the batches that hold a reply not yet applied.
+    def outstanding(self, replies: DataFrame, batch: ColumnOrName = "run_utc") -> Column | None:
+        """A filter for the batches of a log that hold a reply not yet applied; none if all do.
 
         Batches stay whole, so that their archives can be rewritten. They are found by comparing
         one checksum per run, so the replies of finished batches are neither shuffled nor decoded.
         """
         applied = self._applied_replies()
         if applied is None:
-            return replies
+            return None
         runs = checkpoint(run_checksums(replies).withColumn("batch", as_column(batch)))
         changed = changed_runs(runs, run_checksums(applied))
         open_runs = runs.join(changed.select("batch"), "batch", "left_semi")
-        return replies.where(may_occur_in("run_utc", open_runs.select("run_utc")))
+        return may_occur_in("run_utc", open_runs.select("run_utc"))
 
     def merge(
         self, rows: DataFrame, replies: DataFrame, batch: str, *, null_safe: bool = False

@@ -2,9 +2,10 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gaugeworks.files import Location
+from gaugeworks.operators.pruning import skipping_other_files
 from gaugeworks.provinces import KOREA, Provinces
 from gaugeworks.schemas import INPUT_TABLES, require_columns
 
@@ -36,20 +37,21 @@ class Inputs:
         stored = self.spark.read.parquet(self.location(name).path)
         return require_columns(stored, INPUT_TABLES[name], name)
 
-    def log(self, feed: str) -> DataFrame:
-        """A feed's reply log."""
-        return self.table(f"{feed}_responses")
+    def log(self, feed: str, only: Column | None = None) -> DataFrame:
+        """A feed's reply log, or ``only`` some runs of it without reading the bodies of others."""
+        log = self.table(f"{feed}_responses")
+        if only is None:
+            return log
+        return log.where(only) if self._is_small(feed) else skipping_other_files(log, only)
 
-    def replies(self, feed: str) -> DataFrame:
-        """A feed's reply log, made ready for decoding in bulk.
+    def replies(self, feed: str, only: Column | None = None) -> DataFrame:
+        """Like :meth:`log`, but made ready for decoding in bulk.
 
         Bodies compress about twentyfold, so a log too small to be scanned in parallel can
         still be slow to decode. Only such a log is spread; a large one is never shuffled.
         """
-        log, cores = self.log(feed), self.spark.sparkContext.defaultParallelism
-        if self.location(f"{feed}_responses").is_smaller_than(cores * _SMALLEST_SPLIT, files=cores):
-            return log.repartition(cores, "response_id")
-        return log
+        log = self.log(feed, only)
+        return log.repartition(self._cores, "response_id") if self._is_small(feed) else log
 
     def stream(self, name: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """A table as a stream of the files that are there and that arrive later."""
@@ -67,3 +69,11 @@ class Inputs:
         if self.location("provinces").exists():
             return Provinces.from_table(self.table("provinces"))
         return KOREA
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _is_small(self, feed: str) -> bool:
+        location = self.location(f"{feed}_responses")
+        return location.is_smaller_than(self._cores * _SMALLEST_SPLIT, files=self._cores)

@@ -1,7 +1,10 @@
+import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeworks import tables
@@ -146,3 +149,19 @@ def test_seven_days_start_at_midnight_and_have_no_end(spark, folder, output, loa
     ]
     current = hourly.water_current_by_metro(spark, folder.path, output)
     assert (current.count(), current.where("datetime IS NULL").count()) == (5, 1)
+
+
+def test_bodies_of_applied_polls_are_not_read_again(spark, folder, output):
+    applied = first_poll()
+    folder.add("air_responses", [applied])
+    hourly.air_hourly_load(spark, folder.path, output)
+    # The file is corrupted on purpose: its body column gets a type that fails any read of it.
+    (file,) = (folder.root / "air_responses.parquet").iterdir()
+    table = pq.read_table(file).drop_columns("body").append_column("body", pa.array([1.5]))
+    pq.write_table(table, file)
+    os.utime(file, (1, 1))
+    for _ in range(spark.sparkContext.defaultParallelism):
+        folder.add("air_responses", [air_poll("2024-01-01 01:00")])
+    folder.add("air_responses", [second_poll()])
+    assert bag(hourly.air_hourly_load(spark, folder.path, output), *READING) == ALL_ROWS
+    assert hourly.air_current_by_metro(spark, folder.path, output).count() == 2

@@ -12,7 +12,7 @@ from gaugeworks.operators.components import component_roots
 from gaugeworks.operators.histograms import Histograms
 from gaugeworks.operators.joins import join_as_of
 from gaugeworks.operators.merge import first_writes, last_writes, replace_keys
-from gaugeworks.operators.pruning import may_fall_on, may_occur_in
+from gaugeworks.operators.pruning import may_occur_in, on_dates_of
 from gaugeworks.operators.series import chain_spans
 from gaugeworks.operators.shapes import move_first, stack
 from tests.building import HOUR, at, bag, frame
@@ -165,11 +165,9 @@ def test_pruning_by_value_never_loses_a_row(spark):
 def test_pruning_by_date_keeps_whole_days(spark):
     start = at("2024-03-09")
     rows = frame(spark, "t timestamp_ntz", [(start + n * HOUR,) for n in range(72)])
-    dates = frame(spark, "d date", [(at("2024-03-10").date(),), (None,)])
-    assert {row.t for row in rows.where(may_fall_on("t", dates)).collect()} == {
-        start + n * HOUR for n in range(24, 48)
-    }
-    assert rows.where(may_fall_on("t", dates, limit=0)).count() == 72
+    batch = frame(spark, "t timestamp_ntz", [(at("2024-03-10 02:30"),), (None,)])
+    kept = {row.t for row in rows.where(on_dates_of(batch, "t")).collect()}
+    assert kept == {start + n * HOUR for n in range(24, 48)}
 
 
 def test_stacking_matches_columns_by_name(spark):
