@@ -1,5 +1,7 @@
 -- uses: electricity_by_region
-SELECT try_strptime(year_month, '%Y-%m')::DATE AS month_start, metro, iso_code,
+SELECT
+    try_strptime(regexp_extract(year_month, '^\d{4}-\d\d?$'), '%Y-%m')::DATE AS month_start,
+    metro, iso_code,
     count(*) AS city_rows, sum(house_count)::BIGINT AS households,
     sum(total_usage) AS total_usage, avg(bill) AS avg_bill
 FROM electricity_by_region

@@ -1,6 +1,7 @@
 -- uses: electricity_usage_load
 WITH months AS (
-    SELECT metro, city, try_strptime(year_month, '%Y-%m')::DATE AS month_start,
+    SELECT metro, city,
+        try_strptime(regexp_extract(year_month, '^\d{4}-\d\d?$'), '%Y-%m')::DATE AS month_start,
         avg(power_use) AS power_use
     FROM electricity_usage_load u
     WHERE metro IS NOT NULL AND city IS NOT NULL AND u.power_use IS NOT NULL

@@ -11,6 +11,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numbers import is_finite
+
 # Just enough shrinkage to keep constant or repeated features from making a fit singular.
 _RIDGE = 1e-6
 # The greatest logarithm whose exponential is safely a finite double.
@@ -48,7 +50,8 @@ def from_log(value: Column) -> Column:
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return rows.where(F.isnotnull(label)).select(
+    total = F.expr(" + ".join(f"double(`{name}`)" for name in (label, *features)))
+    return rows.where(is_finite(total)).select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col(label).cast("double").alias("label"),
     )

@@ -1,11 +1,14 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from gaugeworks.schemas import INPUT_TABLES
 from gaugeworks.session import build_session
 from gaugeworks.sinks.warehouse import Warehouse
 from tests.building import InputFolder
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +50,26 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def warehouse(spark, output) -> Warehouse:
     return Warehouse(spark, output)
+
+
+@pytest.fixture(scope="session")
+def sample(data_root) -> Path:
+    """An input folder of realistic tables."""
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd(data_root, tmp_path_factory) -> Path:
+    """An input folder of small tables with odd rows."""
+    folder = InputFolder(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(data_root / "sf0.001", folder)
+    return folder.root
+
+
+@pytest.fixture(scope="session")
+def empty(sample, tmp_path_factory) -> Path:
+    """An input folder in which only the province register has rows."""
+    folder = InputFolder(tmp_path_factory.mktemp("empty"))
+    for name in INPUT_TABLES:
+        folder.add(name, pq.read_table(sample / f"{name}.parquet") if name == "provinces" else [])
+    return folder.root

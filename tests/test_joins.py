@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeworks.catalog import JOBS
 from gaugeworks.operators import joins
 from gaugeworks.operators.joins import balanced_join
 from tests.building import bag
-from tests.comparing import plan
+from tests.comparing import assert_matches_sql, plan
 
 ROWS, TASKS = 6000, 16
 
@@ -61,3 +62,11 @@ def test_no_task_gets_a_whole_hot_key(rows, evens, path):
 def test_a_few_long_values_count_as_large(session, rows):
     long_values = session.range(3).selectExpr("id AS k", "repeat('x', 6000000) AS v")
     assert "Broadcast" not in plan(balanced_join(rows, long_values, ["k"]))
+
+
+@pytest.mark.parametrize(
+    "name", ["air_ignored_corrections", "industrial_daily_with_weekly", "history_validation"]
+)
+def test_jobs_give_the_same_result_when_nothing_may_be_broadcast(spark, odd, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, str(odd)).toArrow(), name, odd)
