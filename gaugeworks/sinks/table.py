@@ -1,8 +1,9 @@
 """A plain Parquet table with declared columns. It expects one writer at a time."""
 
+from random import randrange
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from gaugeworks.files import Location
 from gaugeworks.operators.merge import replace_keys
@@ -10,6 +11,15 @@ from gaugeworks.runtime import materialized
 from gaugeworks.sinks.spec import TableSpec
 
 
+def append_parquet(writer: DataFrameWriter, location: Location) -> None:
+    """Append under an attempt number of its own.
+
+    Writes otherwise share a working folder, and would publish what a killed one left in it.
+    """
+    writer = writer.option("mapreduce.job.application.attempt.id", randrange(1, 2**31))
+    writer.parquet(location.path, mode="append")
+
+
 class Table:
     """Rows live in ``location``; the journal of upserts lives beside them in ``state``."""
 
@@ -48,7 +58,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` with no key check, creating the table if needed."""
-        self.spec.writer(rows).mode("append").parquet(self.location.path)
+        append_parquet(self.spec.writer(rows), self.location)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` belong and leave the others untouched."""
