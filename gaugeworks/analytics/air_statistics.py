@@ -21,8 +21,8 @@ STATION_SKETCHES = TableSpec(
 
 # 2^14 registers: about 16 kB per sketch and a standard error below 1%.
 _SKETCH_BITS = 14
-# Estimated quantiles lie within 1 / accuracy of the rank that was asked for.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size holds under 200 kB and places a quantile within about 0.04% of its rank.
+_QUANTILE_SKETCH_SIZE = 8192
 
 
 def worst_stations(readings: DataFrame, top: int = 5, min_readings: int = 24) -> DataFrame:
@@ -102,8 +102,8 @@ def province_quantiles(readings: DataFrame) -> DataFrame:
     """Estimated median and high quantiles per province, month and pollutant."""
 
     def figures(name: str) -> Column:
-        quantiles = F.percentile_approx(name, [0.5, 0.95, 0.99], _QUANTILE_ACCURACY)
-        return F.struct(F.count(name).alias("readings"), quantiles.alias("q")).alias(name)
+        sketch = F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE)
+        return F.struct(F.count(name).alias("readings"), sketch.alias("sketch")).alias(name)
 
     keys = ["metro", "month_start"]
     months = (
@@ -115,6 +115,7 @@ def province_quantiles(readings: DataFrame) -> DataFrame:
     return (
         figures_by_measure(months, keys, POLLUTANTS, "pollutant")
         .where("readings > 0")
+        .withColumn("q", F.kll_sketch_get_quantile_double("sketch", F.lit([0.5, 0.95, 0.99])))
         .selectExpr(*keys, "pollutant", "readings", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99")
     )
 
