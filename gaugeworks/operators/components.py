@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.joins import balanced_join
-from gaugeworks.runtime import checkpoint
+from gaugeworks.runtime import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -14,10 +14,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond" (2014). Links never multiply, a chain
     about halves in every pass, and no task has to hold the neighbours of a node.
     """
-    pairs = links.toDF("a", "b").where("a != b")
-    edges = checkpoint(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    ends = links.toDF("a", "b").where("a != b")
+    edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)).distinct())
+        edges = materialize(_small_star(_large_star(edges)).distinct())
     return edges
 
 

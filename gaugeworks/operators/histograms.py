@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.joins import balanced_join, join_on
-from gaugeworks.runtime import checkpoint
+from gaugeworks.runtime import checkpoint, materialize
 
 MAX_VALUES_PER_TASK = 200_000
 
@@ -36,12 +36,13 @@ class Histograms:
         cls, rows: DataFrame, keys: Sequence[str], max_values: int = MAX_VALUES_PER_TASK
     ) -> Histograms:
         """Count the column ``value``, which must be finite. Wide groups exceed ``max_values``."""
-        counts = checkpoint(rows.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+        counts = materialize(rows.groupBy(*keys, "value").agg(F.count("*").alias("n")))
         wide_keys = counts.groupBy(*keys).count().where(F.col("count") > max_values)
         if wide_keys.isEmpty():
             return cls(keys, counts, None)
         compact = balanced_join(counts, wide_keys, keys, "left_anti")
-        return cls(keys, compact, balanced_join(counts, wide_keys, keys, "left_semi"))
+        wide = materialize(balanced_join(counts, wide_keys, keys, "left_semi"))
+        return cls(keys, compact, wide)
 
     def percentiles(self, percents: Mapping[str, int]) -> DataFrame:
         """Per group, ``readings`` and each named nearest-rank percentile."""
@@ -117,6 +118,9 @@ def _rank_in_slices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _clip(values: np.ndarray, counts: np.ndarray, deviations: float) -> tuple:
+    # Summing in a fixed order makes the outcome the same however the cells arrived.
+    order = values.argsort()
+    values, counts = values[order], counts[order]
     while len(values) > 1:
         kept = counts.sum()
         mean = (values * counts).sum() / kept
@@ -136,7 +140,7 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], deviations: float) ->
         return pa.array([_clip(values, n, deviations) for values, n in columns], result)
 
     clip = F.arrow_udf(clip_histograms, "kept bigint, baseline double, spread double")
-    cells = F.sort_array(F.collect_list(F.struct("value", "n")))
+    cells = F.collect_list(F.struct("value", "n"))
     return (
         counts.groupBy(*keys)
         .agg(F.sum("n").alias("readings"), cells.alias("cells"))
@@ -146,22 +150,32 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], deviations: float) ->
 
 
 def _clip_in_passes(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    readings = counts.groupBy(*keys).agg(F.sum("n").alias("readings"))
-    cells = counts.count()
-    while True:
-        means = counts.groupBy(*keys).agg(
-            F.sum("n").alias("kept"),
-            F.expr("if(count(*) = 1, min(value), sum(value * n) / sum(n))").alias("baseline"),
+    """What is kept is always a range of values, so a pass only narrows one range per group."""
+    groups = materialize(
+        counts.groupBy(*keys).agg(
+            F.sum("n").alias("readings"),
+            F.expr("sum(value * n) / sum(n) AS baseline"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
         )
-        variance = F.expr("try_divide(sum(n * pow(value - baseline, 2)), kept - 1)")
-        moments = checkpoint(
-            balanced_join(counts, means, keys)
-            .groupBy(*keys, "kept", "baseline")
-            .agg(F.sqrt(variance).alias("spread"))
+    )
+    # Sums are taken of the offsets from the last mean, which keeps their squares from cancelling.
+    variance = "try_divide(sum(n * offset * offset) - pow(sum(n * offset), 2) / sum(n), sum(n) - 1)"
+    while True:
+        groups = materialize(
+            balanced_join(counts, groups, keys, only_if=F.expr("value BETWEEN low AND high"))
+            .withColumn("offset", F.expr("value - baseline"))
+            .groupBy(*keys, "readings")
+            .agg(
+                F.sum("n").alias("kept"),
+                F.expr("max(baseline) + sum(n * offset) / sum(n) AS baseline"),
+                F.expr(f"sqrt(abs({variance})) * int(count(*) > 1) AS spread"),
+                F.min("value").alias("bottom"),
+                F.max("value").alias("top"),
+            )
+            .withColumn("reach", F.nullifzero("spread") * deviations)
+            .withColumn("low", F.expr("greatest(bottom, baseline - reach)"))
+            .withColumn("high", F.expr("least(top, baseline + reach)"))
         )
-        inside = f"spread IS NULL OR abs(value - baseline) <= {deviations}D * spread"
-        remaining = balanced_join(counts, moments, keys).where(inside)
-        counts = checkpoint(remaining.select(counts.columns))
-        before, cells = cells, counts.count()
-        if cells == before:
-            return join_on(readings, moments, keys)
+        if groups.where("low > bottom OR high < top").isEmpty():
+            return groups.select(*keys, "readings", "kept", "baseline", "spread")

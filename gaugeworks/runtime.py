@@ -35,7 +35,11 @@ def fresh_folder(spark: SparkSession, label: str) -> Location:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage. Suits summaries and the state of a loop."""
+    """Compute ``rows`` now and cut their lineage.
+
+    The plan's size estimate is kept. A loop that joins its state to itself would square that
+    number in every pass until planning stalls, and needs :func:`materialize` instead.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -43,7 +47,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until the application ends.
 
-    Unlike a checkpoint, the copy is compressed and each reader scans only its own columns.
+    Unlike a checkpoint, the copy has a true size, and each reader scans only its own columns.
     """
     folder = fresh_folder(rows.sparkSession, "scratch")
     copy = _copy(rows, folder)

@@ -132,6 +132,11 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert bag(component_roots(frame(spark, "a int, b int", links))) == expected
 
 
+def test_a_chain_that_takes_many_passes_ends_as_one_component(spark):
+    chain = spark.range(2**14).selectExpr("id", "id + 1")
+    assert bag(component_roots(chain), "root") == {(0,): 2**14}
+
+
 def test_a_long_span_carries_a_run_past_the_spans_inside_it(spark):
     spans = frame(spark, "k int, a int, z int", [(1, 0, 20), (1, 2, 3), (1, 23, 23), (1, 27, 28)])
     runs = chain_spans(spans, ["k"], "a", "z", F.lit(3))
