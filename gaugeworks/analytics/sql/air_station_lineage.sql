@@ -1,5 +1,6 @@
 WITH RECURSIVE sites AS (
-    SELECT DISTINCT station_code, metro, station_name FROM air_history WHERE station_code IS NOT NULL
+    SELECT DISTINCT station_code, metro, station_name
+    FROM air_history WHERE station_code IS NOT NULL
 ), reached AS (
     SELECT station_code, station_code AS other FROM sites
     UNION

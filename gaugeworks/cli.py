@@ -17,6 +17,7 @@ _JOB_OPTIONS = ("output_dir", "as_of", "first_month", "last_month", "held_out_fr
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
     options.command(options)
 

@@ -25,6 +25,7 @@ class SampleFeed:
 
     @property
     def fields(self) -> dict[str, str]:
+        """The record field of each measure."""
         return {name: f"item{2 * index + 1}" for index, name in enumerate(self.measures)}
 
     @property
@@ -41,7 +42,10 @@ WEEKLY = SampleFeed("weekly", WEEKLY_MEASURES)
 
 
 def plants_with_addresses(replies: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Pair each listed plant with every register entry of exactly its name."""
+    """Pair each listed plant with every register entry of exactly its name.
+
+    A name repeated on either side multiplies rows; ``plant_register_mismatches`` lists them.
+    """
     entries = addresses.selectExpr("plant_name AS fltpltnm", "address", "add_code")
     plants = read_records(replies, PLANT_LAYOUT).join(entries, "fltpltnm")
     return plants.select("fltplt", "fltpltnm", "address", "add_code")

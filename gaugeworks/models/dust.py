@@ -5,7 +5,7 @@ Both models work on logarithms. Dust varies by factors, and a spike would domina
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.columns import present
@@ -38,9 +38,10 @@ def forecast_dust(readings: DataFrame, held_out_from: date, hours_ahead: int = 6
     """
     order = timeline("station_code")
     past = (Window.unboundedPreceding, 0)
+    # The offset of the latest hour so far that has the same time of day as the target.
     latest_like_target = -(-hours_ahead % 24)
 
-    def relative(column: str, first: int, last: int):
+    def relative(column: str, first: int, last: int) -> Column:
         return F.zeroifnull(F.avg(column).over(order.rangeBetween(first, last)) - F.col("level"))
 
     features = {

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.analytics.energy import monthly_city_use
@@ -23,7 +23,7 @@ def forecast_solar(history: DataFrame, held_out_from: date) -> DataFrame:
     same_hour = Window.partitionBy("metro", "hour").orderBy("date")
     usable = F.when(is_finite("actual"), F.col("actual"))
 
-    def mean_of_last(days: int):
+    def mean_of_last(days: int) -> Column:
         return F.zeroifnull(F.avg(usable).over(same_hour.rowsBetween(-days, -1)))
 
     features = {
@@ -61,7 +61,7 @@ def forecast_usage(usage: DataFrame, held_out_from: date) -> DataFrame:
     }
     city = Window.partitionBy("metro", "city")
 
-    def training_mean(column):
+    def training_mean(column: Column) -> Column:
         return F.avg(F.when(present("observed"), column)).over(city)
 
     held_out = F.col("month_start") >= F.lit(held_out_from)

@@ -30,16 +30,7 @@ def station_factors(readings: DataFrame, passes: int = 10) -> DataFrame:
     bounds both. A pass then reads the stations once and shuffles only sums per province and hour.
     """
     stations = materialize(_packed_stations(readings))
-    provinces = (
-        stations.selectExpr("metro", "inline(arrays_zip(hours, totals)) AS (hour, total)")
-        .groupBy("metro", "hour")
-        .agg(F.sum("total").alias("total"))
-        .groupBy("metro")
-        .agg(F.expr("sort_array(collect_list(struct(hour, total))) AS cells"))
-        .selectExpr("metro", "cells.hour AS calendar", "cells.total AS hour_totals")
-        .withColumn("levels", F.lit(None).cast("array<double>"))
-    )
-
+    provinces = _packed_provinces(stations)
     stations = stations.drop("totals")
     weights = vector_to_array(Summarizer.sum(array_to_vector("weights")))
     levels = F.zip_with("hour_totals", weights, lambda total, weight: total / weight)
@@ -52,6 +43,7 @@ def station_factors(readings: DataFrame, passes: int = 10) -> DataFrame:
 
 
 def _packed_stations(readings: DataFrame) -> DataFrame:
+    """Each station's hours in order, with the number and the sum of its readings in each."""
     usable = readings.where(is_valid("pm25") & (F.col("pm25") > 0))
     return (
         hourly(usable, ["metro", "station_code"], n=F.count("*"), total=F.sum("pm25"))
@@ -67,6 +59,19 @@ def _packed_stations(readings: DataFrame) -> DataFrame:
     )
 
 
+def _packed_provinces(stations: DataFrame) -> DataFrame:
+    """Each province's hours in order and their sums of fine dust. There are no levels yet."""
+    return (
+        stations.selectExpr("metro", "inline(arrays_zip(hours, totals)) AS (hour, total)")
+        .groupBy("metro", "hour")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("metro")
+        .agg(F.expr("sort_array(collect_list(struct(hour, total))) AS cells"))
+        .selectExpr("metro", "cells.hour AS calendar", "cells.total AS hour_totals")
+        .withColumn("levels", F.lit(None).cast("array<double>"))
+    )
+
+
 def _fitted(stations: pa.RecordBatch) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
     """Each station's factor under the present levels, its places in the calendar and its counts."""
     for total, hours, counts, calendar, levels in zip(

@@ -60,6 +60,7 @@ class Histograms:
 
         def figures(counts: DataFrame, rank: Ranker) -> DataFrame:
             medians = rank(counts, keys).groupBy(*keys).agg(middle.alias("median"))
+            # Compact groups are small by construction, so none of them can be hot.
             join = join_on if counts is self.compact else balanced_join
             centred = join(counts, medians, keys)
             distances = centred.withColumn("value", F.expr("abs(value - median)"))
@@ -135,7 +136,7 @@ def _clip(values: np.ndarray, counts: np.ndarray, deviations: float) -> tuple:
 def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
     result = pa.struct({"kept": pa.int64(), "baseline": pa.float64(), "spread": pa.float64()})
 
-    def clip_histograms(histograms):
+    def clip_histograms(histograms: pa.Array) -> pa.Array:
         columns = ([part.to_numpy() for part in cells.values.flatten()] for cells in histograms)
         return pa.array([_clip(values, n, deviations) for values, n in columns], result)
 

@@ -41,12 +41,15 @@ class Loaded:
         return self.inputs.provinces
 
     def air(self) -> DataFrame:
+        """Hourly station readings."""
         return self._stored(tables.AIR_HISTORY) or self.inputs.table("air_history")
 
     def water(self) -> DataFrame:
+        """Hourly facility readings."""
         return self._stored(tables.WATER_HISTORY) or self.inputs.table("water_history")
 
     def solar(self) -> DataFrame:
+        """Hourly generation, each hour as first fetched."""
         if stored := self._stored(tables.SOLAR_HISTORY):
             return stored
         generation = solar_generation(self.inputs.replies("solar"), self.provinces)
@@ -54,6 +57,7 @@ class Loaded:
         return _merged(rows, tables.SOLAR_HISTORY)
 
     def samples(self, feed: SampleFeed) -> DataFrame:
+        """The daily or the weekly industrial-water samples, each as first fetched."""
         if stored := self._stored(SAMPLE_HISTORIES[feed]):
             return stored
         replies, plants = self.inputs.replies("industrial"), listed_plants(self.inputs)
@@ -61,17 +65,21 @@ class Loaded:
         return _merged(rows, SAMPLE_HISTORIES[feed])
 
     def usage(self) -> DataFrame:
+        """Household electricity use in the newest refresh."""
         if stored := self._stored(tables.ELECTRICITY_USAGE):
             return stored
         return electricity_usage(self._newest_run("electricity"), self.provinces)
 
     def bills(self) -> DataFrame:
+        """Energy bills in the newest refresh."""
         return self._stored(tables.ENERGY_BILLS) or energy_bills(self._newest_run("bill"))
 
     def regional_usage(self) -> DataFrame:
+        """:meth:`usage` as the dashboard shows it."""
         return marts.regional_electricity(self.usage(), self.provinces)
 
     def district_bills(self) -> DataFrame:
+        """:meth:`bills` as the dashboard shows them."""
         return marts.district_bills(self.bills(), self.inputs.table("districts"), self.provinces)
 
     def _newest_run(self, feed: str) -> DataFrame:

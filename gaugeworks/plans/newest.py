@@ -31,7 +31,9 @@ def newest_run(inputs: Inputs, feed: str, before: datetime = datetime.max) -> da
         if start is None:
             return None
         group = inputs.log(feed, only=(run >= moment(start)) & (run < moment(before)))
-        if found := (size == 1 and newest_among(group.limit(_FIRST_LOOK))) or newest_among(group):
+        if size == 1 and newest_among(group.limit(_FIRST_LOOK)):
+            return start
+        if found := newest_among(group):
             return found
         before, size = start, size * 4
 

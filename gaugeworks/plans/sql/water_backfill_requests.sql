@@ -9,8 +9,9 @@ SELECT network_id, batch_hour,
     strftime(batch_hour, '%H') AS ed_tm
 FROM (
     SELECT network_id,
-        unnest((SELECT generate_series(min(batch_hour), max(batch_hour), INTERVAL 1 HOUR) FROM polls))
-            AS batch_hour
+        unnest((
+            SELECT generate_series(min(batch_hour), max(batch_hour), INTERVAL 1 HOUR) FROM polls
+        )) AS batch_hour
     FROM (SELECT DISTINCT network_id FROM polls)
     EXCEPT
     SELECT network_id, batch_hour FROM polls WHERE len(records) > 0

@@ -16,6 +16,8 @@ MAX_PROVINCES = 500
 
 
 class Province(NamedTuple):
+    """Official and former name, map code, and how the air, solar and electricity feeds call it."""
+
     metro: str
     legacy_name: str
     iso_code: str

@@ -70,9 +70,9 @@ def refresh_changes(
     inputs: Inputs, feed: str, clean: Callable[[DataFrame], DataFrame], identity: list[str]
 ) -> DataFrame:
     """What the newest full refresh with records changes against the one before, if any."""
-    run = newest_run(inputs, feed)
-    runs = run and newest_run(inputs, feed, before=run), run
-    older, newer = (clean(run_replies(inputs, feed, run)) for run in runs)
+    latest = newest_run(inputs, feed)
+    previous = newest_run(inputs, feed, before=latest) if latest else None
+    older, newer = (clean(run_replies(inputs, feed, run)) for run in (previous, latest))
     return changed_rows(older, newer, identity)
 
 

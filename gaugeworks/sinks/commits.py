@@ -20,6 +20,7 @@ class Commits:
         return self._root / f"{self._label}={number}"
 
     def commit(self, number: int) -> None:
+        """Mark a folder as complete. All lower numbers must be marked already."""
         self._mark(number).write_note()
 
     def count(self) -> int:

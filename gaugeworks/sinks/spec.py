@@ -25,14 +25,17 @@ class Partitioning:
 
 
 def by_day(source: str) -> Partitioning:
+    """A partition per date, for tables that grow by the hour."""
     return Partitioning("event_date", "date", source, date_of)
 
 
 def by_month(source: str) -> Partitioning:
+    """A partition per month, for tables with few rows a day."""
     return Partitioning("event_month", "date", source, lambda time: period_start(time, "month"))
 
 
 def by_hash(source: str, buckets: int) -> Partitioning:
+    """A fixed number of partitions, for tables whose key has no time in it."""
     return Partitioning("bucket", "int", source, lambda key: F.pmod(F.crc32(key), buckets))
 
 

@@ -24,6 +24,7 @@ class Inputs:
         return self.root / f"{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table, without looking into its files for their columns."""
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.location(name).path)
 
     def table_or_empty(self, name: str) -> DataFrame:

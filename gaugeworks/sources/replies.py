@@ -83,14 +83,14 @@ class XmlLayout:
         tag, fields = self.tag, self.fields
         arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
 
-        def parse(body):
+        def parse(body: str) -> list[tuple] | None:
             try:
                 elements = ElementTree.fromstring(body).iter(tag)
             except ElementTree.ParseError:
                 return None
             return [tuple(map(element.findtext, fields)) for element in elements]
 
-        def xml_records(bodies):
+        def xml_records(bodies: pa.Array) -> pa.Array:
             return pa.array([parse(b) if b else None for b in bodies.to_pylist()], arrow_type)
 
         decode = F.arrow_udf(xml_records, ArrayType(_text_struct(fields)))
