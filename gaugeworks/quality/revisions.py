@@ -82,9 +82,11 @@ def air_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = inputs.table("air_history")
     readings = air_readings(inputs.replies("air"), inputs.provinces)
     polled = materialize(readings.select(earlier.columns))
-    earlier = earlier.where(on_dates_of(polled, "datetime"))
-    inserted = first_writes(polled, tables.AIR_HISTORY.key, "batch_hour", earlier)
-    return ignored_corrections(polled, earlier.unionByName(inserted))
+    # Only earlier readings with a polled key matter, and they are read three times.
+    key, nearby = tables.AIR_HISTORY.key, earlier.where(on_dates_of(polled, "datetime"))
+    stored = materialize(balanced_join(nearby, polled.select(*key).distinct(), key, "left_semi"))
+    inserted = first_writes(polled, key, "batch_hour", stored)
+    return ignored_corrections(polled, stored.unionByName(inserted))
 
 
 def solar_ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
