@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.files import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -74,6 +76,21 @@ def _copy(rows: DataFrame, folder: Location) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, let Spark free the shuffle files of each action as soon as it ends.
+
+    A job that stores its steps in the shared folder then needs local disk for its largest step,
+    not for all of them together.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
