@@ -180,15 +180,18 @@ def _shared_pieces(passages: DataFrame, window: int, anchor_size: int) -> DataFr
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            row, offset, _, anchor = _cut(*flat_bytes(batch["content"]), window, anchor_size)
-            found = {"anchor": anchor, "offset": offset}
+            data, offsets = flat_bytes(batch["content"])
+            hashes, anchors = _anchors(data, window, anchor_size)
+            row, offset, _, anchor = _cut(anchors, offsets, window)
+            uses = 1 + np.isin(anchor, _recurring(hashes, anchors))
+            found = {"anchor": anchor, "offset": offset, "uses": uses}
             yield found | {name: batch[name].take(row) for name in place}
 
-    schema = "anchor long, doc long, text_hash int, start int, offset int"
+    schema = "anchor long, doc long, text_hash int, start int, offset int, uses int"
     lone = (
         map_batches(passages, list_anchors, schema)
         .groupBy("anchor")
-        .agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in [*place, "offset"]))
+        .agg(F.sum("uses").alias("uses"), *(F.min(name).alias(name) for name in [*place, "offset"]))
         .where("uses = 1")
         .repartition(*place)
         .groupBy(*place)
@@ -205,7 +208,7 @@ def _pieces(passages: DataFrame, window: int, anchor_size: int, skipped: Column)
             data, offsets = flat_bytes(batch["content"])
             wanted, lone = np.ones(len(data), bool), batch["skipped"]
             wanted[offsets[lone.value_parent_indices()] + lone.flatten().to_numpy()] = False
-            found = _cut(data, offsets, window, anchor_size)
+            found = _cut(_anchors(data, window, anchor_size)[1], offsets, window)
             row, offset, size, anchor = np.array(found)[:, wanted[offsets[found[0]] + found[1]]]
             piece, byte = expand(size)
             yield {name: batch[name].take(row) for name in _DOCUMENT} | {
@@ -223,12 +226,26 @@ def _pieces(passages: DataFrame, window: int, anchor_size: int, skipped: Column)
     return materialize(pieces.withColumn("digest", F.xxhash64("content")))
 
 
+def _anchors(data: np.ndarray, window: int, anchor_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At each position, the hash of ``anchor_size`` bytes, and the least of those in a window."""
+    hashes = RollingHash(scramble(np.arange(256))[data]).windows(anchor_size).view(np.int64)
+    return hashes, sliding_min(hashes, window - anchor_size + 1)
+
+
+def _recurring(hashes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """The anchors that stand at two places in a row. A piece with one may repeat itself."""
+    if not len(anchors):
+        return anchors
+    reach = len(hashes) - len(anchors)
+    greatest_around = ~sliding_min(~np.pad(anchors, reach, mode="edge"), reach + 1)
+    chosen = hashes[hashes == greatest_around]
+    return chosen[1:][chosen[1:] == chosen[:-1]]
+
+
 def _cut(
-    data: np.ndarray, offsets: np.ndarray, window: int, anchor_size: int
+    anchors: np.ndarray, offsets: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The row, offset, size and anchor of each piece. Every window lies in exactly one."""
-    hashes = RollingHash(scramble(np.arange(256))[data]).windows(anchor_size).view(np.int64)
-    anchors = sliding_min(hashes, window - anchor_size + 1)
     changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
     cuts = np.unique(np.concatenate([changes, offsets, np.maximum(offsets - window + 1, 0)]))
     row = np.searchsorted(offsets, cuts[:-1], side="right") - 1
