@@ -32,6 +32,7 @@ MAX_WRAPPER_TERMS = 1000
 # Text is taken for part of the template once this many pages agree on it.
 MIN_TEMPLATE_PAGES = 3
 
+_FAIR_SHARE = 0.2
 _PROSE_TAGS = frozenset("#text p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 _FRAME_TAGS = frozenset("aside footer header nav".split())
 
@@ -77,9 +78,11 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     matched = _present(generalise(wrapper, page) if wrapper else page)
     if not matched:
         return ""
+    # Where nothing varies, the host has shown only copies of one page, or of one article.
+    if all(_is_template(term.slot) for term in walk(matched) if term.slot):
+        matched = page
     article = _article(_without_furniture(matched, _weight(matched)))
     slots = [term.slot for term in walk(article) if term.slot]
-    # If nothing in the article varies, the host has only shown copies of one page.
     slots = [slot for slot in slots if not _is_template(slot)] or slots
     blocks = [token.text for token in tokens if isinstance(token, Text)]
     return " ".join(blocks[at] for at in sorted(at for slot in slots for at in slot.blocks))
@@ -188,17 +191,26 @@ def _article(page: Term) -> Term:
         if candidates := [term for term in marked if term.label.tag == tag and term.children]:
             page = max(candidates, key=lambda term: (_has_headline(term), _weight(term)))
             break
-    while page.label.tag != "article" and page.children:
-        heaviest = max(page.children, key=_weight)
-        beside = [child for child in page.children if child is not heaviest]
-        if heaviest.label.tag in _PROSE_TAGS or _weight(heaviest) <= sum(map(_weight, beside)):
-            break
-        if not _has_headline(heaviest) and any(map(_belongs_to_article, beside)):
-            break
-        page = heaviest
+    while page.label.tag != "article" and (inner := _holder_of_article(page.children)):
+        page = inner
     return page if page.label.tag == "article" else _without_link_lists(page)
 
 
+def _holder_of_article(siblings: tuple[Term, ...]) -> Term | None:
+    """The container that has the headline with a fair part of the text, or else most of the text."""
+    total = sum(map(_weight, siblings))
+    containers = [term for term in siblings if term.label.tag not in _PROSE_TAGS]
+    for term in containers:
+        headline = sum(_weight(inner) for inner in walk(term) if inner.label.tag == "h1")
+        if _has_headline(term) and _weight(term) - headline > total * _FAIR_SHARE:
+            return term
+    for term in containers:
+        beside = (other for other in siblings if other is not term)
+        if _weight(term) > total / 2 and not any(map(_belongs_to_article, beside)):
+            return term
+    return None
+
+
 def _has_headline(term: Term) -> bool:
     headings = (inner for inner in walk(term) if inner.label.tag == "h1")
     return any(map(_is_prose, headings))

@@ -114,11 +114,15 @@ def _quantifiers(a: Term, b: Term) -> tuple[bool, bool]:
 
 def _pooled(slots: Sequence[Slot], same_pages: bool) -> Slot:
     pages, chars, link_chars, constants, blocks = zip(*slots)
+    constant = constants[0] if len(set(constants)) == 1 else None
+    # On a single page, the texts of a repetition are one value that other pages may agree with.
+    if constant is None and same_pages and max(pages) <= 1 and None not in constants:
+        constant = crc32(repr(constants).encode())
     return Slot(
         max(pages) if same_pages else sum(pages),
         sum(chars),
         sum(link_chars),
-        constants[0] if len(set(constants)) == 1 else None,
+        constant,
         tuple(number for numbers in blocks for number in numbers),
     )
 
