@@ -26,6 +26,7 @@ def shared_folder(spark: SparkSession) -> Location:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gaugeworks-")
+        _remove_at_exit(Location(spark, folder))
     if not in_use:
         context.setCheckpointDir(folder)
     return Location(spark, folder)
@@ -36,6 +37,18 @@ def fresh_folder(spark: SparkSession, label: str) -> Location:
     return shared_folder(spark) / f"{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new, empty folder in the shared one that lasts until the application ends."""
+    folder = fresh_folder(spark, "scratch")
+    folder.file_system.mkdirs(folder.hadoop_path)
+    _remove_at_exit(folder)
+    return folder
+
+
+def _remove_at_exit(own_folder: Location) -> None:
+    own_folder.file_system.deleteOnExit(own_folder.hadoop_path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage.
 
@@ -53,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = fresh_folder(rows.sparkSession, "scratch")
     copy = _copy(rows, folder)
-    folder.file_system.deleteOnExit(folder.hadoop_path)
+    _remove_at_exit(folder)
     return copy
 
 
