@@ -9,8 +9,9 @@ from gaugeworks.runtime import checkpoint
 
 # The uncompressed size up to which a table is sent to every executor.
 MAX_BROADCAST_BYTES = 16 << 20
-# A key is hot if it has more than one in this many rows, so there are fewer hot keys than that.
-HOT_KEY_SHARE = 100
+# A key is hot if it would fill half a task. That is one in so many rows, within these bounds, and
+# there are always fewer hot keys than that number.
+HOT_KEY_SHARES = (100, 10_000)
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -38,12 +39,12 @@ def balanced_join(
     if _size_in_bytes(other) <= MAX_BROADCAST_BYTES:
         return join_on(rows, F.broadcast(other), keys, how, only_if=only_if)
     other = other.hint("merge")
-    hot_hashes = _hot_hashes(keys_like or rows, keys)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = _hot_hashes(keys_like or rows, keys, tasks)
     if not hot_hashes:
         return join_on(rows, other, keys, how, only_if=only_if)
 
-    spark, key_types = rows.sparkSession, dict(rows.dtypes)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_types = dict(rows.dtypes)
     is_hot = F.xxhash64(*(F.col(key).cast(key_types[key]) for key in keys)).isin(hot_hashes)
     salts = F.when(is_hot, 4 * tasks).otherwise(1)
     # A row's salt follows from its input partition. That parts identical rows, as no hash of
@@ -102,8 +103,9 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.expr(f"sum({' + '.join(sizes)})")).first()[0] or 0
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
     """The hashes of the hot keys, from a frequent-items sketch, which needs no shuffle of rows."""
-    frequent = F.expr(f"approx_top_k(hash, {HOT_KEY_SHARE}, {20 * HOT_KEY_SHARE})")
+    share = min(max(2 * tasks, HOT_KEY_SHARES[0]), HOT_KEY_SHARES[1])
+    frequent = F.expr(f"approx_top_k(hash, {share}, {20 * share})")
     total, top = rows.select(F.xxhash64(*keys).alias("hash")).agg(F.count("*"), frequent).first()
-    return [key_hash for key_hash, count in top if count * HOT_KEY_SHARE > total]
+    return [key_hash for key_hash, count in top if count * share > total]
