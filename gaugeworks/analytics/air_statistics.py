@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import correlation, is_valid, valid, varies
 from gaugeworks.functions.times import date_of, period_start
+from gaugeworks.operators.clipping import clipped
 from gaugeworks.operators.histograms import Histograms
 from gaugeworks.operators.periods import in_each_period
 from gaugeworks.operators.shapes import figures_by_measure, move_first, valid_values
@@ -95,7 +96,7 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame
     """Per station and kind of dust, the mean and spread of what is left after removing spikes."""
     stations = readings.where(present("station_code"))
     values = valid_values(stations, ["station_code"], DUST, "pollutant")
-    return Histograms.of(values, ["station_code", "pollutant"]).clipped(deviations)
+    return clipped(values, ["station_code", "pollutant"], deviations)
 
 
 def province_quantiles(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact order statistics and spike clipping for groups of any size.
+"""Exact order statistics for groups of any size.
 
 Rows are first counted per group and value. Sensors report few distinct values, so that leaves
 nearly every group small enough for one task, even one with a third of all rows. Groups that
@@ -10,8 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,17 +70,6 @@ class Histograms:
 
         return self._either_way(figures)
 
-    def clipped(self, deviations: float) -> DataFrame:
-        """Per group, what is left once no value lies over ``deviations`` from the mean.
-
-        Outlying values are removed pass after pass and never return. Gives ``readings``, the
-        number ``kept``, their mean ``baseline`` and their sample standard deviation ``spread``.
-        """
-        result = _clip_in_tasks(self.compact, self.keys, deviations)
-        if self.wide is not None:
-            result = result.unionByName(_clip_in_passes(self.wide, self.keys, deviations))
-        return result
-
     def _either_way(self, figures: Callable[[DataFrame, Ranker], DataFrame]) -> DataFrame:
         result = figures(self.compact, _rank_whole)
         if self.wide is not None:
@@ -116,67 +103,3 @@ def _rank_in_slices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     offsets = _rank_whole(sizes, keys, "slice").selectExpr(*slice_keys, "upto - n AS skip", "total")
     ranked = balanced_join(_rank_whole(sliced, slice_keys).drop("total"), offsets, slice_keys)
     return ranked.withColumn("upto", F.expr("skip + upto")).drop("slice", "skip")
-
-
-def _clip(values: np.ndarray, counts: np.ndarray, deviations: float) -> tuple:
-    # Summing in a fixed order makes the outcome the same however the cells arrived.
-    order = values.argsort()
-    values, counts = values[order], counts[order]
-    while len(values) > 1:
-        kept = counts.sum()
-        mean = (values * counts).sum() / kept
-        spread = np.sqrt(((values - mean) ** 2 * counts).sum() / (kept - 1))
-        outlying = np.abs(values - mean) > deviations * spread
-        if not outlying.any():
-            return kept, mean, spread
-        values, counts = values[~outlying], counts[~outlying]
-    return counts[0], values[0], 0.0 if counts[0] > 1 else None
-
-
-def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    result = pa.struct({"kept": pa.int64(), "baseline": pa.float64(), "spread": pa.float64()})
-
-    def clip_histograms(histograms: pa.Array) -> pa.Array:
-        columns = ([part.to_numpy() for part in cells.values.flatten()] for cells in histograms)
-        return pa.array([_clip(values, n, deviations) for values, n in columns], result)
-
-    clip = F.arrow_udf(clip_histograms, "kept bigint, baseline double, spread double")
-    cells = F.collect_list(F.struct("value", "n"))
-    return (
-        counts.groupBy(*keys)
-        .agg(F.sum("n").alias("readings"), cells.alias("cells"))
-        .withColumn("clipped", clip("cells"))
-        .select(*keys, "readings", "clipped.*")
-    )
-
-
-def _clip_in_passes(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    """What is kept is always a range of values, so a pass only narrows one range per group."""
-    groups = materialize(
-        counts.groupBy(*keys).agg(
-            F.sum("n").alias("readings"),
-            F.expr("sum(value * n) / sum(n) AS baseline"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-    )
-    # Sums are taken of the offsets from the last mean, which keeps their squares from cancelling.
-    variance = "try_divide(sum(n * offset * offset) - pow(sum(n * offset), 2) / sum(n), sum(n) - 1)"
-    while True:
-        groups = materialize(
-            balanced_join(counts, groups, keys, only_if=F.expr("value BETWEEN low AND high"))
-            .withColumn("offset", F.expr("value - baseline"))
-            .groupBy(*keys, "readings")
-            .agg(
-                F.sum("n").alias("kept"),
-                F.expr("max(baseline) + sum(n * offset) / sum(n) AS baseline"),
-                F.expr(f"sqrt(abs({variance})) * int(count(*) > 1) AS spread"),
-                F.min("value").alias("bottom"),
-                F.max("value").alias("top"),
-            )
-            .withColumn("reach", F.nullifzero("spread") * deviations)
-            .withColumn("low", F.expr("greatest(bottom, baseline - reach)"))
-            .withColumn("high", F.expr("least(top, baseline + reach)"))
-        )
-        if groups.where("low > bottom OR high < top").isEmpty():
-            return groups.select(*keys, "readings", "kept", "baseline", "spread")
