@@ -1,12 +1,6 @@
 """How much each station reads above or below its province."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_valid
@@ -15,9 +9,8 @@ from gaugeworks.operators.series import hourly
 from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import materialize
 
-Batches = Iterator[pa.RecordBatch]
-
-_PROVINCE = ["metro", "calendar", "hour_totals"]
+_STATION = ["metro", "station_code"]
+_HOUR = ["metro", "hour"]
 
 
 def station_factors(readings: DataFrame, passes: int = 10) -> DataFrame:
@@ -26,84 +19,33 @@ def station_factors(readings: DataFrame, passes: int = 10) -> DataFrame:
     Plain station means would mislead, because stations cover different hours. Starting from
     factors of 1, each pass updates first the levels and then the factors.
 
-    A station's hours are packed into one row, and so are a province's levels; the calendar
-    bounds both. A pass then reads the stations once and shuffles only sums per province and hour.
+    Readings are reduced to one row per station and hour, and partitioned by station once. A pass
+    joins the levels to those rows and shuffles only its sums per province and hour.
     """
-    stations = materialize(_packed_stations(readings))
-    provinces = _packed_provinces(stations)
-    stations = stations.drop("totals")
-    weights = vector_to_array(Summarizer.sum(array_to_vector("weights")))
-    levels = F.zip_with("hour_totals", weights, lambda total, weight: total / weight)
-    sums = provinces.withColumnRenamed("levels", "weights").schema
-    for _ in range(passes):
-        parts = balanced_join(stations, provinces, ["metro"]).mapInArrow(_hour_weights, sums)
-        provinces = parts.groupBy(_PROVINCE).agg(levels.alias("levels"))
-    columns = "metro string, station_code string, readings bigint, factor double"
-    return balanced_join(stations, provinces, ["metro"]).mapInArrow(_final_factors, columns)
-
-
-def _packed_stations(readings: DataFrame) -> DataFrame:
-    """Each station's hours in order, with the number and the sum of its readings in each."""
     usable = readings.where(is_valid("pm25") & (F.col("pm25") > 0))
-    return (
-        hourly(usable, ["metro", "station_code"], n=F.count("*"), total=F.sum("pm25"))
-        .groupBy("metro", "station_code")
-        .agg(
-            F.sum("n").alias("readings"),
-            F.sum("total").alias("total"),
-            F.expr("sort_array(collect_list(struct(hour, n, total))) AS cells"),
-        )
-        .selectExpr(
-            "* EXCEPT (cells)", "cells.hour AS hours", "cells.n AS counts", "cells.total AS totals"
-        )
-    )
-
-
-def _packed_provinces(stations: DataFrame) -> DataFrame:
-    """Each province's hours in order and their sums of fine dust. There are no levels yet."""
-    return (
-        stations.selectExpr("metro", "inline(arrays_zip(hours, totals)) AS (hour, total)")
-        .groupBy("metro", "hour")
-        .agg(F.sum("total").alias("total"))
-        .groupBy("metro")
-        .agg(F.expr("sort_array(collect_list(struct(hour, total))) AS cells"))
-        .selectExpr("metro", "cells.hour AS calendar", "cells.total AS hour_totals")
-        .withColumn("levels", F.lit(None).cast("array<double>"))
+    cells = materialize(hourly(usable, _STATION, n=F.count("*"), total=F.sum("pm25")))
+    levels = cells.groupBy(_HOUR).agg(F.expr("sum(total) / sum(n) AS level"))
+    station = Window.partitionBy(_STATION)
+    factor = F.sum("total").over(station) / F.sum(F.expr("n * level")).over(station)
+    by_station = cells.repartition(*_STATION).sortWithinPartitions(_STATION).persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it has been filled.
+        by_station.count()
+        for _ in range(passes - 1):
+            levels = (
+                balanced_join(by_station, levels, _HOUR)
+                .withColumn("factor", factor)
+                .groupBy(_HOUR)
+                .agg(F.expr("sum(total) / sum(n * factor) AS level"))
+            )
+        levelled = balanced_join(cells, levels, _HOUR)
+    finally:
+        by_station.unpersist()
+    return levelled.groupBy(_STATION).agg(
+        F.sum("n").alias("readings"), F.expr("sum(total) / sum(n * level) AS factor")
     )
 
 
-def _fitted(stations: pa.RecordBatch) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-    """Each station's factor under the present levels, its places in the calendar and its counts."""
-    for total, hours, counts, calendar, levels in zip(
-        *stations.select(["total", "hours", "counts", "calendar", "levels"]).columns
-    ):
-        slots = np.searchsorted(calendar.values.to_numpy(), hours.values.to_numpy())
-        n = counts.values.to_numpy()
-        if levels.is_valid:
-            yield total.as_py() / (n * levels.values.to_numpy()[slots]).sum(), slots, n
-        else:
-            yield 1.0, slots, n
-
-
-def _hour_weights(batches: Batches) -> Batches:
-    """For each batch and province, the sum of the stations' factors over every hour's readings."""
-    for stations in batches:
-        metros = stations["metro"].to_pylist()
-        a_row_of = {metro: row for row, metro in enumerate(metros)}
-        provinces = stations.select(_PROVINCE).take(list(a_row_of.values()))
-        weights = {m: np.zeros(len(hours)) for m, hours in zip(a_row_of, provinces["calendar"])}
-        for metro, (factor, slots, n) in zip(metros, _fitted(stations)):
-            weights[metro][slots] += n * factor
-        yield provinces.append_column("weights", pa.array(weights.values()))
-
-
-def _final_factors(batches: Batches) -> Batches:
-    for stations in batches:
-        factors = pa.array([factor for factor, _, _ in _fitted(stations)], pa.float64())
-        named = stations.select(["metro", "station_code", "readings"])
-        yield named.append_column("factor", factors)
-
-
 def air_station_bias(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
