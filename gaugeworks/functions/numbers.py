@@ -24,9 +24,13 @@ def number(text: ColumnOrName) -> Column:
 def whole_number(text: ColumnOrName) -> Column:
     """A numeral without a remainder as a bigint: ``12.0`` is 12, while ``12.5`` is null."""
     text = as_column(text)
-    exact = text.try_cast("decimal(38,19)")
+    # A cast would round a tiny remainder away, so the digits are counted against the exponent.
+    digits = F.regexp_replace(F.regexp_extract(text, r"[\d.]+", 0), r"[0.]+\z|\.", "")
+    exponent = F.zeroifnull(F.regexp_extract(text, r"[eE](\S+)", 1).try_cast("double"))
+    places = F.length(F.regexp_extract(text, r"\A[ +-]*(\d*)", 1)) + exponent
+    no_remainder = (digits == "") | (F.length(digits) <= places)
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(
-        text.rlike(_NUMERAL) & (exact % 1 == 0), exact.try_cast("bigint")
+        text.rlike(_NUMERAL) & no_remainder, text.try_cast("decimal(38,0)").try_cast("bigint")
     )
 
 
