@@ -30,9 +30,9 @@ STATISTICS = (
     "byte_entropy",
     "symbol_ending_share",
     "repeated_line_share",
-    "repeated_1gram_share",
-    "repeated_2gram_share",
-    "repeated_5gram_share",
+    # Shorter n-grams recur in any long text, and would teach the trees to distrust length.
+    "repeated_4gram_share",
+    "repeated_8gram_share",
 )
 
 
@@ -46,7 +46,7 @@ def train_classifier(
     text: str = "text",
     label: str = "quality",
 ) -> BoostedTrees:
-    """Learn a 0/1 ``label`` from at most ``max_rows`` labelled documents, drawn by a hash of the id.
+    """Learn a 0/1 ``label`` from at most ``max_rows`` labelled documents, drawn by hashed id.
 
     Executors reduce those texts to their ``STATISTICS``, and only these are gathered for the fit.
     Labels that are null, not 0 or 1, or without a document are passed over. An id with several
@@ -110,7 +110,7 @@ def _statistics(texts: pa.Array) -> Columns:
     }
     for name, members in _BYTE_CLASSES.items():
         found[name] = byte_shares[:, list(members)].sum(axis=1)
-    for size, _, later in batch.repeated_ngrams((1, 2, 5)):
+    for size, _, later in batch.repeated_ngrams((4, 8)):
         repeated = batch.sum_by_text(batch.word_text[later])
         found[f"repeated_{size}gram_share"] = share(repeated, n_words)
     return found

@@ -54,7 +54,7 @@ def test_the_flat_traversal_equals_walking_each_tree():
 def test_odd_long_and_repeated_rows_are_scored(spark, model):
     texts = [*ODD_TEXTS, prose(500, 60), prose(500, 60), junk(501), prose(502, 500) * 300]
     scored = records(score_quality(documents(spark, [(None, t) for t in texts], "score"), model))
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in scored)
+    assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in scored)
     assert scored[0]["score"] == scored[1]["score"]
     assert [row["predicted"] for row in scored[-4:-1]] == [1, 1, 0]
 
@@ -73,8 +73,8 @@ def test_without_labels_nothing_is_rejected(spark, labelled):
 def test_held_out_labels_have_no_influence(spark, labelled):
     labels = frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(120)])
     flipped = "if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality) AS quality"
-    one, other = (fit_quality(labelled, rows) for rows in (labels, labels.selectExpr("doc_id", flipped)))
-    np.testing.assert_array_equal(one.leaves, other.leaves)
+    misled = fit_quality(labelled, labels.selectExpr("doc_id", flipped))
+    np.testing.assert_array_equal(misled.leaves, fit_quality(labelled, labels).leaves)
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, sample):
