@@ -145,7 +145,8 @@ def _matches(
     items_of_size = dict(by_size.collect())
     n_items, sizes = sum(items_of_size.values()), sorted(items_of_size) or [1]
     unknown_weight = ceil(_WEIGHT_UNIT * log(1 + n_items))
-    weight = F.least(F.ceil(_WEIGHT_UNIT * F.log(1 + n_items / F.count("*"))), F.lit(unknown_weight))
+    rarity = F.log(1 + n_items / F.count("*"))
+    weight = F.least(F.ceil(_WEIGHT_UNIT * rarity), F.lit(unknown_weight))
     weights = materialize(bags.groupBy("shingle").agg(weight.alias("weight")))
 
     ballot = _Ballot(_stride(sizes) + sizes[-1])
@@ -189,7 +190,8 @@ def _matches(
 def _shingles(rows: DataFrame, row_id: str, text: str, shingle_words: int) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.col(text).cast("string")), F.lit(_WORD), 0)
     members = ", ".join(f"get(words, position + {word})" for word in range(shingle_words))
-    positions = f"if(size(words) >= {shingle_words}, sequence(0, size(words) - {shingle_words}), null)"
+    last = f"size(words) - {shingle_words}"
+    positions = f"if({last} >= 0, sequence(0, {last}), null)"
     return (
         rows.select(row_key(row_id, text).alias("key"), words.alias("words"))
         .selectExpr("key", "words", f"explode({positions}) AS position")
@@ -208,7 +210,8 @@ def _stretches(known: DataFrame, sizes: list[int], ballot: _Ballot, threshold: f
     them, and ``hits_before[p]`` is how many lie in the first ``p`` positions from ``origin``.
     """
     stride = _stride(sizes)
-    origins = f"sequence(greatest(position - {sizes[-1] - 1}, 0) div {stride}, position div {stride})"
+    earliest_start = f"greatest(position - {sizes[-1] - 1}, 0)"
+    origins = f"sequence({earliest_start} div {stride}, position div {stride})"
     so_far = (
         Window.partitionBy("doc", "origin")
         .orderBy("position")
@@ -239,7 +242,8 @@ def _windows(
 ) -> DataFrame:
     """The fingerprint of each window, which holds the hits from ``first`` to before ``stop``."""
     stop = F.expr("coalesce(get(hits_before, start - origin + size), size(hits))")
-    fingerprint = ballot.fingerprint("votes[stop][{0}] - votes[first][{0}]".format, "(stop - first)")
+    counter = "votes[stop][{0}] - votes[first][{0}]".format
+    fingerprint = ballot.fingerprint(counter, voters="(stop - first)")
     return (
         stretches.select("*", F.posexplode("hits.position").alias("first", "start"))
         .where(F.col("start") - F.col("origin") < _stride(sizes))

@@ -197,7 +197,7 @@ def _article(page: Term) -> Term:
 
 
 def _holder_of_article(siblings: tuple[Term, ...]) -> Term | None:
-    """The container that has the headline with a fair part of the text, or else most of the text."""
+    """The container with the headline and a fair share of the text, or else with most of it."""
     total = sum(map(_weight, siblings))
     containers = [term for term in siblings if term.label.tag not in _PROSE_TAGS]
     for term in containers:

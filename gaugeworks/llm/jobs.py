@@ -89,15 +89,16 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the place and score of every secret. Only a digest of the value itself is given."""
+    """List every candidate with its place and verdict, and only a digest of its value."""
     forest = train_forest(starter_findings(spark))
     findings = scan_secrets(read_table(spark, data_dir, "documents"), forest)
-    return findings.where("is_secret").select(
+    return findings.select(
         "doc_id",
         "start",
         F.length("value").alias("length"),
         F.sha2("value", 256).alias("value_sha256"),
         "score",
+        "is_secret",
     )
 
 

@@ -14,20 +14,19 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.columns import row_key
-from gaugeworks.runtime import fresh_folder
-
-CANDIDATE = "(?<![A-Za-z0-9])(?:" + "|".join(
-    (
-        # A private key in PEM form.
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{1,36}-----",
-        # The password in a URL.
-        r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)",
-        # A value that is assigned to something.
-        r"""(?<=[=:] ?["']?)(?!//)[!#$%*+\-./0-9=?@A-Z^_a-z~]{8,}+(?!\p{L})""",
-        # A long run with a digit or an inner capital.
-        r"(?<![_+/-])(?=[\w+/-]{16})(?=.[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:\.[\w-]{16,}+){0,2}+={0,2}",
-    )
-) + ")"
+from gaugeworks.runtime import scratch_folder
+
+_CANDIDATE_FORMS = (
+    # A private key in PEM form.
+    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{1,36}-----",
+    # The password in a URL.
+    r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)",
+    # A value that is assigned to something.
+    r"""(?<=[=:] ?["']?)(?!//|=)[!#$%*+\-./0-9=?@A-Z^_a-z~]{8,}+(?!\p{L})""",
+    # A long run with a digit or an inner capital.
+    r"(?<![_+/-])(?=[\w+/-]{16})(?=.[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:\.[\w-]{16,}+){0,2}+={0,2}",
+)
+CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(_CANDIDATE_FORMS)})"
 CONTEXT_CHARS = 48
 
 # Words that names, prose and placeholders are made of, but random strings are not.
@@ -43,10 +42,16 @@ DICTIONARY = """
 """.split()
 # Words before a value that announce a credential, or something harmless.
 _SECRET_WORDS = "secret|token|passw(?:or)?d|pwd|passphrase|credentials?|bearer|authorization|key"
-_HARMLESS_WORDS = r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|id|version|name|public.key"
+_HARMLESS_WORDS = (
+    r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|id|version|name|public.key"
+)
 _EXAMPLE_WORDS = r"example|sample|dummy|fake|placeholder|e\.g\."
 # How the keys of common providers begin.
-_PROVIDER_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|eyJ|-----BEGIN"
+_PROVIDER_PREFIXES = (
+    "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|eyJ|-----BEGIN"
+)
+# Paths of samples, of settings, and of lists of checksums.
+_PATH_KINDS = ("test|example|sample|fixture|mock", r"\.env|config|secret|credential", r"lock|\.sum")
 
 _VOWEL, _CONSONANT = "[aeiou]", "[b-df-hj-np-tv-z]"
 
@@ -75,14 +80,17 @@ def train_forest(
         if examples.isEmpty():
             return SecretForest("1d")
         learner = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", minInstancesPerNode=2, seed=1
+            numTrees=trees,
+            maxDepth=depth,
+            featureSubsetStrategy="0.4",
+            minInstancesPerNode=2,
+            seed=1,
         )
         model = learner.fit(examples)
     finally:
         examples.unpersist()
-    folder = fresh_folder(findings.sparkSession, "forest")
+    folder = scratch_folder(findings.sparkSession) / "forest"
     model.save(folder.path)
-    folder.file_system.deleteOnExit(folder.hadoop_path)
     saved = findings.sparkSession.read.parquet((folder / "data").path).collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
     votes = " + ".join(_tree_sql(nodes, tree, 0) for tree in range(trees))
@@ -207,7 +215,7 @@ def _each_feature() -> Iterator[str]:
     longest_first = "|".join(sorted(DICTIONARY, key=len, reverse=True))
     yield f"1 - length(regexp_replace(lower(c.value), '{longest_first}', '')) / {size}"
 
-    for kind in ("test|example|sample|fixture|mock", r"\.env|config|secret|credential", r"lock|\.sum"):
+    for kind in _PATH_KINDS:
         yield f"lower(c.path) RLIKE {_raw(kind)}"
 
     for ending in (

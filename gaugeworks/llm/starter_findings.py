@@ -5,6 +5,7 @@ of harmless string that get mistaken for those.
 """
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,7 @@ _NAMED_HARMLESS = (
     "version: ?", "md5 ?", 'public_key = "?"',
 )
 _UNNAMED = ("?", "?.", "(?)", 'value = "?"', "see: ?")
-_IN_URL = ("postgres://app:?@db.internal.invalid/main", "https://deploy:?@git.invalid/")
+_IN_URL = ("postgres://app:?@db.invalid/main", "https://deploy:?@git.invalid/")
 _AS_EXAMPLE = ('for example token = "?"', 'api_key = "?" # dummy value', "fake password: ?")
 _ANYWHERE = _NAMED_SECRET + _UNNAMED * 2
 
@@ -78,7 +79,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
     """``rows`` findings in the form that :func:`~gaugeworks.llm.secret_scan.train_forest` takes."""
 
     def drawn(choices: str, salt: str) -> str:
-        return f"element_at({choices}, int(pmod(xxhash64(id, {seed}, {salt}), size({choices}))) + 1)"
+        return f"get({choices}, int(pmod(xxhash64(id, {seed}, {salt}), size({choices}))))"
 
     kinds = ", ".join(
         f"named_struct('is_secret', {is_secret}, 'formats', {_array(formats)},"
@@ -97,7 +98,9 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
         .selectExpr("id", f"map({stocks}) AS stocks", f"array({kinds}) AS kinds")
         .selectExpr("id", "stocks", f"{drawn('kinds', '0.1')} AS kind")
         .selectExpr(
-            "*", f"{drawn('kind.formats', '0.2')} AS format", f"{drawn('kind.places', '0.3')} AS place"
+            "*",
+            f"{drawn('kind.formats', '0.2')} AS format",
+            f"{drawn('kind.places', '0.3')} AS place",
         )
         .selectExpr(
             f"array_join({value}, '') AS value",
@@ -110,5 +113,5 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
     )
 
 
-def _array(texts) -> str:
+def _array(texts: Iterable[str]) -> str:
     return "array(" + ", ".join(f"'{text}'" for text in texts) + ")"

@@ -3,6 +3,8 @@
 Such a file is nothing but little-endian ids, with an end-of-document id after each document.
 Files are read in blocks, each by a task that knows nothing of the others. A prefix scan over one
 summary row per block then tells each block where its first document began.
+
+Spark has no reader for part of a binary file, so tasks use Arrow's: local, HDFS, S3 or GCS.
 """
 
 from collections.abc import Iterator
@@ -83,7 +85,7 @@ def _blocks(spark: SparkSession, path: str, token_bytes: int, block_tokens: int)
 
 
 def _read(file: str, first: int, count: int, token_bytes: int) -> np.ndarray:
-    file_system, name = FileSystem.from_uri(file)
+    file_system, name = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
     with file_system.open_input_file(name) as source:
         data = source.read_at(count * token_bytes, first * token_bytes)
     return np.frombuffer(data, f"<u{token_bytes}", count)

@@ -156,8 +156,10 @@ def _repetition(run: list[Term]) -> Term:
 def _aligned(a: Sequence[Term], b: Sequence[Term], same_pages: bool) -> tuple[Term, ...]:
     if _labels(a) == _labels(b):
         return tuple([generalise(x, y, same_pages) for x, y in zip(a, b)])
-    paired = _paired(_grouped_like(a, b), _grouped_like(b, a))
-    marked = [(generalise(x, y, same_pages), False) if x and y else (x or y, True) for x, y in paired]
+    marked = [
+        (generalise(x, y, same_pages), False) if x and y else (x or y, True)
+        for x, y in _paired(_grouped_like(a, b), _grouped_like(b, a))
+    ]
     return _bounded(
         [term._replace(optional=True) if surplus else term for term, surplus in _folded(marked)]
     )
@@ -172,7 +174,7 @@ def _outline(term: Term) -> tuple:
 
 
 def _grouped_like(terms: Sequence[Term], other: Sequence[Term]) -> Sequence[Term]:
-    """Bracket the runs of ``terms`` that are one round of a group in the ``other`` sequence."""
+    """Bracket the runs of ``terms`` that are one instance of a group in the ``other`` sequence."""
     for body in (_labels(term.children) for term in other if term.label == GROUP):
         labels, bracketed, at = _labels(terms), [], 0
         while at < len(terms):

@@ -56,7 +56,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
 
     items = [draw.getrandbits(64) for _ in range(10)]
     flips = [sum(1 << bit for bit in draw.sample(range(64), 14)) for _ in range(2000)]
-    probes = [(n, signed(items[n % 10]), signed(items[n % 10] ^ flip)) for n, flip in enumerate(flips)]
+    probes = [(n, signed(item), signed(item ^ flips[n])) for n, item in enumerate(items * 200)]
     index = hamming_index(frame(spark, "item bigint", [(signed(i),) for i in items]), "item", 14, 5)
     keyed = frame(spark, "n int, item bigint, probe bigint", probes).withColumn(
         "block_key", F.explode(block_keys(F.col("probe"), 5))
@@ -102,7 +102,8 @@ def test_empty_tables(spark):
 
 
 def test_the_job_finds_the_verbatim_items_without_python(spark, sample):
-    docs, items = (pd.read_parquet(sample / f"{name}.parquet") for name in ("documents", "benchmark"))
+    docs = pd.read_parquet(sample / "documents.parquet")
+    items = pd.read_parquet(sample / "benchmark.parquet")
     verbatim = {
         (doc.doc_id, item.item_id)
         for doc in docs.assign(text=docs.text.str.upper()).itertuples()

@@ -25,7 +25,7 @@ LAYOUTS = {
         <aside>{aside}</aside><footer>{aside}</footer>""",
     "unmarked": """<div class=k1>{links}</div><div class=k2><div class=k3><h1>{title}</h1>{body}
         <div class=k4>Tell your friends about us.</div></div><div class=k5>{aside}</div>
-        <div class=k6>{comments}</div></div><div class=k7>All rights reserved by the owner.</div>""",
+        <div class=k6>{comments}</div></div><div class=k7>All rights are reserved.</div>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{aside}</table>""",
     "inside a form": """<form><div class="page has-sidebar"><div class=menu>{links}</div>
         <div><h1>{title}</h1><div class=entry>{body}</div></div><div class=sidebar>{aside}""",
@@ -93,15 +93,16 @@ def test_the_article_of_a_page_that_the_wrapper_has_not_seen(layout):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p>a<b>b</b>c<br>d \n e</p><p> &lt;i&gt; &amp;amp; &#233;&eacute;", "abc d e <i> &amp; éé"),
-        ("<script>x = '</p><p>no'</script><style>p{}</style><!-- <p>no --><P title='a>b'>yes", "yes"),
+        ("<p>a<b>b</b>c<br>d \n e</p><P title='a>b'>f", "abc d e f"),
+        ("<p> &lt;i&gt; &amp;amp; &#233;&eacute;", "<i> &amp; éé"),
+        ("<script>x = '</p><p>no'</script><style>p{}</style><!-- <p>no -->yes", "yes"),
         ("<article><p>1 < 2<p>cut off <a href='", "1 < 2 cut off"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("no markup", "no markup"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_broken_and_unusual_markup(html, text):
     assert main_text(html) == text
@@ -112,7 +113,8 @@ def test_odd_long_and_repeated_rows(spark):
     rows += [("http://copies.invalid/", *page("marked", 1))] * 4
     rows += [(None, *page("marked", 2)), ("no url", "", ""), ("https://u.invalid/", None, "")]
     blocks = [f"block {n}" for n in range(6000)]
-    body = "".join(f"<{('p', 'h2', 'pre')[n * n % 7 % 3]}>{b}</pre></h2>" for n, b in enumerate(blocks))
+    tags = Random(0).choices(["p", "h2", "pre"], k=len(blocks))
+    body = "".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks))
     rows += [("//long.invalid", f"<article>{body}", " ".join(blocks))]
     pages = frame(spark, PAGES, [(url, html, "old", "mine", "mine") for url, html, _ in rows])
     assert bag(extract_text(pages)) == Counter((*row, "mine", "mine") for row in rows)

@@ -51,8 +51,8 @@ def test_the_interval_scan_finds_exactly_the_maximal_repeats(seed):
         for start in range(len(piece)):
             for end in range(start + 3, len(piece) + 1):
                 for _ in range(copies[number]):
-                    sides = piece[max(start - 1, 0) : start], piece[end : end + 1]
-                    places[piece[start:end]].append((number, start, *(s or object() for s in sides)))
+                    before, after = piece[:start][-1:] or object(), piece[end:][:1] or object()
+                    places[piece[start:end]].append((number, start, before, after))
     expected = {
         (len(string), frozenset(place[:2] for place in found))
         for string, found in places.items()
@@ -103,7 +103,8 @@ def test_a_group_lists_all_occurrences_of_a_whole_passage(spark):
     texts = [f"0{often}1", f"22{often}3{twice}4{often}5", often, f"666{twice}", None]
     groups = defaultdict(set)
     for row in records(repeat_groups(documents(spark, enumerate(texts)))):
-        groups[row["group_id"], row["length"], row["n_occurrences"]].add((row["doc_id"], row["start"]))
+        place = row["doc_id"], row["start"]
+        groups[row["group_id"], row["length"], row["n_occurrences"]].add(place)
     assert {key[1:]: places for key, places in groups.items()} == {
         (len(often), 4): {(0, 1), (1, 2), (1, 4 + len(often) + len(twice)), (2, 0)},
         (len(twice), 2): {(1, 3 + len(often)), (3, 3)},

@@ -24,7 +24,8 @@ def brute_force(text: str | None) -> dict:
     def covered(size: int, first_too: bool) -> set[int]:
         ngrams = list(zip(*(words[at:] for at in range(size))))
         counts, first = Counter(ngrams), {ngram: at for at, ngram in reversed([*enumerate(ngrams)])}
-        starts = (at for at, g in enumerate(ngrams) if counts[g] > 1 and (first_too or at > first[g]))
+        repeated = (at for at, ngram in enumerate(ngrams) if counts[ngram] > 1)
+        starts = (at for at in repeated if first_too or at > first[ngrams[at]])
         return {at + word for at in starts for word in range(size)}
 
     n_repeat_words = len(covered(8, first_too=True))

@@ -31,8 +31,8 @@ def test_the_forest_is_accurate_on_findings_it_has_not_seen(spark, forest):
     unseen = starter_findings(spark, rows=1000, seed=1).selectExpr(
         "int(is_secret) AS label", "concat(before, value, after) AS text", "path AS source"
     )
-    found = redact_secrets(unseen, forest).groupBy("label").agg(F.avg(F.least("n_secrets", F.lit(1))))
-    rates = dict(found.collect())
+    found = redact_secrets(unseen, forest)
+    rates = dict(found.groupBy("label").agg(F.expr("avg(least(n_secrets, 1))")).collect())
     assert rates[1] > 0.95 and rates[0] < 0.05
 
 
@@ -77,7 +77,7 @@ def test_a_team_can_teach_it_that_a_path_is_harmless(spark):
 def test_empty_tables(spark, forest):
     assert records(scan_secrets(documents(spark, [], "source"), forest)) == []
     untaught = train_forest(frame(spark, FINDINGS, []))
-    assert bag(redact_secrets(documents(spark, [(1, HEX)], "source"), untaught), "n_secrets") == {(1,): 1}
+    assert redact_secrets(documents(spark, [(1, HEX)], "source"), untaught).first().n_secrets == 1
 
 
 def test_exactly_the_assigned_tokens_of_the_sample_are_secrets(spark, sample, forest):
