@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, fetch a feed, and query the warehouse in SQL."""
+"""The command line: list and run jobs, fetch feeds, and keep and query a warehouse."""
 
 import inspect
 from argparse import ArgumentParser, Namespace
@@ -7,13 +7,17 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 from gaugeworks.catalog import JOBS, SECTIONS
+from gaugeworks.files import Location
 from gaugeworks.marts import local_today
 from gaugeworks.plans.fetching import LIVE_FEEDS, Run, fetch_live
+from gaugeworks.plans.refresh import update_warehouse
+from gaugeworks.plans.registers import import_registers
 from gaugeworks.plans.sql_views import create_views
 from gaugeworks.session import build_session
+from gaugeworks.sinks.table import superseded_folders
 
 # Options of ``run`` that are handed to the job as the parameter of the same name.
-_JOB_OPTIONS = ("output_dir", "as_of", "first_month", "last_month", "held_out_from", "every")
+_JOB_OPTIONS = "output_dir as_of first_month last_month held_out_from every buckets".split()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,7 +50,7 @@ def _run(options: Namespace) -> None:
 
 
 def _fetch(options: Namespace) -> None:
-    replies = fetch_live(
+    pages = fetch_live(
         build_session(options.master),
         options.data_dir,
         options.output_dir,
@@ -55,7 +59,25 @@ def _fetch(options: Namespace) -> None:
         options.key_file.read_text(encoding="utf-8").strip(),
         options.max_parallel,
     )
-    replies.groupBy("attempt_no", "http_status").count().orderBy("attempt_no").show()
+    pages.groupBy("succeeded", "tries", "http_status").count().orderBy("tries").show()
+
+
+def _update(options: Namespace) -> None:
+    spark, as_of = build_session(options.master), options.as_of or local_today()
+    update_warehouse(spark, options.data_dir, options.output_dir, as_of).show(truncate=False)
+
+
+def _registers(options: Namespace) -> None:
+    folders, files = (options.data_dir, options.output_dir), (options.districts, options.addresses)
+    import_registers(build_session(options.master), *folders, *files).show(options.show)
+
+
+def _superseded(options: Namespace) -> None:
+    warehouse = Location(build_session(options.master), options.output_dir)
+    areas = {"raw_data", "analytics", "live", "quarantine"}
+    for area in sorted(areas.intersection(warehouse.subfolders())):
+        for path in superseded_folders(warehouse / area, options.keep_versions):
+            print(path)
 
 
 def _sql(options: Namespace) -> None:
@@ -86,9 +108,9 @@ def _parser() -> ArgumentParser:
 
     run = spark_command("run", _run, "run one job", needs_output=False)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
-    run.add_argument("--as-of", type=date.fromisoformat, help="default: today in Korea")
     run.add_argument("--held-out-from", type=date.fromisoformat, help="first date not learned from")
     run.add_argument("--every", help="keep a stream running at this interval, e.g. '5 minutes'")
+    run.add_argument("--buckets", type=int, help="partitions of the station board")
     run.add_argument("--save", help="write the result to this new Parquet folder")
 
     fetch = spark_command("fetch", _fetch, "fetch a feed into its reply log", needs_output=True)
@@ -98,12 +120,26 @@ def _parser() -> ArgumentParser:
     fetch.add_argument("--network-id", type=int, default=1, help="label for the replies")
     fetch.add_argument("--max-parallel", type=int, default=8, help="calls at a time")
 
+    update = spark_command("update", _update, "load all that is new, and report", needs_output=True)
+
+    registers = spark_command("registers", _registers, "import both registers", needs_output=True)
+    registers.add_argument("--districts", required=True, help="the district register as CSV")
+    registers.add_argument("--addresses", required=True, help="the address register as CSV")
+
+    superseded = commands.add_parser("superseded", help="list the folders that may be deleted")
+    superseded.set_defaults(command=_superseded)
+    superseded.add_argument("--output", dest="output_dir", required=True, help="the warehouse")
+    superseded.add_argument("--keep-versions", type=int, default=2, help="of each table")
+    superseded.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
     sql = spark_command("sql", _sql, "query the stored tables", needs_output=True)
     sql.add_argument("statement")
 
     for command in (run, fetch):
         command.add_argument("--first-month", metavar="YYYY-MM", help="start of a full refresh")
         command.add_argument("--last-month", metavar="YYYY-MM", help="end of a full refresh")
-    for command in (run, sql):
+    for command in (run, update):
+        command.add_argument("--as-of", type=date.fromisoformat, help="default: today in Korea")
+    for command in (run, registers, sql):
         command.add_argument("--show", type=int, default=20, help="rows to print")
     return parser

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numbers import number
+from gaugeworks.functions.numbers import number, whole_number
 from gaugeworks.functions.times import parse_ymd
 from gaugeworks.operators.joins import balanced_join
+from gaugeworks.runtime import checkpoint
 from gaugeworks.schemas import DAILY_MEASURES, WEEKLY_MEASURES
-from gaugeworks.sources.replies import JsonLayout, read_records
+from gaugeworks.sources.replies import JsonLayout, count_of, decode, read_records
 
 _ITEMS = "response.body.items.item"
 
@@ -41,14 +42,37 @@ DAILY = SampleFeed("daily", DAILY_MEASURES)
 WEEKLY = SampleFeed("weekly", WEEKLY_MEASURES)
 
 
-def plants_with_addresses(replies: DataFrame, addresses: DataFrame) -> DataFrame:
+def current_plant_lists(replies: DataFrame) -> DataFrame:
+    """The records of each operator's newest list that has exactly as many as it announced.
+
+    Of a page that arrived more than once, the good reply with the lowest id counts.
+    """
+    fetch = ["network_id", "run_utc"]
+    page = F.struct("records", whole_number("total_count").alias("announced"))
+    pages = checkpoint(
+        decode(replies, PLANT_LAYOUT)
+        .where("fault IS NULL")
+        .groupBy(*fetch, "page_no")
+        .agg(F.min_by(page, "response_id").alias("page"))
+        .select(*fetch, "page.*")
+    )
+    newest = (
+        pages.groupBy(fetch)
+        .agg(F.sum(count_of(F.col("records"))).alias("received"), F.max("announced").alias("total"))
+        .where("received > 0 AND received = total")
+        .groupBy("network_id")
+        .agg(F.max("run_utc").alias("run_utc"))
+    )
+    return read_records(balanced_join(pages, newest, fetch, "left_semi"), PLANT_LAYOUT)
+
+
+def with_addresses(plants: DataFrame, addresses: DataFrame) -> DataFrame:
     """Pair each listed plant with every register entry of exactly its name.
 
     A name repeated on either side multiplies rows; ``plant_register_mismatches`` lists them.
     """
     entries = addresses.selectExpr("plant_name AS fltpltnm", "address", "add_code")
-    plants = read_records(replies, PLANT_LAYOUT).join(entries, "fltpltnm")
-    return plants.select("fltplt", "fltpltnm", "address", "add_code")
+    return balanced_join(plants, entries.where("fltpltnm IS NOT NULL"), ["fltpltnm"])
 
 
 def industrial_samples(replies: DataFrame, plants: DataFrame, feed: SampleFeed) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import closing
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -29,23 +30,20 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def is_smaller_than(self, size: int, files: int) -> bool:
-        """Whether there are under ``size`` bytes and ``files`` files. Lists no more than that."""
-        listing = self.file_system.listFiles(self.hadoop_path, True)
-        while size > 0 and files > 0 and listing.hasNext():
-            size -= listing.next().getLen()
-            files -= 1
-        return size > 0 and files > 0
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one."""
+        entries = self.file_system.listStatus(self.hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_note(self) -> str:
-        """The text of a small bookkeeping file; empty if there is no such file."""
-        if not self.exists():
-            return ""
+        """The text of a small bookkeeping file."""
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_note(self, text: str = "") -> None:
-        """Write a small bookkeeping file."""
-        with closing(self.file_system.create(self.hadoop_path, True)) as stream:
-            if text:
-                stream.write(text.encode())
+    def write_note(self, text: str) -> None:
+        """Create a small bookkeeping file. It appears whole, and only if there is none yet."""
+        draft = Location(self.spark, f"{self.path}.draft-{uuid4().hex}")
+        with closing(self.file_system.create(draft.hadoop_path, False)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
+            raise FileExistsError(f"another writer has made {self.path}")

@@ -15,24 +15,28 @@ def may_occur_in(column: ColumnOrName, values: DataFrame, limit: int = MAX_LISTE
     ``values`` has one column. Up to ``limit`` distinct values are listed in the filter. Beyond
     that it keeps their whole range, so it may save work but must never decide a result.
     """
-    column = as_column(column)
-    data_type = values.dtypes[0][1]
-    values = values.toDF("value").distinct()
+    values = values.toDF("value")
+    listed = _listing(column, values, limit)
+    if listed is not None:
+        return listed
+    ends = values.selectExpr("string(min(value))", "string(max(value))").first()
+    low, high = (F.lit(end).cast(values.dtypes[0][1]) for end in ends)
+    return as_column(column).between(low, high) | F.isnull(column)
+
 
-    def literal(text: str) -> Column:
-        return F.lit(text).cast(data_type)
+def at_times_of(rows: DataFrame, time: str) -> Column:
+    """A filter that keeps at least the rows whose ``time`` is that of one of ``rows``.
 
-    listed = [row[0] for row in values.selectExpr("string(value)").take(limit + 1)]
-    if len(listed) > limit:
-        low, high = values.selectExpr("string(min(value))", "string(max(value))").first()
-        return column.between(literal(low), literal(high)) | column.isNull()
-    keep = column.isin([literal(text) for text in listed if text is not None])
-    return keep | column.isNull() if None in listed else keep
+    It names the times themselves, so that it reaches the scan. If they are too many, it names
+    their dates, since a single wrong clock would make their range useless.
+    """
+    listed = _listing(time, rows.select(F.col(time).alias("value")), MAX_LISTED_VALUES)
+    return may_occur_in(date_of(time), rows.select(date_of(time))) if listed is None else listed
 
 
-def on_dates_of(rows: DataFrame, time: str) -> Column:
-    """A filter that keeps at least the rows whose ``time`` shares its date with one of ``rows``."""
-    return may_occur_in(date_of(time), rows.select(date_of(time)))
+def written_at() -> Column:
+    """In a file scan, when a row's file was written, in microseconds."""
+    return F.unix_micros("_metadata.file_modification_time")
 
 
 def skipping_other_files(scan: DataFrame, condition: Column) -> DataFrame:
@@ -42,7 +46,22 @@ def skipping_other_files(scan: DataFrame, condition: Column) -> DataFrame:
     still reads every column of every file. This looks at the filter's columns alone to learn
     when the matching files were written, and skips all that are older or newer.
     """
-    written = F.unix_micros("_metadata.file_modification_time")
-    matching = scan.where(condition)
+    written, matching = written_at(), scan.where(condition)
     oldest, newest = matching.agg(F.min(written), F.max(written)).first()
     return matching.where(written.between(oldest, newest))
+
+
+def _listing(column: ColumnOrName, values: DataFrame, limit: int) -> Column | None:
+    texts = [text for (text,) in values.distinct().selectExpr("string(value)").take(limit + 1)]
+    if len(texts) > limit:
+        return None
+    # One piece of SQL is much quicker to build than a column for each value.
+    data_type = values.dtypes[0][1]
+    listed = ", ".join(f"CAST({text!r} AS {data_type})" for text in texts if text is not None)
+    if not listed:
+        keep = F.lit(False)
+    elif isinstance(column, str):
+        keep = F.expr(f"`{column}` IN ({listed})")
+    else:
+        keep = F.array_contains(F.expr(f"array({listed})"), column)
+    return keep | F.isnull(column) if None in texts else keep

@@ -12,9 +12,10 @@ from gaugeworks.feeds.air import air_readings
 from gaugeworks.feeds.water import water_readings
 from gaugeworks.functions.times import batch_hour, hour_stamp, start_of
 from gaugeworks.operators.merge import first_writes
-from gaugeworks.operators.pruning import on_dates_of
+from gaugeworks.operators.pruning import at_times_of
+from gaugeworks.plans.backlog import find_backlog
 from gaugeworks.plans.newest import newest_poll_replies
-from gaugeworks.plans.quarantine import set_failed_aside
+from gaugeworks.plans.quarantine import load_good_replies
 from gaugeworks.plans.staging import stage_latest
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import materialize, materialized, together
@@ -84,20 +85,19 @@ class HourlyJob:
 
     def land(self) -> DataFrame:
         """Archive every poll in the log, set failed replies aside, and read the archive back."""
-        replies = self.inputs.replies(self.feed.name)
-        together(
-            self.spark,
-            lambda: self._archive(self._clean(replies)),
-            lambda: set_failed_aside(self.warehouse, self.feed.name, replies),
-        )
+
+        def archive(decoded: DataFrame) -> None:
+            self._archive(self._clean(decoded))
+
+        load_good_replies(self.warehouse, self.feed.name, self.inputs.log(self.feed.name), archive)
         return read_declared(self.spark, self.archive_path, self.feed.history.columns, "\n")
 
     def load(self) -> None:
         """Archive, stage and merge the polls in the log that have not been applied yet."""
-        due = self.history.outstanding(self.inputs.log(self.feed.name), batch_hour())
-        self.apply(self.inputs.replies(self.feed.name, only=due), archive=True, null_safe=False)
+        if backlog := find_backlog(self.inputs, self.feed.name, self.history, batch_hour):
+            self.apply(backlog.replies, archive=True, null_safe=False, bookmark=backlog.bookmark)
 
-    def apply(self, replies: DataFrame, *, archive: bool, null_safe: bool) -> None:
+    def apply(self, replies: DataFrame, *, archive: bool, null_safe: bool, **notes) -> None:
         """Stage and merge whole polls, decoding them once.
 
         The merge commits last. Every step before it can be repeated, so a restart needs no repair.
@@ -107,7 +107,7 @@ class HourlyJob:
             if archive:
                 steps.append(lambda: self._archive(readings))
             together(self.spark, *steps)
-            self.history.merge(readings, replies, "batch_hour", null_safe=null_safe)
+            self.history.merge(readings, replies, "batch_hour", null_safe=null_safe, **notes)
 
     def start_history(self) -> None:
         """Create the history from the earlier readings, unless it is there."""
@@ -128,26 +128,21 @@ class HourlyJob:
         return self._publish_recent(self.history.read(since=marts.first_recent_day(as_of)), as_of)
 
     def catch_up_recent(self, as_of: date) -> DataFrame:
-        """Rebuild the seven-day table so that it covers every poll in the log."""
-        earlier, added = self.earlier_and_added(since=marts.first_recent_day(as_of))
-        return self._publish_recent(earlier.unionByName(added), as_of)
+        """Rebuild the seven-day table so that it covers every poll in the log.
 
-    def earlier_and_added(self, since: date | None = None) -> tuple[DataFrame, DataFrame]:
-        """The readings from before the log, and those that all its polls add to them.
-
-        A stored history is brought up to date and read. Without one, the merge is worked out
-        without copying the earlier readings. Those dated before ``since`` may be left out,
-        which changes nothing for the rest, because the reading time is part of the key.
+        A stored history is brought up to date and read. Without one, the merge is worked out for
+        those days alone. That changes nothing in them, because the time is part of the key.
         """
         if self.history.exists():
             self.load()
-            return self.history.read_apart(since)
-        wanted = F.col("datetime") >= start_of(F.lit(since)) if since else F.lit(True)
+            return self.publish_recent(as_of)
+        wanted = F.col("datetime") >= start_of(F.lit(marts.first_recent_day(as_of)))
         earlier = self.feed.earlier_readings(self.inputs).where(wanted)
-        readings = self._clean(self.inputs.replies(self.feed.name))
+        readings = self._clean(self.inputs.log(self.feed.name))
         polled = materialize(readings.where(wanted).select(earlier.columns))
-        stored = earlier.where(on_dates_of(polled, "datetime"))
-        return earlier, first_writes(polled, self.feed.history.key, "batch_hour", stored)
+        stored = earlier.where(at_times_of(polled, "datetime"))
+        added = first_writes(polled, self.feed.history.key, "batch_hour", stored)
+        return self._publish_recent(earlier.unionByName(added), as_of)
 
     def _publish_recent(self, readings: DataFrame, as_of: date) -> DataFrame:
         rows = self.feed.build_recent(readings, self.inputs.provinces, as_of)

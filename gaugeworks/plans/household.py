@@ -11,10 +11,9 @@ from gaugeworks import marts, tables
 from gaugeworks.feeds.bills import energy_bills
 from gaugeworks.feeds.electricity import electricity_usage
 from gaugeworks.plans.newest import newest_run, run_replies
-from gaugeworks.plans.quarantine import set_failed_aside
-from gaugeworks.runtime import together
+from gaugeworks.plans.quarantine import load_good_replies
+from gaugeworks.plans.registers import Registers
 from gaugeworks.schemas import INPUT_TABLES
-from gaugeworks.sinks.csv import export_csv
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.csv import read_inferred
@@ -42,15 +41,10 @@ def _load_newest_run(
         table.create_if_missing()
         return table.read()
     replies = run_replies(inputs, feed, run)
-    loaded, version = table.state / "loaded", f"{replies.count()} replies of {run}"
-    if not table.exists() or loaded.read_note() != version:
-        loaded.write_note("nothing")
-        together(
-            warehouse.spark,
-            lambda: warehouse.publish(spec, clean(replies), export=True),
-            lambda: set_failed_aside(warehouse, feed, replies),
-        )
-        loaded.write_note(version)
+    source = f"{replies.count()} replies of {run}"
+    if table.snapshot().notes.get("source") != source:
+        publish = partial(warehouse.publish, spec, export=True, source=source)
+        load_good_replies(warehouse, feed, replies, lambda good: publish(clean(good)))
     return table.read()
 
 
@@ -87,14 +81,5 @@ def bills_by_district(
     """Load the energy bills and publish the complete ones with province, city and map code."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     loaded = energy_bills_load(spark, data_dir, warehouse.root.path)
-    rows = marts.district_bills(loaded, inputs.table("districts"), inputs.provinces)
+    rows = marts.district_bills(loaded, Registers(inputs, warehouse).districts(), inputs.provinces)
     return warehouse.publish(tables.DISTRICT_BILLS, rows, export=True)
-
-
-def district_csv_import(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Hand the district register over as CSV, import it and split its names."""
-    path = Warehouse(spark, output_dir).export_path("districts")
-    export_csv(Inputs(spark, data_dir).table("districts"), path)
-    return marts.split_districts(import_districts(spark, path, "\n"))

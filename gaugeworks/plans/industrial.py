@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import tables
-from gaugeworks.feeds.industrial import (
-    DAILY,
-    WEEKLY,
-    SampleFeed,
-    industrial_samples,
-    plants_with_addresses,
-)
+from gaugeworks.feeds.industrial import DAILY, WEEKLY, SampleFeed, industrial_samples
+from gaugeworks.plans.backlog import find_backlog
+from gaugeworks.plans.registers import Registers
 from gaugeworks.plans.staging import stage_latest
 from gaugeworks.runtime import materialized
 from gaugeworks.sinks.csv import export_csv
@@ -20,31 +16,29 @@ SAMPLE_HISTORIES = {DAILY: tables.DAILY_SAMPLES, WEEKLY: tables.WEEKLY_SAMPLES}
 _STAGING = {DAILY: tables.DAILY_SAMPLES_STAGING, WEEKLY: tables.WEEKLY_SAMPLES_STAGING}
 
 
-def listed_plants(inputs: Inputs) -> DataFrame:
-    """The rows of the plant directory, without storing them."""
-    return plants_with_addresses(inputs.log("plant"), inputs.table("plant_addresses"))
-
-
 def load_samples(inputs: Inputs, warehouse: Warehouse, feed: SampleFeed) -> DataFrame:
     """Stage and export the newest run, merge all new runs, and return the history.
 
     The merge commits last. Every step before it can be repeated, so a restart needs no repair.
     """
     history, staging = warehouse.history(SAMPLE_HISTORIES[feed]), warehouse.table(_STAGING[feed])
-    due = history.outstanding(feed.own(inputs.log("industrial")))
-    replies = feed.own(inputs.replies("industrial", only=due))
-    decoded = industrial_samples(replies, listed_plants(inputs), feed)
-    with materialized(warehouse.spark, decoded) as samples:
-        if stage_latest(staging, samples, "run_utc"):
-            export_csv(staging.read().drop("run_utc"), warehouse.export_path(history.spec.name))
-        history.merge(samples, replies, "run_utc")
+
+    def export(staged: DataFrame) -> None:
+        export_csv(staged.drop("run_utc"), warehouse.export_path(history.spec.name))
+
+    if backlog := find_backlog(inputs, "industrial", history, own=feed.own):
+        decoded = industrial_samples(backlog.replies, Registers(inputs, warehouse).plants(), feed)
+        with materialized(warehouse.spark, decoded) as samples:
+            stage_latest(staging, samples, "run_utc", export)
+            history.merge(samples, backlog.replies, "run_utc", bookmark=backlog.bookmark)
     return history.read()
 
 
 def plant_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the directory of water plants from the plant list and the address register."""
-    plants = listed_plants(Inputs(spark, data_dir))
-    return Warehouse(spark, output_dir).publish(tables.PLANTS, plants, export=True)
+    warehouse = Warehouse(spark, output_dir)
+    plants = Registers(Inputs(spark, data_dir), warehouse).plants()
+    return warehouse.publish(tables.PLANTS, plants, export=True)
 
 
 def industrial_water_daily_load(

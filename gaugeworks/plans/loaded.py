@@ -10,8 +10,9 @@ from gaugeworks.feeds.electricity import electricity_usage
 from gaugeworks.feeds.industrial import SampleFeed, industrial_samples
 from gaugeworks.feeds.solar import accepted, solar_generation
 from gaugeworks.operators.merge import first_writes
-from gaugeworks.plans.industrial import SAMPLE_HISTORIES, listed_plants
+from gaugeworks.plans.industrial import SAMPLE_HISTORIES
 from gaugeworks.plans.newest import newest_run, run_replies
+from gaugeworks.plans.registers import Registers
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import materialize
 from gaugeworks.sinks.spec import TableSpec
@@ -36,6 +37,10 @@ class Loaded:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self._output_dir)
 
+    @property
+    def registers(self) -> Registers:
+        return Registers(self.inputs, self.warehouse)
+
     @property
     def provinces(self) -> Provinces:
         return self.inputs.provinces
@@ -52,7 +57,7 @@ class Loaded:
         """Hourly generation, each hour as first fetched."""
         if stored := self._stored(tables.SOLAR_HISTORY):
             return stored
-        generation = solar_generation(self.inputs.replies("solar"), self.provinces)
+        generation = solar_generation(self.inputs.log("solar"), self.provinces)
         rows = accepted(materialize(generation.drop("response_id", "region_name")))
         return _merged(rows, tables.SOLAR_HISTORY)
 
@@ -60,7 +65,7 @@ class Loaded:
         """The daily or the weekly industrial-water samples, each as first fetched."""
         if stored := self._stored(SAMPLE_HISTORIES[feed]):
             return stored
-        replies, plants = self.inputs.replies("industrial"), listed_plants(self.inputs)
+        replies, plants = self.inputs.log("industrial"), self.registers.plants()
         rows = materialize(industrial_samples(replies, plants, feed))
         return _merged(rows, SAMPLE_HISTORIES[feed])
 
@@ -80,19 +85,13 @@ class Loaded:
 
     def district_bills(self) -> DataFrame:
         """:meth:`bills` as the dashboard shows them."""
-        return marts.district_bills(self.bills(), self.inputs.table("districts"), self.provinces)
+        return marts.district_bills(self.bills(), self.registers.districts(), self.provinces)
 
     def _newest_run(self, feed: str) -> DataFrame:
         return run_replies(self.inputs, feed, newest_run(self.inputs, feed))
 
     def _stored(self, spec: TableSpec) -> DataFrame | None:
-        return read_stored(self.warehouse, spec) if self._output_dir else None
-
-
-def read_stored(warehouse: Warehouse, spec: TableSpec) -> DataFrame | None:
-    """The rows of a loaded or published table, if the warehouse has it."""
-    table = warehouse.history(spec) if spec in tables.HISTORIES else warehouse.table(spec)
-    return table.read() if table.exists() else None
+        return self.warehouse.read(spec) if self._output_dir else None
 
 
 def _merged(runs: DataFrame, spec: TableSpec) -> DataFrame:

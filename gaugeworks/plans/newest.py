@@ -40,7 +40,7 @@ def newest_run(inputs: Inputs, feed: str, before: datetime = datetime.max) -> da
 
 def run_replies(inputs: Inputs, feed: str, run: datetime | None) -> DataFrame:
     """The replies of one run; none without a run."""
-    return inputs.replies(feed, only=F.col("run_utc") == moment(run) if run else F.lit(False))
+    return inputs.log(feed, only=F.col("run_utc") == moment(run) if run else F.lit(False))
 
 
 def newest_poll_replies(inputs: Inputs, feed: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Keeping the replies that a load could not use."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeworks.feeds import LAYOUTS
+from gaugeworks.runtime import materialized, together
 from gaugeworks.schemas import INPUT_TABLES
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
-from gaugeworks.sources.replies import narrowed
+from gaugeworks.sources.replies import decode
 
 
 def failed_replies(feed: str) -> TableSpec:
@@ -15,7 +19,15 @@ def failed_replies(feed: str) -> TableSpec:
     return TableSpec(f"quarantine/{feed}_replies", f"{columns}, reason string")
 
 
-def set_failed_aside(warehouse: Warehouse, feed: str, replies: DataFrame) -> None:
-    """Store the failed ones among ``replies`` whole, each with the ``reason``."""
-    assessed = replies.withColumn("reason", narrowed(LAYOUTS[feed]).fault())
-    warehouse.table(failed_replies(feed)).replace(assessed.where("reason IS NOT NULL"))
+def load_good_replies(
+    warehouse: Warehouse, feed: str, replies: DataFrame, load: Callable[[DataFrame], object]
+) -> None:
+    """Decode ``replies`` once, both to ``load`` them and to store the failed ones whole."""
+    decoded = decode(replies, LAYOUTS[feed]).withColumn("body", F.expr("nvl2(fault, body, NULL)"))
+    with materialized(warehouse.spark, decoded) as sorted_out:
+        failed = sorted_out.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+        together(
+            warehouse.spark,
+            lambda: warehouse.table(failed_replies(feed)).replace(failed),
+            lambda: load(sorted_out),
+        )

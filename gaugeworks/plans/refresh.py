@@ -1,6 +1,6 @@
 """One entry point that loads every feed and rebuilds every dashboard table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -12,9 +12,30 @@ from gaugeworks.operators.shapes import stack
 from gaugeworks.plans import household, industrial, solar
 from gaugeworks.plans.hourly import AIR, DEFAULT_AS_OF, WATER, HourlyFeed, HourlyJob
 from gaugeworks.runtime import together
+from gaugeworks.sinks.snapshots import Snapshot
 from gaugeworks.sinks.warehouse import Warehouse
 
-Outputs = dict[str, DataFrame]
+# Loads one feed and publishes its tables, given a session, the input folder and the warehouse.
+Feed = Callable[[SparkSession, str, str], object]
+
+# The table in which each job of a refresh leaves its rows.
+OUTPUTS = {
+    "plant_directory": tables.PLANTS,
+    "air_hourly_load": tables.AIR_HISTORY,
+    "water_hourly_load": tables.WATER_HISTORY,
+    "industrial_water_daily_load": tables.DAILY_SAMPLES,
+    "industrial_water_weekly_load": tables.WEEKLY_SAMPLES,
+    "electricity_usage_load": tables.ELECTRICITY_USAGE,
+    "energy_bills_load": tables.ENERGY_BILLS,
+    "solar_merge_load": tables.SOLAR_HISTORY,
+    "air_current_by_metro": tables.AIR_CURRENT,
+    "air_last_7_days": tables.AIR_RECENT,
+    "water_current_by_metro": tables.WATER_CURRENT,
+    "water_last_7_days": tables.WATER_RECENT,
+    "electricity_by_region": tables.REGIONAL_ELECTRICITY,
+    "bills_by_district": tables.DISTRICT_BILLS,
+    "solar_by_region": tables.REGIONAL_SOLAR,
+}
 
 
 def refresh_all_feeds(
@@ -27,59 +48,79 @@ def refresh_all_feeds(
     replies they have applied, and every other table is replaced.
     """
     warehouse = Warehouse(spark, output_dir)
-    feeds = {
+    _run_side_by_side(_feeds(as_of), data_dir, warehouse)
+    row_count = F.count("*").alias("row_count")
+    counts = {job: warehouse.table(spec).read().agg(row_count) for job, spec in OUTPUTS.items()}
+    return stack(counts, "job")
+
+
+def update_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Refresh all feeds, append new solar runs, and report what each table gained and lost.
+
+    Tables stay readable throughout. Only the folders that the update wrote or dropped are compared.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    outputs = OUTPUTS | {"solar_append_load": tables.SOLAR_FETCHES}
+    before = {job: warehouse.table(spec).snapshot() for job, spec in outputs.items()}
+    feeds = _feeds(as_of) | {"solar fetches": solar.solar_append_load}
+    _run_side_by_side(feeds, data_dir, warehouse)
+    after = {job: warehouse.table(spec).snapshot() for job, spec in outputs.items()}
+    return stack({job: _turnover(before[job], after[job]) for job in outputs}, "job")
+
+
+def _feeds(as_of: date) -> dict[str, Feed]:
+    return {
         "air": partial(_hourly, AIR, as_of),
         "water": partial(_hourly, WATER, as_of),
-        "electricity": _electricity,
-        "bills": _bills,
-        "solar": _solar,
-        "plants": partial(_alone, industrial.plant_directory),
-        "daily samples": partial(_alone, industrial.industrial_water_daily_load),
-        "weekly samples": partial(_alone, industrial.industrial_water_weekly_load),
+        "electricity": household.electricity_by_region,
+        "bills": household.bills_by_district,
+        "solar": solar.solar_by_region,
+        "plants": industrial.plant_directory,
+        "daily samples": industrial.industrial_water_daily_load,
+        "weekly samples": industrial.industrial_water_weekly_load,
     }
-    outputs: Outputs = {}
+
+
+def _run_side_by_side(feeds: Mapping[str, Feed], data_dir: str, warehouse: Warehouse) -> None:
     failures: dict[str, Exception] = {}
 
     def refresh(name: str) -> None:
         try:
-            outputs.update(feeds[name](data_dir, warehouse))
+            feeds[name](warehouse.spark, data_dir, warehouse.root.path)
         except Exception as error:
             failures[name] = error
 
-    together(spark, *(partial(refresh, name) for name in feeds))
+    together(warehouse.spark, *(partial(refresh, name) for name in feeds))
     if failures:
         raise ExceptionGroup(f"failed feeds: {', '.join(sorted(failures))}", [*failures.values()])
-    counts = {job: rows.agg(F.count("*").alias("row_count")) for job, rows in outputs.items()}
-    return stack(counts, "job")
 
 
-def _hourly(feed: HourlyFeed, as_of: date, data_dir: str, warehouse: Warehouse) -> Outputs:
-    job = HourlyJob(feed, warehouse.spark, data_dir, warehouse.root.path)
+def _hourly(
+    feed: HourlyFeed, as_of: date, spark: SparkSession, data_dir: str, output_dir: str
+) -> None:
+    job = HourlyJob(feed, spark, data_dir, output_dir)
     job.load()
-    return {
-        f"{feed.name}_hourly_load": job.history.read(),
-        f"{feed.name}_current_by_metro": job.publish_current(),
-        f"{feed.name}_last_7_days": job.publish_recent(as_of),
-    }
-
-
-def _electricity(data_dir: str, warehouse: Warehouse) -> Outputs:
-    published = household.electricity_by_region(warehouse.spark, data_dir, warehouse.root.path)
-    loaded = warehouse.table(tables.ELECTRICITY_USAGE).read()
-    return {"electricity_usage_load": loaded, "electricity_by_region": published}
-
-
-def _bills(data_dir: str, warehouse: Warehouse) -> Outputs:
-    published = household.bills_by_district(warehouse.spark, data_dir, warehouse.root.path)
-    loaded = warehouse.table(tables.ENERGY_BILLS).read()
-    return {"energy_bills_load": loaded, "bills_by_district": published}
-
-
-def _solar(data_dir: str, warehouse: Warehouse) -> Outputs:
-    published = solar.solar_by_region(warehouse.spark, data_dir, warehouse.root.path)
-    loaded = warehouse.history(tables.SOLAR_HISTORY).read()
-    return {"solar_merge_load": loaded, "solar_by_region": published}
-
-
-def _alone(job: Callable[..., DataFrame], data_dir: str, warehouse: Warehouse) -> Outputs:
-    return {job.__name__: job(warehouse.spark, data_dir, warehouse.root.path)}
+    job.publish_current()
+    job.publish_recent(as_of)
+
+
+def _turnover(before: Snapshot, after: Snapshot) -> DataFrame:
+    """One row with a table's size in two versions, and the rows that it gained and lost."""
+    lost = before.unshared_with(after).read().withColumn("change", F.lit(-1))
+    gained = after.unshared_with(before).read().withColumn("change", F.lit(1))
+    held = before.read().select(F.lit(1).alias("held"))
+    return (
+        lost.unionByName(gained)
+        .groupBy(before.spec.column_names)
+        .agg(F.sum("change").alias("net"))
+        .select("net")
+        .unionByName(held, allowMissingColumns=True)
+        .selectExpr(
+            "count(held) AS rows_before",
+            "count(held) + zeroifnull(sum(net)) AS rows_after",
+            "zeroifnull(sum(greatest(net, 0))) AS rows_added",
+            "zeroifnull(sum(greatest(-net, 0))) AS rows_removed",
+        )
+    )

@@ -1,12 +1,16 @@
 """The daily solar jobs: extract, load by append or by merge, and publish."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks import marts, tables
 from gaugeworks.feeds.solar import accepted, refusals, solar_generation
+from gaugeworks.files import Location
 from gaugeworks.functions.times import run_stamp
+from gaugeworks.plans.backlog import find_backlog
 from gaugeworks.runtime import materialize, materialized, together
-from gaugeworks.sinks.csv import archive_csv
+from gaugeworks.sinks.csv import archive_csv, clear_csv
+from gaugeworks.sinks.history import starting_rows
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.csv import read_declared
@@ -16,6 +20,7 @@ REFUSED_FETCHES = TableSpec(
     "quarantine/solar_fetches",
     "run_utc timestamp_ntz, network_id bigint, trade_ymd string, "
     "region_name string, records bigint",
+    ("run_utc",),
 )
 
 _EXTRACTS = "landing/solar"
@@ -26,26 +31,47 @@ def append_extracts(warehouse: Warehouse, path: str) -> DataFrame:
 
     If any file has its columns in another order, nothing is appended.
     """
-    table = warehouse.table(tables.SOLAR_FETCHES)
-    table.append(read_declared(warehouse.spark, path, table.spec.columns))
-    return table.read()
+    fetches = warehouse.history(tables.SOLAR_FETCHES)
+    fetches.table.append(starting_rows(read_declared(warehouse.spark, path, fetches.spec.columns)))
+    return fetches.read()
+
+
+def _extract(warehouse: Warehouse, generation: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Replace each run's CSV and report its refusals. Gives the rows kept and their folders."""
+    rows, columns = accepted(generation), tables.SOLAR_FETCHES.column_names
+    extracts = Location(warehouse.spark, warehouse.export_path(_EXTRACTS))
+
+    def folders_of(runs: DataFrame) -> set[str]:
+        # The schedule bounds this: one run a day.
+        stamps = runs.select("run_utc").distinct().select(run_stamp("run_utc")).collect()
+        return {f"run={stamp}" for (stamp,) in stamps}
+
+    decoded, filled, *_ = together(
+        warehouse.spark,
+        lambda: folders_of(generation),
+        lambda: folders_of(rows),
+        lambda: archive_csv(rows, extracts.path, "run", run_stamp("run_utc"), columns),
+        lambda: warehouse.table(REFUSED_FETCHES).upsert(refusals(generation)),
+    )
+    for name in decoded - filled:
+        if (extracts / name).exists():
+            clear_csv(rows.select(columns), (extracts / name).path)
+    return rows, [(extracts / name).path for name in sorted(filled)]
 
 
-def _generation(inputs: Inputs) -> DataFrame:
-    return solar_generation(inputs.replies("solar"), inputs.provinces)
+def _read_extracts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The rows in these folders, each with the ``run_utc`` that its folder is named after."""
+    rows = read_declared(spark, folders, tables.SOLAR_FETCHES.columns, "\n")
+    stamped = r".*/run=(.+)_(..)-(..)-(.+)/[^/]+$"
+    run = F.regexp_replace("_metadata.file_path", stamped, "$1 $2:$3:$4")
+    return rows.withColumn("run_utc", run.cast("timestamp_ntz"))
 
 
 def solar_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each solar run as CSV, refusing and reporting fetches that name an unknown region."""
-    warehouse = Warehouse(spark, output_dir)
-    generation = materialize(_generation(Inputs(spark, data_dir)))
-    rows = accepted(generation)
-    path, columns = warehouse.export_path(_EXTRACTS), tables.SOLAR_FETCHES.column_names
-    together(
-        spark,
-        lambda: archive_csv(rows, path, "run", run_stamp("run_utc"), columns),
-        lambda: warehouse.table(REFUSED_FETCHES).replace(refusals(generation)),
-    )
+    inputs = Inputs(spark, data_dir)
+    generation = materialize(solar_generation(inputs.log("solar"), inputs.provinces))
+    rows, _ = _extract(Warehouse(spark, output_dir), generation)
     return rows.drop("response_id")
 
 
@@ -53,20 +79,28 @@ def solar_refused_fetches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List the solar fetches that no load accepts, with the region names that are to blame."""
-    report = refusals(_generation(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    report = refusals(solar_generation(inputs.log("solar"), inputs.provinces))
     return Warehouse(spark, output_dir).publish(REFUSED_FETCHES, report)
 
 
 def solar_append_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract the solar runs and append their files, keeping every fetch of a day.
+    """Extract the new solar runs and append their files, keeping every fetch of a day.
 
-    Nothing checks what the table already holds; :func:`solar_merge_load` is safe to repeat.
+    A late page of a run that is already in the table adds only its own rows. No row is taken back.
     """
-    warehouse = Warehouse(spark, output_dir)
-    solar_extract(spark, data_dir, warehouse.root.path)
-    return append_extracts(warehouse, warehouse.export_path(_EXTRACTS))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    fetches = warehouse.history(tables.SOLAR_FETCHES)
+    if backlog := find_backlog(inputs, "solar", fetches):
+        with materialized(spark, solar_generation(backlog.replies, inputs.provinces)) as generation:
+            rows = _read_extracts(spark, _extract(warehouse, generation)[1])
+        if (before := fetches.table.snapshot()).folders:
+            stored = before.read(fetches.spec.partitions_of(rows))
+            rows = rows.exceptAll(stored.select(rows.columns))
+        fetches.append(rows, backlog.replies, bookmark=backlog.bookmark)
+    return fetches.read()
 
 
 def solar_merge_load(
@@ -75,9 +109,10 @@ def solar_merge_load(
     """Merge new solar runs into the history: a day fetched again only fills its missing hours."""
     inputs = Inputs(spark, data_dir)
     history = Warehouse(spark, output_dir).history(tables.SOLAR_HISTORY)
-    replies = inputs.replies("solar", only=history.outstanding(inputs.log("solar")))
-    with materialized(spark, solar_generation(replies, inputs.provinces)) as generation:
-        history.merge(accepted(generation), replies, "run_utc")
+    if backlog := find_backlog(inputs, "solar", history):
+        with materialized(spark, solar_generation(backlog.replies, inputs.provinces)) as generation:
+            rows = accepted(generation)
+            history.merge(rows, backlog.replies, "run_utc", bookmark=backlog.bookmark)
     return history.read()
 
 

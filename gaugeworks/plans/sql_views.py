@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 from gaugeworks import tables
-from gaugeworks.plans.loaded import read_stored
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
 
@@ -17,7 +16,7 @@ def create_views(spark: SparkSession, data_dir: str, output_dir: str) -> list[st
     views = {
         spec.name.split("/")[-1]: rows
         for spec in (*tables.HISTORIES, *tables.PLAIN_TABLES)
-        if (rows := read_stored(warehouse, spec))
+        if (rows := warehouse.read(spec))
     }
     views["iso_3166_2_kr"] = Inputs(spark, data_dir).provinces.iso_table(spark)
     for name, rows in views.items():

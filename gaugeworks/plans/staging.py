@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import moment
-from gaugeworks.sinks.table import Table
+from gaugeworks.sinks.table import Check, Table
 
 
-def stage_latest(staging: Table, rows: DataFrame, batch: str) -> bool:
-    """Stage the greatest ``batch`` of ``rows``, and tell whether the table was replaced.
+def stage_latest(staging: Table, rows: DataFrame, batch: str, export: Check | None = None) -> None:
+    """Stage the greatest ``batch`` of ``rows``, and hand it to ``export``.
 
-    It is left alone if there are no rows, or if it holds a newer batch, as after a backfill.
+    The table is left alone if there are no rows, or if it holds a newer batch, as after a backfill.
     """
     newest = rows.agg(F.max(batch)).first()[0]
-    staged = staging.read().agg(F.max(batch)).first()[0] if staging.exists() else None
-    if newest is None or (staged is not None and newest < staged):
+    if newest is None or newest.isoformat() < staging.snapshot().notes.get("batch", ""):
         staging.create_if_missing()
-        return False
-    staging.replace(rows.where(F.col(batch) == moment(newest)))
-    return True
+    else:
+        latest = rows.where(F.col(batch) == moment(newest))
+        staging.replace(latest, export, batch=newest.isoformat())

@@ -9,51 +9,49 @@ from gaugeworks.feeds import LAYOUTS
 from gaugeworks.functions.numbers import whole_number
 from gaugeworks.functions.places import first_word
 from gaugeworks.functions.times import date_of
-from gaugeworks.operators.joins import balanced_join
+from gaugeworks.operators.joins import balanced_join, join_on
 from gaugeworks.operators.shapes import move_first, stack
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import checkpoint
-from gaugeworks.schemas import ANSWER_COLUMNS, INPUT_TABLES
+from gaugeworks.schemas import ANSWER, ANSWER_COLUMNS
+from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
 from gaugeworks.sources.replies import (
     JsonLayout,
     Layout,
+    count_of,
+    decode,
     is_good,
     narrowed,
-    paging_figure,
     read_records,
-    record_count,
+    record_fields,
     rejection_reason,
 )
 
 Logs = Mapping[str, DataFrame]
 
-_TRIAGE = "replies"
+REJECTED_REPLIES = TableSpec(
+    "quarantine/rejected_replies",
+    f"feed string, response_id bigint, run_utc timestamp_ntz, {ANSWER}, reason string",
+)
 
 
 def triage(logs: Logs, warehouse: Warehouse) -> DataFrame:
-    """Sort all replies into a usable and a rejected table in one pass, and return the rejected.
+    """Store and return the replies that yield no record, with body, error text and ``reason``."""
 
-    Those keep their body and error text, and gain the name of their ``log`` and a ``reason``.
-    """
-    with_reasons = {
-        feed: log.withColumn("reason", rejection_reason(LAYOUTS[feed]))
-        for feed, log in logs.items()
-    }
-    outcome = F.expr("if(reason IS NULL, 'usable', 'rejected')")
-    assessed = stack(with_reasons, "log").withColumn("outcome", outcome)
-    path = (warehouse.root / _TRIAGE).path
-    writer = assessed.write.partitionBy("outcome", "log").option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
-    return warehouse.spark.read.schema(assessed.schema).parquet(path).where("outcome = 'rejected'")
+    def rejected(feed: str) -> DataFrame:
+        reasons = F.array_compact(F.array(rejection_reason(LAYOUTS[feed])))
+        reply = "response_id", "run_utc", *ANSWER_COLUMNS
+        return logs[feed].select(*reply, F.explode(reasons).alias("reason"))
 
+    return warehouse.publish(REJECTED_REPLIES, stack({f: rejected(f) for f in logs}, "feed"))
 
-def usable_replies(warehouse: Warehouse, feed: str) -> DataFrame:
-    """The replies of a feed that :func:`triage` handed on, with the columns of its log."""
-    columns = f"{INPUT_TABLES[f'{feed}_responses']}, outcome string, log string"
-    replies = warehouse.spark.read.schema(columns).parquet((warehouse.root / _TRIAGE).path)
-    return replies.where("outcome = 'usable'").where(F.col("log") == feed).drop("outcome", "log")
+
+def usable_replies(log: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
+    """The replies in ``log`` that :func:`triage` did not reject. None is parsed or copied."""
+    rejected = warehouse.table(REJECTED_REPLIES).read().where(F.col("feed") == feed)
+    return balanced_join(log, rejected.select("response_id"), ["response_id"], "left_anti")
 
 
 def unmatched_spellings(logs: Logs, provinces: Provinces) -> DataFrame:
@@ -83,11 +81,11 @@ def short_fetches(replies: DataFrame, layout: JsonLayout, request: list[str]) ->
 
     Of a page that arrived more than once, the good reply with the lowest id counts.
     """
-    assessed = replies.withColumns(
+    assessed = decode(replies, narrowed(layout)).withColumns(
         {
-            "good_id": F.when(is_good(layout), F.col("response_id")),
-            "records": record_count(layout),
-            "announced": whole_number(paging_figure("totalCount")),
+            "good_id": F.expr("if(fault IS NULL, response_id, NULL)"),
+            "records": count_of(F.col("records")),
+            "announced": whole_number("total_count"),
         }
     )
     pages = assessed.groupBy(*request, "page_no").agg(
@@ -124,28 +122,19 @@ def daily_reliability(replies: DataFrame, layout: Layout) -> DataFrame:
 
 def field_inventory(logs: Logs) -> DataFrame:
     """Per JSON feed and field name, how many records send it as text, null, other or not at all."""
-
-    def records(feed: str) -> DataFrame:
-        return logs[feed].select("run_utc", F.explode(LAYOUTS[feed].untyped_records()).alias("r"))
-
     # Every record has exactly one opening row, even a record without any field. Counting those
     # gives each feed's total in the same pass.
     fields = checkpoint(
-        stack({feed: records(feed) for feed in logs}, "feed")
-        .where("r IS NOT NULL")
-        .selectExpr("feed", "run_utc", "posexplode_outer(r) AS (position, field, value)")
-        .selectExpr("*", "schema_of_variant(value) AS kind")
+        stack({feed: record_fields(log, LAYOUTS[feed]) for feed, log in logs.items()}, "feed")
         .groupBy("feed", "field")
         .agg(
-            F.expr("count_if(kind = 'STRING') AS as_text"),
-            F.expr("count_if(kind IS NULL OR kind = 'VOID') AS as_null"),
-            F.expr("count_if(kind NOT IN ('STRING', 'VOID')) AS as_other"),
+            *(F.expr(f"count_if(kind = '{k}') AS as_{k}") for k in ("text", "null", "other")),
             F.expr("count_if(position IS NULL OR position = 0) AS openings"),
             *_run_span(),
         )
     )
-    totals = fields.groupBy("feed").agg(F.sum("openings").alias("records"))
-    return balanced_join(fields.where("field IS NOT NULL"), totals, ["feed"]).selectExpr(
+    totals = F.broadcast(fields.groupBy("feed").agg(F.sum("openings").alias("records")))
+    return join_on(fields.where("field IS NOT NULL"), totals, ["feed"]).selectExpr(
         "feed",
         "field",
         "as_text",
@@ -168,7 +157,7 @@ def rejected_replies(
     inputs = Inputs(spark, data_dir)
     logs = {feed: inputs.log(feed) for feed in LAYOUTS}
     rejected = triage(logs, Warehouse(spark, output_dir))
-    return rejected.selectExpr("log AS feed", "response_id", "run_utc", "http_status", "reason")
+    return rejected.select("feed", "response_id", "run_utc", "http_status", "reason")
 
 
 def unmatched_province_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from gaugeworks.functions.columns import present
 from gaugeworks.operators.changes import changed_rows
 from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.merge import first_writes
-from gaugeworks.operators.pruning import on_dates_of
+from gaugeworks.operators.pruning import at_times_of
 from gaugeworks.operators.shapes import stack
 from gaugeworks.plans.newest import newest_run, run_replies
 from gaugeworks.runtime import checkpoint, materialize
@@ -80,10 +80,10 @@ def air_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the polled air readings that the merge threw away although their values differ."""
     inputs = Inputs(spark, data_dir)
     earlier = inputs.table("air_history")
-    readings = air_readings(inputs.replies("air"), inputs.provinces)
+    readings = air_readings(inputs.log("air"), inputs.provinces)
     polled = materialize(readings.select(earlier.columns))
     # Only earlier readings with a polled key matter, and they are read three times.
-    key, nearby = tables.AIR_HISTORY.key, earlier.where(on_dates_of(polled, "datetime"))
+    key, nearby = tables.AIR_HISTORY.key, earlier.where(at_times_of(polled, "datetime"))
     stored = materialize(balanced_join(nearby, polled.select(*key).distinct(), key, "left_semi"))
     inserted = first_writes(polled, key, "batch_hour", stored)
     return ignored_corrections(polled, stored.unionByName(inserted))
@@ -92,7 +92,7 @@ def air_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def solar_ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much the solar history would change if refetched days replaced stored ones."""
     inputs = Inputs(spark, data_dir)
-    generation = materialize(solar_generation(inputs.replies("solar"), inputs.provinces))
+    generation = materialize(solar_generation(inputs.log("solar"), inputs.provinces))
     return revised_solar_days(accepted(generation))
 
 

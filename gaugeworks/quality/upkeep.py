@@ -10,23 +10,18 @@ from gaugeworks.feeds.air import air_readings
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import valid
 from gaugeworks.functions.times import batch_hour, date_of, moment
-from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.merge import last_writes
 from gaugeworks.operators.pruning import may_occur_in
 from gaugeworks.operators.runs import RUN_CHECKSUM, changed_runs, run_checksums
 from gaugeworks.plans.hourly import AIR, HourlyJob
-from gaugeworks.plans.loaded import Loaded
 from gaugeworks.runtime import checkpoint, materialized, together
 from gaugeworks.schemas import AIR_POLLED
-from gaugeworks.sinks.snapshots import Snapshots
+from gaugeworks.sinks.history import History, starting_rows
 from gaugeworks.sinks.spec import TableSpec, by_day
 from gaugeworks.sinks.table import Table
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
 
-COMPACTED_AIR = TableSpec(
-    "raw_data/air_quality_compacted", f"{AIR_POLLED}, copies bigint", (), by_day("datetime")
-)
 CORRECTED_AIR = replace(tables.AIR_HISTORY, name="raw_data/air_quality_corrected")
 _CORRECTED_RUNS = TableSpec(f"state/{CORRECTED_AIR.name}/runs", RUN_CHECKSUM)
 KEYLESS_AIR = TableSpec(
@@ -41,22 +36,30 @@ STATION_DAYS = TableSpec(
 )
 
 
-def compact(history: DataFrame, target: Snapshots) -> DataFrame:
-    """Store each distinct reading once, with its first ``batch_hour`` and its ``copies``.
+def compact(history: History, first_rows: DataFrame) -> DataFrame:
+    """Keep each distinct reading once, with its first ``batch_hour`` and its ``copies``.
 
-    Readers switch to the new version only if its copies add up to the rows that went in.
+    The dates that have changed since the last compaction are rewritten; a history that does not
+    exist yet starts from ``first_rows``. Reports and later merges switch to the new files, but
+    only if their copies add up to those that went in.
     """
-    reading = [name for name in history.columns if name != "batch_hour"]
-    distinct = history.groupBy(reading).agg(
-        F.min("batch_hour").alias("batch_hour"), F.count("*").alias("copies")
+    before = history.table.snapshot()
+    dates = before.changed_after(before.notes.get("compacted", -1))
+    rows = before.read(dates) if history.exists() else starting_rows(first_rows)
+    reading = [name for name in history.spec.column_names if name != "batch_hour"]
+    distinct = rows.groupBy(reading).agg(
+        F.min("batch_hour").alias("batch_hour"),
+        F.expr("if(count(run_utc) = count(*), min(run_utc), NULL) AS run_utc"),
+        F.sum("copies").alias("copies"),
     )
 
     def check(written: DataFrame) -> None:
-        copies, rows = written.agg(F.sum("copies")).first()[0] or 0, history.count()
-        if copies != rows:
-            raise RuntimeError(f"the compacted table accounts for {copies} of {rows} rows")
+        kept, given = (table.agg(F.sum("copies")).first()[0] for table in (written, rows))
+        if kept != given:
+            raise RuntimeError(f"the compacted table accounts for {kept} of {given} rows")
 
-    return target.replace(distinct, check)
+    after = history.table.replace_partitions(distinct, dates, check, compacted=before.version + 1)
+    return after.read().drop("run_utc")
 
 
 def apply_corrections(table: Table, keyless: Table, polled: DataFrame) -> None:
@@ -69,15 +72,14 @@ def apply_corrections(table: Table, keyless: Table, polled: DataFrame) -> None:
     )
 
 
-def station_days(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """Dust figures per station and date over both sets of readings, counting the added ones."""
-    rows = earlier.unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
+def station_days(rows: DataFrame) -> DataFrame:
+    """Dust figures per station and date, counting the readings that a run added."""
     return (
         rows.where(present("station_code", "datetime"))
         .groupBy("station_code", date_of("datetime").alias("date"))
         .agg(
             F.count("*").alias("readings"),
-            F.count("is_added").alias("added_readings"),
+            F.count("run_utc").alias("added_readings"),
             F.avg(valid("pm10")).alias("avg_pm10"),
             F.avg(valid("pm25")).alias("avg_pm25"),
             F.max(valid("pm25")).alias("max_pm25"),
@@ -85,26 +87,24 @@ def station_days(earlier: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def refresh_station_days(summary: Table, earlier: DataFrame, added: DataFrame) -> None:
-    """Rewrite only the dates on which the ``summary`` does not account for all ``added`` rows.
+def refresh_station_days(summary: Table, history: History) -> None:
+    """Summarise anew the dates that the ``history`` has written to since the last refresh.
 
-    A repeated refresh thus finds nothing to do, and an interrupted one is completed.
+    No other date is read. A repeated refresh finds nothing to do, and a stopped one is made again.
     """
-    dated = added.where(present("station_code", "datetime"))
-    due = dated.groupBy(date_of("datetime").alias("date")).count()
-    done = summary.read().groupBy("date").agg(F.sum("added_readings").alias("count"))
-    stale = checkpoint(due.join(done, ["date", "count"], "left_anti").select("date"))
-    nearby = may_occur_in(date_of("datetime"), stale)
-    days = station_days(earlier.where(nearby), added.where(nearby))
-    summary.replace_partitions(balanced_join(days, stale, ["date"], "left_semi"))
+    newest = history.table.snapshot()
+    if stale := newest.changed_after(summary.snapshot().notes.get("history_version", -1)):
+        days = station_days(newest.read(stale))
+        summary.replace_partitions(days, stale, history_version=newest.version)
+    summary.create_if_missing()
 
 
 def air_history_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the air history into few files per day, without identical rows."""
-    loaded = Loaded(spark, data_dir, output_dir)
-    return compact(loaded.air(), loaded.warehouse.snapshots(COMPACTED_AIR))
+    job = HourlyJob(AIR, spark, data_dir, output_dir)
+    return compact(job.history, AIR.earlier_readings(job.inputs))
 
 
 def air_upsert_corrections(
@@ -117,12 +117,12 @@ def air_upsert_corrections(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     table, progress = warehouse.table(CORRECTED_AIR), warehouse.table(_CORRECTED_RUNS)
-    table.start_from(inputs.table_or_empty("air_history"))
+    table.create_if_missing(inputs.table_or_empty("air_history"))
     runs = checkpoint(run_checksums(inputs.log("air")))
     changed = changed_runs(runs, progress.read()) if progress.exists() else runs
     if since := changed.agg(F.min(batch_hour())).first()[0]:
         due = may_occur_in("run_utc", runs.where(batch_hour() >= moment(since)).select("run_utc"))
-        readings = air_readings(inputs.replies("air", only=due), inputs.provinces)
+        readings = air_readings(inputs.log("air", only=due), inputs.provinces)
         with materialized(spark, readings) as polled:
             apply_corrections(table, warehouse.table(KEYLESS_AIR), polled)
         progress.replace(runs)
@@ -135,7 +135,6 @@ def air_daily_summary_refresh(
     """Keep the daily station summary current, refreshing only the days that new rows touch."""
     job = HourlyJob(AIR, spark, data_dir, output_dir)
     summary = job.warehouse.table(STATION_DAYS)
-    earlier, added = job.earlier_and_added()
-    summary.start_from(station_days(earlier, earlier.limit(0)))
-    refresh_station_days(summary, earlier, added)
+    job.load()
+    refresh_station_days(summary, job.history)
     return summary.read()

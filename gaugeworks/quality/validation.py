@@ -12,7 +12,7 @@ from gaugeworks.functions.places import first_word
 from gaugeworks.functions.times import hour_number
 from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.shapes import stack
-from gaugeworks.plans.loaded import Loaded, read_stored
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import together
 from gaugeworks.schemas import POLLUTANTS, WATER_MEASURES
@@ -105,7 +105,7 @@ def history_validation(
 
     def failures(rules: HistoryRules) -> DataFrame:
         # The columns of a history in the warehouse were checked when it was written.
-        rows = read_stored(warehouse, rules.stored) or inputs.checked_table(rules.table)
+        rows = warehouse.read(rules.stored) or inputs.checked_table(rules.table)
         return validate(rows, rules, provinces, warehouse)
 
     counts = together(spark, *(partial(failures, rules) for rules in RULES))

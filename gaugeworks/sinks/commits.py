@@ -1,4 +1,4 @@
-"""Numbered folders that count only once they are marked complete."""
+"""Numbered marks, each of which appears whole or not at all."""
 
 from bisect import bisect_left
 
@@ -6,29 +6,24 @@ from gaugeworks.files import Location
 
 
 class Commits:
-    """The folders ``<label>=0``, ``<label>=1`` and so on below ``root``, committed in turn.
+    """The notes ``0``, ``1`` and so on in a folder, committed in turn by one writer."""
 
-    A writer that stops early leaves an unmarked folder. Readers pass over it, and the next
-    writer takes the same number.
-    """
+    def __init__(self, folder: Location):
+        self._folder = folder
 
-    def __init__(self, root: Location, label: str):
-        self._root = root
-        self._label = label
+    def commit(self, number: int, note: str) -> None:
+        """Add the next mark."""
+        self._mark(number).write_note(note)
 
-    def folder(self, number: int) -> Location:
-        return self._root / f"{self._label}={number}"
-
-    def commit(self, number: int) -> None:
-        """Mark a folder as complete. All lower numbers must be marked already."""
-        self._mark(number).write_note()
+    def note(self, number: int) -> str:
+        return self._mark(number).read_note()
 
     def count(self) -> int:
-        """How many folders are committed, which is also the number of the next one."""
+        """How many marks there are, which is also the number of the next. Nothing is listed."""
         limit = 1
         while self._mark(limit).exists():
             limit *= 2
         return bisect_left(range(limit), True, key=lambda number: not self._mark(number).exists())
 
     def _mark(self, number: int) -> Location:
-        return self.folder(number) / "_COMMITTED"
+        return self._folder / str(number)

@@ -1,13 +1,21 @@
-"""Writing headered UTF-8 CSV. An export is a folder of part files, each with the header."""
+"""Writing headered UTF-8 CSV as folders of part files, each with the header.
+
+Folders are replaced by Spark's dynamic overwrite, which leaves the old files in place until all the
+new ones have been written.
+"""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gaugeworks.sources.csv import DIALECT
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path``."""
-    rows.write.options(**DIALECT).csv(path, mode="overwrite")
+    """Replace the export in ``<path>/export=latest``."""
+    if rows.isEmpty():
+        clear_csv(rows, f"{path}/export=latest")
+    else:
+        _replace_folders(rows.withColumn("export", F.lit("latest")), path, "export")
 
 
 def archive_csv(rows: DataFrame, path: str, folder: str, label: Column, columns: list[str]) -> None:
@@ -15,10 +23,15 @@ def archive_csv(rows: DataFrame, path: str, folder: str, label: Column, columns:
 
     Rebalancing gives a small batch one file and shares a large one among many tasks.
     """
-    (
-        rows.select(*columns, label.alias(folder))
-        .hint("rebalance", folder)
-        .write.options(**DIALECT, partitionOverwriteMode="dynamic")
-        .partitionBy(folder)
-        .csv(path, mode="overwrite")
-    )
+    labelled = rows.select(*columns, label.alias(folder))
+    _replace_folders(labelled.hint("rebalance", folder), path, folder)
+
+
+def clear_csv(like: DataFrame, path: str) -> None:
+    """Replace the files of one folder by the bare header of ``like``."""
+    like.limit(0).write.options(**DIALECT).csv(path, mode="overwrite")
+
+
+def _replace_folders(rows: DataFrame, path: str, folder: str) -> None:
+    writer = rows.write.options(**DIALECT, partitionOverwriteMode="dynamic")
+    writer.partitionBy(folder).csv(path, mode="overwrite")

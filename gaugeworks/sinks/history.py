@@ -1,112 +1,118 @@
 """An insert-only table that applies every reply exactly once."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.files import Location
-from gaugeworks.functions.columns import ColumnOrName, as_column
 from gaugeworks.operators.merge import first_writes
 from gaugeworks.operators.pruning import may_occur_in
-from gaugeworks.operators.runs import changed_runs, run_checksums
-from gaugeworks.runtime import checkpoint, together
-from gaugeworks.sinks.commits import Commits
+from gaugeworks.runtime import together
+from gaugeworks.sinks.snapshots import Snapshot
 from gaugeworks.sinks.spec import TableSpec
+from gaugeworks.sinks.table import Table
 
-_REPLY_KEY = ["run_utc", "response_id"]
+_LEDGER = TableSpec(
+    "replies", "run_utc timestamp_ntz, response_id bigint", ("run_utc", "response_id")
+)
 
 
 class History:
-    """Each load adds one folder, ``load=<n>``, and lists the replies it used in a ledger.
+    """Each load appends its new rows to a ``table``, and lists the replies it used in a ledger.
 
-    One mark commits both, so a stop at any point either keeps a load whole or not at all.
-    The ledger is what keeps rows with a null key, which match nothing, from going in twice.
-    Load 0 holds the rows that the history started with. One writer at a time is expected.
+    The table's commit names the ledger's version, so a stop at any point either keeps a load
+    whole or not at all. The ledger is what keeps rows with a null key, which match nothing, from
+    going in twice. It is read only for replies that are no later than the last run applied.
+
+    Stored rows have two more columns than readers see: the ``run_utc`` that brought them, which is
+    null for those that the history started with, and the ``copies`` that they stand for.
     """
 
     def __init__(self, spec: TableSpec, location: Location, state: Location):
         self.spec = spec
-        self.location = location
         self.spark = location.spark
-        self._ledger = state / "replies"
-        self._loads = Commits(location, "load")
+        columns = f"{spec.columns}, run_utc timestamp_ntz, copies bigint"
+        self.table = Table(replace(spec, columns=columns), location)
+        # The ledger is partitioned as finely as the table, which suits how often its feed runs.
+        layout = replace(spec.partitioning, source="run_utc")
+        self._ledger = Table(replace(_LEDGER, partitioning=layout), state / _LEDGER.name)
 
     def exists(self) -> bool:
-        return self._loads.count() > 0
+        return self.table.exists()
 
     def create_if_missing(self, first_rows: DataFrame | None = None) -> None:
         """Start the history, empty or from ``first_rows``, unless it has been started."""
-        if not self.exists():
-            if first_rows is not None:
-                self._write(first_rows, 0)
-            self._loads.commit(0)
+        self.table.create_if_missing(first_rows and starting_rows(first_rows))
 
     def read(self, since: date | None = None) -> DataFrame:
-        """All committed rows, or those in the partitions from the date ``since`` on."""
-        return self._committed(since).select(self.spec.column_names)
-
-    def read_apart(self, since: date | None = None) -> tuple[DataFrame, DataFrame]:
-        """Like :meth:`read`: the rows that the history started with, and those added later."""
-        rows, columns = self._committed(since), self.spec.column_names
-        return rows.where("load = 0").select(columns), rows.where("load > 0").select(columns)
+        """All rows, or those of a history by days from the date ``since`` on."""
+        newest = self.table.snapshot()
+        return newest.read(since and newest.partitions_from(since)).select(self.spec.column_names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The committed rows of at least those partitions in which ``rows`` belong."""
-        return self._committed().where(self.spec.partitions_of(rows)).select(self.spec.column_names)
+        """At least the stored rows that have the time of one of ``rows``."""
+        newest, time = self.table.snapshot(), self.spec.partitioning.source
+        if not newest.folders:
+            return self.read()
+        partitions, same_time = together(
+            self.spark,
+            lambda: self.spec.partitions_of(rows),
+            lambda: may_occur_in(time, rows.select(time)),
+        )
+        return newest.read(partitions).where(same_time).select(self.spec.column_names)
 
-    def outstanding(self, replies: DataFrame, batch: ColumnOrName = "run_utc") -> Column | None:
-        """A filter for the batches of a log that hold a reply not yet applied; none if all do.
+    def last_run(self) -> datetime | None:
+        """The greatest ``run_utc`` among the replies that have been applied."""
+        text = self.table.snapshot().notes.get("last_run")
+        return datetime.fromisoformat(text) if text else None
 
-        Batches stay whole, so that their archives can be rewritten. They are found by comparing
-        one checksum per run, so the replies of finished batches are neither shuffled nor decoded.
-        """
-        applied = self._applied_replies()
-        if applied is None:
-            return None
-        runs = checkpoint(run_checksums(replies).withColumn("batch", as_column(batch)))
-        changed = changed_runs(runs, run_checksums(applied))
-        open_runs = runs.join(changed.select("batch"), "batch", "left_semi")
-        return may_occur_in("run_utc", open_runs.select("run_utc"))
+    def unapplied(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` whose ``run_utc`` and ``response_id`` are not in the ledger."""
+        applied = self._applied().read(self._ledger.spec.partitions_of(rows))
+        return rows.join(applied, list(_LEDGER.key), "left_anti")
 
     def merge(
-        self, rows: DataFrame, replies: DataFrame, batch: str, *, null_safe: bool = False
+        self, rows: DataFrame, replies: DataFrame, batch: str, *, null_safe: bool = False, **notes
     ) -> None:
         """Insert the ``rows`` whose key is new, and note their ``replies`` as applied.
 
         ``rows`` carry the ``run_utc`` and ``response_id`` of their reply. The outcome is that
         of merging them one ``batch`` value at a time; see :func:`first_writes`.
         """
-        self.create_if_missing()
-        if rows.isEmpty():
-            return
-        number = self._loads.count()
-        replies = replies.select(_REPLY_KEY)
-        applied = self._applied_replies()
-        if applied is not None:
-            applied = applied.where(may_occur_in("run_utc", replies.select("run_utc")))
-            rows = rows.join(applied, _REPLY_KEY, "left_anti")
-            replies = replies.join(applied, _REPLY_KEY, "left_anti")
-        stored = self.read_near(rows)
-        inserted = first_writes(rows, self.spec.key, batch, stored, null_safe=null_safe)
-        together(
+        key, last_run = self.spec.key, self.last_run()
+        if last_run and (rows.agg(F.min("run_utc")).first()[0] or datetime.max) <= last_run:
+            rows = self.unapplied(rows)
+        inserted, progress = together(
             self.spark,
-            lambda: self._write(inserted, number),
-            lambda: replies.write.parquet((self._ledger / f"load={number}").path, mode="overwrite"),
+            lambda: first_writes(rows, key, batch, self.read_near(rows), null_safe=null_safe),
+            lambda: self._enter(replies),
         )
-        self._loads.commit(number)
-
-    def _write(self, rows: DataFrame, number: int) -> None:
-        self.spec.writer(rows).mode("overwrite").parquet(self._loads.folder(number).path)
-
-    def _committed(self, since: date | None = None) -> DataFrame:
-        loads, layout = self._loads.count(), self.spec.partitioning
-        rows = self.spec.scan(self.location, "load int").where(f"load < {loads}")
-        return rows.where(F.col(layout.name) >= layout.derive(F.lit(since))) if since else rows
-
-    def _applied_replies(self) -> DataFrame | None:
-        loads = self._loads.count()
-        if loads <= 1:
-            return None
-        ledger = self.spark.read.schema("run_utc timestamp_ntz, response_id bigint, load int")
-        return ledger.parquet(self._ledger.path).where(f"load < {loads}").drop("load")
+        self.table.append(_single(inserted), **progress, **notes)
+
+    def append(self, rows: DataFrame, replies: DataFrame, **notes) -> None:
+        """Add ``rows`` with no key check, and note their ``replies`` as applied."""
+        self.table.append(_single(rows), **self._enter(replies), **notes)
+
+    def _enter(self, replies: DataFrame) -> dict:
+        """Write ``replies`` to the ledger. They count once the notes returned are committed."""
+        replies, last_run = replies.select(*_LEDGER.key), self.last_run() or datetime.min
+        first, last = replies.agg(F.min("run_utc"), F.max("run_utc")).first()
+        if first is None:
+            return {}
+        new = self.unapplied(replies) if first <= last_run else replies
+        ledger = self._ledger.append(new, onto=self._applied())
+        return {"ledger": ledger.version, "last_run": max(last, last_run).isoformat()}
+
+    def _applied(self) -> Snapshot:
+        return self._ledger.snapshot(self.table.snapshot().notes.get("ledger", -1))
+
+
+def starting_rows(rows: DataFrame) -> DataFrame:
+    """Rows that came from no run, as a history stores them."""
+    return _single(rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS run_utc"))
+
+
+def _single(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "1L AS copies")

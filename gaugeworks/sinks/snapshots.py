@@ -1,37 +1,75 @@
-"""A table that is replaced whole, and only after its new content has passed a check."""
+"""A table as one of its versions has it."""
 
-from collections.abc import Callable
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from gaugeworks.files import Location
-from gaugeworks.sinks.commits import Commits
-from gaugeworks.sinks.spec import TableSpec
-
-
-class Snapshots:
-    """Each replacement is a new folder, ``version=<n>``. Earlier versions are left in place."""
-
-    def __init__(self, spec: TableSpec, location: Location):
-        self.spec = spec
-        self.location = location
-        self._versions = Commits(location, "version")
-
-    def read(self) -> DataFrame:
-        """The newest version that passed its check."""
-        versions = self._versions.count()
-        if versions == 0:
-            raise FileNotFoundError(f"{self.location.path} has no complete version")
-        return self._read(versions - 1)
-
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> DataFrame:
-        """Write ``rows``, let ``check`` raise on what was written, then switch readers over."""
-        number = self._versions.count()
-        self.spec.writer(rows).mode("overwrite").parquet(self._versions.folder(number).path)
-        written = self._read(number)
-        check(written)
-        self._versions.commit(number)
-        return written
-
-    def _read(self, number: int) -> DataFrame:
-        return self.spec.scan(self._versions.folder(number)).select(self.spec.column_names)
+from gaugeworks.sinks.spec import Partition, TableSpec
+
+# A partition is folded into one folder once it has this many, or has rested for so many versions.
+FOLD_AFTER = 24
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Folders named ``version=<n>`` or ``version=<n>/<partition>``, whose files never change.
+
+    ``notes`` are what jobs have recorded in the same step as the rows, such as their progress.
+    """
+
+    spec: TableSpec
+    location: Location
+    version: int = -1
+    folders: Collection[str] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. The folders of the others are not even listed."""
+        wanted = (f for f in self.folders if partitions is None or self._partition(f) in partitions)
+        rows = self.spec.scan(self.location, wanted)
+        if partitions is not None and self.spec.partitioning:
+            rows = rows.where(self.spec.partitioning.is_among(partitions))
+        return rows.select(self.spec.column_names)
+
+    def without(self, partitions: Collection[Partition]) -> Snapshot:
+        kept = [folder for folder in self.folders if self._partition(folder) not in partitions]
+        return replace(self, folders=kept)
+
+    def unshared_with(self, other: Snapshot) -> Snapshot:
+        """The folders that another version of the table does not have."""
+        return replace(self, folders=sorted({*self.folders} - {*other.folders}))
+
+    def partitions_from(self, day: date) -> set[Partition]:
+        """Of a table that is partitioned by date, the partitions from ``day`` on."""
+        dates = filter(None, self._versions_by_partition())
+        # Years beyond 9999 are written with a plus sign.
+        return {text for text in dates if text >= day.isoformat() or text.startswith("+")}
+
+    def changed_after(self, version: int) -> set[Partition]:
+        """The partitions that later versions than this one have written to."""
+        return {name for name, own in self._versions_by_partition().items() if max(own) > version}
+
+    def scattered(self) -> set[Partition]:
+        """The partitions that appends have left in many folders, or in several for good."""
+        return {
+            name
+            for name, own in self._versions_by_partition().items()
+            if len(own) >= FOLD_AFTER or len(own) > 1 and self.version - max(own) >= FOLD_AFTER
+        }
+
+    def _versions_by_partition(self) -> dict[Partition, list[int]]:
+        versions = defaultdict(list)
+        for folder in self.folders:
+            versions[self._partition(folder)].append(int(folder.split("/")[0].split("=")[1]))
+        return versions
+
+    def _partition(self, folder: str) -> Partition:
+        layout = self.spec.partitioning
+        return layout.value_of(folder.split("/")[1]) if layout else None

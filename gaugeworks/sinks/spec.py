@@ -1,7 +1,8 @@
 """What a stored table is called, which columns it has and how its files are laid out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql.types import StructType
 from gaugeworks.files import Location
 from gaugeworks.functions.columns import ColumnOrName
 from gaugeworks.functions.times import date_of, period_start
-from gaugeworks.operators.pruning import may_occur_in
 from gaugeworks.schemas import require_columns
 
+# A partition's value as text. Null, like the whole of a table without partitions, is None.
+Partition = str | None
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -23,6 +26,18 @@ class Partitioning:
     source: str
     derive: Callable[[ColumnOrName], Column]
 
+    def value_of(self, folder: str) -> Partition:
+        name, _, value = folder.partition("=")
+        if name != self.name:
+            raise ValueError(f"the stored table is partitioned by {name}, not by {self.name}")
+        return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+    def is_among(self, partitions: Collection[Partition]) -> Column:
+        """A filter on the column ``name``."""
+        values = [f"CAST('{value}' AS {self.data_type})" for value in partitions if value]
+        listed = F.expr(f"{self.name} IN ({', '.join(sorted(values))})") if values else F.lit(False)
+        return listed | F.isnull(self.name) if None in partitions else listed
+
 
 def by_day(source: str) -> Partitioning:
     """A partition per date, for tables that grow by the hour."""
@@ -35,8 +50,9 @@ def by_month(source: str) -> Partitioning:
 
 
 def by_hash(source: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, for tables whose key has no time in it."""
-    return Partitioning("bucket", "int", source, lambda key: F.pmod(F.crc32(key), buckets))
+    """A number of partitions that is fixed for a table's life, for keys with no time in them."""
+    name = f"bucket_of_{buckets}"
+    return Partitioning(name, "int", source, lambda key: F.pmod(F.crc32(key), buckets))
 
 
 @dataclass(frozen=True)
@@ -48,18 +64,21 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
 
-    @property
+    @cached_property
     def column_names(self) -> list[str]:
         return StructType.fromDDL(self.columns).fieldNames()
 
-    def scan(self, location: Location, *folder_columns: str) -> DataFrame:
-        """Read under the declared schema, which also serves a table without any file."""
-        declared = [self.columns, *folder_columns]
+    def scan(self, location: Location, folders: Iterable[str]) -> DataFrame:
+        """Read some folders under the declared schema, which also serves if there are none."""
+        declared = self.columns
         if self.partitioning:
-            declared.append(f"{self.partitioning.name} {self.partitioning.data_type}")
-        return location.spark.read.schema(", ".join(declared)).parquet(location.path)
+            declared += f", {self.partitioning.name} {self.partitioning.data_type}"
+        reader = location.spark.read.schema(declared)
+        if paths := [(location / folder).path for folder in folders]:
+            reader = reader.option("basePath", location.path)
+        return reader.parquet(*paths)
 
-    def writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
         """Bind ``rows`` to the declared columns by name and lay them out for writing.
 
         Rebalancing gives a small partition one file and shares a large one among many tasks.
@@ -72,12 +91,13 @@ class TableSpec:
             rows.withColumn(layout.name, layout.derive(layout.source))
             .hint("rebalance", layout.name)
             .write.partitionBy(layout.name)
-            .option("partitionOverwriteMode", overwrite)
+            .option("partitionOverwriteMode", "static")
         )
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for :meth:`scan` that skips partitions in which none of ``rows`` belongs."""
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which ``rows`` belong. The calendar or the bucket count bounds them."""
         layout = self.partitioning
         if layout is None:
-            return F.lit(True)
-        return may_occur_in(layout.name, rows.select(layout.derive(layout.source)))
+            return {None}
+        values = rows.select(layout.derive(layout.source).alias("value")).distinct()
+        return {value for (value,) in values.selectExpr("string(value)").collect()}

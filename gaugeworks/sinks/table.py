@@ -1,18 +1,25 @@
-"""A plain Parquet table with declared columns. It expects one writer at a time."""
+"""A Parquet table with declared columns, every change to which shows in one step or not at all."""
 
+import json
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from random import randrange
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from gaugeworks.files import Location
 from gaugeworks.operators.merge import replace_keys
 from gaugeworks.runtime import materialized
-from gaugeworks.sinks.spec import TableSpec
+from gaugeworks.sinks.commits import Commits
+from gaugeworks.sinks.snapshots import Snapshot
+from gaugeworks.sinks.spec import Partition, TableSpec
+
+# Gets the rows as they were written, before any reader does. If it raises, they never show.
+Check = Callable[[DataFrame], None]
 
 
 def append_parquet(writer: DataFrameWriter, location: Location) -> None:
-    """Append under an attempt number of its own.
+    """Append to a plain Parquet folder under an attempt number of its own.
 
     Writes otherwise share a working folder, and would publish what a killed one left in it.
     """
@@ -21,70 +28,116 @@ def append_parquet(writer: DataFrameWriter, location: Location) -> None:
 
 
 class Table:
-    """Rows live in ``location``; the journal of upserts lives beside them in ``state``."""
+    """A change writes its rows to a new folder, and then commits the list of the folders in use.
+
+    So readers see the old rows until the new ones are complete, and a write that fails leaves
+    nothing to repair. Keyword arguments of a change are kept in :attr:`Snapshot.notes`. One writer
+    at a time is expected.
+    """
 
-    def __init__(self, spec: TableSpec, location: Location, state: Location):
+    def __init__(self, spec: TableSpec, location: Location):
         self.spec = spec
         self.location = location
-        self.state = state
         self.spark = location.spark
+        self._commits = Commits(location / "_versions")
 
     def exists(self) -> bool:
-        return self.location.exists()
-
-    def create_if_missing(self) -> None:
-        """Create the table without rows, unless it is there."""
+        """Whether any version has been completed."""
+        return self._commits.count() > 0
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The given or the newest version. Before the first there is an empty one, number -1."""
+        version = self._commits.count() - 1 if version is None else version
+        content = json.loads(self._commits.note(version)) if version >= 0 else {}
+        return Snapshot(self.spec, self.location, version, **content)
+
+    def read(self) -> DataFrame:
+        """The rows of the newest version. Later changes do not disturb them."""
+        newest = self.snapshot()
+        if newest.version < 0:
+            raise FileNotFoundError(f"{self.location.path} has no complete version")
+        return newest.read()
+
+    def create_if_missing(self, first_rows: DataFrame | None = None) -> None:
+        """Start the table, empty or from ``first_rows``, unless it is there."""
         if not self.exists():
-            no_rows = self.spark.createDataFrame([], self.spec.columns).limit(0)
-            self.spec.writer(no_rows).mode("ignore").parquet(self.location.path)
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Fill the table with its first rows, once. An interrupted start is made again."""
-        started = self.location / "_STARTED"
-        if not started.exists():
-            self.replace(rows)
-            started.write_note()
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or at least those in the partitions where the rows of ``near`` belong."""
-        rows = self.spec.scan(self.location)
-        if near is not None:
-            rows = rows.where(self.spec.partitions_of(near))
-        return rows.select(self.spec.column_names)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, creating the table if needed."""
-        self.spec.writer(rows).mode("overwrite").parquet(self.location.path)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` with no key check, creating the table if needed."""
-        append_parquet(self.spec.writer(rows), self.location)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` belong and leave the others untouched."""
-        self.spec.writer(rows, "dynamic").mode("overwrite").parquet(self.location.path)
-
-    def upsert(self, rows: DataFrame, token: str | None = None) -> None:
+            self._store(first_rows, self.snapshot(-1))
+
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes) -> Snapshot:
+        """Make ``rows`` the whole content."""
+        return self._store(rows, self.snapshot(-1), check, **notes)
+
+    def append(self, rows: DataFrame, onto: Snapshot | None = None, **notes) -> Snapshot:
+        """Add ``rows`` with no key check, to the newest version unless another is named.
+
+        Scattered partitions are folded into the same write. So the number of folders follows the
+        number of partitions, not the number of appends.
+        """
+        before = onto or self.snapshot()
+        if scattered := before.scattered():
+            rows = before.read(scattered).unionByName(rows.select(self.spec.column_names))
+        return self._store(rows, before.without(scattered), **notes)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        check: Check | None = None,
+        **notes,
+    ) -> Snapshot:
+        """Put ``rows`` in place of these partitions. The files of the others stay in use."""
+        return self._store(rows, self.snapshot().without(partitions), check, **notes)
+
+    def upsert(self, rows: DataFrame) -> None:
         """Replace all stored rows that share a key with ``rows``, and insert the new keys.
 
-        The partition of a row must follow from its key. Swapping partitions is not atomic, so
-        their new content goes to a journal first, from which an interrupted swap is finished
-        later. A ``token`` names the change for :meth:`last_upsert`.
+        The partition of a row must follow from its key. Each partition touched is written once.
         """
-        self.last_upsert()
+        before, touched = self.snapshot(), set()
         with materialized(self.spark, rows.select(self.spec.column_names)) as content:
-            if self.exists():
-                content = replace_keys(self.read(near=content), content, self.spec.key)
-            content.write.parquet((self.state / "journal").path, mode="overwrite")
-        (self.state / "journaled").write_note(token or uuid4().hex)
-        self.last_upsert()
-
-    def last_upsert(self) -> str:
-        """Finish the latest upsert if it was interrupted, and return its token."""
-        token = (self.state / "journaled").read_note()
-        applied = self.state / "applied"
-        if token and token != applied.read_note():
-            journal = (self.state / "journal").path
-            self.replace_partitions(self.spark.read.schema(self.spec.columns).parquet(journal))
-            applied.write_note(token)
-        return token
+            if before.folders:
+                touched = self.spec.partitions_of(content)
+                content = replace_keys(before.read(touched), content, self.spec.key)
+            self.replace_partitions(content, touched)
+
+    def _store(
+        self, rows: DataFrame | None, kept: Snapshot, check: Check | None = None, **notes
+    ) -> Snapshot:
+        version = self._commits.count()
+        written = self._write(rows, f"version={version}") if rows is not None else []
+        if check:
+            check(replace(kept, folders=written).read())
+        content = {"folders": [*kept.folders, *written], "notes": {**kept.notes, **notes}}
+        self._commits.commit(version, json.dumps(content))
+        return replace(kept, version=version, **content)
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        folder = self.location / name
+        self.spec.writer(rows).mode("overwrite").parquet(folder.path)
+        if self.spec.partitioning:
+            return [f"{name}/{partition}" for partition in folder.subfolders()]
+        return [name]
+
+
+def superseded_folders(location: Location, keep_versions: int = 2) -> list[str]:
+    """The folders of the tables at or below ``location`` that their last versions no longer use.
+
+    Nothing is ever deleted here, because a reader may still be at work. This is for the retention
+    job that does it.
+    """
+    if keep_versions < 1:
+        raise ValueError("the newest version must be kept")
+    names = location.subfolders()
+    if "_versions" not in names:
+        below = (superseded_folders(location / name, keep_versions) for name in names)
+        return [path for paths in below for path in paths]
+    commits = Commits(location / "_versions")
+    versions = range(commits.count())
+    in_use = {f for n in versions[-keep_versions:] for f in json.loads(commits.note(n))["folders"]}
+    earlier = {f"version={n}" for n in versions[:-keep_versions]}.intersection(names)
+    folders = (
+        folder
+        for name in sorted(earlier)
+        for folder in [f"{name}/{part}" for part in (location / name).subfolders()] or [name]
+    )
+    return [(location / folder).path for folder in folders if folder not in in_use]

@@ -1,12 +1,13 @@
 """The output folder that holds all tables, exports and saved progress."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.files import Location
 from gaugeworks.runtime import fresh_folder
 from gaugeworks.sinks.csv import export_csv
 from gaugeworks.sinks.history import History
-from gaugeworks.sinks.snapshots import Snapshots
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.table import Table
 
@@ -23,13 +24,15 @@ class Warehouse:
         self.root = Location(spark, root) if root else fresh_folder(spark, "warehouse")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(spec, self.root / spec.name, self.state(spec.name))
+        return Table(spec, self.root / spec.name)
 
     def history(self, spec: TableSpec) -> History:
         return History(spec, self.root / spec.name, self.state(spec.name))
 
-    def snapshots(self, spec: TableSpec) -> Snapshots:
-        return Snapshots(spec, self.root / spec.name)
+    def read(self, spec: TableSpec) -> DataFrame | None:
+        """The rows of a table or history, if it has ever been completed here."""
+        newest = self.table(spec).snapshot()
+        return newest.read() if newest.version >= 0 else None
 
     def state(self, name: str) -> Location:
         """Where a table or a stream keeps what it needs to resume."""
@@ -39,11 +42,9 @@ class Warehouse:
         """The folder of a CSV export or archive."""
         return (self.root / "csv" / name).path
 
-    def publish(self, spec: TableSpec, rows: DataFrame, *, export: bool = False) -> DataFrame:
-        """Replace a table, and by request its CSV export. Returns the rows as stored."""
-        table = self.table(spec)
-        table.replace(rows)
-        stored = table.read()
-        if export:
-            export_csv(stored, self.export_path(spec.name))
-        return stored
+    def publish(
+        self, spec: TableSpec, rows: DataFrame, *, export: bool = False, **notes
+    ) -> DataFrame:
+        """Replace a table in one step, and by request its CSV export. Returns the stored rows."""
+        write_export = partial(export_csv, path=self.export_path(spec.name)) if export else None
+        return self.table(spec).replace(rows, write_export, **notes).read()

@@ -1,6 +1,12 @@
 """Reading headered UTF-8 CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from gaugeworks.schemas import SchemaMismatch
 
 # RFC 4180 quoting, with outer spaces kept. Exports are written in the same dialect.
 DIALECT = {
@@ -22,7 +28,7 @@ def read_inferred(spark: SparkSession, path: str, line_end: str | None = None) -
 
 
 def read_declared(
-    spark: SparkSession, path: str, columns: str, line_end: str | None = None
+    spark: SparkSession, path: str | list[str], columns: str, line_end: str | None = None
 ) -> DataFrame:
     """Read every CSV file below ``path``, binding the declared columns by position.
 
@@ -32,5 +38,31 @@ def read_declared(
     return reader.csv(path, enforceSchema=False, mode="FAILFAST", lineSep=line_end)
 
 
+def read_by_name(
+    spark: SparkSession,
+    path: str,
+    columns: str,
+    needed: Collection[str],
+    line_end: str | None = None,
+) -> DataFrame:
+    """Read a user's CSV, finding the declared columns by its header and ignoring any others.
+
+    Those that are not ``needed`` may be absent, and are then null. A value that does not fit its
+    type fails the read.
+    """
+    rows = _reader(spark).csv(path, enforceSchema=False, mode="FAILFAST", lineSep=line_end)
+    rows = rows.toDF(*(name.removeprefix("\N{BYTE ORDER MARK}") for name in rows.columns))
+    if lacking := [name for name in needed if name not in rows.columns]:
+        raise SchemaMismatch(f"{path} has no column {' and no '.join(lacking)}")
+
+    def typed(field: StructField) -> Column:
+        text = F.nullif(field.name, F.lit("")) if field.name in rows.columns else F.lit(None)
+        misfit = F.raise_error(F.concat(F.lit(f"{path}: {field.name} cannot be "), text))
+        value = F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), misfit))
+        return value.alias(field.name)
+
+    return rows.select(*map(typed, StructType.fromDDL(columns)))
+
+
 def _reader(spark: SparkSession):
     return spark.read.options(**DIALECT, multiLine="true", recursiveFileLookup="true")

@@ -1,16 +1,23 @@
 """The input folder: one Parquet file or folder, ``<name>.parquet``, per table."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.files import Location
-from gaugeworks.operators.pruning import skipping_other_files
+from gaugeworks.operators.pruning import skipping_other_files, written_at
 from gaugeworks.provinces import KOREA, Provinces
 from gaugeworks.schemas import INPUT_TABLES, require_columns
 
-# Spark does not cut a scan into pieces smaller than this by default.
-_SMALLEST_SPLIT = 4 << 20
+
+class Bookmark(NamedTuple):
+    """A log's files: when the last was written, their number, and a checksum of their names."""
+
+    written_until: int
+    files: int
+    checksum: int
 
 
 class Inputs:
@@ -41,18 +48,30 @@ class Inputs:
     def log(self, feed: str, only: Column | None = None) -> DataFrame:
         """A feed's reply log, or ``only`` some runs of it without reading the bodies of others."""
         log = self.table(f"{feed}_responses")
-        if only is None:
-            return log
-        return log.where(only) if self._is_small(feed) else skipping_other_files(log, only)
+        return log if only is None else skipping_other_files(log, only)
 
-    def replies(self, feed: str, only: Column | None = None) -> DataFrame:
-        """Like :meth:`log`, but made ready for decoding in bulk.
+    def arrivals(self, feed: str, since: Bookmark | None) -> tuple[DataFrame | None, Bookmark]:
+        """The replies in the files that a log has gained, if any, and the bookmark to go on from.
 
-        Bodies compress about twentyfold, so a log too small to be scanned in parallel can
-        still be slow to decode. Only such a log is spread; a large one is never shuffled.
+        Only the listing is read for this. If the older files are not those that the bookmark
+        knows, because one arrived late or was rewritten, the whole log counts as new.
         """
-        log = self.log(feed, only)
-        return log.repartition(self._cores, "response_id") if self._is_small(feed) else log
+        seen_until, *seen = since or (-1, 0, 0)
+        listing = self.spark.read.format("binaryFile").load(self.location(f"{feed}_responses").path)
+        files = listing.select(written_at().alias("written"), F.xxhash64("path").alias("name"))
+        figures = files.selectExpr(
+            "coalesce(max(written), -1)",
+            "count(*)",
+            "zeroifnull(bit_xor(name))",
+            f"count_if(written <= {seen_until})",
+            f"zeroifnull(bit_xor(name) FILTER (WHERE written <= {seen_until}))",
+        ).first()
+        bookmark, log = Bookmark(*figures[:3]), self.log(feed)
+        if since is None or list(figures[3:]) != seen:
+            return log, bookmark
+        if bookmark.written_until == seen_until:
+            return None, bookmark
+        return log.where(written_at() > seen_until), bookmark
 
     def stream(self, name: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """A table as a stream of the files that are there and that arrive later."""
@@ -70,11 +89,3 @@ class Inputs:
         if self.location("provinces").exists():
             return Provinces.from_table(self.table("provinces"))
         return KOREA
-
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
-
-    def _is_small(self, feed: str) -> bool:
-        location = self.location(f"{feed}_responses")
-        return location.is_smaller_than(self._cores * _SMALLEST_SPLIT, files=self._cores)

@@ -6,22 +6,42 @@ is decoded as text and cast later, so one odd value never changes a column's typ
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
+from uuid import uuid4
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from gaugeworks.functions.numbers import number
 from gaugeworks.schemas import ANSWER_COLUMNS
 
+# What one pass over a reply tells: why it is not good, or else its records and paging figures.
+DECODED = ("fault", "records", "total_count", "page_size")
+
+_PAGING = ("response.body.totalCount", "response.body.numOfRows")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# A name that no body can know, and so cannot imitate.
+_SEAL = f"seal_{uuid4().hex}"
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_MARK = "~"
 
 
 @dataclass(frozen=True)
@@ -31,35 +51,9 @@ class JsonLayout:
     path: str
     fields: tuple[str, ...]
 
-    def fault(self) -> Column:
-        """Why a reply is not good, or null if it is."""
-        # Only a single well-formed value can stand both in an object and in a list.
-        in_both = F.concat(F.lit('[{"a":'), "body", F.lit("},"), "body", F.lit("]"))
-        return _http_fault().when(_parse_whole(in_both).isNull(), "malformed")
-
-    def records(self) -> Column:
-        """A good reply's records as an array, with null for entries that are no objects."""
-        record = _text_struct(self.fields)
-        # Nearly every reply holds a plain list of objects. One typed pass checks and reads those.
-        listed = F.concat(F.lit("["), "body", F.lit("]"))
-        usual = _parse_whole(
-            listed,
-            ArrayType(_nested(self.path, ArrayType(record))),
-            lambda bodies: F.when(F.size(bodies) == 1, _follow(F.get(bodies, 0), self.path)),
-        )
-        mixed_list = self._node().try_cast(ArrayType(record))
-        lone = _follow(F.from_json("body", _nested(self.path, record)), self.path)
-        other = F.when(self.fault().isNull(), F.coalesce(mixed_list, F.array(lone)))
-        return F.when(F.col("http_status") == 200, F.coalesce(usual, other))
-
-    def untyped_records(self) -> Column:
-        """Like :meth:`records`, but each is a map of all its fields to their JSON values."""
-        node, record = self._node(), "map<string,variant>"
-        records = F.coalesce(node.try_cast(f"array<{record}>"), F.array(node.try_cast(record)))
-        return F.when(self.fault().isNull(), records)
-
-    def _node(self) -> Column:
-        return F.try_variant_get(F.try_parse_json("body"), f"$.{self.path}", "variant")
+    def decoded(self) -> Column:
+        """A struct of the ``DECODED`` fields. Entries of ``records`` may be null."""
+        return _decode_json(F.col("body"), self.path, _text_struct(self.fields))
 
 
 @dataclass(frozen=True)
@@ -70,12 +64,8 @@ class XmlLayout:
     fields: tuple[str, ...]
     content_type: str = "application/xml"
 
-    def fault(self) -> Column:
-        """Why a reply is not good, or null if it is."""
-        return self._envelope_fault().when(self.records().isNull(), "malformed")
-
-    def records(self) -> Column:
-        """A good reply's records as an array.
+    def decoded(self) -> Column:
+        """A struct of the ``DECODED`` fields.
 
         This needs Python: ``from_xml`` reads fixed paths only and overlooks text after the
         root element, while ``xpath`` fails the whole task on one malformed body.
@@ -93,30 +83,66 @@ class XmlLayout:
         def xml_records(bodies: pa.Array) -> pa.Array:
             return pa.array([parse(b) if b else None for b in bodies.to_pylist()], arrow_type)
 
+        fault = _http_fault().when(~F.col("content_type").eqNullSafe(self.content_type), "not_xml")
         decode = F.arrow_udf(xml_records, ArrayType(_text_struct(fields)))
-        return decode(F.when(self._envelope_fault().isNull(), F.col("body")))
-
-    def _envelope_fault(self) -> Column:
-        return _http_fault().when(~F.col("content_type").eqNullSafe(self.content_type), "not_xml")
+        return _once(
+            decode(F.when(fault.isNull(), F.col("body"))),
+            lambda records: _outcome(fault.when(records.isNull(), "malformed"), records),
+        )
 
 
 Layout = JsonLayout | XmlLayout
 
 
+def decode(replies: DataFrame, layout: Layout) -> DataFrame:
+    """Add the ``DECODED`` columns. However many of them are used, a body is parsed once."""
+    return replies.select("*", F.inline(F.array(layout.decoded())))
+
+
 def read_records(replies: DataFrame, layout: Layout) -> DataFrame:
     """One row per record of each good reply: the request's columns, then the layout's fields.
 
-    A field that is absent, null or empty is null. Failed and empty replies give no rows.
+    A field that is absent, null or empty is null. Failed and empty replies give no rows. Replies
+    that have been through :func:`decode` are not parsed again.
     """
-    request = [name for name in replies.columns if name not in ANSWER_COLUMNS]
+    request = [name for name in replies.columns if name not in ANSWER_COLUMNS + DECODED]
+    if "records" not in replies.columns:
+        replies = replies.where("http_status = 200")
+        records = layout.decoded()["records"]
+    else:
+        records = F.col("records")
     return (
-        replies.where("http_status = 200")
-        .withColumn("record", F.explode(layout.records()))
+        replies.withColumn("record", F.explode(records))
         .where("record IS NOT NULL")
         .selectExpr(*request, *(f"nullif(record.`{f}`, '') AS `{f}`" for f in layout.fields))
     )
 
 
+def record_fields(replies: DataFrame, layout: JsonLayout) -> DataFrame:
+    """One row for each name in each record, whether the layout lists it or not.
+
+    Gives ``run_utc``, the ``field``, its ``position`` and its value's ``kind``: text, null or
+    other. Of a repeated name the last value counts. A record without names has one row of nulls.
+    """
+    any_record = MapType(StringType(), StringType())
+    records = _decode_json(_marked("body"), _marked_path(layout.path), any_record)["records"]
+    last_of_each = """
+        if(size(array_distinct(map_keys(r))) = size(r), map_entries(r), filter(map_entries(r),
+            (entry, i) -> NOT array_contains(slice(map_keys(r), i + 2, size(r)), entry.key)))"""
+    return (
+        replies.select("run_utc", F.explode(records).alias("r"))
+        .where("r IS NOT NULL")
+        .selectExpr("run_utc", f"posexplode_outer({last_of_each}) AS (position, entry)")
+        .selectExpr(
+            "run_utc",
+            "substr(entry.key, 2) AS field",
+            "position",
+            f"CASE WHEN startswith(entry.value, '{_MARK}') THEN 'text'"
+            " WHEN entry.value IS NULL THEN 'null' ELSE 'other' END AS kind",
+        )
+    )
+
+
 def narrowed(layout: Layout, field: str | None = None) -> Layout:
     """The same layout with one field only, for work that does not need the others."""
     return replace(layout, fields=(field or layout.fields[0],))
@@ -124,24 +150,97 @@ def narrowed(layout: Layout, field: str | None = None) -> Layout:
 
 def is_good(layout: Layout) -> Column:
     """Whether a reply has status 200 and a well-formed body, with or without records."""
-    return narrowed(layout).fault().isNull()
+    return narrowed(layout).decoded()["fault"].isNull()
+
+
+def count_of(records: Column) -> Column:
+    """The number of decoded ``records``; 0 for a failed reply."""
+    present = F.filter(records, lambda record: record.isNotNull())
+    return F.coalesce(F.array_size(present), F.lit(0)).cast("bigint")
 
 
 def record_count(layout: Layout) -> Column:
     """The number of records that a reply yields; 0 for a failed one."""
-    records = F.array_compact(narrowed(layout).records())
-    return F.coalesce(F.array_size(records), F.lit(0)).cast("bigint")
+    return count_of(narrowed(layout).decoded()["records"])
 
 
 def rejection_reason(layout: Layout) -> Column:
     """Why a reply yields no record, or null if it yields some."""
-    return F.when(record_count(layout) == 0, F.coalesce(narrowed(layout).fault(), F.lit("empty")))
+    return _once(
+        narrowed(layout).decoded(),
+        lambda reply: F.coalesce(reply["fault"], F.when(count_of(reply["records"]) == 0, "empty")),
+    )
+
 
+def page_count(layout: Layout) -> Column:
+    """The pages that a good reply announces, or 1 without two positive figures; null if failed."""
 
-def paging_figure(name: str) -> Column:
-    """The text of ``totalCount`` or ``numOfRows`` in a paged JSON reply."""
-    path = f"response.body.{name}"
-    return _follow(F.from_json("body", _nested(path, StringType())), path)
+    def announced(reply: Column) -> Column:
+        total, size = number(reply["total_count"]), number(reply["page_size"])
+        pages = F.when((total > 0) & (size > 0), F.ceil(total / size).try_cast("int"))
+        return F.when(reply["fault"].isNull(), F.coalesce(pages, F.lit(1)))
+
+    return _once(narrowed(layout).decoded(), announced)
+
+
+def _decode_json(body: Column, path: str, record: DataType) -> Column:
+    paging = dict.fromkeys(_PAGING, StringType())
+
+    def good(records: Column, root: Column) -> Column:
+        return _outcome(None, records, *(_follow(root, figure) for figure in _PAGING))
+
+    # Nearly every reply holds a plain list of objects. One typed pass checks and reads those.
+    usual = _parse_whole(
+        body,
+        _nested({path: ArrayType(record), **paging}),
+        lambda root: good(_follow(root, path), root),
+    )
+    objects, figures = _objects(body, path, record), F.from_json(body, _nested(paging))
+    irregular = _parse_whole(body, StringType(), lambda _: _once(figures, partial(good, objects)))
+    answered = F.when(F.col("http_status") == 200, F.coalesce(usual, irregular))
+    return F.coalesce(answered, _outcome(_http_fault().otherwise("malformed")))
+
+
+def _objects(body: Column, path: str, record: DataType) -> Column:
+    """The object at ``path``, or the objects among the entries of the list there."""
+    marked_path = _marked_path(path)
+    node = _follow(F.from_json(_marked(body), _nested({marked_path: StringType()})), marked_path)
+    entries = _once(
+        node,
+        lambda text: F.when(text.startswith("["), F.from_json(text, "array<string>")).otherwise(
+            F.array(text)
+        ),
+    )
+    objects = F.filter(entries, lambda text: text.startswith("{"))
+    return F.transform(objects, lambda text: F.from_json(_unmarked(text), record))
+
+
+def _marked(body: Column | str) -> Column:
+    """JSON with a mark at the start of every string, names included.
+
+    Spark reads a string and any other value alike as text. Its variant type tells them apart, but
+    refuses a whole body in which some object repeats a name.
+    """
+    return F.regexp_replace(body, f'"{_STRING_CONTENT}"', f'"{_MARK}$1"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_MARK}{_STRING_CONTENT}"', '"$1"')
+
+
+def _marked_path(path: str) -> str:
+    return ".".join(_MARK + step for step in path.split("."))
+
+
+def _outcome(
+    fault: Column | None,
+    records: Column | None = None,
+    total_count: Column | None = None,
+    page_size: Column | None = None,
+) -> Column:
+    fault, *paging = (F.lit(text).cast("string") for text in (fault, total_count, page_size))
+    values = fault, F.lit(records), *paging
+    return F.struct(*(value.alias(name) for value, name in zip(values, DECODED)))
 
 
 def _http_fault() -> Column:
@@ -153,10 +252,15 @@ def _text_struct(fields: tuple[str, ...]) -> StructType:
     return StructType([StructField(name, StringType()) for name in fields])
 
 
-def _nested(path: str, data_type: DataType) -> StructType:
-    for step in reversed(path.split(".")):
-        data_type = StructType([StructField(step, data_type)])
-    return data_type
+def _nested(types: Mapping[str, DataType]) -> StructType:
+    """The struct that has each of these types at its dotted path."""
+    steps: dict[str, dict[str, DataType]] = defaultdict(dict)
+    for path, data_type in types.items():
+        step, _, rest = path.partition(".")
+        steps[step][rest] = data_type
+    return StructType(
+        [StructField(step, on[""] if "" in on else _nested(on)) for step, on in steps.items()]
+    )
 
 
 def _follow(value: Column, path: str) -> Column:
@@ -165,24 +269,27 @@ def _follow(value: Column, path: str) -> Column:
     return value
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, through an array of one element so that the value is computed only once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _parse_whole(
-    text: Column,
-    data_type: DataType | None = None,
-    pick: Callable[[Column], Column] | None = None,
+    text: Column, data_type: StructType | StringType, pick: Callable[[Column], Column]
 ) -> Column:
-    """``pick`` of strict JSON read as ``data_type``, or just true; null on any flaw in ``text``.
+    """``pick`` of strict JSON read as ``data_type``; null on any flaw in ``text``.
 
-    Spark's parser stops after the first value and overlooks whatever follows. So the text is
-    set before a field that the parser can only reach by passing all of it.
+    Spark's parser stops after the first value and overlooks whatever follows. So the text is put
+    in a list before a seal, which comes second only if the text is exactly one whole value.
     """
-    frame = StructType().add("complete", "boolean").add("damage", "string")
-    if data_type is not None:
-        frame.add("value", data_type)
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    seal, typed = f'{{"{_SEAL}":true}}', isinstance(data_type, StructType)
+    entry = StructType([*data_type, StructField(_SEAL, BooleanType())]) if typed else data_type
+    frame = StructType().add(_SEAL, ArrayType(entry)).add("damage", "string")
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
 
     def if_sound(parsed: Column) -> Column:
-        sound = parsed["complete"] & F.isnull(parsed["damage"])
-        return F.when(sound, pick(parsed["value"]) if pick else True)
+        value, second = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        sealed = second[_SEAL] if typed else second == seal
+        return F.when(sealed & F.isnull(parsed["damage"]), pick(value))
 
-    # Going through a one-element array lets several tests share a single parse.
-    return F.get(F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), if_sound), 0)
+    return _once(F.from_json(framed, frame, _STRICT_JSON), if_sound)

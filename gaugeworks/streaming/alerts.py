@@ -4,6 +4,8 @@ Spark's session windows need a watermark to emit anything short of their whole s
 breach must still extend or merge alerts, so the stored alerts serve as the state instead.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import is_valid
 from gaugeworks.functions.times import hour_number
 from gaugeworks.operators.series import chain_spans
-from gaugeworks.runtime import materialized
-from gaugeworks.sinks.spec import TableSpec, by_hash
+from gaugeworks.runtime import checkpoint, materialized
+from gaugeworks.sinks.spec import TableSpec, by_day
 from gaugeworks.sinks.table import Table
 from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
@@ -21,13 +23,13 @@ from gaugeworks.streaming.runner import MAX_BYTES_PER_TRIGGER, consume
 
 MAX_HOURS_BETWEEN_BREACHES = 3
 
-# All alerts of a facility are replaced together, which removes those that were merged away.
+# Filed by the day on which they end, so that new breaches leave the files of old alerts alone.
 TURBIDITY_ALERTS = TableSpec(
     "live/turbidity_alerts",
     "faculty_code string, first_breach timestamp_ntz, last_breach timestamp_ntz, "
     "breaches bigint, peak_tb double",
-    ("faculty_code",),
-    by_hash("faculty_code", 16),
+    ("faculty_code", "first_breach"),
+    by_day("last_breach"),
 )
 
 
@@ -55,11 +57,23 @@ def merge_alerts(alerts: DataFrame) -> DataFrame:
 
 def add_readings(alerts: Table, readings: DataFrame, token: str) -> None:
     """Fold ``readings`` into the stored ``alerts``, unless the last update had the same token."""
-    if alerts.last_upsert() == token:
+    before, layout = alerts.snapshot(), alerts.spec.partitioning
+    if before.notes.get("token") == token:
         return
     with materialized(alerts.spark, breach_spans(readings)) as spans:
-        affected = alerts.read(near=spans).join(spans, "faculty_code", "left_semi")
-        alerts.upsert(merge_alerts(affected.unionByName(spans)), token)
+        earliest = spans.agg(F.min("first_breach")).first()[0]
+        if earliest is None:
+            return
+        reach = (earliest - timedelta(hours=MAX_HOURS_BETWEEN_BREACHES)).date()
+        facilities = spans.select("faculty_code").distinct()
+        recent = before.read(before.partitions_from(reach))
+        old = recent.join(facilities, "faculty_code", "left_semi")
+        new = checkpoint(merge_alerts(old.unionByName(spans)))
+        changed = old.unionByName(new).groupBy(new.columns).count().where("count = 1")
+        days = alerts.spec.partitions_of(changed)
+        others = before.read(days).join(facilities, "faculty_code", "left_anti")
+        own = new.withColumn(layout.name, layout.derive(layout.source)).where(layout.is_among(days))
+        alerts.replace_partitions(others.unionByName(own.drop(layout.name)), days, token=token)
 
 
 def _combine(alerts: GroupedData) -> DataFrame:

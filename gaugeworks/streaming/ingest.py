@@ -9,7 +9,6 @@ from gaugeworks import tables
 from gaugeworks.feeds.solar import accepted, solar_generation
 from gaugeworks.functions.columns import present
 from gaugeworks.marts import local_today
-from gaugeworks.operators.pruning import may_occur_in
 from gaugeworks.plans.hourly import AIR, DEFAULT_AS_OF, WATER, HourlyJob
 from gaugeworks.runtime import materialized, together
 from gaugeworks.sinks.spec import TableSpec, by_month
@@ -90,8 +89,7 @@ def solar_stream_daily_totals(
     def handle(replies: DataFrame, _: int) -> None:
         with materialized(spark, solar_generation(replies, inputs.provinces)) as generation:
             history.merge(accepted(generation), replies, "run_utc")
-            touched = may_occur_in("date", generation.select("date"))
-            days = solar_days(history.read_near(generation).where(touched))
+            days = solar_days(history.read_near(generation))
         totals.upsert(days)
 
     consume(inputs.stream("solar_responses"), handle, warehouse, SOLAR_DAYS.name, every)

@@ -1,5 +1,7 @@
 """Live views over streams of readings. The aggregates work on batch DataFrames too."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from gaugeworks.sinks.warehouse import Warehouse
 from gaugeworks.sources.inputs import Inputs
 from gaugeworks.streaming.runner import MAX_BYTES_PER_TRIGGER, maintain
 
+BOARD_BUCKETS = 8
+
 DUST_WINDOWS = TableSpec(
     "live/dust_windows",
     "metro string, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint, "
@@ -27,7 +31,7 @@ STATION_BOARD = TableSpec(
     "station_code string, datetime timestamp_ntz, pm25 double, batch_hour timestamp_ntz, "
     "last_heard timestamp_ntz, readings bigint",
     ("station_code",),
-    by_hash("station_code", 8),
+    by_hash("station_code", BOARD_BUCKETS),
 )
 HOURLY_CONDITIONS = TableSpec(
     "live/hourly_conditions",
@@ -99,11 +103,20 @@ def air_stream_sliding_means(
 
 
 def air_stream_latest_reading(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    buckets: int = BOARD_BUCKETS,
 ) -> DataFrame:
-    """Maintain a board of each station's newest fine-dust reading and when it was last heard."""
+    """Maintain a board of each station's newest fine-dust reading and when it was last heard.
+
+    A trigger writes the ``buckets`` that hold a changed station, each once. Their number cannot
+    change once the board exists.
+    """
     readings = Inputs(spark, data_dir).stream("air_history", MAX_BYTES_PER_TRIGGER)
-    return maintain(latest_readings(readings), STATION_BOARD, Warehouse(spark, output_dir), every)
+    board = replace(STATION_BOARD, partitioning=by_hash("station_code", buckets))
+    return maintain(latest_readings(readings), board, Warehouse(spark, output_dir), every)
 
 
 def regional_stream_conditions(

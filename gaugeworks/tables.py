@@ -5,6 +5,7 @@ from gaugeworks.schemas import (
     AIR_READING,
     CHARGES,
     DAILY_MEASURES,
+    INPUT_TABLES,
     POLLUTANTS,
     WATER_MEASURES,
     WATER_POLLED,
@@ -40,7 +41,12 @@ WATER_HISTORY = TableSpec(
 )
 WATER_STAGING = TableSpec("raw_data/hourly_water_pollutants_tmp", WATER_POLLED)
 
+DISTRICTS = TableSpec("raw_data/districts", INPUT_TABLES["districts"])
+PLANT_ADDRESSES = TableSpec("raw_data/plant_addresses", INPUT_TABLES["plant_addresses"])
 PLANTS = TableSpec("raw_data/water_plants", _PLANT)
+CURRENT_PLANTS = TableSpec(
+    "raw_data/current_water_plants", f"network_id bigint, run_utc timestamp_ntz, {_PLANT}"
+)
 
 DAILY_SAMPLES = TableSpec(
     "raw_data/daily_industrial_water", _DAILY_SAMPLE, ("mesurede", "fltpltnm"), by_month("mesurede")
@@ -102,6 +108,8 @@ PLAIN_TABLES = (
     WATER_STAGING,
     DAILY_SAMPLES_STAGING,
     WEEKLY_SAMPLES_STAGING,
+    DISTRICTS,
+    PLANT_ADDRESSES,
     PLANTS,
     ELECTRICITY_USAGE,
     ENERGY_BILLS,

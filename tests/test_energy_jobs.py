@@ -125,3 +125,26 @@ def test_an_extract_with_reordered_columns_is_refused_whole(warehouse, tmp_path)
     with pytest.raises(Exception, match="CSV header does not conform"):
         solar.append_extracts(warehouse, str(extracts))
     assert warehouse.table(tables.SOLAR_FETCHES).read().count() == 1
+
+
+def test_appending_run_by_run_equals_appending_once(spark, folder, output):
+    arrivals = [
+        solar_fetch("2024-01-29 00:10:05", solar_record(1, 1), solar_record(1, 1)),
+        solar_fetch("2024-01-30", solar_record(1, 1), solar_record(2, 2, day="?")),
+        solar_fetch("2024-01-29 00:10:05", solar_record(1, 1), solar_record(3, 3), page_no=2),
+        solar_fetch("2024-01-31"),
+    ]
+    for arrival in arrivals:
+        folder.add("solar_responses", [arrival])
+        appended = solar.solar_append_load(spark, folder.path, output)
+    assert bag(appended, "amgo") == {(1,): 4, (2,): 1, (3,): 1}
+    assert bag(appended) == bag(solar.solar_append_load(spark, folder.path))
+
+
+def test_a_run_that_is_refused_later_leaves_no_csv_rows(spark, folder, output):
+    folder.add("solar_responses", [solar_fetch("2024-01-29", solar_record(1, 1))])
+    solar.solar_extract(spark, folder.path, output)
+    folder.add("solar_responses", [solar_fetch("2024-01-29", solar_record(2, 1, "?"), page_no=2)])
+    assert solar.solar_extract(spark, folder.path, output).isEmpty()
+    assert spark.read.csv(f"{output}/csv/landing/solar", header=True).isEmpty()
+    assert solar.solar_append_load(spark, folder.path, output).isEmpty()

@@ -2,6 +2,7 @@ import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -91,7 +92,7 @@ def test_a_rerun_or_an_empty_poll_touches_no_file(spark, folder, output):
     assert files_below(f"{output}/raw_data") | files_below(f"{output}/csv") == stored
 
 
-@pytest.mark.parametrize("step", [(Table, "replace"), (History, "_write"), (Commits, "commit")])
+@pytest.mark.parametrize("step", [(Table, "replace"), (History, "read_near"), (Commits, "commit")])
 def test_a_stopped_load_is_invisible_and_a_restart_applies_it_once(
     spark, folder, output, warehouse, step
 ):
@@ -151,7 +152,7 @@ def test_seven_days_start_at_midnight_and_have_no_end(spark, folder, output, loa
     assert (current.count(), current.where("datetime IS NULL").count()) == (5, 1)
 
 
-def test_bodies_of_applied_polls_are_not_read_again(spark, folder, output):
+def test_bodies_and_ledger_rows_of_applied_polls_are_not_read_again(spark, folder, output):
     applied = first_poll()
     folder.add("air_responses", [applied])
     hourly.air_hourly_load(spark, folder.path, output)
@@ -160,8 +161,25 @@ def test_bodies_of_applied_polls_are_not_read_again(spark, folder, output):
     table = pq.read_table(file).drop_columns("body").append_column("body", pa.array([1.5]))
     pq.write_table(table, file)
     os.utime(file, (1, 1))
-    for _ in range(spark.sparkContext.defaultParallelism):
-        folder.add("air_responses", [air_poll("2024-01-01 01:00")])
+    # So is the ledger, which a later poll has no need of.
+    for ledger in files_below(f"{output}/state"):
+        ledger.write_text("not Parquet")
     folder.add("air_responses", [second_poll()])
     assert bag(hourly.air_hourly_load(spark, folder.path, output), *READING) == ALL_ROWS
     assert hourly.air_current_by_metro(spark, folder.path, output).count() == 2
+
+
+def test_a_stop_between_the_ledger_and_the_rows_loses_no_poll(spark, folder, output):
+    folder.add("air_responses", [first_poll()])
+    job = hourly.HourlyJob(hourly.AIR, spark, folder.path, output)
+    job.load()
+    folder.add("air_responses", [second_poll()])
+    with stopping_at(job.history.table, "append"):
+        job.load()
+    # A file that bears an old date makes the load go by the ledger.
+    for file in (folder.root / "air_responses.parquet").iterdir():
+        os.utime(file, (1, 1))
+    assert bag(hourly.air_hourly_load(spark, folder.path, output), *READING) == ALL_ROWS
+    with patch.object(hourly.HourlyJob, "apply") as apply:
+        job.load()
+    assert not apply.called

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.changes import changed_rows
+from gaugeworks.operators.clipping import clipped
 from gaugeworks.operators.components import component_roots
 from gaugeworks.operators.histograms import Histograms
 from gaugeworks.operators.joins import join_as_of
 from gaugeworks.operators.merge import first_writes, last_writes, replace_keys
-from gaugeworks.operators.pruning import may_occur_in, on_dates_of
+from gaugeworks.operators.pruning import at_times_of, may_occur_in
 from gaugeworks.operators.series import chain_spans
 from gaugeworks.operators.shapes import move_first, stack
 from tests.building import HOUR, at, bag, frame
@@ -107,7 +108,7 @@ def test_median_and_mad_are_exact(histograms, groups):
     assert by_group(histograms.median_and_mad(), "readings", "median", "mad") == expected
 
 
-def test_clipping_repeats_until_nothing_is_removed(histograms, groups):
+def test_clipping_repeats_until_nothing_is_removed(spark, groups):
     def clip(values):
         if len(values) == 1:
             return 1, values[0], None
@@ -115,8 +116,12 @@ def test_clipping_repeats_until_nothing_is_removed(histograms, groups):
         kept = [value for value in values if abs(value - mean) <= 3 * spread]
         return (len(kept), mean, spread) if kept == values else clip(kept)
 
+    groups = groups | {"huge spike": [1.0, 2.0] * 20 + [1e15]}
     expected = {name: (len(values), *clip(values)) for name, values in groups.items()}
-    assert by_group(histograms.clipped(3.0), "readings", "kept", "baseline", "spread") == expected
+    groups["on the limit"], expected["on the limit"] = [7.3] * 17 + [6.3, 8.3], (19, 19, 7.3, 1 / 3)
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    result = clipped(frame(spark, "g string, value double", rows), ["g"], 3.0)
+    assert by_group(result, "readings", "kept", "baseline", "spread") == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
@@ -167,11 +172,13 @@ def test_pruning_by_value_never_loses_a_row(spark):
     assert kept([8, 10, None], 2) == {8, 9, 10, None}
 
 
-def test_pruning_by_date_keeps_whole_days(spark):
+def test_pruning_by_time_keeps_those_times_or_else_whole_days(spark, monkeypatch):
     start = at("2024-03-09")
     rows = frame(spark, "t timestamp_ntz", [(start + n * HOUR,) for n in range(72)])
     batch = frame(spark, "t timestamp_ntz", [(at("2024-03-10 02:30"),), (None,)])
-    kept = {row.t for row in rows.where(on_dates_of(batch, "t")).collect()}
+    assert bag(rows.where(at_times_of(rows.limit(1), "t"))) == {(start,): 1}
+    monkeypatch.setattr("gaugeworks.operators.pruning.MAX_LISTED_VALUES", 1)
+    kept = {row.t for row in rows.where(at_times_of(batch, "t")).collect()}
     assert kept == {start + n * HOUR for n in range(24, 48)}
 
 

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from gaugeworks.plans.hourly import air_hourly_load
+from gaugeworks.plans.loaded import Loaded
 from gaugeworks.quality import replies, upkeep, validation
 from gaugeworks.schemas import SchemaMismatch
 from gaugeworks.sinks.commits import Commits
@@ -31,7 +32,9 @@ def test_triage_keeps_rejected_bodies_and_hands_on_the_rest(spark, folder, wareh
     rejected = replies.triage({"industrial": log}, warehouse)
     kept = bag(rejected, "reason", "body", "error_text")
     assert kept == {("no_answer", lost["body"], "timed out"): 1}
-    assert bag(replies.usable_replies(warehouse, "industrial")) == bag(log.where("fltplt = 'P1'"))
+    usable = replies.usable_replies(log, "industrial", warehouse)
+    assert bag(usable) == bag(log.where("fltplt = 'P1'"))
+    assert spark.read.parquet(*map(str, files_below(warehouse.root.path))).count() == 1
 
 
 def test_failing_rows_are_quarantined_with_all_their_checks(spark, folder, output):
@@ -54,17 +57,27 @@ def test_validation_names_an_absent_or_retyped_column(spark, folder):
         validation.history_validation(spark, folder.path)
 
 
-def test_compaction_leaves_one_file_per_day_and_survives_a_stop(spark, folder, output, warehouse):
+def test_reports_and_merges_go_on_from_the_compacted_history(spark, folder, output):
     for arrival in ("2024-01-06", "2024-01-05", "2024-01-07"):
         rows = [reading("2024-01-01", NAN), reading("2024-01-01 01:00"), reading(None)]
         folder.add("air_history", [row | {"batch_hour": at(arrival)} for row in rows])
     compacted = upkeep.air_history_compaction(spark, folder.path, output)
     assert bag(compacted, "batch_hour", "copies") == {(at("2024-01-05"), 3): 3}
     assert len(files_below(output)) == 2
-    folder.add("air_history", [reading("2024-01-02")])
+    records = [air_record(time, "1", "7") for time in ("2024-01-01 01:00", None, None)]
+    poll = air_poll("2024-01-09 00:00", *records)
+    folder.add("air_responses", [poll])
+    assert air_hourly_load(spark, folder.path, output).count() == 5
     with stopping_at(Commits, "commit"):
         upkeep.air_history_compaction(spark, folder.path, output)
-    assert warehouse.snapshots(upkeep.COMPACTED_AIR).read().count() == 3
+    assert Loaded(spark, folder.path, output).air().count() == 5
+
+    compacted = upkeep.air_history_compaction(spark, folder.path, output)
+    assert bag(compacted, "copies") == {(3,): 3, (2,): 1}
+    folder.add("air_responses", [poll])
+    air_hourly_load(spark, folder.path, output)
+    history = Loaded(spark, folder.path, output).air()
+    assert (history.count(), len(history.inputFiles())) == (4, 2)
 
 
 def test_corrections_replace_stored_rows_and_keyless_ones_are_set_aside(
@@ -97,15 +110,15 @@ def test_corrections_replace_stored_rows_and_keyless_ones_are_set_aside(
 
 @pytest.mark.parametrize("loaded_before", [False, True])
 def test_the_summary_refresh_rewrites_only_dates_that_received_rows(
-    spark, folder, output, loaded_before
+    spark, folder, output, warehouse, loaded_before
 ):
     def refresh(*records):
         folder.add("air_responses", [air_poll("2024-01-09 00:00", *records)])
         if loaded_before:
             air_hourly_load(spark, folder.path, output)
-        before = files_below(f"{output}/{upkeep.STATION_DAYS.name}")
+        before = set(warehouse.table(upkeep.STATION_DAYS).snapshot().read().inputFiles())
         summary = upkeep.air_daily_summary_refresh(spark, folder.path, output)
-        rewritten = {file.parent.name for file in before if not file.exists()}
+        rewritten = {file.split("/")[-2] for file in before.difference(summary.inputFiles())}
         days = summary.orderBy("date").select("readings", "added_readings", "avg_pm10")
         return days.collect(), rewritten
 
@@ -115,3 +128,13 @@ def test_the_summary_refresh_rewrites_only_dates_that_received_rows(
     assert refresh() == ([(1, 0, 1.0), (2, 1, 2.0)], set())
     later = air_record("2024-01-01 07:00", "1", "5")
     assert refresh(later) == ([(2, 1, 3.0), (2, 1, 2.0)], {"event_date=2024-01-01"})
+
+
+def test_the_summary_equals_a_rebuild_after_a_backfill(spark, folder, output):
+    for hour, pm10 in (("2024-01-01 06:00", "10"), ("2024-01-01 05:00", "20")):
+        records = (air_record("2024-01-01 05:00", code, pm10) for code in ("1", pm10))
+        folder.add("air_responses", [air_poll(hour, *records)])
+        summary = upkeep.air_daily_summary_refresh(spark, folder.path, output)
+    rebuilt = air_hourly_load(spark, folder.path, output).groupBy("station_code").avg("pm10")
+    expected = {("1", 10): 1, ("10", 10): 1, ("20", 20): 1}
+    assert bag(summary, "station_code", "avg_pm10") == bag(rebuilt) == expected

@@ -9,9 +9,13 @@ import pytest
 from gaugeworks import marts, tables
 from gaugeworks.catalog import JOBS
 from gaugeworks.feeds.air import air_readings
+from gaugeworks.models import station_bias
 from gaugeworks.operators import merge
+from gaugeworks.operators.joins import balanced_join
 from gaugeworks.provinces import KOREA
+from gaugeworks.quality import upkeep
 from gaugeworks.sources.inputs import Inputs
+from gaugeworks.sources.transports import ReplayTransport
 from tests.building import at, frame
 from tests.comparing import plan
 
@@ -31,24 +35,58 @@ def test_cleaning_replies_needs_no_shuffle_no_join_and_no_python(spark, source):
 
 def test_the_seven_day_table_skips_old_partitions(spark, warehouse):
     history = warehouse.history(tables.AIR_HISTORY)
-    history.create_if_missing(frame(spark, history.spec.columns, [(at("2024-01-01"),)]))
-    text = plan(marts.air_recent(history.read(since=date(2024, 2, 23)), KOREA, date(2024, 2, 29)))
-    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2024-02-23", text)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(datetime,2024-02-23", text)
+    days = [(at("2024-02-22"),), (at("2024-02-23"),), (None,)]
+    history.create_if_missing(frame(spark, history.spec.columns, days))
+    recent = marts.air_recent(history.read(since=date(2024, 2, 23)), KOREA, date(2024, 2, 29))
+    assert [file.split("/")[-2] for file in recent.inputFiles()] == ["event_date=2024-02-23"]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(datetime,2024-02-23", plan(recent))
 
 
-def test_a_merge_reads_only_the_keys_of_the_dates_it_touches(spark, warehouse):
+def test_a_merge_reads_only_the_keys_of_the_hours_it_touches(spark, warehouse):
     history = warehouse.history(tables.AIR_HISTORY)
-    history.create_if_missing(frame(spark, history.spec.columns, [(at("2024-01-01"),)]))
+    days = [(at("2024-01-01"),), (at("2024-01-02 05:00"),)]
+    history.create_if_missing(frame(spark, history.spec.columns, days))
     poll = frame(spark, history.spec.columns, [{"datetime": at("2024-01-02"), "station_code": "1"}])
     with patch.object(merge, "balanced_join") as join:
         merge.first_writes(poll, history.spec.key, "batch_hour", history.read_near(poll))
     contested_keys = join.call_args.args[1]
     text = plan(contested_keys)
     assert re.search(r"PartitionFilters: .*event_date#\d+ = 2024-01-02", text)
+    assert re.search(r"PushedFilters: .*EqualTo\(datetime,2024-01-02T00:00", text)
     assert "ReadSchema: struct<datetime:timestamp_ntz,station_code:string>" in text
 
 
+def test_the_summary_refresh_scans_only_the_dates_that_received_rows(spark, warehouse):
+    history, summary = warehouse.history(tables.AIR_HISTORY), warehouse.table(upkeep.STATION_DAYS)
+    history.create_if_missing(frame(spark, history.spec.columns, [(at("2024-01-01"),)]))
+    upkeep.refresh_station_days(summary, history)
+    history.table.append(frame(spark, history.table.spec.columns, [(at("2024-01-02"),)]))
+    with patch.object(summary, "replace_partitions") as write:
+        upkeep.refresh_station_days(summary, history)
+    text = plan(write.call_args.args[0])
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2024-01-02", text)
+
+
+def test_a_pass_over_the_station_factors_is_native_and_moves_only_sums(spark, source):
+    passes = []
+
+    def noting_plan(cells, levels, keys):
+        passes.append(plan(levels).split("InMemoryRelation")[0])
+        return balanced_join(cells, levels, keys)
+
+    with patch.object(station_bias, "balanced_join", noting_plan):
+        factors = station_bias.station_factors(Inputs(spark, source).table("air_history"), passes=2)
+    assert not re.search("Python|Arrow|collect_list", passes[1] + plan(factors))
+    assert len(re.findall(r"\bExchange", passes[1])) == 1
+
+
+def test_a_replayed_wave_scans_only_its_own_attempt(spark, source):
+    log = Inputs(spark, source).table("bill_responses")
+    calls = frame(spark, "district_code bigint, attempt_no int", [(11110, 2)])
+    text = plan(ReplayTransport(log, calls.columns)(calls))
+    assert "GreaterThanOrEqual(attempt_no,2), LessThanOrEqual(attempt_no,2)" in text
+
+
 @pytest.mark.parametrize(
     "name, shuffles",
     [

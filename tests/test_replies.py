@@ -35,6 +35,7 @@ def test_json_records_come_as_a_list_or_alone(spark):
         ('{"a":{"b":[{"x":"1"},3,null,"t",[{"x":"9"}],{}]}}', [("1", None), (None, None)]),
         ('{"a":{"b":[null,{"X":"other case","x":"1"}]}}', [("1", None)]),
         (' \n{"a":{"b":[{"x":"1"}]}}\n', [("1", None)]),
+        ('{"k":1,"k":2,"a":{"b":[3,"{}",{"x":"~1\\\\","y":1,"y":2}]}}', [("~1\\", "2")]),
     ]
     check(spark, JSON, cases)
 
@@ -49,7 +50,7 @@ def test_json_must_be_one_whole_value(spark):
     whole = '{"a":{"b":[{"x":"1"}]}}'
     bodies = [None, "", " ", "<html/>", whole + " x", whole * 2, whole + "}", whole + ',"c":1']
     bodies += [whole.replace('"', "'"), whole.replace('"1"', "NaN"), whole.replace('"1"', "01")]
-    bodies += [f"{whole},{whole}", whole + ","]
+    bodies += [f"{whole},{whole}", whole + ",", whole + '],"complete":true}', f'{whole}],"c":[1']
     bodies += [whole[:length] for length in range(1, len(whole))]
     check(spark, JSON, [(body, "malformed") for body in bodies])
 

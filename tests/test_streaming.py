@@ -84,6 +84,19 @@ def test_a_late_breach_merges_two_alerts(spark, folder, output):
     assert arrive((3, 0.8)) == [(0, 6, 4, 0.9), (9.5, 9.5, 1, 0.7)]
 
 
+def test_new_breaches_at_many_facilities_leave_the_files_of_old_alerts_alone(spark, folder, output):
+    def arrive(time: str):
+        rows = [{"faculty_code": f"W{n}", "datetime": at(time), "tb": 0.9} for n in range(50)]
+        folder.add("water_history", rows)
+        return water_stream_turbidity_alerts(spark, folder.path, output)
+
+    old = set(arrive("2024-01-01 12:00").inputFiles())
+    arrive("2024-01-02 23:00")
+    alerts = arrive("2024-01-03 01:00")
+    assert bag(alerts, "breaches") == {(1,): 50, (2,): 50}
+    assert old and old < set(alerts.inputFiles())
+
+
 def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, folder, output, warehouse):
     board = warehouse.table(STATION_BOARD)
     updated, upsert = Semaphore(0), Table.upsert
