@@ -23,7 +23,15 @@ from gaugeworks.models import (
     turbidity,
 )
 from gaugeworks.plans import fetching, hourly, household, industrial, refresh, requests, solar
-from gaugeworks.quality import plants, replies, revisions, sensors, upkeep, validation
+from gaugeworks.quality import (
+    plants,
+    reconciliation,
+    replies,
+    revisions,
+    sensors,
+    upkeep,
+    validation,
+)
 from gaugeworks.streaming import alerts, ingest, views
 
 Job = Callable[..., DataFrame]
@@ -36,6 +44,7 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         requests.water_backfill_requests,
         fetching.bill_fetch_with_retries,
         fetching.industrial_paged_fetch,
+        fetching.live_feed_fetch,
     ),
     "Loads": (
         refresh.refresh_all_feeds,
@@ -48,7 +57,6 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         industrial.industrial_water_weekly_load,
         household.electricity_usage_load,
         household.energy_bills_load,
-        household.district_csv_import,
         solar.solar_extract,
         solar.solar_append_load,
         solar.solar_merge_load,
@@ -102,6 +110,7 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         replies.feed_field_drift,
         plants.plant_register_mismatches,
         solar.solar_refused_fetches,
+        reconciliation.load_reconciliation,
         validation.history_validation,
         validation.arrival_delay_profile,
         sensors.air_reporting_gaps,

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeworks import tables
@@ -10,6 +11,7 @@ from gaugeworks.catalog import JOBS
 from gaugeworks.cli import main
 from gaugeworks.plans import solar
 from gaugeworks.plans.refresh import refresh_all_feeds
+from gaugeworks.quality.reconciliation import load_reconciliation
 from tests.building import files_below
 from tests.comparing import assert_matches_sql
 
@@ -38,7 +40,7 @@ def resumed(spark, source, half_done):
 def test_a_failed_feed_holds_back_only_its_own_table(half_done):
     output, error, files = half_done
     assert error.message == "failed feeds: solar"
-    published = {file.parent.name for file in files if file.parents[1] == output / "analytics"}
+    published = {f.parents[1].name for f in files if f.parents[2] == output / "analytics"}
     assert len(published) == 6
     assert "solar_energy_with_isocode" not in published
 
@@ -46,10 +48,10 @@ def test_a_failed_feed_holds_back_only_its_own_table(half_done):
 def test_resuming_completes_the_refresh_and_loads_nothing_twice(source, half_done, resumed):
     output, counts = resumed
     assert_matches_sql(counts, "refresh_all_feeds", source)
-    loaded = {f: time for f, time in half_done[2].items() if output / "raw_data" in f.parents}
-    rewritten = {file.parent for file, _ in loaded.items() - files_below(output).items()}
+    new_files = files_below(output / "raw_data").items() - half_done[2].items()
+    written = {"/".join(file.relative_to(output).parts[:2]) for file, _ in new_files}
     # The plant directory has no runs to tell apart, so it is simply rebuilt.
-    assert rewritten == {output / tables.PLANTS.name}
+    assert written == {tables.PLANTS.name, tables.SOLAR_HISTORY.name}
 
 
 @pytest.mark.parametrize(
@@ -73,3 +75,26 @@ def test_stored_tables_can_be_queried_in_sql(source, resumed, capsys):
         FROM solar_energy JOIN iso_3166_2_kr USING (metro)"""
     main(["sql", statement, "--data", str(source), "--output", str(resumed[0])])
     assert "|true |" in capsys.readouterr().out
+
+
+@pytest.mark.filterwarnings("error:.*differ from the tables")
+def test_every_stored_row_is_accounted_for(spark, source, resumed):
+    accounts = load_reconciliation(spark, str(source), str(resumed[0]))
+    sizes = dict(zip(*resumed[1].to_pydict().values()))
+    earlier = {f: len(pq.read_table(source / f"{f}_history.parquet")) for f in ("air", "water")}
+    assert dict(accounts.groupBy("feed").sum("stored_rows").collect()) == {
+        "air": sizes["air_hourly_load"] - earlier["air"],
+        "water": sizes["water_hourly_load"] - earlier["water"],
+        "solar": sizes["solar_merge_load"],
+        "electricity": sizes["electricity_usage_load"],
+        "bill": sizes["energy_bills_load"],
+        "industrial_daily": sizes["industrial_water_daily_load"],
+        "industrial_weekly": sizes["industrial_water_weekly_load"],
+    }
+
+
+def test_only_replaced_folders_are_listed_as_superseded(resumed, capsys):
+    main(["superseded", "--output", str(resumed[0]), "--keep-versions", "1"])
+    listed = capsys.readouterr().out.split()
+    assert f"{resumed[0]}/{tables.AIR_CURRENT.name}/version=0" in listed
+    assert not any(f"{tables.AIR_HISTORY.name}/" in path for path in listed)
