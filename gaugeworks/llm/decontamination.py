@@ -142,6 +142,7 @@ def _matches(
         .agg(F.size(F.collect_set("position")).alias("copies"))
     )
     by_size = bags.groupBy("item").agg(F.sum("copies").alias("size")).groupBy("size").count()
+    # Sizes are few: n different ones take a benchmark of over n * n / 2 words.
     items_of_size = dict(by_size.collect())
     n_items, sizes = sum(items_of_size.values()), sorted(items_of_size) or [1]
     unknown_weight = ceil(_WEIGHT_UNIT * log(1 + n_items))

@@ -33,7 +33,8 @@ MAX_WRAPPER_TERMS = 1000
 MIN_TEMPLATE_PAGES = 3
 
 _FAIR_SHARE = 0.2
-_PROSE_TAGS = frozenset("#text p h1 h2 h3 h4 h5 h6 pre blockquote".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 th".split())
+_PROSE_TAGS = _HEADINGS | {"#text", "p", "pre", "blockquote"}
 _FRAME_TAGS = frozenset("aside footer header nav".split())
 
 
@@ -78,12 +79,10 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     matched = _present(generalise(wrapper, page) if wrapper else page)
     if not matched:
         return ""
-    # Where nothing varies, the host has shown only copies of one page, or of one article.
-    if all(_is_template(term.slot) for term in walk(matched) if term.slot):
+    # Where nothing varies, the host has shown only copies of one page.
+    if all(map(_is_template, _slots(matched))):
         matched = page
-    article = _article(_without_furniture(matched, _weight(matched)))
-    slots = [term.slot for term in walk(article) if term.slot]
-    slots = [slot for slot in slots if not _is_template(slot)] or slots
+    slots = _content_slots(_article(_without_furniture(matched, _weight(matched))))
     blocks = [token.text for token in tokens if isinstance(token, Text)]
     return " ".join(blocks[at] for at in sorted(at for slot in slots for at in slot.blocks))
 
@@ -155,6 +154,22 @@ def _present(term: Term) -> Term | None:
     return Term(term.label, children, None, term.optional, term.repeated) if children else None
 
 
+def _slots(term: Term) -> list[Slot]:
+    return [inner.slot for inner in walk(term) if inner.slot]
+
+
+def _content_slots(article: Term) -> set[Slot]:
+    """The slots that vary, and in a marked article the headings too."""
+    slots = _slots(article)
+    varying = {slot for slot in slots if not _is_template(slot)}
+    # If most of it is constant, the host has shown one article again and again.
+    if 2 * sum(slot.chars for slot in varying) < sum(slot.chars for slot in slots):
+        return set(slots)
+    if article.label.tag != "article":
+        return varying
+    return varying.union(*(_slots(term) for term in walk(article) if term.label.tag in _HEADINGS))
+
+
 def _is_template(slot: Slot) -> bool:
     return slot.constant is not None and slot.pages >= MIN_TEMPLATE_PAGES
 
@@ -177,7 +192,7 @@ def _without_furniture(term: Term, page_weight: float) -> Term:
 
 
 def _wraps_page(term: Term, page_weight: float) -> bool:
-    """Whether this only sounds like furniture, as a form or ``has-sidebar`` around everything."""
+    """Whether this only sounds like furniture, like a form around the whole page."""
     if term.label.tag in _FRAME_TAGS:
         return False
     tags = {inner.label.tag for inner in walk(term)}
@@ -221,14 +236,12 @@ def _belongs_to_article(term: Term) -> bool:
 
 
 def _is_prose(term: Term) -> bool:
-    slots = (inner.slot for inner in walk(term) if inner.slot)
-    return any(not _is_template(slot) and 2 * slot.link_chars < slot.chars for slot in slots)
+    return any(not _is_template(slot) and 2 * slot.link_chars < slot.chars for slot in _slots(term))
 
 
 def _without_link_lists(term: Term) -> Term:
     def mostly_links(child: Term) -> bool:
-        slots = [inner.slot for inner in walk(child) if inner.slot]
-        return sum(2 * slot.link_chars - slot.chars for slot in slots) > 0
+        return sum(2 * slot.link_chars - slot.chars for slot in _slots(child)) > 0
 
     kept = (c for c in term.children if c.label.tag in _PROSE_TAGS or not mostly_links(c))
     return term._replace(children=tuple(kept))

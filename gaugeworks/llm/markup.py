@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+(?![a-z])")
+# A class such as has-sidebar or tag-social does not say what the element is.
+_MERE_TRAIT = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
 _SERIAL = re.compile(r"[-_]\d+|\d{3,}")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
@@ -110,7 +112,8 @@ def _start(tag: str, attributes: str, opened: list[str]) -> Start:
         given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
         name = _SERIAL.sub("", next(iter(names.split()), ""))[:64]
-        signs |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        words = _NAME_WORD.findall(_MERE_TRAIT.sub("", names))
+        signs |= _FURNITURE_WORDS.intersection(map(str.lower, words))
         if "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "")):
             signs.add("hidden")
         if given.get("role") == "main":

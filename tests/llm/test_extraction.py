@@ -108,6 +108,12 @@ def test_broken_and_unusual_markup(html, text):
     assert main_text(html) == text
 
 
+def test_constant_text_leaves_an_article_but_its_headings_stay():
+    html = "<article class='post tag-social'><h2>Summary</h2><p>{}</p><div>Like us!</div></article>"
+    first, *others = (html.format(f"The findings of study {n} in full.") for n in range(4))
+    assert main_text(first, wrapper_of(*others)) == "Summary The findings of study 0 in full."
+
+
 def test_odd_long_and_repeated_rows(spark):
     rows = [(f"https://U.invalid:80/{n}", *page("unmarked", n)) for n in range(8)]
     rows += [("http://copies.invalid/", *page("marked", 1))] * 4
