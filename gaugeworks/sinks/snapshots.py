@@ -19,7 +19,7 @@ FOLD_AFTER = 24
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Folders named ``version=<n>`` or ``version=<n>/<partition>``, whose files never change.
+    """Folders named ``commit=<n>`` or ``commit=<n>/<partition>``, whose files never change.
 
     ``notes`` are what jobs have recorded in the same step as the rows, such as their progress.
     """

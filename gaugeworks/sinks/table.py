@@ -104,7 +104,7 @@ class Table:
         self, rows: DataFrame | None, kept: Snapshot, check: Check | None = None, **notes
     ) -> Snapshot:
         version = self._commits.count()
-        written = self._write(rows, f"version={version}") if rows is not None else []
+        written = self._write(rows, f"commit={version}") if rows is not None else []
         if check:
             check(replace(kept, folders=written).read())
         content = {"folders": [*kept.folders, *written], "notes": {**kept.notes, **notes}}
@@ -134,7 +134,7 @@ def superseded_folders(location: Location, keep_versions: int = 2) -> list[str]:
     commits = Commits(location / "_versions")
     versions = range(commits.count())
     in_use = {f for n in versions[-keep_versions:] for f in json.loads(commits.note(n))["folders"]}
-    earlier = {f"version={n}" for n in versions[:-keep_versions]}.intersection(names)
+    earlier = {f"commit={n}" for n in versions[:-keep_versions]}.intersection(names)
     folders = (
         folder
         for name in sorted(earlier)

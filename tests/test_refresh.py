@@ -96,5 +96,5 @@ def test_every_stored_row_is_accounted_for(spark, source, resumed):
 def test_only_replaced_folders_are_listed_as_superseded(resumed, capsys):
     main(["superseded", "--output", str(resumed[0]), "--keep-versions", "1"])
     listed = capsys.readouterr().out.split()
-    assert f"{resumed[0]}/{tables.AIR_CURRENT.name}/version=0" in listed
+    assert f"{resumed[0]}/{tables.AIR_CURRENT.name}/commit=0" in listed
     assert not any(f"{tables.AIR_HISTORY.name}/" in path for path in listed)
