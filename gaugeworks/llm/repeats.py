@@ -30,7 +30,7 @@ from gaugeworks.llm.batches import Columns, map_batches, whole_groups, with_comp
 from gaugeworks.llm.columns import utf8
 from gaugeworks.llm.suffix_array import EnhancedSuffixArray
 from gaugeworks.operators.joins import balanced_join
-from gaugeworks.runtime import materialize, releasing_shuffles
+from gaugeworks.runtime import checkpoint, materialize, releasing_shuffles
 
 # The most distinct pieces that an anchor may have. A shard has less than twice as many.
 SHARD_PIECES = 2048
@@ -149,11 +149,11 @@ def _occurrences(texts: DataFrame, window: int, shard_pieces: int, nested: bool)
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 yield _shard_repeats(batch[start:end], window, nested)
 
-    distinct = pieces.groupBy("digest", "anchor", "content").agg(
+    distinct = pieces.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct(*_DOCUMENT, "start")).alias("first")
     )
     repeats = map_batches(
-        distinct.repartition("anchor").sortWithinPartitions("anchor"),
+        _with_digest(distinct.repartition("anchor").sortWithinPartitions("anchor")),
         scan_shards,
         "digest long, anchor long, offset int, length int,"
         " first struct<doc: long, text_hash: int, start: int>",
@@ -197,7 +197,9 @@ def _shared_pieces(passages: DataFrame, window: int, anchor_size: int) -> DataFr
         .groupBy(*place)
         .agg(F.collect_list("offset").alias("lone"))
     )
-    return _pieces(balanced_join(passages, lone, place, "left"), window, anchor_size, F.col("lone"))
+    # Both sides grow with the corpus. Identical rows are thinned out before they are shuffled.
+    marked = passages.dropDuplicates(place).join(checkpoint(lone).hint("merge"), place, "left")
+    return _pieces(marked, window, anchor_size, F.col("lone"))
 
 
 def _pieces(passages: DataFrame, window: int, anchor_size: int, skipped: Column) -> DataFrame:
@@ -223,7 +225,12 @@ def _pieces(passages: DataFrame, window: int, anchor_size: int, skipped: Column)
         cut_pieces,
         "doc long, text_hash int, start int, anchor long, content binary",
     )
-    return materialize(pieces.withColumn("digest", F.xxhash64("content")))
+    return materialize(_with_digest(pieces))
+
+
+def _with_digest(pieces: DataFrame) -> DataFrame:
+    """Add what stands for a piece's content, among those with its anchor, once that is dropped."""
+    return pieces.withColumn("digest", F.xxhash64("content"))
 
 
 def _anchors(data: np.ndarray, window: int, anchor_size: int) -> tuple[np.ndarray, np.ndarray]:
