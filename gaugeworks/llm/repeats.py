@@ -17,18 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.arrays import (
-    RollingHash,
-    binary_array,
-    expand,
-    flat_bytes,
-    running_total,
-    scramble,
-    sliding_min,
-)
+from gaugeworks.llm.arrays import binary_array, expand, flat_bytes, running_total, sliding_min
 from gaugeworks.llm.batches import Columns, map_batches, whole_groups, with_computed
 from gaugeworks.llm.columns import utf8
-from gaugeworks.llm.suffix_array import EnhancedSuffixArray
+from gaugeworks.llm.suffix_array import EnhancedSuffixArray, byte_hashes
 from gaugeworks.operators.joins import balanced_join
 from gaugeworks.runtime import checkpoint, materialize, releasing_shuffles
 
@@ -212,11 +204,11 @@ def _pieces(passages: DataFrame, window: int, anchor_size: int, skipped: Column)
             wanted[offsets[lone.value_parent_indices()] + lone.flatten().to_numpy()] = False
             found = _cut(_anchors(data, window, anchor_size)[1], offsets, window)
             row, offset, size, anchor = np.array(found)[:, wanted[offsets[found[0]] + found[1]]]
-            piece, byte = expand(size)
+            text, begins = data.tobytes(), (offsets[row] + offset).tolist()
             yield {name: batch[name].take(row) for name in _DOCUMENT} | {
                 "start": batch["start"].to_numpy()[row] + offset,
                 "anchor": anchor,
-                "content": binary_array(data[(offsets[row] + offset)[piece] + byte], size),
+                "content": [text[at : at + n] for at, n in zip(begins, size.tolist())],
             }
 
     skipped = skipped.cast("array<int>").alias("skipped")
@@ -235,7 +227,7 @@ def _with_digest(pieces: DataFrame) -> DataFrame:
 
 def _anchors(data: np.ndarray, window: int, anchor_size: int) -> tuple[np.ndarray, np.ndarray]:
     """At each position, the hash of ``anchor_size`` bytes, and the least of those in a window."""
-    hashes = RollingHash(scramble(np.arange(256))[data]).windows(anchor_size).view(np.int64)
+    hashes = byte_hashes(data, anchor_size)
     return hashes, sliding_min(hashes, window - anchor_size + 1)
 
 

@@ -9,7 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gaugeworks.llm.arrays import expand, running_total
+from gaugeworks.llm.arrays import RollingHash, expand, running_total, scramble
+from gaugeworks.llm.words import repeats
 
 # What stands before the first byte of a piece. It differs from everything, even from itself.
 _EDGE = -1
@@ -19,12 +20,16 @@ class EnhancedSuffixArray:
     """The suffixes of at least ``min_length`` bytes, in sorted order.
 
     For each there is its ``piece``, its ``offset`` in that, its ``length``, the byte ``before``
-    it, and ``common``: how many bytes it shares with the suffix ranked just ahead of it.
+    it, and ``common``: how many bytes it shares with the suffix ranked just ahead of it. A suffix
+    that is no whole piece, and whose first ``min_length`` bytes are unique, lies in no interval
+    that matters and is left out before sorting.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, min_length: int):
         sizes = np.diff(offsets)
         piece, offset = expand(sizes - min_length + 1)
+        shared, _ = repeats(byte_hashes(data, min_length)[offsets[piece] + offset])
+        piece, offset = piece[shared | (offset == 0)], offset[shared | (offset == 0)]
         at, length = offsets[piece] + offset, sizes[piece] - offset
         keys = _sort_keys(data, at, length)
         order = np.argsort(keys.view(f"S{keys.shape[1]}").ravel(), kind="stable")
@@ -73,6 +78,11 @@ class EnhancedSuffixArray:
                 stack.append((shared, first))
 
 
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes from each position that has that many."""
+    return RollingHash(scramble(np.arange(256)).take(data)).windows(size).view(np.int64)
+
+
 def _sort_keys(data: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Each suffix padded with zeros and then its length, which orders those that end in zeros."""
     width = int(length.max()) + 4
