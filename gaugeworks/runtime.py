@@ -85,7 +85,9 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _copy(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(
+        folder.path, compression="zstd"
+    )
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
