@@ -291,9 +291,11 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> Columns:
     start, end = (row << 32 | field.to_numpy() for field in spans.flatten().flatten())
     reached = np.maximum.accumulate(end)
     opens = start > np.append(-1, reached)[:-1]
-    row, start, end = row[opens], start[opens] & 0xFFFFFFFF, reached[np.roll(opens, -1)] & 0xFFFFFFFF
+    row = row[opens]
+    start, end = start[opens] - (row << 32), reached[np.roll(opens, -1)] - (row << 32)
     turns = np.column_stack([offsets[row] + start, offsets[row] + end]).ravel()
-    kept = np.repeat(np.arange(len(turns) + 1) % 2 == 0, np.diff(turns, prepend=0, append=len(data)))
+    stretches = np.diff(turns, prepend=0, append=len(data))
+    kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     removed = np.bincount(row, end - start, len(texts)).astype(np.int64)
     runs = pa.StructArray.from_arrays([start, end], ["start", "end"])
     run_offsets = pa.array(running_total(np.bincount(row, minlength=len(texts))), pa.int32())
