@@ -24,26 +24,22 @@ def breach_warnings(
 ) -> DataFrame:
     """For each facility and hour within the limit, the chance of a breach in the next hours.
 
-    A logistic regression weighs the present turbidity, its rise since the hour before, and the
-    change in residual chlorine, which suspended matter uses up. Breaches are rare, so a small
-    network could not support more features. Rows are returned from ``held_out_from`` on.
+    A logistic regression weighs the present turbidity and its rise since the hour before. On the
+    last week of the training period, chlorine, acidity and longer trends added nothing to those.
+    Rows are returned from ``held_out_from`` on.
     """
     order = timeline("faculty_code")
-
-    def change(column: str, hours: int) -> Column:
-        return F.zeroifnull(F.col(column) - F.avg(column).over(order.rangeBetween(-hours, -1)))
-
-    changes = {"rise": change("level", 1), "chlorine_change": change("chlorine", 24)}
+    rise = F.zeroifnull(F.col("level") - F.avg("level").over(order.rangeBetween(-1, -1)))
     breached = F.max("tb_now").over(order.rangeBetween(1, hours_ahead)) > TURBIDITY_LIMIT
     series = materialize(
-        hourly(readings, ["faculty_code"], tb_now=F.max(valid("tb")), chlorine=F.avg(valid("cl")))
+        hourly(readings, ["faculty_code"], tb_now=F.max(valid("tb")))
         .withColumn("level", F.log(F.col("tb_now") + _CLEAR))
-        .withColumns(changes | {"breached": breached})
+        .withColumns({"rise": rise, "breached": breached})
         .where(F.col("tb_now") <= TURBIDITY_LIMIT)
     )
     cut = hour_number(start_of(F.lit(held_out_from)))
     training = series.where(F.col("hour") + hours_ahead < cut)
-    probability = fit_probability(training, ["level", *changes], "breached")
+    probability = fit_probability(training, ["level", "rise"], "breached")
     return series.where(F.col("hour") >= cut).select(
         "faculty_code",
         hour_start("hour").alias("hour_start"),
