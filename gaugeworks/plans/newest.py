@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.feeds import LAYOUTS
 from gaugeworks.functions.times import batch_hour, moment
+from gaugeworks.operators.pruning import written_at
 from gaugeworks.sources.inputs import Inputs
 from gaugeworks.sources.replies import narrowed, read_records
 
@@ -24,13 +25,14 @@ def newest_run(inputs: Inputs, feed: str, before: datetime = datetime.max) -> da
     def newest_among(replies: DataFrame) -> datetime | None:
         return read_records(replies, layout).agg(F.max(run)).first()[0]
 
-    runs, size = inputs.log(feed).select(run).distinct(), 1
+    log, written, size = inputs.log(feed), written_at(), 1
+    runs = log.groupBy(run).agg(F.min(written).alias("oldest"), F.max(written).alias("newest"))
     while True:
         last_runs = runs.where(run < moment(before)).orderBy(run.desc()).limit(size)
-        start = last_runs.agg(F.min(run)).first()[0]
+        start, *files = last_runs.agg(F.min(run), F.min("oldest"), F.max("newest")).first()
         if start is None:
             return None
-        group = inputs.log(feed, only=(run >= moment(start)) & (run < moment(before)))
+        group = log.where(written.between(*files) & (run >= moment(start)) & (run < moment(before)))
         if size == 1 and newest_among(group.limit(_FIRST_LOOK)):
             return start
         if found := newest_among(group):
