@@ -23,6 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY_BYTES = 32 << 20
 
 _IDS_PER_FEED = 1 << 14
+_IDS, _TEXT = "token_ids array<int>", "decoded_text string"
 
 
 @dataclass(frozen=True)
@@ -53,19 +54,18 @@ class Vocabulary:
         """A getter for use in tasks. A worker keeps the states it has built from task to task."""
         return once_per_worker(spark, partial(TextEncoder, pattern=self.pattern), self.ranks)
 
+    def shared_tokens(self, spark: SparkSession) -> Callable[[], np.ndarray]:
+        """A getter of the bytes of each id, for use in tasks."""
+        return once_per_worker(spark, token_table, self.ranks)
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Add ``token_ids``: the ids of the whole text, however long, without special tokens.
 
     A null or empty text has no ids. Each row is encoded on its own, so repeated rows stay.
     """
-    shared_encoder = vocabulary.shared_encoder(docs.sparkSession)
-
-    def token_ids(texts: pa.Array) -> Columns:
-        readable = (data.decode(errors="replace") for data in texts.to_pylist())
-        return {"token_ids": shared_encoder().encode(readable)}
-
-    return with_computed(docs, token_ids, "token_ids array<int>", utf8(text))
+    token_ids = partial(_token_ids, vocabulary.shared_encoder(docs.sparkSession))
+    return with_computed(docs, token_ids, _IDS, utf8(text))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -> DataFrame:
@@ -74,15 +74,32 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -
     A null or empty list gives the empty text. Null ids, unknown ids and bytes that form no
     character give U+FFFD. Each row is decoded on its own, so repeated rows stay.
     """
-    shared_tokens = once_per_worker(rows.sparkSession, token_table, vocabulary.ranks)
+    decoded_text = partial(_decoded_text, vocabulary.shared_tokens(rows.sparkSession))
+    return with_computed(rows, decoded_text, _TEXT, F.col(ids))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    encoder = vocabulary.shared_encoder(docs.sparkSession)
+    tokens = vocabulary.shared_tokens(docs.sparkSession)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        encoded = _token_ids(encoder, texts)
+        return {**encoded, **_decoded_text(tokens, encoded["token_ids"])}
+
+    return with_computed(docs, there_and_back, f"{_IDS}, {_TEXT}", utf8(text))
+
+
+def _token_ids(encoder: Callable[[], TextEncoder], texts: pa.Array) -> Columns:
+    readable = (data.decode(errors="replace") for data in texts.to_pylist())
+    return {"token_ids": encoder().encode(readable)}
 
-    def decoded_text(lists: pa.Array) -> Columns:
-        decoder = StreamingDecoder(shared_tokens())
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        return {"decoded_text": [_stream(decoder, row) for row in np.split(flat, ends)[:-1]]}
 
-    return with_computed(rows, decoded_text, "decoded_text string", F.col(ids))
+def _decoded_text(tokens: Callable[[], np.ndarray], lists: pa.Array) -> Columns:
+    decoder = StreamingDecoder(tokens())
+    flat = lists.flatten().fill_null(-1).to_numpy()
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return {"decoded_text": [_stream(decoder, row) for row in np.split(flat, ends)[:-1]]}
 
 
 def _stream(decoder: StreamingDecoder, ids: np.ndarray) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.boosting import BoostedTrees
-from gaugeworks.llm.bpe import Vocabulary, decode, encode
+from gaugeworks.llm.bpe import Vocabulary, encode_and_decode
 from gaugeworks.llm.decontamination import find_contamination
 from gaugeworks.llm.extraction import extract_text
 from gaugeworks.llm.quality import score_quality, train_classifier
@@ -33,9 +33,8 @@ def byte_bpe_round_trip(
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's token ids, with their count and digests by which to check a stored copy."""
-    encoded = encode(docs.select("doc_id", "text"), vocabulary).drop("text")
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode(encoded, vocabulary).select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),
