@@ -8,9 +8,9 @@
    (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 4. The exact weighted Jaccard similarity of the two bags of shingles decides.
 
-Two kinds of window are passed over because they cannot be the best match: those in which the share
-of known shingles is below the threshold, and those that begin with an unknown shingle. So the
-corpus is read once, and of its text only the hashes of known shingles are ever shuffled.
+Windows are passed over only if they cannot be the best match: where the share of known shingles is
+below the threshold, where no item of their size has any shingle nearby, or where they begin with an
+unknown shingle. So the corpus is read once, and only the hashes of known shingles are shuffled.
 """
 
 from collections.abc import Callable
@@ -140,22 +140,23 @@ def _matches(
         _shingles(benchmark, "item_id", "text", how.shingle_words)
         .groupBy(F.col("key").alias("item"), "shingle")
         .agg(F.size(F.collect_set("position")).alias("copies"))
+        .withColumn("size", F.sum("copies").over(Window.partitionBy("item")).cast("int"))
     )
-    by_size = bags.groupBy("item").agg(F.sum("copies").alias("size")).groupBy("size").count()
+    by_size = bags.groupBy("size").agg(F.count_distinct("item"))
     # Sizes are few: n different ones take a benchmark of over n * n / 2 words.
     items_of_size = dict(by_size.collect())
     n_items, sizes = sum(items_of_size.values()), sorted(items_of_size) or [1]
     unknown_weight = ceil(_WEIGHT_UNIT * log(1 + n_items))
     rarity = F.log(1 + n_items / F.count("*"))
     weight = F.least(F.ceil(_WEIGHT_UNIT * rarity), F.lit(unknown_weight))
-    weights = materialize(bags.groupBy("shingle").agg(weight.alias("weight")))
+    size_range = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    weights = materialize(bags.groupBy("shingle").agg(weight.alias("weight"), *size_range))
 
     ballot = _Ballot(_stride(sizes) + sizes[-1])
     items = (
         balanced_join(bags, weights, ["shingle"])
-        .groupBy("item")
+        .groupBy("item", "size")
         .agg(
-            F.sum("copies").cast("int").alias("size"),
             F.sum(F.col("copies") * F.col("weight")).alias("item_weight"),
             ballot.tally(lambda vote: F.sum(vote * F.col("copies"))).alias("votes"),
         )
@@ -174,7 +175,7 @@ def _matches(
         .where(F.col("distance") <= how.radius)
         .drop("block_key", "fingerprint", "item_fingerprint")
     )
-    verified = _similarities(candidates, stretches, bags, unknown_weight)
+    verified = _similarities(candidates, stretches, bags.drop("size"), unknown_weight)
     best = F.struct(
         F.col("start").alias("start_word"),
         (F.col("size") + how.shingle_words - 1).alias("n_words"),
@@ -209,6 +210,7 @@ def _stretches(known: DataFrame, sizes: list[int], ballot: _Ballot, threshold: f
 
     ``hits`` are the shingles in order. ``votes[i]`` are the counters over the first ``i`` of
     them, and ``hits_before[p]`` is how many lie in the first ``p`` positions from ``origin``.
+    ``sizes`` include those of all items that share a shingle with the stretch.
     """
     stride = _stride(sizes)
     earliest_start = f"greatest(position - {sizes[-1] - 1}, 0)"
@@ -226,11 +228,17 @@ def _stretches(known: DataFrame, sizes: list[int], ballot: _Ballot, threshold: f
         .distinct()
         .withColumn("votes", ballot.tally(lambda vote: F.sum(vote).over(so_far)))
         .groupBy("doc", "origin")
-        .agg(F.expr("sort_array(collect_list(struct(position, shingle, weight, votes))) AS hits"))
-        .where(F.size("hits") >= threshold * sizes[0] - _ROUNDING)
+        .agg(
+            F.expr("sort_array(collect_list(struct(position, shingle, weight, votes))) AS hits"),
+            F.min("smallest").alias("smallest"),
+            F.max("largest").alias("largest"),
+        )
+        .where(F.size("hits") >= threshold * F.col("smallest") - _ROUNDING)
+        .withColumn("sizes", _constants(sizes))
         .selectExpr(
             "doc",
             "origin",
+            "filter(sizes, size -> size BETWEEN smallest AND largest) AS sizes",
             "transform(hits, hit -> struct(hit.position, hit.shingle, hit.weight)) AS hits",
             f"array_prepend(hits.votes, array_repeat(0L, {ballot.width})) AS votes",
             f"flatten(transform(hits, (hit, i) -> array_repeat(i, {gap}))) AS hits_before",
@@ -248,7 +256,7 @@ def _windows(
     return (
         stretches.select("*", F.posexplode("hits.position").alias("first", "start"))
         .where(F.col("start") - F.col("origin") < _stride(sizes))
-        .withColumn("size", F.explode(_constants(sizes)))
+        .withColumn("size", F.explode("sizes"))
         .withColumn("stop", stop)
         .where(F.col("stop") - F.col("first") >= threshold * F.col("size") - _ROUNDING)
         .select("doc", "origin", "start", "size", "first", "stop", fingerprint.alias("fingerprint"))
