@@ -52,15 +52,17 @@ def remove_repeats(
     with one id are ordered by a hash. Rows with equal id and text are one document: all of them
     are returned, with the same result.
     """
-    packed = docs.select(F.struct("*").alias("row"), *_identified(doc_id, text))
+    *key, content = _identified(doc_id, text)
     with releasing_shuffles(docs.sparkSession):
-        found = _occurrences(packed.drop("row"), min_length, shard_pieces, nested=False)
+        found = _occurrences(docs.select(*key, content), min_length, shard_pieces, nested=False)
         later = found.where("(doc, text_hash, start) != first")
         span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-        spans = later.groupBy(*_DOCUMENT).agg(F.collect_set(span).alias("spans"))
-        marked = balanced_join(packed, spans, _DOCUMENT, "left")
+        spans = checkpoint(later.groupBy(*_DOCUMENT).agg(F.collect_set(span).alias("spans")))
+    # The spans grow with the corpus and their key is the document, so this is a plain merge join.
+    packed = docs.select(F.struct("*").alias("row"), *key)
+    marked = packed.join(spans.hint("merge"), _DOCUMENT, "left")
     schema = "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
-    cut = with_computed(marked, _cut_out, schema, F.col("content"), F.array_sort("spans"))
+    cut = with_computed(marked, _cut_out, schema, utf8(f"row.{text}"), F.array_sort("spans"))
     row = F.col("row")
     for name in ("removed_spans", "kept_bytes"):
         row = row.withField(name, F.col(name))
