@@ -261,24 +261,47 @@ def _cut(
 def _shard_repeats(shard: pa.RecordBatch, window: int, nested: bool) -> Columns:
     """One row for each maximal repeat of the shard and each place in a piece that has it."""
     suffixes = EnhancedSuffixArray(*flat_bytes(shard["content"]), window)
-    lengths, first_rank, stop = suffixes.maximal_repeats(shard["copies"].to_numpy()).T
-    group, member = expand(stop - first_rank)
-    rank, length = first_rank[group] + member, lengths[group]
-    piece, offset = suffixes.piece[rank], suffixes.offset[rank]
+    piece, offset = suffixes.piece, suffixes.offset
+    groups = suffixes.maximal_repeats(shard["copies"].to_numpy())
+    length, bounds = groups[:, 0], groups[:, 1:]
+
     doc, text_hash, start = (field.to_numpy()[piece] for field in shard["first"].flatten())
     start = start + offset.astype(np.int32)
-    earliest = np.lexsort((start, text_hash, doc, group))[running_total(stop - first_rank)[group]]
-    rows = np.arange(len(group))
-    if not nested:
-        rows = _outermost(2 * piece + (earliest == rows), offset, offset + length)
-    first = [field[earliest[rows]] for field in (doc, text_hash, start)]
-    return {name: shard[name].take(piece[rows]) for name in ("digest", "anchor")} | {
-        "offset": offset[rows],
-        "length": length[rows],
+    by_place = np.lexsort((start, text_hash, doc))
+    earliest = by_place[np.minimum.reduceat(np.append(by_place.argsort(), 0), bounds.ravel())[::2]]
+
+    if nested:
+        group, member = expand(bounds[:, 1] - bounds[:, 0])
+        rank = bounds[group, 0] + member
+    else:
+        group, rank = _longest_matches(bounds, earliest, len(piece))
+        owner = 2 * piece[rank] + (earliest[group] == rank)
+        needed = _outermost(owner, offset[rank], offset[rank] + length[group])
+        group, rank = group[needed], rank[needed]
+    first = [field[earliest[group]] for field in (doc, text_hash, start)]
+    return {name: shard[name].take(piece[rank]) for name in ("digest", "anchor")} | {
+        "offset": offset[rank],
+        "length": length[group],
         "first": pa.StructArray.from_arrays(first, [*_DOCUMENT, "start"]),
     }
 
 
+def _longest_matches(
+    bounds: np.ndarray, earliest: np.ndarray, n_suffixes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pair each suffix with its deepest group, and each group's earliest with the group around it.
+
+    That includes every suffix's longest match with an earlier place, in linear space. The groups
+    come in the order of the scan: each after those inside it.
+    """
+    deepest, around = np.full(n_suffixes, -1), np.empty(len(bounds), np.int64)
+    for group, (first, stop) in reversed(list(enumerate(bounds.tolist()))):
+        around[group] = deepest[first]
+        deepest[first:stop] = group
+    group, rank = np.append(deepest, around), np.append(np.arange(n_suffixes), earliest)
+    return group[group >= 0], rank[group >= 0]
+
+
 def _outermost(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The indices of the spans that lie inside no other span of the same owner."""
     order = np.lexsort((-end, start, owner))
