@@ -1,5 +1,6 @@
 """The main text of web pages, read through a wrapper that is learned for each host."""
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
@@ -214,7 +215,11 @@ def _article(page: Term) -> Term:
 def _holder_of_article(siblings: tuple[Term, ...]) -> Term | None:
     """The container with the headline and a fair share of the text, or else with most of it."""
     total = sum(map(_weight, siblings))
-    containers = [term for term in siblings if term.label.tag not in _PROSE_TAGS]
+    # An article may go on over several like sections, none of which holds it alone.
+    sections = Counter(term.label for term in siblings if _is_section(term))
+    containers = [
+        term for term in siblings if term.label.tag not in _PROSE_TAGS and sections[term.label] < 2
+    ]
     for term in containers:
         headline = sum(_weight(inner) for inner in walk(term) if inner.label.tag == "h1")
         if _has_headline(term) and _weight(term) - headline > total * _FAIR_SHARE:
@@ -226,6 +231,11 @@ def _holder_of_article(siblings: tuple[Term, ...]) -> Term | None:
     return None
 
 
+def _is_section(term: Term) -> bool:
+    named = term.label.tag == "section" or bool(term.label.name)
+    return named and any(c.label.tag in _PROSE_TAGS and _is_prose(c) for c in term.children)
+
+
 def _has_headline(term: Term) -> bool:
     headings = (inner for inner in walk(term) if inner.label.tag == "h1")
     return any(map(_is_prose, headings))

@@ -23,10 +23,13 @@ _ENDS = {
 # Tags, and words in a class, id or role, by which pages mark what surrounds their content.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog footer header"
-    " masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo"
-    " related replies reply share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad adbox ads alert complementary contentinfo dialog gdpr header modal promo related replies"
+    " reply share sharing social".split()
+)
+# These leave no doubt even inside a longer word, as in commentlist or topnav.
+_FURNITURE_STEM = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|masthead|menu"
+    "|nav(?:bar|igation)?$|newsletter|notice|pagination|popup|sidebar|sponsor|subscribe$"
 )
 # Deeper elements are merged into their parent, which keeps their text.
 MAX_DEPTH = 64
@@ -112,8 +115,8 @@ def _start(tag: str, attributes: str, opened: list[str]) -> Start:
         given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
         name = _SERIAL.sub("", next(iter(names.split()), ""))[:64]
-        words = _NAME_WORD.findall(_MERE_TRAIT.sub("", names))
-        signs |= _FURNITURE_WORDS.intersection(map(str.lower, words))
+        words = map(str.lower, _NAME_WORD.findall(_MERE_TRAIT.sub("", names)))
+        signs |= {w for w in words if w in _FURNITURE_WORDS or _FURNITURE_STEM.search(w)}
         if "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "")):
             signs.add("hidden")
         if given.get("role") == "main":

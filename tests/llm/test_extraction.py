@@ -101,8 +101,10 @@ def test_the_article_of_a_page_that_the_wrapper_has_not_seen(layout):
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("no markup", "no markup"),
+        ("<section><h1>a</h1><p>long part</section><section><p>b</section>", "a long part b"),
+        ("<p class=topnav>x<p class=commentary>kept<p id=commentlist2>y", "kept"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_broken_and_unusual_markup(html, text):
     assert main_text(html) == text
