@@ -84,11 +84,12 @@ def drop_near_duplicates(
     first = F.min_by("key", F.struct(F.isnull("key.id"), "key"))
     staying = members.groupBy("root").agg(first.alias(key)).select(key)
     copies = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    # With keys of the very same type, the window and the join share one shuffle of the texts.
     return (
-        docs.withColumn(key, row_key(doc_id, text))
+        docs.withColumn(key, row_key(doc_id, text).cast(staying.schema[key].dataType))
         .withColumn(place, F.row_number().over(copies))
         .where(F.col(place) == 1)
-        .join(staying, key, "left_semi")
+        .join(staying.hint("merge"), key)
         .drop(key, place)
     )
 

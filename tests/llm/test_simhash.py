@@ -15,6 +15,7 @@ from gaugeworks.llm.simhash import (
     with_fingerprints,
 )
 from tests.building import bag, frame
+from tests.comparing import plan
 from tests.llm.texts import ODD_TEXTS, documents, prose, records
 
 ALL_BITS = (1 << 64) - 1
@@ -70,7 +71,9 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     groups = bag(near_duplicate_groups(docs), "doc_id", "component_id")
     assert groups == {(5, 3): 1, (3, 3): 3, (None, 3): 1, (9, 8): 1, (8, 8): 1, (None, None): 1}
     extra = ("_key", "_place", "root", "fingerprint")
-    assert bag(drop_near_duplicates(docs)) == Counter(rows[n] + extra for n in (1, 4, 6, 7))
+    staying = drop_near_duplicates(docs)
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan(staying))) == 1
+    assert bag(staying) == Counter(rows[n] + extra for n in (1, 4, 6, 7))
 
 
 def test_an_empty_table(spark):
