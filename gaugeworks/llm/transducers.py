@@ -5,9 +5,9 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import regex
 
 from gaugeworks.llm.arrays import expand, flat_bytes, running_total
+from gaugeworks.llm.splitting import Splitter
 
 # The symbol after the last byte of a piece. It empties the transducer.
 END = 256
@@ -162,13 +162,13 @@ class TextEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._transducer = MergeTransducer(ranks)
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The ids of each text."""
         pieces, bounds = [], [0]
         for text in texts:
-            pieces += self._pattern.findall(text, concurrent=False)
+            pieces += self._splitter.split(text)
             bounds.append(len(pieces))
         data, offsets = flat_bytes(pa.array(pieces, pa.large_string()))
         ids, counts = self._transducer.feed(np.insert(data.astype(np.int32), offsets[1:], END))

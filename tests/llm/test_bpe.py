@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from gaugeworks.llm.bpe import Vocabulary, decode, encode
 from gaugeworks.llm.jobs import byte_bpe_round_trip
+from gaugeworks.llm.splitting import Splitter
 from gaugeworks.llm.transducers import (
     END,
     MergeTransducer,
@@ -29,11 +30,24 @@ def encoder(vocabulary):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F) | st.sampled_from(" \n'est한😀"))))
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'est한😀"))))
 def test_any_texts_get_the_ids_of_tiktoken(encoder, expected_ids, texts):
     assert encoder.encode(texts).to_pylist() == list(map(expected_ids, texts))
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(kind):
+    text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    expected = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    matched = Splitter(kind).split(text)
+    assert set(matched) == set(expected.decode(expected.encode_ordinary(text)))
+
+
+def test_a_newly_assigned_letter_keeps_the_ids_that_it_had(encoder, expected_ids):
+    texts = ["a\ua7ce's 1\U00011de0't", "\U000323b0'll do", "café's"]
+    assert encoder.encode(texts).to_pylist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     draw = Random(seed)
