@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from gaugeworks import marts, tables
 from gaugeworks.feeds.bills import energy_bills
 from gaugeworks.feeds.electricity import electricity_usage
-from gaugeworks.plans.newest import newest_run, run_replies
+from gaugeworks.plans.newest import newest_run
 from gaugeworks.plans.quarantine import load_good_replies
 from gaugeworks.plans.registers import Registers
 from gaugeworks.schemas import INPUT_TABLES
@@ -37,14 +37,13 @@ def _load_newest_run(
     """Replace a table and its export by the newest run with records, unless it holds that run."""
     table = warehouse.table(spec)
     run = newest_run(inputs, feed)
-    if run is None:
+    if run.time is None:
         table.create_if_missing()
         return table.read()
-    replies = run_replies(inputs, feed, run)
-    source = f"{replies.count()} replies of {run}"
+    source = f"{run.n_replies} replies of {run.time}"
     if table.snapshot().notes.get("source") != source:
         publish = partial(warehouse.publish, spec, export=True, source=source)
-        load_good_replies(warehouse, feed, replies, lambda good: publish(clean(good)))
+        load_good_replies(warehouse, feed, run.replies, lambda good: publish(clean(good)))
     return table.read()
 
 

@@ -11,7 +11,7 @@ from gaugeworks.feeds.industrial import SampleFeed, industrial_samples
 from gaugeworks.feeds.solar import accepted, solar_generation
 from gaugeworks.operators.merge import first_writes
 from gaugeworks.plans.industrial import SAMPLE_HISTORIES
-from gaugeworks.plans.newest import newest_run, run_replies
+from gaugeworks.plans.newest import newest_run
 from gaugeworks.plans.registers import Registers
 from gaugeworks.provinces import Provinces
 from gaugeworks.runtime import materialize
@@ -88,7 +88,7 @@ class Loaded:
         return marts.district_bills(self.bills(), self.registers.districts(), self.provinces)
 
     def _newest_run(self, feed: str) -> DataFrame:
-        return run_replies(self.inputs, feed, newest_run(self.inputs, feed))
+        return newest_run(self.inputs, feed).replies
 
     def _stored(self, spec: TableSpec) -> DataFrame | None:
         return self.warehouse.read(spec) if self._output_dir else None

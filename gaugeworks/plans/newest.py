@@ -1,6 +1,7 @@
 """Picking the newest run or poll that has records out of a reply log."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,16 @@ from gaugeworks.sources.replies import narrowed, read_records
 _FIRST_LOOK = 50
 
 
-def newest_run(inputs: Inputs, feed: str, before: datetime = datetime.max) -> datetime | None:
-    """The greatest ``run_utc`` that has a record, found without decoding the whole log.
+class Run(NamedTuple):
+    """The replies that share a ``run_utc``. Where no run qualifies, there is no time or reply."""
+
+    time: datetime | None
+    replies: DataFrame
+    n_replies: int
+
+
+def newest_run(inputs: Inputs, feed: str, before: datetime = datetime.max) -> Run:
+    """The last run that has a record, found without decoding the whole log.
 
     Usually a first look at a few replies of the last run settles it. If not, the search goes
     backwards through that run and then through ever larger groups of runs.
@@ -26,17 +35,21 @@ def newest_run(inputs: Inputs, feed: str, before: datetime = datetime.max) -> da
         return read_records(replies, layout).agg(F.max(run)).first()[0]
 
     log, written, size = inputs.log(feed), written_at(), 1
-    runs = log.groupBy(run).agg(F.min(written).alias("oldest"), F.max(written).alias("newest"))
+    runs = log.groupBy(run).agg(
+        F.count("*").alias("n"), F.min(written).alias("oldest"), F.max(written).alias("newest")
+    )
     while True:
         last_runs = runs.where(run < moment(before)).orderBy(run.desc()).limit(size)
-        start, *files = last_runs.agg(F.min(run), F.min("oldest"), F.max("newest")).first()
+        figures = last_runs.agg(F.min(run), F.sum("n"), F.min("oldest"), F.max("newest"))
+        start, n_replies, *files = figures.first()
         if start is None:
-            return None
+            return Run(None, log.limit(0), 0)
         group = log.where(written.between(*files) & (run >= moment(start)) & (run < moment(before)))
         if size == 1 and newest_among(group.limit(_FIRST_LOOK)):
-            return start
+            return Run(start, group, n_replies)
         if found := newest_among(group):
-            return found
+            replies = run_replies(inputs, feed, found)
+            return Run(found, replies, replies.count())
         before, size = start, size * 4
 
 
@@ -47,5 +60,5 @@ def run_replies(inputs: Inputs, feed: str, run: datetime | None) -> DataFrame:
 
 def newest_poll_replies(inputs: Inputs, feed: str) -> DataFrame:
     """The replies of the newest batch hour that has a record. It may span several runs."""
-    run = newest_run(inputs, feed)
+    run = newest_run(inputs, feed).time
     return inputs.log(feed, only=batch_hour() == batch_hour(moment(run)) if run else F.lit(False))

@@ -17,7 +17,7 @@ from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.merge import first_writes
 from gaugeworks.operators.pruning import at_times_of
 from gaugeworks.operators.shapes import stack
-from gaugeworks.plans.newest import newest_run, run_replies
+from gaugeworks.plans.newest import newest_run
 from gaugeworks.runtime import checkpoint, materialize
 from gaugeworks.schemas import POLLUTANTS
 from gaugeworks.sources.inputs import Inputs
@@ -71,8 +71,8 @@ def refresh_changes(
 ) -> DataFrame:
     """What the newest full refresh with records changes against the one before, if any."""
     latest = newest_run(inputs, feed)
-    previous = newest_run(inputs, feed, before=latest) if latest else None
-    older, newer = (clean(run_replies(inputs, feed, run)) for run in (previous, latest))
+    previous = newest_run(inputs, feed, before=latest.time) if latest.time else latest
+    older, newer = clean(previous.replies), clean(latest.replies)
     return changed_rows(older, newer, identity)
 
 
