@@ -18,7 +18,7 @@ from gaugeworks.plans.newest import newest_poll_replies
 from gaugeworks.plans.quarantine import load_good_replies
 from gaugeworks.plans.staging import stage_latest
 from gaugeworks.provinces import Provinces
-from gaugeworks.runtime import materialize, materialized, together
+from gaugeworks.runtime import alongside, materialize, materialized
 from gaugeworks.sinks.csv import archive_csv
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
@@ -102,12 +102,17 @@ class HourlyJob:
 
         The merge commits last. Every step before it can be repeated, so a restart needs no repair.
         """
-        with materialized(self.spark, self._clean(replies)) as readings:
-            steps = [self.start_history, lambda: stage_latest(self.staging, readings, "batch_hour")]
+        with (
+            alongside(self.spark, self.start_history) as wait_for_history,
+            materialized(self.spark, self._clean(replies)) as readings,
+        ):
+            steps = [lambda: stage_latest(self.staging, readings, "batch_hour")]
             if archive:
                 steps.append(lambda: self._archive(readings))
-            together(self.spark, *steps)
-            self.history.merge(readings, replies, "batch_hour", null_safe=null_safe, **notes)
+            wait_for_history()
+            self.history.merge(
+                readings, replies, "batch_hour", null_safe=null_safe, beside=steps, **notes
+            )
 
     def start_history(self) -> None:
         """Create the history from the earlier readings, unless it is there."""

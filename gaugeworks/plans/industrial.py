@@ -29,8 +29,10 @@ def load_samples(inputs: Inputs, warehouse: Warehouse, feed: SampleFeed) -> Data
     if backlog := find_backlog(inputs, "industrial", history, own=feed.own):
         decoded = industrial_samples(backlog.replies, Registers(inputs, warehouse).plants(), feed)
         with materialized(warehouse.spark, decoded) as samples:
-            stage_latest(staging, samples, "run_utc", export)
-            history.merge(samples, backlog.replies, "run_utc", bookmark=backlog.bookmark)
+            steps = [lambda: stage_latest(staging, samples, "run_utc", export)]
+            history.merge(
+                samples, backlog.replies, "run_utc", beside=steps, bookmark=backlog.bookmark
+            )
     return history.read()
 
 

@@ -108,6 +108,21 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once. All of them end before the first failure is raised."""
+    with alongside(spark, *actions) as results:
+        return results()
+
+
+@contextmanager
+def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[Callable[[], list]]:
+    """Run actions while the block does, which gets a function that waits for their results.
+
+    None of them outlasts the block, and a failure is raised even if the block never waited.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+
+        def results() -> list:
+            return [future.result() for future in futures]
+
+        yield results
+    results()

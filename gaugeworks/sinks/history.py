@@ -1,5 +1,6 @@
 """An insert-only table that applies every reply exactly once."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.files import Location
 from gaugeworks.operators.merge import first_writes
 from gaugeworks.operators.pruning import may_occur_in
-from gaugeworks.runtime import together
+from gaugeworks.runtime import alongside, together
 from gaugeworks.sinks.snapshots import Snapshot
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.table import Table
@@ -74,22 +75,34 @@ class History:
         return rows.join(applied, list(_LEDGER.key), "left_anti")
 
     def merge(
-        self, rows: DataFrame, replies: DataFrame, batch: str, *, null_safe: bool = False, **notes
+        self,
+        rows: DataFrame,
+        replies: DataFrame,
+        batch: str,
+        *,
+        null_safe: bool = False,
+        beside: Sequence[Callable[[], object]] = (),
+        **notes,
     ) -> None:
         """Insert the ``rows`` whose key is new, and note their ``replies`` as applied.
 
         ``rows`` carry the ``run_utc`` and ``response_id`` of their reply. The outcome is that
         of merging them one ``batch`` value at a time; see :func:`first_writes`.
+
+        The steps ``beside`` run meanwhile. The merge commits only once all of them have succeeded.
         """
         key, last_run = self.spec.key, self.last_run()
-        if last_run and (rows.agg(F.min("run_utc")).first()[0] or datetime.max) <= last_run:
-            rows = self.unapplied(rows)
-        inserted, progress = together(
-            self.spark,
-            lambda: first_writes(rows, key, batch, self.read_near(rows), null_safe=null_safe),
-            lambda: self._enter(replies),
-        )
-        self.table.append(_single(inserted), **progress, **notes)
+        with alongside(self.spark, *beside) as wait_for_steps:
+            if last_run and (rows.agg(F.min("run_utc")).first()[0] or datetime.max) <= last_run:
+                rows = self.unapplied(rows)
+            inserted, progress = together(
+                self.spark,
+                lambda: first_writes(rows, key, batch, self.read_near(rows), null_safe=null_safe),
+                lambda: self._enter(replies),
+            )
+            self.table.append(
+                _single(inserted), check=lambda _: wait_for_steps(), **progress, **notes
+            )
 
     def append(self, rows: DataFrame, replies: DataFrame, **notes) -> None:
         """Add ``rows`` with no key check, and note their ``replies`` as applied."""

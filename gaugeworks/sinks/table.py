@@ -67,7 +67,9 @@ class Table:
         """Make ``rows`` the whole content."""
         return self._store(rows, self.snapshot(-1), check, **notes)
 
-    def append(self, rows: DataFrame, onto: Snapshot | None = None, **notes) -> Snapshot:
+    def append(
+        self, rows: DataFrame, onto: Snapshot | None = None, check: Check | None = None, **notes
+    ) -> Snapshot:
         """Add ``rows`` with no key check, to the newest version unless another is named.
 
         Scattered partitions are folded into the same write. So the number of folders follows the
@@ -76,7 +78,7 @@ class Table:
         before = onto or self.snapshot()
         if scattered := before.scattered():
             rows = before.read(scattered).unionByName(rows.select(self.spec.column_names))
-        return self._store(rows, before.without(scattered), **notes)
+        return self._store(rows, before.without(scattered), check, **notes)
 
     def replace_partitions(
         self,

@@ -92,7 +92,10 @@ def test_a_rerun_or_an_empty_poll_touches_no_file(spark, folder, output):
     assert files_below(f"{output}/raw_data") | files_below(f"{output}/csv") == stored
 
 
-@pytest.mark.parametrize("step", [(Table, "replace"), (History, "read_near"), (Commits, "commit")])
+@pytest.mark.parametrize(
+    "step",
+    [(Table, "replace"), (hourly, "archive_csv"), (History, "read_near"), (Commits, "commit")],
+)
 def test_a_stopped_load_is_invisible_and_a_restart_applies_it_once(
     spark, folder, output, warehouse, step
 ):

@@ -1,9 +1,10 @@
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
 
 from gaugeworks.files import Location
-from gaugeworks.runtime import materialized, shared_folder, together
+from gaugeworks.runtime import alongside, materialized, shared_folder, together
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -39,3 +40,12 @@ def test_side_by_side_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def test_an_action_runs_during_its_block_and_its_failure_is_never_lost(spark):
+    entered = Event()
+    with alongside(spark, lambda: entered.wait(timeout=30)) as results:
+        entered.set()
+        assert results() == [True]
+    with pytest.raises(ZeroDivisionError), alongside(spark, lambda: 1 / 0):
+        pass
