@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from gaugeworks.llm.batches import BATCH_BYTES, Columns, each_row, map_batches, with_computed
 from gaugeworks.llm.columns import unused_name, utf8
-from gaugeworks.llm.markup import Text, tokenize
+from gaugeworks.llm.markup import HEADING_TAGS, Text, tokenize
 from gaugeworks.llm.wrappers import (
     Slot,
     Term,
@@ -34,7 +34,7 @@ MAX_WRAPPER_TERMS = 1000
 MIN_TEMPLATE_PAGES = 3
 
 _FAIR_SHARE = 0.2
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 th".split())
+_HEADINGS = HEADING_TAGS | {"th"}
 _PROSE_TAGS = _HEADINGS | {"#text", "p", "pre", "blockquote"}
 _FRAME_TAGS = frozenset("aside footer header nav".split())
 
@@ -83,7 +83,7 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     # Where nothing varies, the host has shown only copies of one page.
     if all(map(_is_template, _slots(matched))):
         matched = page
-    slots = _content_slots(_article(_without_furniture(matched, _weight(matched))))
+    slots = _content_slots(_article(_without_furniture(matched)))
     blocks = [token.text for token in tokens if isinstance(token, Text)]
     return " ".join(blocks[at] for at in sorted(at for slot in slots for at in slot.blocks))
 
@@ -183,21 +183,32 @@ def _weight(term: Term) -> float:
     return per_page / 100 if slot.constant is not None and slot.pages > 1 else per_page
 
 
-def _without_furniture(term: Term, page_weight: float) -> Term:
-    kept = [
-        _without_furniture(child, page_weight) if child.children else child
-        for child in term.children
-        if not child.label.furniture or _wraps_page(child, page_weight)
-    ]
-    return Term(term.label, tuple(kept), None, term.optional, term.repeated)
+def _without_furniture(page: Term) -> Term:
+    page_weight, page_landmarks = _weight(page), _count_landmarks(page)
+
+    def wraps_page(term: Term) -> bool:
+        """Whether this only sounds like furniture, like a form around the whole page."""
+        if term.label.tag in _FRAME_TAGS:
+            return False
+        tags = {inner.label.tag for inner in walk(term)}
+        if "main" in tags:
+            return True
+        has_story = "h1" in tags or "article" in tags and _count_landmarks(term) == page_landmarks
+        return has_story and _weight(term) > page_weight / 2
+
+    def pruned(term: Term) -> Term:
+        kept = (child for child in term.children if not child.label.furniture or wraps_page(child))
+        return term._replace(children=tuple(map(pruned, kept))) if term.children else term
+
+    return pruned(page)
 
 
-def _wraps_page(term: Term, page_weight: float) -> bool:
-    """Whether this only sounds like furniture, like a form around the whole page."""
-    if term.label.tag in _FRAME_TAGS:
-        return False
-    tags = {inner.label.tag for inner in walk(term)}
-    return "main" in tags or "h1" in tags and _weight(term) > page_weight / 2
+def _count_landmarks(term: Term) -> int:
+    """How many articles and headlines there are in the term."""
+    return sum(
+        inner.label.tag == "article" or inner.label.tag == "h1" and _is_prose(inner)
+        for inner in walk(term)
+    )
 
 
 def _article(page: Term) -> Term:

@@ -11,6 +11,7 @@ _BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p"
     " pre section select summary table tbody td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # For a tag whose end may be left out, the open elements that its next start ends.
 _ENDS = {
     "li": {"li"},
@@ -45,8 +46,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+(?![a-z])")
-# A class such as has-sidebar or tag-social does not say what the element is.
-_MERE_TRAIT = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
+# A class such as has-sidebar, comments-open or entry-header does not make an element furniture.
+_HARMLESS_NAME = re.compile(
+    r"\b(?:has|with|without|no|category|tag)[-_]\S*"
+    r"|(?<!\S)[a-z]++[-_](?:open|closed|enabled|disabled)(?!\S)"
+    r"|\b(?:article|entry|post|story)[-_]+header\b"
+)
 _SERIAL = re.compile(r"[-_]\d+|\d{3,}")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
@@ -113,15 +118,18 @@ def _start(tag: str, attributes: str, opened: list[str]) -> Start:
     name, signs = "", {tag} & _FURNITURE_TAGS
     if attributes:
         given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        # The id of a heading usually spells out its text, as in related-work.
+        if tag in HEADING_TAGS and not given.get("id", "").isalnum():
+            given.pop("id", None)
         names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
         name = _SERIAL.sub("", next(iter(names.split()), ""))[:64]
-        words = map(str.lower, _NAME_WORD.findall(_MERE_TRAIT.sub("", names)))
+        words = map(str.lower, _NAME_WORD.findall(_HARMLESS_NAME.sub("", names)))
         signs |= {w for w in words if w in _FURNITURE_WORDS or _FURNITURE_STEM.search(w)}
         if "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "")):
             signs.add("hidden")
         if given.get("role") == "main":
             tag = "main"
     # An article's own header holds its headline.
-    if signs and "article" in opened:
+    if signs and ("article" in opened or "main" in opened):
         signs.discard("header")
     return Start(tag, name, bool(signs))

@@ -110,6 +110,24 @@ def test_broken_and_unusual_markup(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article class='post comments-open'><h2>Title</h2><p>{}</article><article>x</article>",
+        "<div class='content sidebar-right'><article><h2>Title</h2><p>{}</article></div>",
+        "<div class=post><div class=entry-header><h1>Title</h1></div><div><p>{}</div></div>",
+        "<header>Site</header><main><header><h1>Title</h1></header><p>{}</main>",
+        "<article><h2 id=related-work>Title</h2><p>{}<h3 id=comments>No comments</h3></article>",
+        "<article><h2>Title</h2><p>{0}</article><div id=comments><article>{0} {0} {0}</article>",
+        "<div><h1>Title</h1><p>{0}</div><div id=comments><article>{0} {0} {0}</article></div>",
+    ],
+    ids=range(7),
+)
+def test_a_name_that_only_sounds_like_furniture_costs_no_part_of_the_article(html):
+    story = "The whole of the story, from its start to its end."
+    assert main_text(html.format(story)) == f"Title {story}"
+
+
 def test_constant_text_leaves_an_article_but_its_headings_stay():
     html = "<article class='post tag-social'><h2>Summary</h2><p>{}</p><div>Like us!</div></article>"
     first, *others = (html.format(f"The findings of study {n} in full.") for n in range(4))
