@@ -1,16 +1,20 @@
 """A forgiving reader of HTML: from a page to a balanced stream of block tags and text."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
 # Tags that end a block of text. Any other tag is markup within a block.
 _BLOCK_TAGS = frozenset(
-    "address article aside blockquote button caption center dd details dialog div dl dt fieldset"
-    " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p"
-    " pre section select summary table tbody td tfoot th thead tr ul".split()
+    "address article aside audio blockquote button canvas caption center dd details dialog div dl"
+    " dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu"
+    " nav object ol p pre search section select summary table tbody td tfoot th thead tr ul"
+    " video".split()
 )
+# Tags that may hold an advert or hidden text in the middle of a block.
+_INSERT_TAGS = frozenset("a ins small span".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # For a tag whose end may be left out, the open elements that its next start ends.
 _ENDS = {
@@ -22,10 +26,14 @@ _ENDS = {
     "tr": {"tr", "td", "th"},
 }
 # Tags, and words in a class, id or role, by which pages mark what surrounds their content.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    "ad adbox ads alert complementary contentinfo dialog gdpr header modal promo related replies"
-    " reply share sharing social".split()
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object search select"
+    " video".split()
+)
+_ADVERT_WORDS = frozenset("ad adbox ads adsbygoogle advert advertisement sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert complementary contentinfo dialog disqus gdpr header modal promo related replies reply"
+    " respond share sharing social".split()
 )
 # These leave no doubt even inside a longer word, as in commentlist or topnav.
 _FURNITURE_STEM = re.compile(
@@ -45,6 +53,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+_SELF_CLOSED = re.compile(r"""(?:["']|\s[^\s=/]*+)/\Z""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+(?![a-z])")
 # A class such as has-sidebar, comments-open or entry-header does not make an element furniture.
 _HARMLESS_NAME = re.compile(
@@ -78,19 +87,17 @@ END = None
 def tokenize(html: str) -> Iterator[Start | Text | None]:
     """The page's tokens, in which every ``Start`` has its ``END`` whatever the page left out.
 
-    Comments, scripts, styles and the title give no tokens. In a ``Text``, character references
-    are decoded and white space is single spaces.
+    Comments, scripts, styles and the title give no tokens, nor do adverts and hidden text within
+    a block. In a ``Text``, character references are decoded and white space is single spaces.
     """
     opened: list[str] = []
     run: list[str] = []
     link_chars, in_link = 0, False
-    parts = _MARKUP.split(html) + [None, "/", "html", ""]
-    for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+    for text, closing, tag, attributes in _visible_pieces(html, opened):
         if text:
             run.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             link_chars += len(run[-1].strip()) if in_link else 0
-        tag = tag and tag.lower()
-        if tag not in _BLOCK_TAGS and tag != "html":
+        if not _is_block(tag) and tag != "html":
             if tag in ("br", "hr"):
                 run.append(" ")
             elif tag == "a":
@@ -105,7 +112,7 @@ def tokenize(html: str) -> Iterator[Start | Text | None]:
                 if opened.pop() == tag:
                     break
         elif tag != "html":
-            while opened and (opened[-1] == "p" or opened[-1] in _ENDS.get(tag, ())):
+            while _ends_innermost(tag, opened):
                 opened.pop()
                 yield END
             if len(opened) < MAX_DEPTH:
@@ -114,18 +121,72 @@ def tokenize(html: str) -> Iterator[Start | Text | None]:
     yield from [END] * len(opened)
 
 
+def _visible_pieces(html: str, opened: list[str]) -> Iterator[tuple[str, str, str, str]]:
+    """Each text, with the slash, name and attributes of the tag after it, passing over inserts.
+
+    An insert that is never closed ends with its block. ``opened`` is the reader's list of those.
+    """
+    insert, inside = "", Counter()
+    parts = _MARKUP.split(html) + [None, "/", "html", ""]
+    for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        tag = tag.lower() if tag else ""
+        if not insert:
+            if tag in _INSERT_TAGS and not closing and _marks_insert(attributes):
+                insert, inside = tag, Counter([tag])
+            yield text, closing, "" if insert else tag, attributes
+        elif closing and inside[tag]:
+            inside[tag] -= 1
+            insert = insert if inside[insert] else ""
+        elif tag in (*opened, "html") if closing else _ends_innermost(tag, opened):
+            insert = ""
+            yield "", closing, tag, attributes
+        elif not closing:
+            inside[tag] += 1
+
+
+def _is_block(tag: str) -> bool:
+    """A custom element counts as a block only if it is furniture, like ``<cookie-banner>``."""
+    return tag in _BLOCK_TAGS or "-" in tag and bool(_furniture_words(tag))
+
+
+def _ends_innermost(tag: str, opened: list[str]) -> bool:
+    return bool(opened) and _is_block(tag) and opened[-1] in ("p", *_ENDS.get(tag, ()))
+
+
+def _marks_insert(attributes: str) -> bool:
+    if not attributes or _SELF_CLOSED.search(attributes):
+        return False
+    given = _parsed(attributes)
+    return _is_hidden(given) or "class" in given and bool(_words(given["class"]) & _ADVERT_WORDS)
+
+
+def _parsed(attributes: str) -> dict[str, str]:
+    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(given: dict[str, str]) -> bool:
+    return "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
+
+
+def _words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))))
+
+
+def _furniture_words(names: str) -> set[str]:
+    return {w for w in _words(names) if w in _FURNITURE_WORDS or _FURNITURE_STEM.search(w)}
+
+
 def _start(tag: str, attributes: str, opened: list[str]) -> Start:
-    name, signs = "", {tag} & _FURNITURE_TAGS
+    name, signs = "", _furniture_words(tag) if "-" in tag else {tag} & _FURNITURE_TAGS
     if attributes:
-        given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        given = _parsed(attributes)
         # The id of a heading usually spells out its text, as in related-work.
         if tag in HEADING_TAGS and not given.get("id", "").isalnum():
             given.pop("id", None)
         names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
         name = _SERIAL.sub("", next(iter(names.split()), ""))[:64]
-        words = map(str.lower, _NAME_WORD.findall(_HARMLESS_NAME.sub("", names)))
-        signs |= {w for w in words if w in _FURNITURE_WORDS or _FURNITURE_STEM.search(w)}
-        if "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "")):
+        signs |= _furniture_words(names) | {given.get("role")} & _FURNITURE_TAGS
+        if _is_hidden(given):
             signs.add("hidden")
         if given.get("role") == "main":
             tag = "main"

@@ -128,6 +128,25 @@ def test_a_name_that_only_sounds_like_furniture_costs_no_part_of_the_article(htm
     assert main_text(html.format(story)) == f"Title {story}"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<p>o<span hidden>no</span>ne two<span style='display: none'>no<span>no</span>no</span>",
+        "<p>one <ins class=adsbygoogle>buy</ins> <a class=sponsored href=/>buy<br></a> two",
+        "<p>one</p><a class=ad href=/><div><p>buy</p></div></a><p>two",
+        "<p>one<span hidden>never closed<p>two<span hidden>nor this",
+        "<div>one<span class=ad>never closed</div><p><span hidden/>two",
+        "<p>one</p><cookie-banner><p>accept</p></cookie-banner><amp-ad>buy</amp-ad><p>two",
+        "<p>one <video src=x>Your browser cannot play this.</video> two",
+        "<p>one</p><div role=search>find</div><p>two</p><div id=disqus_thread>first!</div>",
+        "<pre>one <span class=hljs-comment>t<local-time>w</local-time>o</span></pre>",
+    ],
+    ids=range(9),
+)
+def test_adverts_and_hidden_text_inside_an_article_go_and_the_text_around_them_stays(html):
+    assert main_text(f"<article>{html}") == "one two"
+
+
 def test_constant_text_leaves_an_article_but_its_headings_stay():
     html = "<article class='post tag-social'><h2>Summary</h2><p>{}</p><div>Like us!</div></article>"
     first, *others = (html.format(f"The findings of study {n} in full.") for n in range(4))
