@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 from gaugeworks.llm.columns import row_key
 from gaugeworks.runtime import scratch_folder
 
+_ASSIGNED = r"(?:[=:]|=>)[ \t]{0,8}"
+_VALUE = r"[!#$%*+\-./0-9=?@A-Z^_a-z~]{8,}+"
+# A link is no value itself, so that the values in its query are found.
+_LINK = r"//|[\w./-]*+\?\w++="
 _CANDIDATE_FORMS = (
-    # A private key in PEM form.
-    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{1,36}-----",
+    # A private key in PEM or PGP form, with any header lines. Its end may have been cut off.
+    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:\s++[\w-]++: (?:[^\r\n]{0,80}+(?=[\r\n])|\S++)){0,4}+"
+    r"(?:[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{1,36}-----|(?:\s*+[A-Za-z0-9+/=\\]{20,}+)++)",
     # The password in a URL.
     r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)",
-    # A value that is assigned to something.
-    r"""(?<=[=:] ?["']?)(?!//|=)[!#$%*+\-./0-9=?@A-Z^_a-z~]{8,}+(?!\p{L})""",
+    # An assigned value in quotes, which may hold more symbols, unless it refers to a variable.
+    rf"""(?<=["'])(?<={_ASSIGNED}["'])(?![$%]?[{{(<])[!#-&(-.0-9;<>-~]{{8,}}+(?=["'])""",
+    # Any other value that is assigned to something, or that is all an XML element holds.
+    rf"""(?=\S{{8}})(?<={_ASSIGNED}["']?)(?!=|{_LINK}){_VALUE}(?!\p{{L}})""",
+    rf"(?<=>){_VALUE}(?=</)",
     # A long run with a digit or an inner capital.
     r"(?<![_+/-])(?=[\w+/-]{16})(?=.[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:\.[\w-]{16,}+){0,2}+={0,2}",
 )
@@ -41,14 +50,17 @@ DICTIONARY = """
     text the this time tion token true type update user util value version view with word work your
 """.split()
 # Words before a value that announce a credential, or something harmless.
-_SECRET_WORDS = "secret|token|passw(?:or)?d|pwd|passphrase|credentials?|bearer|authorization|key"
+_SECRET_WORDS = (
+    "secret|token|passw(?:or)?d|_pass|pwd|passphrase|credentials?|key"
+    "|bearer|authorization(?:: basic)?"
+)
 _HARMLESS_WORDS = (
     r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|id|version|name|public.key"
 )
 _EXAMPLE_WORDS = r"example|sample|dummy|fake|placeholder|e\.g\."
 # How the keys of common providers begin.
 _PROVIDER_PREFIXES = (
-    "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|eyJ|-----BEGIN"
+    "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|hf_|npm_|xox[abprs]-|[sr]k[-_]|eyJ|-----BEGIN"
 )
 # Paths of samples, of settings, and of lists of checksums.
 _PATH_KINDS = ("test|example|sample|fixture|mock", r"\.env|config|secret|credential", r"lock|\.sum")
@@ -221,7 +233,7 @@ def _each_feature() -> Iterator[str]:
     for ending in (
         rf"(?:{_SECRET_WORDS})(?: is)?\W{{0,8}}$",
         rf"(?<![a-z])(?:{_HARMLESS_WORDS})\W{{0,8}}$",
-        r"""[=:] ?["']?$""",
+        rf"""{_ASSIGNED}["']?$""",
         r"://[^\s:/@]+:$",
     ):
         yield f"lower(c.before) RLIKE {_raw(ending)}"

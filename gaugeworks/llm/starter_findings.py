@@ -19,7 +19,7 @@ _STOCKS = {
     "base32": list(string.ascii_uppercase + "234567"),
     "base62": list(string.ascii_letters + string.digits),
     "base64": list(string.ascii_letters + string.digits + "+/"),
-    "typed": list(string.ascii_letters + string.digits * 2 + "!#$%*?^"),
+    "typed": list(string.ascii_letters + string.digits * 2 + "!#$%&()*?^"),
     "syllable": "ble ch con de en er eau ing ion is la ment nd ou re sch st th ung ver".split(),
     "word": DICTIONARY,
     "Word": [word.title() for word in DICTIONARY],
@@ -32,12 +32,14 @@ _STOCKS["SYLLABLE"] = [syllable.upper() for syllable in _STOCKS["syllable"]]
 _NAMED_SECRET = (
     'token = "?"', 'TOKEN = "?"', "api_key=?", 'client_secret: "?",', '"password": "?",',
     "export SECRET_ACCESS_KEY=?", "Authorization: Bearer ?", "the password is ?", "passwd: ?",
+    '"password" => "?",', "<password>?</password>", "Authorization: Basic ?", "DB_PASS=?",
 )
 _NAMED_HARMLESS = (
     "commit ?", 'sha256 = "?"', "checksum: ?", '"request_id": "?",', "etag=?", 'name = "?"',
     "version: ?", "md5 ?", 'public_key = "?"',
 )
 _UNNAMED = ("?", "?.", "(?)", 'value = "?"', "see: ?")
+_AS_REFERENCE = ("v=?", "ref=?", 'class="?"', "<code>?</code>", "order: ?")
 _IN_URL = ("postgres://app:?@db.invalid/main", "https://deploy:?@git.invalid/")
 _AS_EXAMPLE = ('for example token = "?"', 'api_key = "?" # dummy value', "fake password: ?")
 _ANYWHERE = _NAMED_SECRET + _UNNAMED * 2
@@ -46,12 +48,14 @@ _RANDOM = ("{hex:32-32}", "{hex:40-40}", "{HEX:40-40}", "{hex:20-64}", "{base62:
 _PROVIDER_KEYS = (
     "AKIA{base32:16-16}", "ghp_{base62:36-36}", "AIza{base62:35-35}", "sk_live_{base62:24-32}",
     "xoxb-{digit:11-12}-{digit:11-13}-{base62:24-24}", "sk-{base62:32-48}",
-    "eyJ{base62:17-33}.eyJ{base62:24-90}.{base62:43-43}",
+    "hf_{base62:34-34}", "npm_{base62:36-36}", "eyJ{base62:17-33}.eyJ{base62:24-90}.{base62:43-43}",
+    "-----BEGIN RSA PRIVATE KEY----- DEK-Info: AES-128-CBC,{HEX:32-32} {base64:64-400}",
     "-----BEGIN PRIVATE KEY----- {base64:64-400} -----END PRIVATE KEY-----",
 )
 _PLACEHOLDERS = (
     "{WORD_:2-3}HERE", "your-{word:1-1}-{word:1-1}", "{x:8-40}", "{word:2-3}", "sk-{x:20-40}",
     "{word:1-1}.{word:1-1}.{word:1-2}", "{word:1-1}{Word:1-4}", "ghp_{x:36-36}",
+    "hf_{word:1-1}_{word:1-2}", "npm_{word:1-1}_{word:1-2}",
 )
 _ORDINARY = (
     "{digit:13-19}", "{digit:4-4}-{digit:4-4}-{digit:4-4}-{digit:4-4}", "{SYLLABLE:5-10}",
@@ -65,6 +69,7 @@ _KINDS = (
     (True, _RANDOM + ("{typed:10-20}",) * 3, _NAMED_SECRET + _IN_URL),
     (True, _PROVIDER_KEYS, _ANYWHERE),
     (False, _RANDOM + ("{base64:40-86}==",), _NAMED_HARMLESS + _UNNAMED[:3] + _AS_EXAMPLE),
+    (False, ("{base62:10-22}", "{typed:10-20}"), _NAMED_HARMLESS + _AS_REFERENCE * 2),
     (False, _PLACEHOLDERS, _NAMED_SECRET + _IN_URL + _AS_EXAMPLE),
     (False, _ORDINARY, _NAMED_HARMLESS + _UNNAMED * 3),
 )

@@ -58,6 +58,55 @@ def test_secrets_are_masked_and_their_lookalikes_are_not(spark, forest):
         assert (row["d"], row["row"]) == ("d", "row")
 
 
+def masked_texts(spark, forest, texts) -> list[str]:
+    docs = documents(spark, list(enumerate(texts)), "source")
+    return [row["text"] for row in records(redact_secrets(docs, forest))]
+
+
+def test_private_keys_are_masked_whole_in_every_form(spark, forest):
+    body = f"{MIXED}+{HEX[:27]}\n" * 3
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX[:32]}\n\n"
+
+    def armoured(kind: str, content: str) -> str:
+        return f"-----BEGIN {kind}-----\n{content}-----END {kind}-----"
+
+    keys = [
+        armoured("PRIVATE KEY", body),
+        armoured("RSA PRIVATE KEY", headers + body),
+        armoured("RSA PRIVATE KEY", headers + body).replace("\n", " "),
+        armoured("PGP PRIVATE KEY BLOCK", f"Comment: made up here\n\n{body}=AbC1\n"),
+        f"-----BEGIN OPENSSH PRIVATE KEY-----\n{body * 5000}".strip(),
+    ]
+    public = armoured("CERTIFICATE", body)
+    masked = masked_texts(spark, forest, [*(f"see {key} and so on" for key in keys), public])
+    assert masked == ["see [SECRET] and so on"] * len(keys) + [public]
+
+
+def test_a_password_is_masked_whole_however_it_is_assigned(spark, forest):
+    short, with_symbols = MIXED[:12], f"{MIXED[:9]}(&{MIXED[9:14]}"
+    assigned = [
+        ("'password' => '{}',", short),
+        ("password:\t{}", short),
+        ("password:    {}", short),
+        ("<password>{}</password>", short),
+        ("DB_PASS={}", short),
+        ('password = "{}"', with_symbols),
+        ("Authorization: Basic {}", f"{MIXED[:26]}=="),
+        ('href="/page?access_token={}&page=2"', MIXED),
+        ("log in with {} first", f"hf_{MIXED[:34]}"),
+    ]
+    harmless = [
+        f"https://video.invalid/watch?v={MIXED[:11]}",
+        f"<code>{short}</code>",
+        'password = "${DB_PASSWORD}"',
+        'password = "<your-password>"',
+        "fetch = hf_hub_download",
+    ]
+    texts = [form.format(value) for form, value in assigned]
+    expected = [form.format("[SECRET]") for form, _ in assigned]
+    assert masked_texts(spark, forest, texts + harmless) == expected + harmless
+
+
 def test_findings_give_their_place_in_long_and_repeated_texts(spark, forest):
     text = f'😀 commit {HEX} {prose(1, 40_000)} token = "{HEX}"' + f" secret={MIXED}" * 300
     docs = documents(spark, [(None, text), (None, text), (2, None)])
