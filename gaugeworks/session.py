@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session. With a class loader for that, tasks would ask the
+    # application over the network for every name that the code generator tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more classes than the default of 100, and the next load needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

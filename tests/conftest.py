@@ -21,7 +21,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone far from Korea and with daylight saving exposes any dependence on it.
         "spark.sql.session.timeZone": "America/New_York",
