@@ -187,28 +187,30 @@ def _without_furniture(page: Term) -> Term:
     page_weight, page_landmarks = _weight(page), _count_landmarks(page)
 
     def wraps_page(term: Term) -> bool:
-        """Whether this only sounds like furniture, like a form around the whole page."""
-        if term.label.tag in _FRAME_TAGS:
-            return False
+        """Whether this only looks like furniture: a form around the page, an unclosed header."""
         tags = {inner.label.tag for inner in walk(term)}
-        if "main" in tags:
-            return True
-        has_story = "h1" in tags or "article" in tags and _count_landmarks(term) == page_landmarks
-        return has_story and _weight(term) > page_weight / 2
+        signs = "h1" in tags, "article" in tags and _count_landmarks(term) == page_landmarks
+        has_story = all(signs) if term.label.tag in _FRAME_TAGS else any(signs)
+        return "main" in tags or has_story and _weight(term) > page_weight / 2
 
-    def pruned(term: Term) -> Term:
-        kept = (child for child in term.children if not child.label.furniture or wraps_page(child))
-        return term._replace(children=tuple(map(pruned, kept))) if term.children else term
+    def pruned(term: Term) -> Term | None:
+        if term.label.furniture and not wraps_page(term):
+            return _headline_of_header(term)
+        return term._replace(children=tuple(filter(None, map(pruned, term.children))))
 
     return pruned(page)
 
 
+def _headline_of_header(term: Term) -> Term | None:
+    """A header's headline belongs to the article if it changes from page to page."""
+    if "header" not in (term.label.tag, term.label.name):
+        return None
+    return next((part for part in walk(term) if part.label.tag == "h1" and _changes(part)), None)
+
+
 def _count_landmarks(term: Term) -> int:
     """How many articles and headlines there are in the term."""
-    return sum(
-        inner.label.tag == "article" or inner.label.tag == "h1" and _is_prose(inner)
-        for inner in walk(term)
-    )
+    return sum(inner.label.tag == "article" or _is_headline(inner) for inner in walk(term))
 
 
 def _article(page: Term) -> Term:
@@ -248,8 +250,16 @@ def _is_section(term: Term) -> bool:
 
 
 def _has_headline(term: Term) -> bool:
-    headings = (inner for inner in walk(term) if inner.label.tag == "h1")
-    return any(map(_is_prose, headings))
+    return any(map(_is_headline, walk(term)))
+
+
+def _is_headline(term: Term) -> bool:
+    """A linked ``<h1>`` is the site's name, unless it changes from page to page."""
+    return term.label.tag == "h1" and (_is_prose(term) or _changes(term))
+
+
+def _changes(term: Term) -> bool:
+    return any(slot.constant is None for slot in _slots(term))
 
 
 def _belongs_to_article(term: Term) -> bool:

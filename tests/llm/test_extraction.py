@@ -29,6 +29,14 @@ LAYOUTS = {
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{aside}</table>""",
     "inside a form": """<form><div class="page has-sidebar"><div class=menu>{links}</div>
         <div><h1>{title}</h1><div class=entry>{body}</div></div><div class=sidebar>{aside}""",
+    "linked headline": """<div class=a><h1><a href=/>Site</a></h1>{links}</div><div class=b><h1>
+        <a href=/self>{title}</a></h1><div class=c>{body}</div></div><div class=d>{aside}</div>""",
+    "headline in a header": """<header><h1>Site</h1>{links}</header><div class=post><header>
+        <h1>{title}</h1>{links}</header><div>{body}</div><footer>{aside}</footer></div>""",
+    "roles": """<div role=navigation>{links}</div><div role=main><div class=header><h1>{title}</h1>
+        </div>{body}</div><div role=complementary>{aside}</div>""",
+    "unclosed header": """<header><nav>{links}</nav><article><h1>{title}</h1>{body}</article>
+        <footer>{aside}</footer>""",
 }
 
 
