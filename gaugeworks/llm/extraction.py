@@ -16,19 +16,23 @@ from gaugeworks.llm.markup import HEADING_TAGS, Text, tokenize
 from gaugeworks.llm.wrappers import (
     Slot,
     Term,
+    count_unordered,
     from_json,
     generalise,
     page_expression,
     pattern,
+    placed_slots,
     to_json,
     walk,
+    with_slots,
 )
 from gaugeworks.operators.joins import balanced_join
+from gaugeworks.runtime import materialize
 
 # A host's page forms are aligned in this many parts, and then the parts with each other.
 HOST_PARTS = 64
-# A wrapper takes in no form that would give it more terms. A page of such a form is still aligned
-# with the wrapper when it is read, so this bounds memory without losing text.
+# A host whose forms together would have more terms gets a wrapper for each form. That bounds
+# memory by the size of a page, and every page still counts.
 MAX_WRAPPER_TERMS = 1000
 # Text is taken for part of the template once this many pages agree on it.
 MIN_TEMPLATE_PAGES = 3
@@ -40,15 +44,25 @@ _FRAME_TAGS = frozenset("aside footer header nav".split())
 
 
 def learn_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per ``host`` with its ``wrapper`` and a readable ``pattern``, from all its pages.
+    """Rows of ``host``, ``form``, ``wrapper`` and a readable ``pattern``, from all the pages.
+
+    Each host has one row with a null ``form``. If its forms are too varied for one wrapper, it also
+    has a row for each form, whose slots hold what all the host's pages show at the same place. The
+    row without a form then repeats the commonest one, for pages of forms that were not seen.
 
     No page is shuffled: each task first reduces its pages to their distinct forms. Pages whose
     URL is null or has no host belong to no wrapper.
     """
     hosted = pages.select(_host(url).alias("host"), utf8(html).alias("html")).where("host != ''")
-    forms = map_batches(hosted, _distinct_forms, "host string, form long, wrapper string")
+    schema = "host string, form long, wrapper string"
+    forms = materialize(map_batches(hosted, _distinct_forms, schema))
     parts = _combined(forms, F.col("form") % HOST_PARTS)
-    return _combined(parts, F.lit(0)).select("host", "wrapper", "pattern")
+    by_host = materialize(_combined(parts, F.lit(None)))
+    varied = by_host.where("wrapper IS NULL").select("host")
+    if varied.isEmpty():
+        return by_host
+    by_form = _form_wrappers(balanced_join(forms, varied, ["host"], "left_semi"))
+    return by_host.where("wrapper IS NOT NULL").unionByName(by_form)
 
 
 def extract_text(
@@ -56,7 +70,7 @@ def extract_text(
 ) -> DataFrame:
     """Add ``text``: the blocks of the page's article, in order and joined by single spaces.
 
-    Each page is aligned with its host's wrapper, from :func:`learn_wrappers` unless given. The
+    Each page is aligned with the wrapper of its form, from :func:`learn_wrappers` unless given. The
     article is the part of the wrapper whose slots hold most of the text that varies and is not
     links. Whatever is marked as a menu, advert, comment and so on, or never varies, is left out.
 
@@ -64,13 +78,11 @@ def extract_text(
     one without a wrapper is judged by itself. Of equal candidates the first is the article.
     Repeated rows stay, and copies of one page do not make its article a part of the template.
     """
-    if wrappers is None:
-        wrappers = learn_wrappers(pages, url=url, html=html)
-    host, wrapper = unused_name(pages, "_host"), unused_name(pages, "_wrapper")
-    by_host = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
-    paired = balanced_join(pages.withColumn(host, _host(url)), by_host, [host], "left")
+    known = learn_wrappers(pages, url=url, html=html) if wrappers is None else materialize(wrappers)
+    wrapper = unused_name(pages, "_wrapper")
+    paired = _with_wrapper(pages, known, wrapper, url, html)
     read = with_computed(paired, _main_texts, "text string", utf8(html), F.col(wrapper))
-    return read.drop(host, wrapper)
+    return read.drop(wrapper)
 
 
 def main_text(html: str, wrapper: Term | None = None) -> str:
@@ -93,13 +105,48 @@ def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.col(url).cast("string"), authority, 1))
 
 
+def _with_wrapper(
+    pages: DataFrame, wrappers: DataFrame, name: str, url: str, html: str
+) -> DataFrame:
+    """Add as ``name`` the wrapper of each page's form if there is one, or else that of its host."""
+    host, form, varied, own = (unused_name(pages, n) for n in ("_host", "_form", "_varied", "_own"))
+    wrappers = wrappers.select("host", "form", "wrapper").toDF(host, form, own)
+    by_host = wrappers.groupBy(host).agg(
+        F.max(F.when(F.isnull(form), F.col(own))).alias(name), (F.count(form) > 0).alias(varied)
+    )
+    paired = balanced_join(pages.withColumn(host, _host(url)), by_host, [host], "left")
+    by_form = wrappers.where(F.isnotnull(form))
+    if not by_form.isEmpty():
+        paired = with_computed(
+            paired,
+            lambda htmls: {form: _forms_of(htmls)},
+            f"{form} long",
+            F.when(F.col(varied), utf8(html)),
+        )
+        paired = balanced_join(paired, by_form, [host, form], "left")
+        paired = paired.withColumn(name, F.coalesce(own, name))
+    return paired.drop(host, form, varied, own)
+
+
+def _forms_of(pages: pa.Array) -> list[int | None]:
+    return [None if html is None else _form(pattern(_parsed(html))) for html in pages.to_pylist()]
+
+
+def _parsed(html: bytes) -> Term:
+    return page_expression(tokenize(html.decode(errors="replace")))
+
+
+def _form(written: str) -> int:
+    return xxh64_intdigest(written.encode()) >> 1
+
+
 def _distinct_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     forms: dict[tuple[str, int], Term] = {}
     held = 0
     for host, html in each_row(batches):
-        page = page_expression(tokenize(html.decode(errors="replace")))
+        page = _parsed(html)
         written = pattern(page)
-        if (key := (host, xxh64_intdigest(written.encode()) >> 1)) in forms:
+        if (key := (host, _form(written))) in forms:
             forms[key] = generalise(forms[key], page)
         else:
             forms[key], held = page, held + len(written)
@@ -109,25 +156,28 @@ def _distinct_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield _form_rows(forms)
 
 
-def _form_rows(forms: dict[tuple[str, int], Term]) -> Columns:
+def _form_rows(forms: dict[tuple[str, int | None], Term | None]) -> Columns:
     return {
         "host": [host for host, _ in forms],
         "form": [form for _, form in forms],
-        "wrapper": list(map(to_json, forms.values())),
-        "pattern": list(map(pattern, forms.values())),
+        "wrapper": [term and to_json(term) for term in forms.values()],
+        "pattern": [term and pattern(term) for term in forms.values()],
     }
 
 
 def _combined(forms: DataFrame, part: Column) -> DataFrame:
-    """Align the forms of each host and ``part``, in an order that no partitioning changes."""
+    """Align the forms of each host and ``part``, in an order that no partitioning changes.
+
+    The wrapper is null where they do not all fit into one.
+    """
 
     def align_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for key, rows in groupby(each_row(batches), lambda row: row[:2]):
             pooled = (
-                reduce(generalise, (from_json(row[3]) for row in same_form))
+                reduce(generalise, (row[3] and from_json(row[3]) for row in same_form))
                 for _, same_form in groupby(rows, lambda row: row[2])
             )
-            yield _form_rows({key: reduce(_extended, pooled)})
+            yield _form_rows({key: _common_wrapper(pooled)})
 
     parted = forms.select("host", part.cast("long").alias("part"), "form", "wrapper")
     in_order = parted.repartition("host", "part").sortWithinPartitions("host", "part", "form")
@@ -135,9 +185,57 @@ def _combined(forms: DataFrame, part: Column) -> DataFrame:
     return map_batches(in_order, align_forms, schema)
 
 
-def _extended(wrapper: Term, form: Term) -> Term:
-    wider = generalise(wrapper, form)
-    return wider if sum(1 for _ in walk(wider)) <= MAX_WRAPPER_TERMS else wrapper
+def _common_wrapper(forms: Iterator[Term | None]) -> Term | None:
+    """One wrapper for all the forms, unless it would be too large or lose the order they have."""
+    wrapper = next(forms)
+    for form in forms:
+        if not (wrapper and form):
+            return None
+        unordered = count_unordered(wrapper) + count_unordered(form)
+        wrapper = generalise(wrapper, form)
+        if count_unordered(wrapper) > unordered or len([*walk(wrapper)]) > MAX_WRAPPER_TERMS:
+            return None
+    return wrapper
+
+
+def _form_wrappers(forms: DataFrame) -> DataFrame:
+    """A wrapper for each form. Slots are pooled by host and place, so no task holds a host."""
+    schema = "slots array<struct<place long, pages long, chars long, links long, constant long>>"
+    distinct = _combined(forms, F.col("form"))
+    distinct = materialize(with_computed(distinct, _listed_slots, schema, F.col("wrapper")))
+    slots = distinct.select("host", "form", F.posexplode("slots").alias("at", "slot"))
+    slots = slots.select("host", "form", "at", "slot.*")
+    agreed = "if(count(constant) = count(*) AND min(constant) = max(constant), min(constant), null)"
+    pooled = slots.groupBy("host", "place").agg(
+        F.expr(f"array(sum(pages), sum(chars), sum(links), {agreed}) AS seen")
+    )
+    seen = (
+        balanced_join(slots, pooled, ["host", "place"])
+        .groupBy("host", "form")
+        .agg(
+            F.expr("sort_array(collect_list(struct(at, seen))).seen AS seen"),
+            F.max("pages").alias("pages"),
+        )
+    )
+    alone = distinct.withColumnRenamed("wrapper", "alone").join(seen, ["host", "form"], "left")
+    filled = with_computed(alone, _filled, "wrapper string", F.col("alone"), F.col("seen"))
+    filled = materialize(filled.select("host", "form", "wrapper", "pattern", "pages"))
+    commonest = F.max_by(F.struct("wrapper", "pattern"), F.struct("pages", "form"))
+    by_host = filled.groupBy("host").agg(commonest.alias("row")).select("host", "row.*")
+    return filled.drop("pages").unionByName(by_host, allowMissingColumns=True)
+
+
+def _listed_slots(wrappers: pa.Array) -> Columns:
+    terms = map(from_json, wrappers.to_pylist())
+    return {"slots": [[(at, *slot[:-1]) for at, slot in placed_slots(term)] for term in terms]}
+
+
+def _filled(wrappers: pa.Array, slots: pa.Array) -> Columns:
+    terms = (
+        with_slots(from_json(wrapper), (Slot(*slot) for slot in seen or ()))
+        for wrapper, seen in zip(wrappers.to_pylist(), slots.to_pylist())
+    )
+    return {"wrapper": list(map(to_json, terms))}
 
 
 def _main_texts(pages: pa.Array, wrappers: pa.Array) -> Columns:

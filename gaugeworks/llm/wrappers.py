@@ -10,12 +10,15 @@ be learned apart and then be combined.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import groupby
 from typing import NamedTuple
 from zlib import crc32
 
+from xxhash import xxh64_intdigest
+
 from gaugeworks.llm.markup import END, Start, Text
 
 TEXT, GROUP, PAGE = Start("#text"), Start("#group"), Start("#page")
@@ -96,6 +99,33 @@ def walk(term: Term) -> Iterator[Term]:
         waiting += term.children
 
 
+def count_unordered(term: Term) -> int:
+    """How many terms lie in groups ``(a? b? c?)+``, which a shorter sequence cannot align with."""
+    groups = (inner.children for inner in walk(term) if inner.label == GROUP)
+    return sum(len(body) for body in groups if all(child.optional for child in body))
+
+
+def placed_slots(term: Term, place: int = 0) -> Iterator[tuple[int, Slot]]:
+    """The slots in order, each with a hash of its path that is the same in every form that has it.
+
+    A step of the path is a label and its number among the siblings with that label.
+    """
+    if term.slot:
+        yield place, term.slot
+    seen = Counter()
+    for child in _ungrouped(term.children):
+        seen[child.label] += 1
+        step = ascii((*child.label, seen[child.label]))
+        yield from placed_slots(child, xxh64_intdigest(step.encode(), place) >> 1)
+
+
+def with_slots(term: Term, slots: Iterator[Slot]) -> Term:
+    """The term with other slots, given in the order of :func:`placed_slots`."""
+    if term.slot:
+        return term._replace(slot=next(slots))
+    return term._replace(children=tuple([with_slots(child, slots) for child in term.children]))
+
+
 def to_json(term: Term) -> str:
     return json.dumps(term, separators=(",", ":"))
 
@@ -227,15 +257,20 @@ def _alike(a: Term, b: Term) -> bool:
     return a.label == b.label and bool(telling or _outline(a) == _outline(b))
 
 
-def _bounded(terms: list[Term]) -> tuple[Term, ...]:
-    if len(terms) <= _LONG_SEQUENCE:
-        return tuple(terms)
-    by_label: dict[Start, list[Term]] = {}
-    waiting = terms[::-1]
+def _ungrouped(terms: Sequence[Term]) -> Iterator[Term]:
+    waiting = list(reversed(terms))
     while waiting:
         if (term := waiting.pop()).label == GROUP:
             waiting += term.children[::-1]
         else:
-            by_label.setdefault(term.label, []).append(term)
+            yield term
+
+
+def _bounded(terms: list[Term]) -> tuple[Term, ...]:
+    if len(terms) <= _LONG_SEQUENCE:
+        return tuple(terms)
+    by_label: dict[Start, list[Term]] = {}
+    for term in _ungrouped(terms):
+        by_label.setdefault(term.label, []).append(term)
     anything = tuple(_repetition(run)._replace(optional=True) for run in by_label.values())
     return (Term(GROUP, anything, repeated=True),)

@@ -180,6 +180,54 @@ def test_wrappers_do_not_depend_on_the_partitioning(spark):
     assert len(wrappers) == 2 and wrappers == bag(learn_wrappers(pages.repartition(5)))
 
 
+def post(name: str, seed: int) -> tuple[str, str]:
+    """A page whose headline only its own layout reveals, and whose last line only the host does."""
+    html, article = page("headline in a header", seed)
+    return html.replace("class=post", f"class={name}") + "<p>All rights are reserved.", article
+
+
+def spelled(number: int) -> str:
+    """A class name that is not taken for one with a serial number."""
+    return "k" + "x".join(str(number))
+
+
+def read_on_one_host(spark, htmls, wrappers=None) -> dict[str, str]:
+    read = extract_text(on_one_host(spark, htmls), wrappers)
+    return {row["html"]: row["text"] for row in records(read)}
+
+
+def on_one_host(spark, htmls):
+    return frame(spark, "url string, html string", [("//h.invalid", html) for html in htmls])
+
+
+@pytest.mark.parametrize("layouts", [2, 60, 300])
+def test_a_page_reads_the_same_however_many_layouts_its_host_has(spark, layouts):
+    posts = dict(post(spelled(n // 3), n) for n in range(3 * layouts)) | {"": ""}
+    assert read_on_one_host(spark, posts) == posts
+
+
+def test_forms_larger_than_a_wrapper_cost_no_page_its_headline(spark):
+    posts = dict(post("post", n) for n in range(4))
+    for n in range(12):
+        html, article = post(spelled(n // 2), 10 + n)
+        menu = (f"<div class={spelled(n + at)}>" * 30 + "x" + "</div>" * 30 for at in range(40))
+        posts[f"<nav>{''.join(menu)}</nav>{html}"] = article
+    assert read_on_one_host(spark, posts) == posts
+
+
+def test_a_host_with_an_id_on_every_page_is_learned_from_all_and_serves_new_pages(spark):
+    def with_id(n: int) -> tuple[str, str]:
+        html, article = post("post", n)
+        return f"{html}<aside><div id={spelled(n)}>More</div></aside>", article
+
+    known, new = dict(map(with_id, range(600))), dict(map(with_id, range(600, 604)))
+    wrappers = learn_wrappers(on_one_host(spark, known))
+    for row in records(wrappers):
+        assert max(t.slot.pages for t in walk(from_json(row["wrapper"])) if t.slot) == len(known)
+    assert bag(wrappers) == bag(learn_wrappers(on_one_host(spark, known).repartition(5)))
+    assert read_on_one_host(spark, new, wrappers) == new
+
+
 def test_an_empty_table(spark):
     assert records(extract_text(frame(spark, PAGES, []))) == []
 
