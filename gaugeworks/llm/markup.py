@@ -40,8 +40,9 @@ _FURNITURE_STEM = re.compile(
     "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|masthead|menu"
     "|nav(?:bar|igation)?$|newsletter|notice|pagination|popup|sidebar|sponsor|subscribe$"
 )
-# Deeper elements are merged into their parent, which keeps their text.
+# Deeper elements are merged into their parent, which keeps their text, unless they add a mark.
 MAX_DEPTH = 64
+_LANDMARK_TAGS = HEADING_TAGS | {"article", "main"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -84,13 +85,47 @@ class Text(NamedTuple):
 END = None
 
 
+class _OpenElements:
+    """All elements that await their end, including those that are too deep to give tokens."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self._counts = Counter()
+        self._deep_marks: dict[int, tuple] = {}
+
+    def __contains__(self, tag: str) -> bool:
+        return self._counts.get(tag, 0) > 0
+
+    def open(self, tag: str, start: Start) -> Iterator[Start]:
+        """A mark inside the same one adds nothing, which keeps the depth of the tokens bounded."""
+        if len(self.tags) < MAX_DEPTH:
+            yield start
+        elif start.furniture or start.tag in _LANDMARK_TAGS:
+            kind = start.tag if start.tag in _LANDMARK_TAGS or tag in _FURNITURE_TAGS else ""
+            mark = kind, start.furniture, "article" in self, "main" in self
+            if mark not in self._deep_marks.values():
+                self._deep_marks[len(self.tags)] = mark
+                yield start
+        self.tags.append(tag)
+        self._counts[tag] += 1
+
+    def close(self, tag: str) -> Iterator[None]:
+        """End the innermost element with this tag, if there is one, and all that it holds."""
+        while tag in self:
+            self._counts[innermost := self.tags.pop()] -= 1
+            if len(self.tags) < MAX_DEPTH or self._deep_marks.pop(len(self.tags), None):
+                yield END
+            if innermost == tag:
+                break
+
+
 def tokenize(html: str) -> Iterator[Start | Text | None]:
     """The page's tokens, in which every ``Start`` has its ``END`` whatever the page left out.
 
     Comments, scripts, styles and the title give no tokens, nor do adverts and hidden text within
     a block. In a ``Text``, character references are decoded and white space is single spaces.
     """
-    opened: list[str] = []
+    opened = _OpenElements()
     run: list[str] = []
     link_chars, in_link = 0, False
     for text, closing, tag, attributes in _visible_pieces(html, opened):
@@ -107,21 +142,16 @@ def tokenize(html: str) -> Iterator[Start | Text | None]:
             yield Text(block, min(link_chars, len(block)))
         run, link_chars = [], 0
         if closing:
-            while tag in opened:
-                yield END
-                if opened.pop() == tag:
-                    break
+            yield from opened.close(tag)
         elif tag != "html":
             while _ends_innermost(tag, opened):
-                opened.pop()
-                yield END
-            if len(opened) < MAX_DEPTH:
-                yield _start(tag, attributes, opened)
-                opened.append(tag)
-    yield from [END] * len(opened)
+                yield from opened.close(opened.tags[-1])
+            yield from opened.open(tag, _start(tag, attributes, opened))
+    while opened.tags:
+        yield from opened.close(opened.tags[-1])
 
 
-def _visible_pieces(html: str, opened: list[str]) -> Iterator[tuple[str, str, str, str]]:
+def _visible_pieces(html: str, opened: _OpenElements) -> Iterator[tuple[str, str, str, str]]:
     """Each text, with the slash, name and attributes of the tag after it, passing over inserts.
 
     An insert that is never closed ends with its block. ``opened`` is the reader's list of those.
@@ -137,7 +167,7 @@ def _visible_pieces(html: str, opened: list[str]) -> Iterator[tuple[str, str, st
         elif closing and inside[tag]:
             inside[tag] -= 1
             insert = insert if inside[insert] else ""
-        elif tag in (*opened, "html") if closing else _ends_innermost(tag, opened):
+        elif (tag in opened or tag == "html") if closing else _ends_innermost(tag, opened):
             insert = ""
             yield "", closing, tag, attributes
         elif not closing:
@@ -149,8 +179,8 @@ def _is_block(tag: str) -> bool:
     return tag in _BLOCK_TAGS or "-" in tag and bool(_furniture_words(tag))
 
 
-def _ends_innermost(tag: str, opened: list[str]) -> bool:
-    return bool(opened) and _is_block(tag) and opened[-1] in ("p", *_ENDS.get(tag, ()))
+def _ends_innermost(tag: str, opened: _OpenElements) -> bool:
+    return bool(opened.tags) and _is_block(tag) and opened.tags[-1] in ("p", *_ENDS.get(tag, ()))
 
 
 def _marks_insert(attributes: str) -> bool:
@@ -176,7 +206,7 @@ def _furniture_words(names: str) -> set[str]:
     return {w for w in _words(names) if w in _FURNITURE_WORDS or _FURNITURE_STEM.search(w)}
 
 
-def _start(tag: str, attributes: str, opened: list[str]) -> Start:
+def _start(tag: str, attributes: str, opened: _OpenElements) -> Start:
     name, signs = "", _furniture_words(tag) if "-" in tag else {tag} & _FURNITURE_TAGS
     if attributes:
         given = _parsed(attributes)

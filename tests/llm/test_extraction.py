@@ -155,6 +155,25 @@ def test_adverts_and_hidden_text_inside_an_article_go_and_the_text_around_them_s
     assert main_text(f"<article>{html}") == "one two"
 
 
+@pytest.mark.parametrize("depth", [3, 70, 5000])
+def test_the_end_tags_of_deep_elements_close_nothing_else(depth):
+    deep = "<div>" * depth + "deep" + "</div>" * depth
+    assert main_text(f"<div><article><p>one</p>{deep}<p>two</p></article></div>") == "one deep two"
+
+
+@pytest.mark.parametrize("depth", [3, 63, 70, 5000])
+@pytest.mark.parametrize("around", ["<div>", "<div class=sidebar-right>"])
+def test_articles_and_furniture_keep_their_marks_at_any_depth(around, depth):
+    html = """<nav>menu</nav><p>teaser<article><header><h1>Title</h1></header><p>The whole
+        <div class=ad>buy</div><p>story of the day.<footer>end</footer></article><p>more"""
+    assert main_text(around * depth + html) == "Title The whole story of the day."
+
+
+def test_marks_nested_without_end_can_be_read():
+    html = "<article><h1>Title</h1>" + "<nav><div class=ad><h2><aside>x" * 2000
+    assert main_text(html, from_json(to_json(wrapper_of(html)))) == "Title"
+
+
 def test_constant_text_leaves_an_article_but_its_headings_stay():
     html = "<article class='post tag-social'><h2>Summary</h2><p>{}</p><div>Like us!</div></article>"
     first, *others = (html.format(f"The findings of study {n} in full.") for n in range(4))
