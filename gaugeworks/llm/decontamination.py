@@ -6,7 +6,9 @@
    shingles known from the benchmark vote. Running totals make that a constant amount of work.
 3. A multi-index over blocks of the items' fingerprints yields every item within the radius
    (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
-4. The exact weighted Jaccard similarity of the two bags of shingles decides.
+4. A copy can fall outside any radius by chance. Those windows are found by a prefix filter: each
+   holds one of the item's rarest shingles, since the others weigh too little to meet the threshold.
+5. The exact weighted Jaccard similarity of the two bags of shingles decides.
 
 Windows are passed over only if they cannot be the best match: where the share of known shingles is
 below the threshold, where no item of their size has any shingle nearby, or where they begin with an
@@ -37,6 +39,7 @@ class Matching:
     """When a window counts as a copy of an item.
 
     At a similarity of 0.8, fingerprints differ in about 7 bits, half of the default ``radius``.
+    ``radius`` and ``blocks`` decide only by which way a copy is found, not whether it is.
     """
 
     shingle_words: int = 5
@@ -153,27 +156,37 @@ def _matches(
     weights = materialize(bags.groupBy("shingle").agg(weight.alias("weight"), *size_range))
 
     ballot = _Ballot(_stride(sizes) + sizes[-1])
-    items = (
-        balanced_join(bags, weights, ["shingle"])
-        .groupBy("item", "size")
+    weighted = balanced_join(bags, weights, ["shingle"])
+    items = materialize(
+        weighted.groupBy("item", "size")
         .agg(
             F.sum(F.col("copies") * F.col("weight")).alias("item_weight"),
             ballot.tally(lambda vote: F.sum(vote * F.col("copies"))).alias("votes"),
         )
         .withColumn("item_fingerprint", ballot.fingerprint("votes[{}]".format, "size"))
+        .drop("votes")
     )
-    index = hamming_index(items.drop("votes"), "item_fingerprint", how.radius, how.blocks)
+    index = hamming_index(items, "item_fingerprint", how.radius, how.blocks)
 
     shingles = _shingles(docs, doc_id, text, how.shingle_words).withColumnRenamed("key", "doc")
     known = balanced_join(shingles, weights, ["shingle"])
     stretches = checkpoint(_stretches(known, sizes, ballot, how.threshold))
     windows = _windows(stretches, sizes, ballot, how.threshold)
     probes = windows.withColumn("block_key", F.explode(block_keys(windows.fingerprint, how.blocks)))
+    indexed = balanced_join(probes, index, ["size", "block_key"]).drop("block_key")
+
+    suspects = _suspects(stretches, _prefixes(weighted, items, how.threshold), how.threshold)
+    their_sizes = suspects.groupBy("doc", "origin").agg(F.collect_set("size").alias("sizes"))
+    suspected = stretches.drop("sizes").join(their_sizes, ["doc", "origin"])
+    filtered = _windows(suspected, sizes, ballot, how.threshold).join(
+        suspects, ["doc", "origin", "size"]
+    )
+    distance = F.expr("bit_count(fingerprint ^ item_fingerprint)")
     candidates = (
-        balanced_join(probes, index, ["size", "block_key"])
-        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_fingerprint)"))
-        .where(F.col("distance") <= how.radius)
-        .drop("block_key", "fingerprint", "item_fingerprint")
+        indexed.where(distance <= how.radius)
+        .unionByName(filtered.where(distance > how.radius))
+        .withColumn("distance", distance)
+        .drop("fingerprint", "item_fingerprint")
     )
     verified = _similarities(candidates, stretches, bags.drop("size"), unknown_weight)
     best = F.struct(
@@ -263,6 +276,31 @@ def _windows(
     )
 
 
+def _prefixes(weighted: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Each item under its rarest shingles, up to where the rest weigh less than a copy shares."""
+    commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    so_far = F.sum(F.col("copies") * F.col("weight")).over(commonest_first)
+    return (
+        balanced_join(weighted.select("item", "shingle", so_far.alias("so_far")), items, ["item"])
+        .where(F.col("so_far") / F.col("item_weight") >= threshold - _ROUNDING)
+        .drop("so_far")
+    )
+
+
+def _suspects(stretches: DataFrame, prefixes: DataFrame, threshold: float) -> DataFrame:
+    """Each stretch with the items of which it may hold a copy."""
+    hits = stretches.selectExpr(
+        "doc", "origin", "size(hits) AS n_hits", "explode(hits.shingle) AS shingle"
+    )
+    return (
+        balanced_join(hits, prefixes, ["shingle"])
+        .where(F.col("n_hits") >= threshold * F.col("size") - _ROUNDING)
+        .drop("shingle", "n_hits")
+        .repartition("doc", "origin")
+        .distinct()
+    )
+
+
 def _similarities(
     candidates: DataFrame, stretches: DataFrame, bags: DataFrame, unknown_weight: int
 ) -> DataFrame:

@@ -83,6 +83,35 @@ def test_edited_copies_get_the_similarity_that_brute_force_gives(spark):
     assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == pytest.approx(expected)
 
 
+def copies_near_the_threshold(n_items: int) -> tuple[list, list]:
+    """Documents and items: 15 words lacking one at an end, and 49 with one changed inside."""
+    docs, items = [], []
+    for n in range(n_items):
+        words = prose(n, 49 if n % 10 == 0 else 15).split()
+        edits = [words[1:], words[:-1]]
+        if n % 10 == 0:
+            edits = [[*words[:at], "other", *words[at + 1 :]] for at in range(4, 45, 2)]
+        items.append((n, " ".join(words)))
+        docs += [f"Quiz time: {' '.join(edit)} The end." for edit in edits]
+    return list(enumerate(docs)), items
+
+
+def test_the_default_matching_finds_copies_outside_the_radius_too(spark):
+    docs, items = copies_near_the_threshold(100)
+    found = records(find_contamination(documents(spark, docs), frame(spark, ITEMS, items)))
+    expected = brute_force(docs, items, Matching().threshold)
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == pytest.approx(expected)
+    assert any(row["distance"] > Matching().radius for row in found)
+
+
+def test_the_matches_do_not_depend_on_the_radius(spark):
+    docs, items = copies_near_the_threshold(20)
+    items += [(50, f"{items[0][1]} and so on"), (None, "la di da " * 8 + "and so on")]
+    tables = documents(spark, [*docs, (None, "la di da " * 150)]), frame(spark, ITEMS, items)
+    narrow = find_contamination(*tables, Matching(radius=0))
+    assert bag(narrow) == bag(find_contamination(*tables))
+
+
 def test_a_long_item_deep_inside_a_long_text_is_located(spark):
     item = prose(1, 4000)
     docs = documents(spark, [(1, f"{prose(2, 31_000)} {item} {prose(3, 50)}")])
