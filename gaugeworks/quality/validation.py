@@ -65,7 +65,7 @@ def validate(
     )
     names = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     failing = (
-        balanced_join(rows, repeated, key, "left")
+        balanced_join(rows, repeated, key, "left", sparse=True)
         .where(F.greatest(*checks.values()))
         .withColumn("failed_checks", names)
     )

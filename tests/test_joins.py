@@ -1,6 +1,7 @@
 """The balanced join on both of its paths, with adaptive execution off so that it cannot help."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeworks.catalog import JOBS
 from gaugeworks.operators import joins
 from gaugeworks.operators.joins import balanced_join
-from tests.building import bag
+from tests.building import at, bag
 from tests.comparing import assert_matches_sql, plan
 
 ROWS, TASKS = 6000, 16
@@ -70,3 +71,24 @@ def test_a_few_long_values_count_as_large(session, rows):
 def test_jobs_give_the_same_result_when_nothing_may_be_broadcast(spark, odd, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(JOBS[name](spark, str(odd)).toArrow(), name, odd)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_even_with_a_crowded_filter(rows, evens, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 128)
+    other = evens.union(evens.limit(1).selectExpr("NULL", "-1"))
+    joined = balanced_join(rows, other, ["k"], how, sparse=True)
+    assert bag(joined) == bag(joins.join_on(rows, other, ["k"], how))
+
+
+def test_validation_shuffles_only_rows_whose_key_may_repeat(spark, folder, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    hour = {"datetime": at("2024-01-01"), "batch_hour": at("2024-01-01")}
+    folder.add("air_history", [hour | {"station_code": str(n)} for n in [7, *range(300)]])
+    folder.add("water_history", [])
+    with patch.object(joins, "join_on", wraps=joins.join_on) as join:
+        report = JOBS["history_validation"](spark, folder.path)
+    assert sum(call.args[0].count() for call in join.call_args_list) == 2
+    repeated = report.where("check_name = 'repeated_key'")
+    assert bag(repeated, "failed_rows", "total_rows") == {(2, 301): 1, (0, 0): 1}
