@@ -1,6 +1,7 @@
 """Upkeep of the air history: compaction, applying corrections and refreshing its summary."""
 
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from gaugeworks.feeds.air import air_readings
 from gaugeworks.functions.columns import present
 from gaugeworks.functions.numbers import valid
 from gaugeworks.functions.times import batch_hour, date_of, moment
+from gaugeworks.operators.joins import hot_hashes
 from gaugeworks.operators.merge import last_writes
 from gaugeworks.operators.pruning import may_occur_in
 from gaugeworks.operators.runs import RUN_CHECKSUM, changed_runs, run_checksums
@@ -35,6 +37,30 @@ STATION_DAYS = TableSpec(
     by_day("date"),
 )
 
+# The rows that one task of a compaction holds in memory, and so about the most in one file.
+ROWS_PER_TASK = 500_000
+
+
+def distinct_readings(rows: DataFrame, reading: list[str]) -> DataFrame:
+    """Combine the rows that agree in the columns ``reading``, in tasks that each take a range.
+
+    Nearly all readings differ, so grouping them where they are read would hold a whole input split
+    in memory and save nothing. Only those with copies enough to crowd a task are combined there.
+    """
+
+    def combined(some: DataFrame) -> DataFrame:
+        return some.groupBy(reading).agg(
+            F.min("batch_hour").alias("batch_hour"),
+            F.expr("if(count(run_utc) = count(*), min(run_utc), NULL) AS run_utc"),
+            F.sum("copies").alias("copies"),
+        )
+
+    tasks = max(ceil(rows.count() / ROWS_PER_TASK), 1)
+    if tasks > 1 and (hot := hot_hashes(rows, reading, tasks)):
+        is_hot = F.xxhash64(*reading).isin(hot)
+        rows = rows.where(~is_hot).unionByName(combined(rows.where(is_hot)))
+    return combined(rows.repartitionByRange(tasks, *reading))
+
 
 def compact(history: History, first_rows: DataFrame) -> DataFrame:
     """Keep each distinct reading once, with its first ``batch_hour`` and its ``copies``.
@@ -47,18 +73,17 @@ def compact(history: History, first_rows: DataFrame) -> DataFrame:
     dates = before.changed_after(before.notes.get("compacted", -1))
     rows = before.read(dates) if history.exists() else starting_rows(first_rows)
     reading = [name for name in history.spec.column_names if name != "batch_hour"]
-    distinct = rows.groupBy(reading).agg(
-        F.min("batch_hour").alias("batch_hour"),
-        F.expr("if(count(run_utc) = count(*), min(run_utc), NULL) AS run_utc"),
-        F.sum("copies").alias("copies"),
-    )
+    # The time is the first column, so each date lies in few tasks and needs no second shuffle.
+    distinct = distinct_readings(rows, reading)
 
     def check(written: DataFrame) -> None:
         kept, given = (table.agg(F.sum("copies")).first()[0] for table in (written, rows))
         if kept != given:
             raise RuntimeError(f"the compacted table accounts for {kept} of {given} rows")
 
-    after = history.table.replace_partitions(distinct, dates, check, compacted=before.version + 1)
+    after = history.table.replace_partitions(
+        distinct, dates, check, arranged=True, compacted=before.version + 1
+    )
     return after.read().drop("run_utc")
 
 
