@@ -18,7 +18,7 @@ from gaugeworks.plans.newest import newest_poll_replies
 from gaugeworks.plans.quarantine import load_good_replies
 from gaugeworks.plans.staging import stage_latest
 from gaugeworks.provinces import Provinces
-from gaugeworks.runtime import alongside, materialize, materialized
+from gaugeworks.runtime import alongside, materialize, materialized, with_open_files
 from gaugeworks.sinks.csv import archive_csv
 from gaugeworks.sinks.spec import TableSpec
 from gaugeworks.sinks.warehouse import Warehouse
@@ -46,6 +46,10 @@ class HourlyFeed:
         """The readings from before the reply log, with which a new history starts."""
         return inputs.table_or_empty(f"{self.name}_history")
 
+    def readings_to_copy(self, inputs: Inputs) -> DataFrame:
+        """:meth:`earlier_readings`, read so that a new table can take them without a shuffle."""
+        return self.earlier_readings(Inputs(with_open_files(inputs.spark), inputs.root.path))
+
 
 AIR = HourlyFeed(
     name="air",
@@ -116,7 +120,8 @@ class HourlyJob:
 
     def start_history(self) -> None:
         """Create the history from the earlier readings, unless it is there."""
-        self.history.create_if_missing(self.feed.earlier_readings(self.inputs))
+        if not self.history.exists():
+            self.history.create_if_missing(self.feed.readings_to_copy(self.inputs))
 
     def stage(self) -> None:
         """Stage the newest poll in the log that has records, without decoding older ones."""

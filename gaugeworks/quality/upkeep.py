@@ -142,7 +142,8 @@ def air_upsert_corrections(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     table, progress = warehouse.table(CORRECTED_AIR), warehouse.table(_CORRECTED_RUNS)
-    table.create_if_missing(inputs.table_or_empty("air_history"))
+    if not table.exists():
+        table.create_if_missing(AIR.readings_to_copy(inputs))
     runs = checkpoint(run_checksums(inputs.log("air")))
     changed = changed_runs(runs, progress.read()) if progress.exists() else runs
     if since := changed.agg(F.min(batch_hour())).first()[0]:
