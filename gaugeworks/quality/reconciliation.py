@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks import tables
 from gaugeworks.feeds import LAYOUTS
 from gaugeworks.feeds.industrial import DAILY, WEEKLY, SampleFeed
-from gaugeworks.feeds.solar import accepted, solar_generation
+from gaugeworks.feeds.solar import FETCH, accepted, solar_generation
 from gaugeworks.functions.times import moment, parse_ymd
 from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.merge import first_writes
@@ -103,7 +103,8 @@ def _hourly(feed: HourlyFeed, inputs: Inputs, warehouse: Warehouse) -> list[Data
 def _solar(inputs: Inputs, warehouse: Warehouse) -> list[DataFrame]:
     solar.solar_merge_load(inputs.spark, inputs.root.path, warehouse.root.path)
     replies, history = inputs.log("solar"), warehouse.history(tables.SOLAR_HISTORY)
-    generation = materialize(solar_generation(replies, inputs.provinces))
+    decoded = solar_generation(replies, inputs.provinces)
+    generation = materialize(decoded.select(*dict.fromkeys(FETCH + history.spec.key)))
     admitted = accepted(generation)
     return [
         *_runs_and_stored_rows(replies, history),
@@ -122,15 +123,20 @@ def _samples(feed: SampleFeed, inputs: Inputs, warehouse: Warehouse) -> list[Dat
         .groupBy("run_utc", "fltplt", parse_ymd("mesurede").alias("mesurede"))
         .agg(F.count("*").alias("records"))
     )
-    plants = Registers(inputs, warehouse).plants().select("fltplt", "fltpltnm")
-    rows = balanced_join(days, plants, ["fltplt"])
-    inserted = first_writes(rows, history.spec.key, "run_utc")
+    plants = checkpoint(Registers(inputs, warehouse).plants().select("fltplt", "fltpltnm"))
+    admitted = balanced_join(days, plants.select("fltplt"), ["fltplt"], "left_semi")
+    inserted = (
+        first_writes(balanced_join(days, plants, ["fltplt"]), history.spec.key, "run_utc")
+        .groupBy(days.columns)
+        .agg(F.sum("records").alias("made"))
+        .groupBy("run_utc")
+        .agg(F.sum("records").alias("stored"), F.sum("made").alias("expected_rows"))
+    )
     return [
         *_runs_and_stored_rows(replies, history),
         _tally(days, "received", amount="records"),
-        _tally(rows.select(days.columns).distinct(), "admitted", amount="records"),
-        _tally(inserted.select(days.columns).distinct(), "stored", amount="records"),
-        _tally(inserted, "expected_rows", amount="records"),
+        _tally(admitted, "admitted", amount="records"),
+        inserted,
     ]
 
 
