@@ -14,6 +14,7 @@ from gaugeworks.plans.hourly import AIR, DEFAULT_AS_OF, WATER, HourlyFeed, Hourl
 from gaugeworks.runtime import together
 from gaugeworks.sinks.snapshots import Snapshot
 from gaugeworks.sinks.warehouse import Warehouse
+from gaugeworks.sources.inputs import Inputs
 
 # Loads one feed and publishes its tables, given a session, the input folder and the warehouse.
 Feed = Callable[[SparkSession, str, str], object]
@@ -64,8 +65,12 @@ def update_warehouse(
     warehouse = Warehouse(spark, output_dir)
     outputs = OUTPUTS | {"solar_append_load": tables.SOLAR_FETCHES}
     before = {job: warehouse.table(spec).snapshot() for job, spec in outputs.items()}
-    feeds = _feeds(as_of) | {"solar fetches": solar.solar_append_load}
-    _run_side_by_side(feeds, data_dir, warehouse)
+    with solar.decoding(Inputs(spark, data_dir)) as decoder:
+        feeds = _feeds(as_of) | {
+            "solar": partial(solar.solar_by_region, decoder=decoder),
+            "solar fetches": partial(solar.solar_append_load, decoder=decoder),
+        }
+        _run_side_by_side(feeds, data_dir, warehouse)
     after = {job: warehouse.table(spec).snapshot() for job, spec in outputs.items()}
     return stack({job: _turnover(before[job], after[job]) for job in outputs}, "job")
 

@@ -1,5 +1,9 @@
 """The daily solar jobs: extract, load by append or by merge, and publish."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +11,8 @@ from gaugeworks import marts, tables
 from gaugeworks.feeds.solar import accepted, refusals, solar_generation
 from gaugeworks.files import Location
 from gaugeworks.functions.times import run_stamp
-from gaugeworks.plans.backlog import find_backlog
+from gaugeworks.operators.pruning import may_occur_in
+from gaugeworks.plans.backlog import Backlog, find_backlog
 from gaugeworks.runtime import materialize, materialized, together
 from gaugeworks.sinks.csv import archive_csv, clear_csv
 from gaugeworks.sinks.history import starting_rows
@@ -25,6 +30,32 @@ REFUSED_FETCHES = TableSpec(
 
 _EXTRACTS = "landing/solar"
 
+# Gives the backlog to note as applied, and its typed rows.
+Decoder = Callable[[Backlog], tuple[Backlog, DataFrame]]
+
+
+@contextmanager
+def decoding(inputs: Inputs, shared: Decoder | None = None) -> Iterator[Decoder]:
+    """The ``shared`` decoder, or a new one whose rows last for the block.
+
+    Loads that share a decoder and have the same backlog parse it once. They all get the backlog of
+    the first, so none notes a reply as applied that arrived only after the parsing.
+    """
+    lock, done = Lock(), []
+
+    def decode(backlog: Backlog) -> tuple[Backlog, DataFrame]:
+        replies = backlog.replies
+        with lock:
+            for first, generation in done:
+                if first.bookmark == backlog.bookmark and first.replies.sameSemantics(replies):
+                    return first, generation
+            rows = solar_generation(replies, inputs.provinces)
+            done.append((backlog, scratch.enter_context(materialized(inputs.spark, rows))))
+            return done[-1]
+
+    with ExitStack() as scratch:
+        yield shared or decode
+
 
 def append_extracts(warehouse: Warehouse, path: str) -> DataFrame:
     """Append the extract files below ``path`` with no key check, and return the table.
@@ -62,8 +93,10 @@ def _extract(warehouse: Warehouse, generation: DataFrame) -> tuple[DataFrame, li
 def _read_extracts(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The rows in these folders, each with the ``run_utc`` that its folder is named after."""
     rows = read_declared(spark, folders, tables.SOLAR_FETCHES.columns, "\n")
-    stamped = r".*/run=(.+)_(..)-(..)-(.+)/[^/]+$"
-    run = F.regexp_replace("_metadata.file_path", stamped, "$1 $2:$3:$4")
+    # This runs for every row, where a regular expression would cost more than reading the row.
+    stamp = F.substring_index(F.substring_index("_metadata.file_path", "/run=", -1), "/", 1)
+    clock = F.replace(F.substring_index(stamp, "_", -1), F.lit("-"), F.lit(":"))
+    run = F.concat_ws(" ", F.substring_index(stamp, "_", 1), clock)
     return rows.withColumn("run_utc", run.cast("timestamp_ntz"))
 
 
@@ -85,7 +118,11 @@ def solar_refused_fetches(
 
 
 def solar_append_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Extract the new solar runs and append their files, keeping every fetch of a day.
 
@@ -94,31 +131,44 @@ def solar_append_load(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     fetches = warehouse.history(tables.SOLAR_FETCHES)
     if backlog := find_backlog(inputs, "solar", fetches):
-        with materialized(spark, solar_generation(backlog.replies, inputs.provinces)) as generation:
+        with decoding(inputs, decoder) as decode:
+            backlog, generation = decode(backlog)
             rows = _read_extracts(spark, _extract(warehouse, generation)[1])
         if (before := fetches.table.snapshot()).folders:
-            stored = before.read(fetches.spec.partitions_of(rows))
+            same_run = may_occur_in("run_utc", backlog.replies.select("run_utc"))
+            stored = before.read(fetches.spec.partitions_of(rows)).where(same_run)
             rows = rows.exceptAll(stored.select(rows.columns))
         fetches.append(rows, backlog.replies, bookmark=backlog.bookmark)
     return fetches.read()
 
 
 def solar_merge_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Merge new solar runs into the history: a day fetched again only fills its missing hours."""
     inputs = Inputs(spark, data_dir)
     history = Warehouse(spark, output_dir).history(tables.SOLAR_HISTORY)
     if backlog := find_backlog(inputs, "solar", history):
-        with materialized(spark, solar_generation(backlog.replies, inputs.provinces)) as generation:
+        with decoding(inputs, decoder) as decode:
+            backlog, generation = decode(backlog)
             rows = accepted(generation)
             history.merge(rows, backlog.replies, "run_utc", bookmark=backlog.bookmark)
     return history.read()
 
 
-def solar_by_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def solar_by_region(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    decoder: Decoder | None = None,
+) -> DataFrame:
     """Bring the solar history up to date and publish all of it with map codes."""
     warehouse = Warehouse(spark, output_dir)
-    history = solar_merge_load(spark, data_dir, warehouse.root.path)
+    history = solar_merge_load(spark, data_dir, warehouse.root.path, decoder=decoder)
     rows = marts.regional_solar(history, Inputs(spark, data_dir).provinces)
     return warehouse.publish(tables.REGIONAL_SOLAR, rows)
